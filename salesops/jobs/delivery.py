@@ -57,7 +57,12 @@ def send(
 
 
 def record_in_ledger(run: Run, entity: str, replies: DataFrame, now: datetime) -> None:
-    """Clear the entries of accepted rows and store the rejected. One reply for each `record_key`."""
+    """Clear the entries of accepted rows and store the rejected. One reply for each `record_key`.
+
+    Where replies say whether their key is `in_ledger`, most need not be joined to it.
+    """
+    if "in_ledger" in replies.columns:
+        replies = replies.where("in_ledger OR NOT success")
     verdicts = replies.withColumns({"entity": F.lit(entity), "stored_dttm": instant(now)})
     run.replace(LEDGER, ledger.settle(run.store.read(LEDGER), verdicts))
 

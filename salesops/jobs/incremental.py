@@ -3,9 +3,9 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from salesops.functions.dates import changed_since, instant
+from salesops.operators.keyed import grouped
 from salesops.sources.store import Store
 from salesops.sources.tables import ORDERS, Table
 
@@ -20,36 +20,22 @@ class IncrementalCopy:
     def __init__(self, store: Store, table: Table = ORDERS):
         self.store = store
         self.table = table
-        self.target = Table(f"{table.name}_copy", table.schema, table.key)
+        self.target = Table(f"{table.name}_copy", key=table.key)
         self.job = f"copy_{table.name}"
 
-    def sync(self, now: datetime) -> DataFrame:
+    def sync(self, now: datetime) -> None:
         """Bring the copy up to `now`, which is taken before reading so that nothing is missed."""
-        counts = self.write_rows(now)
+        is_due = changed_since("update_dttm", self.store.last_run(self.job).time, now)
+        rows = self.store.read(self.table).where(is_due).withColumn("copied_dttm", instant(now))
+        with self.store.run(self.job) as run:
+            run.amend(self.target, rows)
         self.store_time(now)
-        return counts
-
-    def write_rows(self, now: datetime) -> DataFrame:
-        """Upsert the rows changed from the last run until `now`.
-
-        Returns one row with `rows_read`, `rows_inserted` and `target_rows`, counted on demand.
-        """
-        store, key = self.store, list(self.table.key)
-        before = store.read(self.target) if store.has(self.target) else None
-        is_due = changed_since("update_dttm", store.last_run(self.job).time, now)
-        with store.run(self.job) as run:
-            written = run.amend(self.target, store.read(self.table).where(is_due)).rows()
-
-        keys = written.selectExpr(*key, "1 AS read", "0 AS known")
-        if before is not None:
-            keys = keys.union(before.selectExpr(*key, "0", "1"))
-        seen = keys.groupBy(*key).agg(F.max("read").alias("read"), F.max("known").alias("known"))
-        return seen.agg(
-            instant(now).alias("run_dttm"),
-            F.expr("count_if(read = 1) AS rows_read"),
-            F.expr("count_if(known = 0) AS rows_inserted"),
-            F.expr("count(*) AS target_rows"),
-        )
 
     def store_time(self, now: datetime) -> None:
+        """Make `now` the time from which the next run reads."""
         self.store.set_last_run(self.job, now)
+
+    def first_copied(self) -> DataFrame:
+        """Each key in the copy, with the time of the run that inserted it as `copied_dttm`."""
+        versions = self.store.change_history(self.target)
+        return grouped(versions, self.table.key, "min(copied_dttm) AS copied_dttm")

@@ -2,13 +2,11 @@
 
 import logging
 from collections.abc import Callable, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 
 from salesops.functions.dates import DayRange, changed_since
@@ -25,10 +23,12 @@ from salesops.jobs import (
     merges,
     sales,
 )
-from salesops.plans.audit import CORRECTION_JOBS, MERGE_INTAKE_JOB, MERGE_JOB
+from salesops.plans.audit import MERGE_INTAKE_JOB, MERGE_JOB
 from salesops.plans.changes import BY_ORDER, BY_POS
+from salesops.plans.corrections import BOTH_KINDS
 from salesops.sources.store import Store
 from salesops.sources.tables import CHANGES
+from salesops.threads import side_by_side
 
 logger = logging.getLogger(__name__)
 
@@ -39,9 +39,8 @@ STAGES = (
     (intake.FEED_JOB, cafes.SYNC_JOB, discounts.SYNC_JOB, corrections.REASSIGNMENT_JOB),
     (MERGE_INTAKE_JOB, cafes.PURGE_JOB, bonus.PERIOD_JOB, bonus.LOG_JOB),
     (MERGE_JOB, clients.SYNC_JOB, *exports.EXPORT_JOBS.values()),
-    (CORRECTION_JOBS[BY_POS], activities.SYNC_JOB),
-    (CORRECTION_JOBS[BY_ORDER], merges.STATUS_JOB, clients.FLAG_JOB),
-    (sales.BACKFILL_JOB, audit.AUDIT_JOB),
+    (corrections.job_name(BOTH_KINDS), activities.SYNC_JOB, merges.STATUS_JOB),
+    (sales.BACKFILL_JOB, clients.FLAG_JOB, audit.AUDIT_JOB),
     (sales.SYNC_JOB,),
     (cafes.REPORT_JOB,),
 )
@@ -64,13 +63,10 @@ class Night:
         this again carries on with exactly the jobs that are left.
         """
         jobs = self.jobs()
-        in_this_session = inheritable_thread_target(self.store.spark)
-        with ThreadPoolExecutor() as pool:
-            for stage in STAGES:
-                due = [name for name in stage if not self.store.has_run(name, self.now)]
-                logger.info("Running %s", ", ".join(due) or "nothing in this stage")
-                for started in [pool.submit(in_this_session(jobs[name])) for name in due]:
-                    started.result()
+        for stage in STAGES:
+            due = [name for name in stage if not self.store.has_run(name, self.now)]
+            logger.info("Running %s", ", ".join(due) or "nothing in this stage")
+            side_by_side(self.store.spark, (jobs[name] for name in due))
         return self.summary()
 
     def jobs(self) -> dict[str, Callable[[], object]]:
@@ -86,8 +82,10 @@ class Night:
             MERGE_JOB: partial(merges.merge_customers, store, now, self.load_id),
             merges.STATUS_JOB: partial(merges.publish_statuses, store, now),
             **{
-                name: on_feed(corrections.correct_accounts, kind, now, self.load_id)
-                for kind, name in CORRECTION_JOBS.items()
+                corrections.job_name(kinds): on_feed(
+                    corrections.correct_accounts, kinds, now, self.load_id
+                )
+                for kinds in ([BY_POS], [BY_ORDER], BOTH_KINDS)
             },
             corrections.REASSIGNMENT_JOB: partial(corrections.hand_on_reassignments, store, now),
             cafes.SYNC_JOB: partial(cafes.sync_cafes, store, now),

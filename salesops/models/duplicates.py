@@ -5,7 +5,7 @@ often pairs that agree in the same way were merged in the past.
 """
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesops.operators.keyed import distinct_keys, per_key
@@ -14,11 +14,14 @@ from salesops.sources.scratch import materialize
 
 PAIR = ["cust_nbr_a", "cust_nbr_b"]
 
-# What two records of one person tend to have in common. `clipped` is the last name with at most
-# one letter left out, so it is equal across a slip of the finger.
-_NAME_CLUES = (("first", "last"), ("left(first, 1)", "last"))
-_TYPO_CLUES = (("first", "clipped"),)
-_STREET_CLUES = (("street",), ("first", "street"), ("last", "street"))
+# What two records of one person tend to have in common. Each kind of clue is one bit.
+_NAME_CLUES = {1: ("first", "last"), 2: ("left(first, 1)", "last")}
+_STREET_CLUES = {4: ("street",), 8: ("first", "street"), 16: ("last", "street")}
+# And last names that are equal but for one letter more or less, under the same first name.
+_TYPO_CLUE = 32
+# Half a name is a clue only if it is rare. It helps where the other half changed or is missing.
+_RARE_CLUES = {64: ("first",), 128: ("last",)}
+_RARE_HOLDERS = 5
 
 _NEIGHBOURS = 8
 _CELL_SIZE = 1000
@@ -38,6 +41,7 @@ def suggestions(
         f"{_plain('first_name')} AS first",
         f"{_plain('last_name')} AS last",
     )
+    records = materialize(records.hint("rebalance"))
     numbers = "old_catering_cust_nbr, new_catering_cust_nbr"
     merged = distinct_keys(
         queue.where("status = 'LOADED'"),
@@ -45,7 +49,7 @@ def suggestions(
         f"greatest({numbers}) AS cust_nbr_b",
         "true AS already_merged",
     )
-    candidates = _candidates(materialize(_shared_clues(records, crm_addresses)))
+    candidates = _candidates(_shared_clues(records, crm_addresses))
     candidates = materialize(candidates.join(merged, PAIR, "left").fillna(False))
     scores, pair_count = _learn_scores(candidates)
     scored = candidates.join(F.broadcast(scores), "pattern").select(*PAIR, "score", "already_merged")
@@ -64,29 +68,35 @@ def _plain(column: str) -> str:
 def _shared_clues(records: DataFrame, crm_addresses: DataFrame) -> DataFrame:
     """Each `clue` that several customers have, with each of them, their number and the lowest."""
     streets = crm_addresses.selectExpr("parent_id", f"{_plain('name')} AS street")
-    clips = "transform(sequence(0, length(last)), n -> left(last, n) || substring(last, n + 2))"
-    sources = (
-        (records, _NAME_CLUES),
-        (records.withColumn("clipped", F.explode(F.expr(clips))), _TYPO_CLUES),
-        (records.join(streets, "parent_id"), _STREET_CLUES),
+    clues = (
+        _clues(records, _NAME_CLUES | _RARE_CLUES)
+        .union(_clues(records.join(streets, "parent_id"), _STREET_CLUES))
+        .union(_typo_clues(records))
     )
-    clues, bit = None, 1
-    for rows, kinds in sources:
-        listed = []
-        for parts in kinds:
-            listed.append(_clue(bit, parts))
-            bit *= 2
-        found = rows.select("customer", F.inline(F.array(*listed)))
-        clues = found if clues is None else clues.union(found)
-    clues = clues.where("clue IS NOT NULL").distinct()
-    groups = per_key(clues, ["clue"], "count(*) AS holders", "min(customer) AS lowest")
-    return clues.join(groups.where("holders > 1"), "clue")
+    clues = materialize(clues.distinct())
+    groups = per_key(clues, ["kind", "clue"], "count(*) AS holders", "min(customer) AS lowest")
+    telling = f"holders > 1 AND (kind < {min(_RARE_CLUES)} OR holders <= {_RARE_HOLDERS})"
+    return clues.join(groups.where(telling), ["kind", "clue"])
 
 
-def _clue(bit: int, parts: tuple[str, ...]) -> Column:
-    complete = " AND ".join(f"{part} IS NOT NULL" for part in parts)
-    digest = f"xxhash64({bit}, {', '.join(parts)})"
-    return F.expr(f"struct({bit} AS kind, IF({complete}, {digest}, NULL) AS clue)")
+def _clues(rows: DataFrame, kinds: dict[int, tuple[str, ...]]) -> DataFrame:
+    """A row for each `kind` of clue that a row has all parts of, with their digest as `clue`."""
+    listed = []
+    for kind, parts in kinds.items():
+        is_complete = " AND ".join(f"{part} IS NOT NULL" for part in parts)
+        listed.append(f"{kind}, IF({is_complete}, xxhash64({kind}, {', '.join(parts)}), NULL)")
+    stacked = rows.selectExpr("customer", f"stack({len(kinds)}, {', '.join(listed)}) AS (kind, clue)")
+    return stacked.where("clue IS NOT NULL")
+
+
+def _typo_clues(records: DataFrame) -> DataFrame:
+    """Each name is a clue for its bearers, and for those whose name it is with a letter less."""
+    clipped = "transform(sequence(1, length(last)), place -> overlay(last, '', place, 1))"
+    kind = {_TYPO_CLUE: ("first", "last")}
+    borne = _clues(records, kind)
+    shorter = _clues(records.withColumn("last", F.explode(F.expr(clipped))), kind)
+    existing = shorter.join(distinct_keys(borne, "clue"), "clue", "left_semi")
+    return borne.unionByName(existing)
 
 
 def _candidates(clues: DataFrame) -> DataFrame:
@@ -109,7 +119,7 @@ def _candidates(clues: DataFrame) -> DataFrame:
 
 
 def _learn_scores(candidates: DataFrame) -> tuple[DataFrame, int]:
-    """A `score` for each of the at most 256 patterns, and the number of candidates.
+    """A `score` for each of the at most 1,024 patterns, and the number of candidates.
 
     Only some duplicates have been merged yet. Taking the best pattern to be all duplicates
     tells how many, and scales each pattern's smoothed rate of merges to a probability

@@ -1,7 +1,6 @@
-"""Tables with one row for each key, made to be looked up by joins.
+"""Tables with one row for each key.
 
-They are aggregated before the shuffle, so a hot key costs one row for each task. And they come
-in a shape that lets Spark split a hot key on the other side of the join.
+They are aggregated before the shuffle, so a hot key costs one row for each task.
 """
 
 from collections.abc import Sequence
@@ -9,26 +8,22 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_MORE_THAN_ANY_SHUFFLE = 1 << 24
+from salesops.operators.skew import splittable
 
 
-def splittable(rows: DataFrame) -> DataFrame:
-    """The same rows, with their partitioning hidden from the next join or aggregate.
-
-    Adaptive execution splits a hot join key over many tasks only if both sides come straight
-    from the join's own shuffle and nothing downstream relies on that shuffle. Coalescing to
-    more partitions than there are moves no data, but breaks both kinds of reuse.
-    """
-    return rows.coalesce(_MORE_THAN_ANY_SHUFFLE)
+def grouped(rows: DataFrame, keys: Sequence[str], *figures: str | Column) -> DataFrame:
+    """One row for each key with the aggregates `figures`. Text is taken as SQL expressions."""
+    columns = (F.expr(figure) if isinstance(figure, str) else figure for figure in figures)
+    return rows.groupBy(*map(F.expr, keys)).agg(*columns)
 
 
 def per_key(rows: DataFrame, keys: Sequence[str], *figures: str | Column) -> DataFrame:
-    """One row for each key with the aggregates `figures`. Text is taken as SQL expressions."""
-    return splittable(rows.groupBy(*map(F.expr, keys)).agg(*map(_as_column, figures)))
+    """Like `grouped`, for a table that rows with a hot key will be joined to."""
+    return splittable(grouped(rows, keys, *figures))
 
 
 def distinct_keys(rows: DataFrame, *keys: str) -> DataFrame:
-    """The distinct values of the SQL expressions `keys`."""
+    """The distinct values of the SQL expressions `keys`, for rows with a hot key to be joined to."""
     return splittable(rows.selectExpr(*keys).distinct())
 
 
@@ -36,8 +31,10 @@ def latest(rows: DataFrame, keys: Sequence[str], *order: str) -> DataFrame:
     """For each key, the row that is highest in `order`. Nulls are lowest; null keys are equal."""
     others = ", ".join(column for column in rows.columns if column not in keys)
     winner = f"max_by(struct({others}), struct({', '.join(order)})) AS _winner"
-    return per_key(rows, keys, winner).selectExpr(*keys, "_winner.*")
+    return grouped(rows, keys, winner).selectExpr(*keys, "_winner.*")
 
 
-def _as_column(expression: str | Column) -> Column:
-    return F.expr(expression) if isinstance(expression, str) else expression
+def once_each(rows: DataFrame, key: str) -> DataFrame:
+    """One row and the number of `copies` for each key, where rows of one key are identical."""
+    copied = grouped(rows, [key], "first(struct(*)) AS _row", "count(*) AS copies")
+    return copied.selectExpr("_row.*", "copies")

@@ -10,8 +10,10 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from salesops.functions.dates import instant
+from salesops.operators.skew import hot_keys, join_to_many
 
 
 def new_id(identity: Sequence[str]) -> Column:
@@ -23,37 +25,18 @@ def new_id(identity: Sequence[str]) -> Column:
     return F.expr(f"concat(left(object_type, 3), '-', left({digest}, 32))")
 
 
-def update(
-    target: DataFrame,
-    changes: DataFrame,
-    key: Sequence[str],
-    now: datetime,
-    keep_if_null: Sequence[str] = (),
-) -> DataFrame:
-    """Every record of `target` with the key of a change, overwritten by that change.
-
-    A null in one of the columns `keep_if_null` stands for "not supplied".
-    """
-    supplied = {column: f"_new_{column}" for column in changes.columns if column not in key}
-    values = {
-        column: F.coalesce(new, column) if column in keep_if_null else F.col(new)
-        for column, new in supplied.items()
-    }
-    matched = target.join(changes.withColumnsRenamed(supplied), list(key))
-    written = matched.withColumns({**values, "last_modified_date": instant(now)})
-    return written.selectExpr(*target.columns, "'updated' AS action")
+def update(target: DataFrame, changes: DataFrame, now: datetime) -> DataFrame:
+    """The records of `target` with the `id` of a change, overwritten by that change."""
+    kept = [column for column in target.columns if column not in changes.columns]
+    written = target.selectExpr("id", *kept).join(changes, "id")
+    return _as_records(target, written, now, "'updated'")
 
 
 def insert(
-    target: DataFrame,
-    changes: DataFrame,
-    identity: Sequence[str],
-    now: datetime,
-    action: str = "inserted",
+    target: DataFrame, changes: DataFrame, identity: Sequence[str], now: datetime
 ) -> DataFrame:
-    """A new record, shaped like those of `target`, for each change. See `new_id` for its id."""
-    stamped = changes.withColumns({"id": new_id(identity), "last_modified_date": instant(now)})
-    return stamped.to(target.schema).withColumn("action", F.lit(action))
+    """A newly created record for each change. See `new_id` for its id."""
+    return _as_records(target, changes.withColumn("id", new_id(identity)), now, "'created'")
 
 
 def upsert(
@@ -63,11 +46,18 @@ def upsert(
     now: datetime,
     keep_if_null: Sequence[str] = (),
 ) -> DataFrame:
-    """Update all records with a change's `object_type` and `key`; insert one if there is none."""
+    """Update all records with a change's `object_type` and `key`; insert one if there is none.
+
+    A null in one of the columns `keep_if_null` stands for "not supplied".
+    """
     match = ["object_type", key]
-    unknown = changes.join(target.select(*match).distinct(), match, "left_anti")
-    updated = update(target, changes, match, now, keep_if_null)
-    return updated.unionByName(insert(target, unknown, match, now))
+    kept = [column for column in target.columns if column not in changes.columns]
+    fallbacks = (f"{column} AS _old_{column}" for column in keep_if_null)
+    stored = target.where(f"{key} IS NOT NULL").selectExpr(*match, *kept, *fallbacks)
+    values = {column: F.coalesce(column, f"_old_{column}") for column in keep_if_null}
+    values |= {"id": F.coalesce("id", new_id(match)), "_is_new": F.expr("id IS NULL")}
+    written = join_to_many(changes, stored, match, "left", hot_keys(stored, match)).withColumns(values)
+    return _as_records(target, written, now, "IF(_is_new, 'inserted', 'updated')")
 
 
 def table_after(target: DataFrame, written: DataFrame) -> DataFrame:
@@ -75,3 +65,9 @@ def table_after(target: DataFrame, written: DataFrame) -> DataFrame:
     kept = target.join(written, "id", "left_anti").withColumn("action", F.lit("kept"))
     old_id = "CASE WHEN action IN ('kept', 'updated') THEN id END AS old_id"
     return kept.unionByName(written).selectExpr("*", old_id)
+
+
+def _as_records(target: DataFrame, rows: DataFrame, now: datetime, action: str) -> DataFrame:
+    """Stamp `rows` and give them the target's columns, with nulls for those they lack."""
+    stamped = rows.withColumns({"last_modified_date": instant(now), "action": F.expr(action)})
+    return stamped.to(StructType([*target.schema, StructField("action", StringType())]))

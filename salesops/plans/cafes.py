@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesops.functions.dates import changed_in_last_days
-from salesops.operators.keyed import splittable
+from salesops.operators.skew import splittable
 from salesops.plans import lookups
 from salesops.plans.staff import coordinator_rosters
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesops.functions.dates import parse_day
+from salesops.operators.keyed import once_each
 
 BY_POS = "ACCOUNT_BY_POS"
 BY_ORDER = "ACCOUNT_BY_ORDER"
@@ -23,7 +24,8 @@ _KEY_IS_MISSING = {
 
 def of_kind(changes: DataFrame, kind: str, *columns: str) -> DataFrame:
     """The changes of one kind, once each, with their `change_seq` and the SQL `columns`."""
-    return changes.where(f"kind = '{kind}'").selectExpr("change_seq", *columns).distinct()
+    wanted = changes.where(f"kind = '{kind}'").selectExpr("change_seq", *columns)
+    return once_each(wanted, "change_seq").drop("copies")
 
 
 def validated(changes: DataFrame) -> DataFrame:
@@ -37,5 +39,4 @@ def validated(changes: DataFrame) -> DataFrame:
         .when(F.expr(key_is_missing), "missing_key")
         .when(date_is_bad, "bad_date")
     )
-    once = changes.groupBy(*changes.columns).agg(F.expr("count(*) AS copies"))
-    return once.withColumn("reason", reason)
+    return once_each(changes, "change_seq").withColumn("reason", reason)

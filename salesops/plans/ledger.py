@@ -3,14 +3,13 @@
 An entry is identified by its entity and record key. Here, null record keys equal each other.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesops.functions.dates import seconds_between
-from salesops.operators.keyed import latest, per_key
+from salesops.operators.keyed import grouped, latest
 from salesops.operators.ordering import running
+from salesops.operators.skew import hot_keys, splittable
 
 KEY = ("entity", "record_key")
 PAYLOAD = ("store_nbr", "cust_acct", "transaction_dt", "amount")
@@ -25,17 +24,23 @@ _ID_STRIPES = 4096
 
 
 def with_replays(fresh: DataFrame, ledger: DataFrame, entity: str) -> DataFrame:
-    """One row for each `record_key` among `fresh` rows and the stored failures of `entity`.
+    """The `fresh` rows, one for each `record_key`, and the stored failures of `entity`.
 
-    Fresh rows beat stored ones, since a stored payload may be stale; then the highest
-    `precedence` or `error_id` wins. `origin` is `fresh` or `replay`.
+    A fresh row beats a stored one, whose payload may be stale, and a later entry beats an
+    earlier one. `origin` is `fresh` or `replay`, and `in_ledger` says if the key has an entry.
     """
     payload = [column for column in PAYLOAD if column in fresh.columns]
-    replays = ledger.where(f"entity = '{entity}' AND record_key IS NOT NULL").selectExpr(
-        "record_key", *payload, "error_id AS precedence", "'replay' AS origin"
+    entries = grouped(
+        ledger.where(f"entity = '{entity}' AND record_key IS NOT NULL"),
+        ["record_key"],
+        f"max_by(struct({', '.join(payload)}), error_id) AS entry",
+    )
+    both = fresh.selectExpr("*", "true AS is_fresh").join(entries, "record_key", "full")
+    return both.selectExpr(
+        *(f"IF(is_fresh, {c}, entry.{c}) AS {c}" if c in payload else c for c in fresh.columns),
+        "IF(is_fresh, 'fresh', 'replay') AS origin",
+        "entry IS NOT NULL AS in_ledger",
     )
-    both = fresh.selectExpr("*", "'fresh' AS origin").unionByName(replays, allowMissingColumns=True)
-    return latest(both, ["record_key"], "origin = 'fresh'", "precedence").drop("precedence")
 
 
 def settle(ledger: DataFrame, verdicts: DataFrame, origin: str = FROM_CRM) -> DataFrame:
@@ -44,7 +49,7 @@ def settle(ledger: DataFrame, verdicts: DataFrame, origin: str = FROM_CRM) -> Da
     `verdicts` has at most one row for each key, with `success`, `status_code`, `message` and
     `stored_dttm`. A replaced entry keeps its id, and any payload column that `verdicts` lacks.
     """
-    untouched = join_on_key(ledger, verdicts.select(*KEY), "left_anti")
+    untouched = join_on_key(ledger, splittable(verdicts.select(*KEY)), "left_anti")
     inherited = [column for column in PAYLOAD if column not in verdicts.columns]
     earlier = latest(ledger.select(*KEY, "error_id", *inherited), KEY, "error_id")
     failures = verdicts.where("NOT success").drop("error_id")
@@ -86,7 +91,7 @@ def open_failures(decisive: DataFrame, last_successes: DataFrame) -> DataFrame:
 def failing_records(failures: DataFrame) -> DataFrame:
     """Each key among the open `failures`, with their number and the latest of them."""
     last = "max_by(struct(result_seq, status_code, stored_dttm), result_seq) AS last"
-    counted = per_key(failures, KEY, "count(*) AS failure_count", last)
+    counted = grouped(failures, KEY, "count(*) AS failure_count", last)
     return counted.selectExpr(*KEY, "failure_count", "last.*")
 
 
@@ -124,10 +129,9 @@ def failure_episodes(replies: DataFrame) -> DataFrame:
         *KEY, "result_seq", "success", "written_dttm", "get(errors.status_code, 0) AS status_code"
     )
     success = "IF(success, struct(result_seq, written_dttm), NULL)"
-    marked = running(
-        keyed, KEY, "result_seq", "result_seq DIV 16384", descending=True, recovery=("min", success)
-    )
-    episodes = per_key(
+    newest_first = ["~result_seq"]
+    marked = running(keyed, KEY, newest_first, hot_keys(keyed, KEY), recovery=("min", success))
+    episodes = grouped(
         marked.where("NOT success"),
         [*KEY, "recovery"],
         "count(*) AS failure_count",
@@ -144,11 +148,9 @@ def failure_episodes(replies: DataFrame) -> DataFrame:
     )
 
 
-def join_on_key(
-    rows: DataFrame, other: DataFrame, how: str, key: Sequence[str] = KEY
-) -> DataFrame:
+def join_on_key(rows: DataFrame, other: DataFrame, how: str) -> DataFrame:
     """Join on the ledger's key, with nulls equal, keeping the key columns of `rows`."""
-    renamed = {column: f"_other_{column}" for column in key}
+    renamed = {column: f"_other_{column}" for column in KEY}
     same_key = F.expr(" AND ".join(f"{own} <=> {theirs}" for own, theirs in renamed.items()))
     return rows.join(other.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 

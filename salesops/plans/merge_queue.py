@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from salesops.functions.dates import instant, midnight_before
 from salesops.functions.money import TOTAL_TYPE
-from salesops.operators.keyed import per_key, splittable
+from salesops.operators.keyed import per_key
 from salesops.operators.ordering import in_order
+from salesops.operators.skew import splittable
 from salesops.plans import changes as feed
 from salesops.plans import lookups
 from salesops.sources.scratch import materialize_with

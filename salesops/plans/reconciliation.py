@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesops.functions.money import total
-from salesops.operators.keyed import per_key
+from salesops.operators.keyed import grouped
+from salesops.operators.skew import hot_keys, join_to_many
 from salesops.plans.merges import MEMBER, ORDER_KEY
 from salesops.sources.readers import Dimensions
 
@@ -66,30 +67,26 @@ def daily_control_totals(sales: DataFrame, crm_sales: DataFrame) -> DataFrame:
 def line_disagreements(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """The order ids that lack their order, lack lines, or have lines that differ from the order.
 
-    Equal lines are counted before the join. Orders without lines come in through a union, since
-    a full outer join could not be split on an order id with very many lines.
+    Lines that are alike are counted before the join, which leaves about one row for each order.
     """
     order_id, compared = "cafe_ord_dw_id", [*ORDER_KEY, MEMBER]
-    variants = per_key(
-        lines.where(f"{order_id} IS NOT NULL"), [order_id, *compared], "count(*) AS line_count"
-    )
+    lines = lines.where(f"{order_id} IS NOT NULL")
+    variants = grouped(lines, [order_id, *compared], "count(*) AS lines")
     headers = orders.selectExpr(order_id, f"struct({', '.join(compared)}) AS header")
+    both = join_to_many(headers, variants, [order_id], "full", hot_keys(lines, [order_id]))
 
     def differing(columns: list[str]) -> str:
         same = " AND ".join(f"{column} <=> header.{column}" for column in columns)
-        return f"IF(header IS NULL OR ({same}), 0, line_count)"
-
-    counts = ("line_count", "key_mismatches", "member_mismatches")
-    checked = variants.join(headers, order_id, "left").selectExpr(
-        order_id, "false", "line_count", differing(ORDER_KEY), differing([MEMBER])
-    )
-    return (
-        checked.union(orders.selectExpr(order_id, "true", "0L", "0L", "0L"))
-        .toDF(order_id, "has_order", *counts)
-        .groupBy(order_id)
-        .agg(F.expr("bool_or(has_order) AS has_order"), *(F.sum(c).alias(c) for c in counts))
-        .where("NOT has_order OR line_count = 0 OR key_mismatches + member_mismatches > 0")
-    )
+        return f"coalesce(sum(IF(header IS NULL OR ({same}), 0, lines)), 0)"
+
+    return grouped(
+        both,
+        [order_id],
+        "bool_or(header IS NOT NULL) AS has_order",
+        "coalesce(sum(lines), 0) AS line_count",
+        f"{differing(ORDER_KEY)} AS key_mismatches",
+        f"{differing([MEMBER])} AS member_mismatches",
+    ).where("NOT has_order OR line_count = 0 OR key_mismatches + member_mismatches > 0")
 
 
 def repeated_keys(orders: DataFrame, dims: Dimensions, crm_records: DataFrame) -> DataFrame:

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from salesops.functions.dates import instant
 from salesops.functions.money import total
-from salesops.operators.keyed import per_key, splittable
+from salesops.operators.keyed import distinct_keys, grouped, per_key
 from salesops.operators.ordering import running
+from salesops.operators.skew import hot_keys, splittable
 from salesops.sources.scratch import materialize, materialize_with
 
 JOB = "JOB_CODE_DW_ID"
@@ -20,7 +21,6 @@ _IS_COORDINATOR_JOB = f"span_type_code = '{JOB}' AND span_desc = 'Catering Coord
 _IS_CAFE_DEPARTMENT = f"span_type_code = '{DEPARTMENT}' AND span_code RLIKE '^[0-9]{{6}}'"
 _DEPT_CAFE = "left(span_code, 6) AS dept_cafe"
 _IS_WELL_ORDERED = "effective_start_date <= effective_end_date"
-_DAY_OF_MOMENT = "CAST(moment AS DATE)"
 
 
 def assignments_as_of(spans: DataFrame, now: datetime) -> DataFrame:
@@ -54,24 +54,20 @@ def overlapping_spans(spans: DataFrame) -> DataFrame:
     start. Both are running counts along time, so no pairs of spans are formed.
     """
     keys = ["employee_dw_id", "span_type_code"]
-    span = [*keys, "span_value", "effective_start_date", "effective_end_date"]
-    distinct = per_key(spans.where(_IS_WELL_ORDERED), span, "count(*) AS copies")
+    identity = ["effective_start_date", "effective_end_date", "span_value"]
+    span = [*keys, *identity, "copies"]
+    distinct = grouped(spans.where(_IS_WELL_ORDERED), [*keys, *identity], "count(*) AS copies")
     bounds = distinct.selectExpr(
-        *keys,
-        "stack(2, effective_start_date, 1, 0, effective_end_date, 0, 1) AS (moment, starts, ends)",
+        "*", "stack(2, effective_start_date, 0, effective_end_date, 1) AS (moment, is_end)"
     )
-    moments = per_key(bounds, [*keys, "moment"], "sum(starts) AS starts", "sum(ends) AS ends")
-    counts = running(
-        moments, keys, "moment", _DAY_OF_MOMENT, started=("sum", "starts"), ended=("sum", "ends")
-    )
-    counts = materialize(counts.fillna(0, ["started", "ended"]))
-    at_start = counts.selectExpr(*keys, "moment AS effective_start_date", "ended")
-    at_end = counts.selectExpr(*keys, "moment AS effective_end_date", "started + starts AS started")
+    figures = {"started": ("sum", "1 - is_end"), "ended": ("sum", "is_end")}
+    order = ["moment", "is_end", *identity]
+    counted = running(bounds, keys, order, hot_keys(spans, keys), **figures)
+    others = "sum(IF(is_end = 1, started, -ended)) - 1 AS overlapping_spans"
     return (
-        distinct.join(at_start, [*keys, "effective_start_date"])
-        .join(at_end, [*keys, "effective_end_date"])
-        .selectExpr(*span, "copies", "started - ended - 1 AS overlapping_spans")
+        grouped(counted, span, others)
         .where("copies > 1 OR overlapping_spans > 0")
+        .select(*keys, "span_value", *identity[:2], "copies", "overlapping_spans")
     )
 
 
@@ -81,14 +77,14 @@ def coordinator_credit(sales: DataFrame, spans: DataFrame) -> DataFrame:
     Sales are never paired with employees. Each cafe gets running sales totals along time, and
     a term of office is credited with the totals at its end less those at its start.
     """
-    takings = per_key(
-        sales.where("pos_orig_close_dttm IS NOT NULL AND store_nbr IS NOT NULL"),
-        ["CAST(store_nbr AS STRING) AS dept_cafe", "pos_orig_close_dttm AS moment"],
-        "count(*) AS sales",
-        total("tot_txn_usd_amt").alias("amount"),
+    takings = sales.where("pos_orig_close_dttm IS NOT NULL AND store_nbr IS NOT NULL").selectExpr(
+        "CAST(store_nbr AS STRING) AS dept_cafe",
+        "pos_orig_close_dttm AS moment",
+        "cafe_ord_dw_id AS sale",
+        "tot_txn_usd_amt AS amount",
     )
     takings, calendar = materialize_with(
-        takings, months=f"collect_set(trunc({_DAY_OF_MOMENT}, 'month'))"
+        takings, months="collect_set(trunc(CAST(moment AS DATE), 'month'))"
     )
     terms = _terms_of_office(spans, calendar["months"])
     return (
@@ -116,11 +112,14 @@ def _terms_of_office(spans: DataFrame, months: Sequence[date]) -> DataFrame:
     jobs = _by_month(spans.where(_IS_COORDINATOR_JOB), months)
     jobs = jobs.selectExpr(*keys, "stack(2, opens, 1, closes, -1) AS (moment, step)")
     departments = _by_month(spans.where(_IS_CAFE_DEPARTMENT), months)
-    departments = splittable(departments.selectExpr(*keys, _DEPT_CAFE, "opens", "closes").distinct())
+    departments = distinct_keys(departments, *keys, _DEPT_CAFE, "opens", "closes")
+    is_hot = hot_keys(spans, ["employee_dw_id"])
     # Each change of job counts at a cafe from when the department span opens until it closes.
-    both = departments.join(_outer_edges(jobs, keys), keys).where("moment < closes")
-    steps = "stack(2, greatest(opens, moment), step, closes, -step) AS (moment, step)"
-    return _outer_edges(both.selectExpr(*keys, "dept_cafe", steps), [*keys, "dept_cafe"])
+    both = departments.join(splittable(_outer_edges(jobs, keys, is_hot)), keys)
+    steps = both.where("moment < closes").selectExpr(
+        *keys, "dept_cafe", "stack(2, greatest(opens, moment), step, closes, -step) AS (moment, step)"
+    )
+    return materialize(_outer_edges(steps, [*keys, "dept_cafe"], is_hot))
 
 
 def _by_month(spans: DataFrame, months: Sequence[date]) -> DataFrame:
@@ -144,33 +143,32 @@ def _by_month(spans: DataFrame, months: Sequence[date]) -> DataFrame:
     )
 
 
-def _outer_edges(steps: DataFrame, keys: list[str]) -> DataFrame:
+def _outer_edges(steps: DataFrame, keys: list[str], is_hot: Column | None) -> DataFrame:
     """Reduce the steps up and down of overlapping intervals to those of their union."""
-    moments = per_key(steps, [*keys, "moment"], "sum(step) AS step")
-    depths = running(moments, keys, "moment", _DAY_OF_MOMENT, depth=("sum", "step"))
+    moments = grouped(steps, [*keys, "moment"], "sum(step) AS step")
+    depths = running(moments, keys, ["moment"], is_hot, depth=("sum", "step"))
     edge = "CAST(depth + step > 0 AS INT) - CAST(depth > 0 AS INT) AS step"
-    edges = depths.fillna(0, ["depth"]).selectExpr(*keys, "moment", edge)
-    return materialize(edges.where("step <> 0"))
+    return depths.fillna(0, ["depth"]).selectExpr(*keys, "moment", edge).where("step <> 0")
 
 
 def _totals_at_handovers(takings: DataFrame, terms: DataFrame) -> DataFrame:
     """A cafe's sales, amount and shared sales before each moment at which a term starts or ends."""
     cafe = ["dept_cafe"]
-    events = takings.unionByName(terms.select(*cafe, "moment", "step"), allowMissingColumns=True)
-    moments = per_key(
-        events, [*cafe, "moment"], *(f"sum({c}) AS {c}" for c in ("sales", "amount", "step"))
-    )
+    handovers = grouped(terms, [*cafe, "moment"], "sum(step) AS step")
+    events = takings.unionByName(handovers, allowMissingColumns=True)
+    is_hot = hot_keys(takings.select(*cafe).union(terms.select(*cafe)), cafe)
     figures = {
-        "sales_before": ("sum", "sales"),
+        "sales_before": ("sum", "IF(sale IS NULL, 0, 1)"),
         "amount_before": ("sum", "amount"),
         "staff": ("sum", "step"),
     }
-    totals = running(moments, cafe, "moment", _DAY_OF_MOMENT, **figures)
-    handovers = materialize(totals.where("step IS NOT NULL").fillna(0, list(figures)))
+    # A handover has no sale id, which sorts it before the sales of the same moment.
+    totals = running(events, cafe, ["moment", "sale"], is_hot, **figures)
+    handovers = materialize(totals.where("sale IS NULL").fillna(0, list(figures)))
     # A stretch with several coordinators holds the sales at its end less those at its start.
     so_far = "IF(staff > 1, sales_before, 0)"
     settled = f"{so_far} - IF(staff + step > 1, sales_before, 0)"
-    shared = running(handovers, cafe, "moment", _DAY_OF_MOMENT, settled=("sum", settled))
+    shared = running(handovers, cafe, ["moment"], is_hot, settled=("sum", settled))
     return shared.selectExpr(
         *cafe,
         "moment",

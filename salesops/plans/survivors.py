@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from salesops.functions.money import total
 from salesops.operators.chains import follow_to_end
 from salesops.operators.components import connected_components
-from salesops.operators.keyed import per_key, splittable
+from salesops.operators.keyed import per_key
+from salesops.operators.skew import splittable
 from salesops.plans import lookups
 from salesops.plans.merge_queue import IS_WAITING
 from salesops.plans.merges import MEMBER, POINTER

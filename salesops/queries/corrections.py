@@ -118,7 +118,7 @@ def resolved_requests(source: Reader) -> DataFrame:
 
 def _correction_results(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
     store = new_store(spark, data_dir)
-    results = jobs.correct_accounts(store, store.read(CHANGES), kind, NOW, LOAD_ID)
+    results = jobs.correct_accounts(store, store.read(CHANGES), [kind], NOW, LOAD_ID)
     return results.select("change_seq", "result_code", "member_dw_id")
 
 

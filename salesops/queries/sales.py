@@ -236,8 +236,8 @@ FROM coded"""
 
 def retry_failed_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the ledger's failed sales in small batches, with the outcome for each."""
-    return jobs.retry_failed_sales(new_store(spark, data_dir), NOW).selectExpr(
-        "record_key", "entry_count", "error_id", "store_nbr", "amount", f"{jobs.OUTCOME} AS outcome"
+    return jobs.retry_failed_sales(new_store(spark, data_dir), NOW).select(
+        "record_key", "entry_count", "error_id", "store_nbr", "amount", "outcome"
     )
 
 

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from salesops.jobs.corrections import RESOLVED_REQUESTS
-from salesops.jobs.sales import OUTCOME, SALE_REPLIES
 from salesops.plans import corrections, no_sales
 from salesops.queries.corrections import CODED_REQUESTS_CTE, HITS_CTE
 from salesops.queries.defaults import ALL_DAYS, LOAD_ID, NOW, SALES_CTE, TODAY, new_store
@@ -47,7 +46,7 @@ FROM facts JOIN hits USING (row_id)"""
 def stream_merge_status_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish merge statuses as they arrive, and return the CRM's merges before and after."""
     store = new_store(spark, data_dir)
-    before = store.read(CRM_MERGES).selectExpr("id", "id AS old_id", "status AS old_status")
+    before = store.source.read(CRM_MERGES).selectExpr("id", "id AS old_id", "status AS old_status")
     changes.publish_merge_statuses(store, ONCE).awaitTermination()
     after = store.read(CRM_MERGES).join(before, "id", "left")
     return after.select("old_id", "external_id", "old_status", "status")
@@ -65,13 +64,13 @@ def stream_catering_sales_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn arriving orders into CRM sales, with the outcome for each."""
     store = new_store(spark, data_dir)
     sales.sync_sales(store, ONCE).awaitTermination()
-    return store.read(SALE_REPLIES).where("is_final").selectExpr(
+    return store.read(sales.SALE_OUTCOMES).selectExpr(
         "record_key AS sale_number",
         "parent_id AS cafe_id",
         "cust_acct",
         "transaction_dt AS close_date",
         "amount",
-        f"{OUTCOME} AS outcome",
+        "outcome",
     )
 
 

@@ -13,9 +13,12 @@ these over the source by key, so correcting a few orders does not rewrite the wh
 
 import json
 import threading
+from collections import Counter
 from collections.abc import Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
+from copy import deepcopy
+from dataclasses import asdict
 from datetime import datetime
 from typing import Any, NamedTuple
 from uuid import uuid4
@@ -28,7 +31,8 @@ from salesops.sources.files import SharedPath
 from salesops.sources.readers import FolderSource, Reader
 from salesops.sources.tables import Table
 
-_CHANGE_COLUMNS = "_change INT, _deleted BOOLEAN"
+# A table's folders hold either its rows, or changes to lay over its rows.
+_ROWS, _CHANGES = "rows", "changes"
 
 
 class ConcurrentRunError(RuntimeError):
@@ -41,7 +45,26 @@ class LastRun(NamedTuple):
     time: datetime | None = None
     previous_time: datetime | None = None
     batch_id: int = -1
-    rows_written: dict[str, int] | None = None
+    rows_written: Mapping[str, int] = {}
+
+
+class Write(NamedTuple):
+    """One folder that a run is writing."""
+
+    table: Table
+    layer: str
+    starts_afresh: bool
+    folder: str
+    schema: str
+    written: Future
+
+    def rows(self) -> DataFrame:
+        """Wait for the write, and read its rows back from storage."""
+        return self.written.result()[0]
+
+    def count(self, which: str = "rows") -> int:
+        """Wait for the write, and return how many rows it stored, or one of its named counts."""
+        return self.written.result()[1][which]
 
 
 class Store(Reader):
@@ -54,32 +77,43 @@ class Store(Reader):
         self, source: FolderSource, folder: str, other_sources: Mapping[Table, Reader] | None = None
     ):
         self.source = source
-        self._other_sources = dict(other_sources or {})
         self.spark = source.spark
         self.folder = str(folder).rstrip("/")
+        self._other_sources = dict(other_sources or {})
         self._lock = threading.Lock()
-        _, self._state = self._load()
+        self._state: dict[str, Any] = {"tables": {}, "jobs": {}}
+        self._number = max(self._published("*").count_matches() - 1, 0)
+        self._catch_up()
 
     def read(self, table: Table) -> DataFrame:
         entry = self._state["tables"].get(table.name, {})
-        rows = self._before_changes(table, entry)
-        if "changes" in entry:
-            if rows is None:
-                return self.changed_rows(table)
-            unchanged = rows.join(self._changes(table), list(table.key), "left_anti")
-            return unchanged.unionByName(self.changed_rows(table))
-        if rows is None:
+        if _ROWS in entry:
+            rows = self.scan(table, entry["schema"], entry[_ROWS])
+        elif table.source_name:
+            rows = self._other_sources.get(table, self.source).read(table)
+        elif entry:
+            return self.changed_rows(table)
+        else:
             raise LookupError(f"No job has written {table.name} to {self.folder}")
-        return rows
+        if _CHANGES not in entry:
+            return rows
+        unchanged = rows.join(self.change_history(table), list(table.key), "left_anti")
+        return unchanged.unionByName(self.changed_rows(table))
 
     def changed_rows(self, table: Table) -> DataFrame:
         """The current state of just those rows that runs have amended."""
-        changes = self._changes(table)
-        if len(self._state["tables"][table.name]["changes"]) > 1:
-            # A key occurs at most once in each folder, so these windows stay small.
-            place = F.row_number().over(Window.partitionBy(*table.key).orderBy(F.desc("_change")))
-            changes = changes.withColumn("_place", place).where("_place = 1")
-        return changes.where("NOT _deleted").drop("_change", "_deleted", "_place")
+        return self._latest_changes(table).where("NOT _deleted").drop("_change", "_deleted")
+
+    def change_history(self, table: Table) -> DataFrame:
+        """Every version of a row that runs have written. A higher `_change` is later."""
+        entry = self._state["tables"][table.name]
+        return self.scan(table, f"{entry['schema']}, _change INT, _deleted BOOLEAN", entry[_CHANGES])
+
+    def scan(self, table: Table, schema: str, folders: list[str]) -> DataFrame:
+        """The rows in some of a table's run folders."""
+        home = f"{self.folder}/{table.name}"
+        reader = self.spark.read.schema(schema).option("basePath", home)
+        return reader.load([f"{home}/{name}" for name in folders], table.file_format).drop("run")
 
     def has(self, table: Table) -> bool:
         """Whether any run has written to the table."""
@@ -92,12 +126,9 @@ class Store(Reader):
         return rows.join(self.read(log).where(where), list(log.key), "left_anti")
 
     def last_run(self, job: str) -> LastRun:
-        record = self._state["jobs"].get(job)
-        if record is None:
-            return LastRun()
-        times = (record[name] for name in ("time", "previous_time"))
-        parsed = (time and datetime.fromisoformat(time) for time in times)
-        return LastRun(*parsed, record["batch_id"], record["rows_written"])
+        stored = LastRun(**self._state["jobs"].get(job, {}))
+        time, previous = (text and datetime.fromisoformat(text) for text in stored[:2])
+        return stored._replace(time=time, previous_time=previous)
 
     def has_run(self, job: str, now: datetime) -> bool:
         """Whether the job has completed its run of `now`, or a later one."""
@@ -115,62 +146,66 @@ class Store(Reader):
 
         `now` becomes the job's last-run time; without it, the stored times stay as they are.
         """
-        tables_at_start = self._state["tables"]
+        with self._lock:
+            tables_at_start = self._catch_up()["tables"]
         with ThreadPoolExecutor() as pool:
             run = Run(self, pool, tables_at_start)
             yield run
-            writes = run.finished_writes()
         with self._lock:
-            number, state = self._load()
-            for name in {write.table for write in writes}:
+            state = deepcopy(self._catch_up())
+            for name in {write.table.name for write in run.writes}:
                 if state["tables"].get(name) != tables_at_start.get(name):
                     raise ConcurrentRunError(f"{name} changed while {job} was running")
-            _record(state, writes, job, now, batch_id)
-            self._published(f"{number + 1:012d}").create_text(json.dumps(state))
-            self._state = state
-
-    def scan(self, table: Table, schema: str, folders: list[str]) -> DataFrame:
-        """The rows in some of a table's run folders."""
-        home = f"{self.folder}/{table.name}"
-        reader = self.spark.read.schema(schema).option("basePath", home)
-        return reader.load([f"{home}/{name}" for name in folders], table.file_format).drop("run")
-
-    def _before_changes(self, table: Table, entry: dict[str, Any]) -> DataFrame | None:
-        if "rows" in entry:
-            return self.scan(table, entry["schema"], entry["rows"])
-        source = self._other_sources.get(table, self.source)
-        return source.read(table) if table.source_name else None
-
-    def _changes(self, table: Table) -> DataFrame:
-        entry = self._state["tables"][table.name]
-        return self.scan(table, f"{entry['schema']}, {_CHANGE_COLUMNS}", entry["changes"])
-
-    def _published(self, name: str) -> SharedPath:
-        return SharedPath(self.spark, f"{self.folder}/_published/{name}.json")
-
-    def _load(self) -> tuple[int, dict[str, Any]]:
-        number = self._published("*").count_matches()
-        if not number:
-            return 0, {"tables": {}, "jobs": {}}
-        return number, json.loads(self._published(f"{number:012d}").read_text())
-
-
-class Write(NamedTuple):
-    """One folder written by a run."""
-
-    table: str
-    verb: str
-    folder: str
-    schema: str
-    written: Future
-
-    def rows(self) -> DataFrame:
-        """Wait for the write, and read its rows back from storage."""
-        return self.written.result()[0]
-
-    def count(self, which: str = "rows") -> int:
-        """Wait for the write, and return how many rows it stored, or one of its named counts."""
-        return self.written.result()[1][which]
+            _record(state, run.writes, job, now, batch_id)
+            text = json.dumps(state)
+            self._published(self._number + 1).create_text(text)
+            self._number, self._state = self._number + 1, json.loads(text)
+
+    def written_tables(self) -> dict[str, Table]:
+        """All tables that runs have written to, by name."""
+        return {
+            name: Table(**{k: tuple(v) if isinstance(v, list) else v for k, v in e["table"].items()})
+            for name, e in self._state["tables"].items()
+        }
+
+    def folders_in_use(self) -> list[str]:
+        """The run folders that make up the tables now. All others are free to be cleared away."""
+        return [
+            f"{self.folder}/{name}/{folder}"
+            for name, entry in self._state["tables"].items()
+            for folder in _folders(entry)
+        ]
+
+    def compact(self) -> None:
+        """Rewrite each table that has several run folders into one. No row changes."""
+        with self.run("compact") as run:
+            for name, table in self.written_tables().items():
+                entry = self._state["tables"][name]
+                if len(_folders(entry)) > 1 and _ROWS in entry:
+                    run.replace(table, self.read(table))
+                elif len(_folders(entry)) > 1:
+                    folded = self._latest_changes(table).withColumn("_change", F.lit(0))
+                    run.start(table, _CHANGES, folded, starts_afresh=True)
+
+    def _latest_changes(self, table: Table) -> DataFrame:
+        changes = self.change_history(table)
+        if len(self._state["tables"][table.name][_CHANGES]) == 1:
+            return changes
+        # A key occurs at most once in each folder, so these windows stay small.
+        place = F.row_number().over(Window.partitionBy(*table.key).orderBy(F.desc("_change")))
+        return changes.withColumn("_place", place).where("_place = 1").drop("_place")
+
+    def _published(self, number: int | str) -> SharedPath:
+        return SharedPath(self.spark, f"{self.folder}/_published/{number}.json")
+
+    def _catch_up(self) -> dict[str, Any]:
+        """Take on what other processes have published, and return the state in force."""
+        known = self._number
+        while self._published(self._number + 1).is_file():
+            self._number += 1
+        if self._number > known:
+            self._state = json.loads(self._published(self._number).read_text())
+        return self._state
 
 
 class Run:
@@ -178,70 +213,77 @@ class Run:
 
     def __init__(self, store: Store, pool: ThreadPoolExecutor, tables: dict[str, Any]):
         self.store = store
+        self.writes: list[Write] = []
         self._pool = pool
         self._tables = tables
-        self._writes: list[Write] = []
 
     def replace(self, table: Table, rows: DataFrame) -> Write:
         """Make `rows` the whole table."""
-        return self._start(table, "replace", rows)
+        return self.start(table, _ROWS, rows, starts_afresh=True)
 
     def append(self, table: Table, rows: DataFrame, **counts: str) -> Write:
-        """Add `rows` to a table made by jobs, counting those that pass each SQL test in `counts`."""
-        return self._start(table, "append", rows, **counts)
+        """Add `rows` to a table made by jobs, and count those that pass each SQL test given."""
+        return self.start(table, _ROWS, rows, counts=counts)
 
     def amend(self, table: Table, rows: DataFrame) -> Write:
         """Put complete `rows`, one for each key, in place of the rows with their key, if any."""
-        return self._start(table, "change", rows, self._change_marks(table, deleted=False))
+        return self._change(table, rows, deleted=False)
 
     def delete(self, table: Table, rows: DataFrame) -> Write:
         """Take the rows with the keys of `rows` out of a source table."""
-        marks = self._change_marks(table, deleted=True)
-        return self._start(table, "change", rows.select(*table.key, *table.partition_by), marks)
-
-    def finished_writes(self) -> list[Write]:
-        """Wait for all writes, raising the error of the first that failed."""
-        for write in self._writes:
-            write.written.result()
-        return self._writes
-
-    def _change_marks(self, table: Table, deleted: bool) -> tuple[str, ...]:
-        stored = len(self._tables.get(table.name, {}).get("changes", ()))
-        staged = sum(write.table == table.name for write in self._writes)
-        return f"{stored + staged} AS _change", f"{deleted} AS _deleted"
-
-    def _start(
-        self, table: Table, verb: str, rows: DataFrame, marks: tuple[str, ...] = (), **counts: str
+        return self._change(table, rows.select(*table.key, *table.partition_by), deleted=True)
+
+    def start(
+        self,
+        table: Table,
+        layer: str,
+        rows: DataFrame,
+        starts_afresh: bool = False,
+        counts: Mapping[str, str] | None = None,
     ) -> Write:
+        """Begin to write `rows` to a new folder in one layer of the table."""
         folder = f"run=r{uuid4().hex}"
-        schema = rows.schema.toDDL()
+        schema = rows.drop("_change", "_deleted").schema.toDDL()
 
         def save() -> tuple[DataFrame, dict[str, int]]:
             counted = Observation()
-            tests = {"rows": "true", **counts}
+            tests = {"rows": "true", **(counts or {})}
             figures = (F.expr(f"count_if({test}) AS {name}") for name, test in tests.items())
-            writer = rows.selectExpr("*", *marks).observe(counted, *figures).write
             path = f"{self.store.folder}/{table.name}/{folder}"
+            writer = rows.observe(counted, *figures).write
             writer.save(path, table.file_format, partitionBy=list(table.partition_by))
             return self.store.scan(table, schema, [folder]), counted.get
 
         written = self._pool.submit(inheritable_thread_target(self.store.spark)(save))
-        self._writes.append(Write(table.name, verb, folder, table.schema or schema, written))
-        return self._writes[-1]
+        write = Write(table, layer, starts_afresh, folder, table.schema or schema, written)
+        self.writes.append(write)
+        return write
+
+    def _change(self, table: Table, rows: DataFrame, deleted: bool) -> Write:
+        number = len(self._tables.get(table.name, {}).get(_CHANGES, ()))
+        number += sum(write.table == table for write in self.writes)
+        marked = rows.selectExpr("*", f"{number} AS _change", f"{deleted} AS _deleted")
+        return self.start(table, _CHANGES, marked)
+
+
+def _folders(entry: dict[str, Any]) -> list[str]:
+    return entry.get(_ROWS, []) + entry.get(_CHANGES, [])
 
 
 def _record(
     state: dict[str, Any], writes: list[Write], job: str, now: datetime | None, batch_id: int
 ) -> None:
-    """Enter a finished run into the state that is about to be published."""
-    rows_written: dict[str, int] = {}
+    """Enter a run into the state that is about to be published. Raises if a write failed."""
+    rows_written: Counter[str] = Counter()
     for write in writes:
-        if write.verb == "replace":
-            state["tables"].pop(write.table, None)
-        entry = state["tables"].setdefault(write.table, {"schema": write.schema})
-        entry.setdefault("changes" if write.verb == "change" else "rows", []).append(write.folder)
-        rows_written[write.table] = rows_written.get(write.table, 0) + write.count()
-    record = state["jobs"].setdefault(job, {"time": None, "previous_time": None})
-    if now is not None and now.isoformat() != record["time"]:
-        record.update(time=now.isoformat(), previous_time=record["time"])
-    record.update(batch_id=batch_id, rows_written=rows_written)
+        name = write.table.name
+        rows_written[name] += write.count()
+        if write.starts_afresh or name not in state["tables"]:
+            state["tables"][name] = {"table": asdict(write.table), "schema": write.schema}
+        state["tables"][name].setdefault(write.layer, []).append(write.folder)
+    record = state["jobs"].setdefault(job, {})
+    record["batch_id"] = batch_id
+    if writes:
+        record["rows_written"] = dict(rows_written)
+    if now is not None and now.isoformat() != record.get("time"):
+        record.update(time=now.isoformat(), previous_time=record.get("time"))

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 from salesops.jobs.corrections import apply_requests
 from salesops.jobs.merges import push_statuses
 from salesops.operators.batches import Writer
-from salesops.operators.keyed import latest
+from salesops.operators.keyed import latest, once_each
 from salesops.plans import corrections
 from salesops.sources.store import Run, Store
 from salesops.sources.tables import CHANGES, MERGE_QUEUE, Table
@@ -20,7 +20,12 @@ def deduplicate_changes(store: Store, pace: Pace = Pace()) -> StreamingQuery:
     """Append each change to `DISTINCT_CHANGES` the first time it arrives, however late."""
 
     def handle(run: Run, batch: DataFrame) -> None:
-        run.append(DISTINCT_CHANGES, store.unseen(batch.distinct(), DISTINCT_CHANGES))
+        new = once_each(batch, "change_seq").drop("copies")
+        if store.has(DISTINCT_CHANGES):
+            # Sequence numbers rise, so this bound lets the scan skip nearly all earlier files.
+            (oldest,) = batch.selectExpr("coalesce(min(change_seq), 0)").first()
+            new = store.unseen(new, DISTINCT_CHANGES, where=f"change_seq >= {oldest}")
+        run.append(DISTINCT_CHANGES, new)
 
     return start(store, "stream_change_dedup", store.source.stream(CHANGES), handle, pace)
 

@@ -1,14 +1,15 @@
 """Streams over arriving orders and lines.
 
-Only filters and projections run in the stream itself, where they reach the file scan. The joins
-run in each batch, where they see the current dimensions and adaptive execution applies.
+Filters and projections run in the stream itself, where they reach the file scan. The joins run
+in each batch, where they see the dimensions as they are then.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from salesops.functions.dates import DayRange
 from salesops.jobs.sales import as_payloads, push_sales
-from salesops.operators.batches import Writer
+from salesops.operators.batches import BATCH_SIZE, Writer
 from salesops.plans import discounts, lookups, placeholders
 from salesops.plans.changes import BY_ORDER
 from salesops.plans.sales import IN_CATERING_SEGMENT, catering_sales
@@ -16,12 +17,14 @@ from salesops.sources.store import Run, Store
 from salesops.sources.tables import LINES, ORDERS, Table
 from salesops.streaming.batches import Pace, start
 
+SALE_REPLIES = Table("streamed_sale_reply")
+SALE_OUTCOMES = Table("streamed_sale")
+
 PLACEHOLDER_RESOLUTIONS = Table("placeholder_resolution")
 PLACEHOLDER_CORRECTIONS = Table("placeholder_correction_request")
 PLACEHOLDERS_TO_REVIEW = Table("placeholder_review")
 
-ARRIVED_SALES = Table("arrived_sale")
-WAITING_DISCOUNTS = Table("waiting_discount")
+ARRIVALS = Table("discount_pairing_arrival", partition_by=("side",))
 RELEASED_DISCOUNTS = Table("released_discount")
 
 # The columns that decide whether an order is a catering sale.
@@ -42,7 +45,8 @@ def sync_sales(store: Store, pace: Pace = Pace(), writer: Writer | None = None)
 
     def handle(run: Run, batch: DataFrame) -> None:
         payloads = as_payloads(catering_sales(batch, store.dimensions()))
-        push_sales(run, payloads.selectExpr("*", "'fresh' AS origin"), pace.clock(), writer)
+        pushed = push_sales(run, SALE_REPLIES, payloads, pace.clock(), writer, [BATCH_SIZE])
+        run.append(SALE_OUTCOMES, pushed.outcomes().select(*payloads.columns, "parent_id", "outcome"))
 
     orders = _orders(store, "pos_orig_close_dttm", "tot_txn_usd_amt")
     return start(store, "stream_catering_sales_sync", orders, handle, pace)
@@ -73,8 +77,8 @@ def resolve_placeholders(store: Store, pace: Pace = Pace()) -> StreamingQuery:
 def release_discounts(store: Store, pace: Pace = Pace()) -> StreamingQuery:
     """Append each tracked discount to `RELEASED_DISCOUNTS` once its sale has arrived too.
 
-    Either may come first. A line waits only until its sale is there; sales are remembered with
-    four columns, for lines that are still to come.
+    Either may come first, so both are remembered in `ARRIVALS`. A batch reads back only those
+    that were updated within the pairing window of its own rows.
     """
     orders = _orders(store, "grs_loc_amt", "update_dttm")
     lines = store.source.stream(LINES).select(
@@ -88,15 +92,15 @@ def release_discounts(store: Store, pace: Pace = Pace()) -> StreamingQuery:
 
     def handle(run: Run, batch: DataFrame) -> None:
         dims = store.dimensions()
-        new_sales = catering_sales(batch.where("cafe_ord_line_item_dw_id IS NULL"), dims)
-        kept = new_sales.select("cafe_ord_dw_id", "store_nbr", "grs_loc_amt", "update_dttm")
-        sales = _with_stored(store, ARRIVED_SALES, run.append(ARRIVED_SALES, kept).rows())
-
-        valid = discounts.valid_discount_lines(batch.select(*lines.columns), dims.lookup)
+        sales = catering_sales(batch.where("cafe_ord_line_item_dw_id IS NULL"), dims)
+        valid = discounts.valid_discount_lines(batch, dims.lookup)
         tracked = discounts.with_codes(valid, lookups.tracked_discount_codes(dims.lookup))
-        waiting = _with_stored(store, WAITING_DISCOUNTS, tracked)
-        run.append(RELEASED_DISCOUNTS, discounts.paired_with_sales(waiting, sales))
-        run.replace(WAITING_DISCOUNTS, waiting.join(sales, "cafe_ord_dw_id", "left_anti"))
+        new = run.append(ARRIVALS, _arrivals(sales, tracked)).rows()
+        pairs = _pairs(new, new)
+        if store.has(ARRIVALS):
+            earlier = _near(store.read(ARRIVALS), new)
+            pairs = pairs.union(_pairs(new, earlier)).union(_pairs(earlier, new))
+        run.append(RELEASED_DISCOUNTS, pairs)
 
     both = orders.unionByName(lines, allowMissingColumns=True)
     return start(store, "stream_discounts_with_sales", both, handle, pace)
@@ -106,5 +110,23 @@ def _orders(store: Store, *columns: str) -> DataFrame:
     return store.source.stream(ORDERS).where(IN_CATERING_SEGMENT).select(*_ORDER_IDS, *columns)
 
 
-def _with_stored(store: Store, table: Table, rows: DataFrame) -> DataFrame:
-    return rows.unionByName(store.read(table)) if store.has(table) else rows
+def _arrivals(sales: DataFrame, lines: DataFrame) -> DataFrame:
+    shared = "cafe_ord_dw_id", "update_dttm", "CAST(update_dttm AS DATE) AS update_day"
+    sales = sales.selectExpr(*shared, "'sale' AS side", "store_nbr", "grs_loc_amt")
+    lines = lines.selectExpr(
+        *shared, "'line' AS side", "cafe_ord_line_item_dw_id", "discount_code", "disc_loc_amt"
+    )
+    return sales.unionByName(lines, allowMissingColumns=True)
+
+
+def _pairs(with_lines: DataFrame, with_sales: DataFrame) -> DataFrame:
+    lines = with_lines.where("side = 'line'").drop("store_nbr", "grs_loc_amt")
+    return discounts.paired_with_sales(lines, with_sales.where("side = 'sale'"))
+
+
+def _near(earlier: DataFrame, new: DataFrame) -> DataFrame:
+    first, last = new.selectExpr("min(update_day)", "max(update_day)").first()
+    if first is None:
+        return earlier.where("false")
+    reach = DayRange(first - discounts.PAIRING_WINDOW, last + discounts.PAIRING_WINDOW)
+    return earlier.where(reach.holds("update_day"))
