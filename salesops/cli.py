@@ -41,7 +41,9 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
 
 def _parser() -> argparse.ArgumentParser:
     source = argparse.ArgumentParser(add_help=False)
-    source.add_argument("--source", required=True, help="folder with a <table>.parquet for each table")
+    source.add_argument(
+        "--source", required=True, help="folder with a <table>.parquet for each table"
+    )
     stateful = argparse.ArgumentParser(add_help=False, parents=[source])
     stateful.add_argument("--state", required=True, help="folder for all that the jobs write")
     timed = argparse.ArgumentParser(add_help=False, parents=[stateful])

@@ -1,5 +1,7 @@
 """Text tests and conversions."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -26,6 +28,12 @@ def number_written_as(column: str) -> Column:
     return F.expr(f"CASE WHEN CAST({number} AS STRING) = {column} THEN {number} END")
 
 
+def digest(parts: Sequence[str]) -> str:
+    """SQL for a 64-bit digest of the expressions `parts`, which is null if any of them is."""
+    is_complete = " AND ".join(f"{part} IS NOT NULL" for part in parts)
+    return f"IF({is_complete}, xxhash64({', '.join(parts)}), NULL)"
+
+
 def escape_html(text: Column) -> Column:
     """The text with its markup characters escaped."""
     for character, entity in _HTML_ENTITIES.items():

@@ -70,7 +70,8 @@ def record_in_ledger(run: Run, entity: str, replies: DataFrame, now: datetime) -
 def settle_replies(store: Store, now: datetime) -> DataFrame:
     """Settle the CRM's stored replies into the ledger, and return its next state."""
     with store.run(SETTLE_JOB, now) as run:
-        return run.replace(LEDGER, ledger.reconciled(store.read(LEDGER), store.read(REPLIES))).rows()
+        settled = ledger.reconciled(store.read(LEDGER), store.read(REPLIES))
+        return run.replace(LEDGER, settled).rows()
 
 
 def deliver_rows(

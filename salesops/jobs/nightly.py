@@ -102,7 +102,9 @@ class Night:
                 name: partial(exports.export_changed, store, export, today)
                 for export, name in exports.EXPORT_JOBS.items()
             },
-            cafes.REPORT_JOB: partial(cafes.report_cafes_without_sales, store, today, self.recipients),
+            cafes.REPORT_JOB: partial(
+                cafes.report_cafes_without_sales, store, today, self.recipients
+            ),
             audit.AUDIT_JOB: partial(audit.record_load, store, now, self.load_id),
         }
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesops.functions.dates import DayRange
+from salesops.operators.keyed import grouped
 from salesops.sources.scratch import materialize
 
 # How much the prior counts: in sales for a share, and in days for the rate of silent days.
@@ -20,6 +21,8 @@ _PRIOR_DAYS = 14.0
 # The most by which the trend may scale a day's volume, down or up.
 _TREND_LIMITS = (0.5, 2.0)
 
+_IS_WORKDAY = "weekday(sale_day) < 5"
+
 
 def expected_days(
     counts: DataFrame, learning: DayRange, coming: DayRange, cafes: DataFrame | None = None
@@ -28,7 +31,8 @@ def expected_days(
 
     `counts` holds the `sale_count` of each `cafe_id` and `sale_day` with sales. Only its
     `learning` days affect the estimates; its coming days give `actual_count`. `cafes` lists the
-    `cafe_id` values wanted, by default those with a sale to learn from.
+    wanted `cafe_id` values, of cafes that traded all along. By default they are those with a
+    sale to learn from, each taken to have opened on the day of its first.
     """
     counts = materialize(counts)
     history = counts.where(learning.holds("sale_day"))
@@ -39,10 +43,11 @@ def expected_days(
         .selectExpr(
             "cafe_id",
             "sale_day",
-            "IF(weekday(sale_day) < 5, workdays, weekends) AS past",
+            f"IF({_IS_WORKDAY}, workdays, weekends) AS past",
             f"{_literal(volumes)}[datediff(sale_day, DATE '{learning.first}')] AS volume",
             f"{_share('workdays', repr(average_share) + 'D')} AS workday_share",
-            f"IF(weekday(sale_day) < 5, workday_share, {_share('weekends', 'workday_share')}) AS share",
+            f"{_share('weekends', 'workday_share')} AS weekend_share",
+            f"IF({_IS_WORKDAY}, workday_share, weekend_share) AS share",
         )
     )
     # Pauses make silent days more common than a Poisson rate says, so they are counted too.
@@ -74,7 +79,8 @@ def _chain_volumes(
         sold[(day - learning.first).days] = sales
     days = np.arange(DayRange(learning.first, coming.last).length)
     learned = days[: learning.length]
-    pattern = np.bincount(learned % 7, sold, 7) / np.maximum(np.bincount(learned % 7, minlength=7), 1)
+    weeks = np.maximum(np.bincount(learned % 7, minlength=7), 1)
+    pattern = np.bincount(learned % 7, weights=sold, minlength=7) / weeks
     volumes = pattern[days % 7]
     trading = learned[volumes[learned] > 0]
     if len(trading) > 14:
@@ -87,24 +93,25 @@ def _chain_volumes(
 def _cafe_histories(
     history: DataFrame, cafes: DataFrame | None, learning: DayRange, volumes: np.ndarray
 ) -> DataFrame:
-    """Each cafe's `workdays` and `weekends` since its first sale, so that a new one is not underrated.
+    """Each cafe's `workdays` and `weekends`, counted from the day on which it began to trade.
 
     Both hold its `sales` and `days_sold`, and the number of `days` and chain `volume` they span.
     """
-    parts = {"workdays": "weekday(sale_day) < 5", "weekends": "weekday(sale_day) >= 5"}
     figures = [f"datediff(min(sale_day), DATE '{learning.first}') AS start"]
-    for part, test in parts.items():
-        figures += [f"sum(IF({test}, sale_count, 0)) AS {part}_sales", f"count_if({test}) AS {part}_sold"]
-    totals = history.groupBy("cafe_id").agg(*map(F.expr, figures))
+    for part, test in (("workdays", _IS_WORKDAY), ("weekends", f"NOT {_IS_WORKDAY}")):
+        figures.append(f"sum(IF({test}, sale_count, 0)) AS {part}_sales")
+        figures.append(f"count_if({test}) AS {part}_sold")
+    totals = grouped(history, ["cafe_id"], *figures)
     if cafes is not None:
-        totals = cafes.select("cafe_id").join(totals, "cafe_id", "left")
+        established = cafes.selectExpr("cafe_id", "0 AS start")
+        totals = established.join(totals.drop("start"), "cafe_id", "left")
     is_workday = np.array(
         [(learning.first + timedelta(days=n)).weekday() < 5 for n in range(learning.length)]
     )
 
     def described(part: str, in_part: np.ndarray) -> str:
         days, volume = (
-            f"{_literal(np.cumsum(values[::-1])[::-1])}[coalesce(start, 0)]"
+            f"{_literal(np.cumsum(values[::-1])[::-1])}[start]"
             for values in (in_part, in_part * volumes[: learning.length])
         )
         return f"""struct(coalesce({part}_sales, 0) AS sales, coalesce({part}_sold, 0) AS days_sold,

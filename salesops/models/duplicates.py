@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from salesops.functions.text import digest
 from salesops.operators.keyed import distinct_keys, per_key
 from salesops.operators.ordering import number_rows
 from salesops.sources.scratch import materialize
@@ -52,7 +53,8 @@ def suggestions(
     candidates = _candidates(_shared_clues(records, crm_addresses))
     candidates = materialize(candidates.join(merged, PAIR, "left").fillna(False))
     scores, pair_count = _learn_scores(candidates)
-    scored = candidates.join(F.broadcast(scores), "pattern").select(*PAIR, "score", "already_merged")
+    scored = candidates.join(F.broadcast(scores), "pattern")
+    scored = scored.select(*PAIR, "score", "already_merged")
 
     allowed = int(records.select("customer").distinct().count() * per_customer)
     if pair_count <= allowed:
@@ -81,11 +83,8 @@ def _shared_clues(records: DataFrame, crm_addresses: DataFrame) -> DataFrame:
 
 def _clues(rows: DataFrame, kinds: dict[int, tuple[str, ...]]) -> DataFrame:
     """A row for each `kind` of clue that a row has all parts of, with their digest as `clue`."""
-    listed = []
-    for kind, parts in kinds.items():
-        is_complete = " AND ".join(f"{part} IS NOT NULL" for part in parts)
-        listed.append(f"{kind}, IF({is_complete}, xxhash64({kind}, {', '.join(parts)}), NULL)")
-    stacked = rows.selectExpr("customer", f"stack({len(kinds)}, {', '.join(listed)}) AS (kind, clue)")
+    listed = ", ".join(f"{kind}, {digest([str(kind), *parts])}" for kind, parts in kinds.items())
+    stacked = rows.selectExpr("customer", f"stack({len(kinds)}, {listed}) AS (kind, clue)")
     return stacked.where("clue IS NOT NULL")
 
 
@@ -128,7 +127,9 @@ def _learn_scores(candidates: DataFrame) -> tuple[DataFrame, int]:
     counts = candidates.groupBy("pattern").agg(F.count("*"), F.count_if("already_merged")).collect()
     pair_count = sum(pairs for _, pairs, _ in counts)
     overall = (sum(merged for _, _, merged in counts) + 1) / (pair_count + 2)
-    rates = [(merged + _PRIOR_PAIRS * overall) / (pairs + _PRIOR_PAIRS) for _, pairs, merged in counts]
+    rates = [
+        (merged + _PRIOR_PAIRS * overall) / (pairs + _PRIOR_PAIRS) for _, pairs, merged in counts
+    ]
     scores = {
         "pattern": pa.array([pattern for pattern, _, _ in counts], pa.int32()),
         "score": pa.array([rate / max(rates) for rate in rates], pa.float64()),

@@ -7,10 +7,13 @@ often with it. The nominee with the best chance of being right is suggested.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salesops.functions.text import digest
 from salesops.operators.keyed import per_key
+from salesops.operators.skew import splittable
 from salesops.plans.merges import MEMBER
-from salesops.plans.placeholders import with_hub_holders
-from salesops.plans.sales import IS_PLACEHOLDER
+from salesops.plans.placeholders import placeholder_sales, with_hub_holders
+from salesops.plans.sales import IS_PLACEHOLDER, catering_sales
+from salesops.sources.readers import Dimensions
 from salesops.sources.scratch import materialize_with
 
 CLUES = (
@@ -21,22 +24,21 @@ CLUES = (
 _TEXT_CLUES = ("pos_loyalty_card_nbr", "pos_on_acct_nbr")
 
 
-def suggestions(sales: DataFrame, members: DataFrame) -> DataFrame:
+def suggestions(orders: DataFrame, dims: Dimensions) -> DataFrame:
     """Each placeholder sale with its `suggested_member_dw_id` and `score`, or nulls for none.
 
     `hub_member_dw_id`, the sole holder of the sale's hub id, is given for comparison only.
     """
-    unknown = sales.where(IS_PLACEHOLDER)
-    nominated = _clues(unknown, "cafe_ord_dw_id", "pos_cust_acct_id").join(
-        learn_nominees(sales.where(f"NOT {IS_PLACEHOLDER}")), ["kind", "clue"], "left"
-    )
+    nominees = learn_nominees(catering_sales(orders, dims).where(f"NOT {IS_PLACEHOLDER}"))
+    clues = _clues(placeholder_sales(orders, dims), "cafe_ord_dw_id", "pos_cust_acct_id")
+    nominated = clues.join(nominees, ["kind", "clue"], "left")
     best = per_key(
         nominated,
         ["cafe_ord_dw_id", "pos_cust_acct_id"],
         "max_by(nominee, struct(score, -kind)) AS suggested_member_dw_id",
         "max(score) AS score",
     )
-    return with_hub_holders(best, members).selectExpr(
+    return with_hub_holders(best, dims.members).selectExpr(
         "cafe_ord_dw_id",
         "suggested_member_dw_id",
         "score",
@@ -45,13 +47,13 @@ def suggestions(sales: DataFrame, members: DataFrame) -> DataFrame:
 
 
 def learn_nominees(known_sales: DataFrame) -> DataFrame:
-    """For each `kind` and value of `clue`, the `nominee` and the chance that the next sale is theirs.
+    """For each `kind` and value of `clue`, the `nominee` and their chance at the next sale.
 
     That `score` is own / (all + a), as in a Dirichlet process. For each kind, a is learned from
     how often two sales with the same clue have the same customer, which is 1 / (1 + a). It
     comes out near 0 for loyalty cards and large for cafes.
     """
-    seen = _clues(known_sales, MEMBER)
+    seen = _clues(splittable(known_sales), MEMBER)
     by_member = seen.groupBy("kind", "clue", MEMBER).agg(F.expr("CAST(count(*) AS DOUBLE) AS n"))
     by_clue = by_member.groupBy("kind", "clue").agg(
         F.expr(f"min_by({MEMBER}, struct(-n, {MEMBER})) AS nominee"),
@@ -74,10 +76,6 @@ def learn_nominees(known_sales: DataFrame) -> DataFrame:
 
 def _clues(sales: DataFrame, *columns: str) -> DataFrame:
     """A row for each sale and kind of clue that it has, with a digest of the values as `clue`."""
-    digests = (
-        f"IF({' AND '.join(f'{part} IS NOT NULL' for part in parts)}, xxhash64({', '.join(parts)}), NULL)"
-        for parts in CLUES
-    )
     blank_as_null = {name: F.expr(f"nullif({name}, '')") for name in _TEXT_CLUES}
-    listed = f"posexplode(array({', '.join(digests)})) AS (kind, clue)"
+    listed = f"posexplode(array({', '.join(map(digest, CLUES))})) AS (kind, clue)"
     return sales.withColumns(blank_as_null).selectExpr(*columns, listed).where("clue IS NOT NULL")

@@ -23,7 +23,7 @@ def per_key(rows: DataFrame, keys: Sequence[str], *figures: str | Column) -> Dat
 
 
 def distinct_keys(rows: DataFrame, *keys: str) -> DataFrame:
-    """The distinct values of the SQL expressions `keys`, for rows with a hot key to be joined to."""
+    """The distinct values of the SQL expressions `keys`, to join rows with a hot key to."""
     return splittable(rows.selectExpr(*keys).distinct())
 
 

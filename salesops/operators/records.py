@@ -56,7 +56,8 @@ def upsert(
     stored = target.where(f"{key} IS NOT NULL").selectExpr(*match, *kept, *fallbacks)
     values = {column: F.coalesce(column, f"_old_{column}") for column in keep_if_null}
     values |= {"id": F.coalesce("id", new_id(match)), "_is_new": F.expr("id IS NULL")}
-    written = join_to_many(changes, stored, match, "left", hot_keys(stored, match)).withColumns(values)
+    matched = join_to_many(changes, stored, match, "left", hot_keys(stored, match))
+    written = matched.withColumns(values)
     return _as_records(target, written, now, "IF(_is_new, 'inserted', 'updated')")
 
 

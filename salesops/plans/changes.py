@@ -30,7 +30,9 @@ def of_kind(changes: DataFrame, kind: str, *columns: str) -> DataFrame:
 
 def validated(changes: DataFrame) -> DataFrame:
     """Each change once, with its number of `copies` and the `reason` to set it aside, if any."""
-    key_is_missing = " OR ".join(f"kind = '{k}' AND ({test})" for k, test in _KEY_IS_MISSING.items())
+    key_is_missing = " OR ".join(
+        f"kind = '{k}' AND ({test})" for k, test in _KEY_IS_MISSING.items()
+    )
     date_is_bad = F.expr("kind = 'DESTINATION' AND order_date IS NULL") | (
         F.col("kind").isin(BY_POS, BY_ORDER) & parse_day("business_dt").isNull()
     )

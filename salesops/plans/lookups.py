@@ -16,6 +16,14 @@ def days(lookup: DataFrame) -> DataFrame:
     return _dimension(lookup, "day", "dw_id AS day_dw_id", "day_date AS business_day")
 
 
+def day_key(facts: DataFrame) -> list[str]:
+    """The columns on which to join `days`.
+
+    Where facts are stored by business day, joining on it too lets a day filter skip folders.
+    """
+    return [column for column in ("day_dw_id", "business_day") if column in facts.columns]
+
+
 def destinations(lookup: DataFrame) -> DataFrame:
     return _dimension(
         lookup,

@@ -6,10 +6,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesops.functions.money import total
-from salesops.operators.keyed import grouped
+from salesops.operators.keyed import distinct_keys, grouped, per_key
 from salesops.operators.skew import hot_keys, join_to_many
 from salesops.plans.merges import MEMBER, ORDER_KEY
 from salesops.sources.readers import Dimensions
+from salesops.sources.scratch import materialize
+
+_SHARED_ISSUES = """WHEN records IS NULL THEN 'missing_in_crm'
+                    WHEN in_warehouse IS NULL THEN 'not_in_warehouse'
+                    WHEN records > 1 THEN 'repeated_in_crm'
+                    WHEN NOT warehouse_amount <=> crm_amount THEN 'amount'"""
+
+# The types of CRM record that belong to another, and the types that this one may have.
+_PARENT_TYPES = {"SALE": ("CAFE",), "ADDRESS": ("ACCOUNT", "LEAD"), "BONUS_LOG": ("BONUS_PERIOD",)}
 
 
 def sale_differences(sales: DataFrame, crm_sales: DataFrame) -> DataFrame:
@@ -34,12 +43,30 @@ def sale_differences(sales: DataFrame, crm_sales: DataFrame) -> DataFrame:
     )
     compared = booked.join(recorded, "sale_number", "full").selectExpr(
         "sale_number",
-        """CASE WHEN records IS NULL THEN 'missing_in_crm'
-                WHEN in_warehouse IS NULL THEN 'not_in_warehouse'
-                WHEN records > 1 THEN 'repeated_in_crm'
-                WHEN NOT warehouse_amount <=> crm_amount THEN 'amount'
-                WHEN NOT cust_acct <=> crm_customer THEN 'customer'
-                WHEN NOT closed_on <=> crm_date THEN 'date' END AS issue""",
+        f"""CASE {_SHARED_ISSUES}
+                 WHEN NOT cust_acct <=> crm_customer THEN 'customer'
+                 WHEN NOT closed_on <=> crm_date THEN 'date' END AS issue""",
+        "coalesce(records, 0) AS crm_records",
+        "warehouse_amount",
+        "crm_amount",
+    )
+    return compared.where("issue IS NOT NULL")
+
+
+def discount_differences(discounts: DataFrame, crm_discounts: DataFrame) -> DataFrame:
+    """Each discount on which the warehouse's `discounts.as_payloads` and the CRM disagree."""
+    booked = discounts.selectExpr(
+        "record_key", "true AS in_warehouse", "amount AS warehouse_amount"
+    )
+    recorded = grouped(
+        crm_discounts.where("external_id IS NOT NULL"),
+        ["external_id AS record_key"],
+        "count(*) AS records",
+        "sum(amount) AS crm_amount",
+    )
+    compared = booked.join(recorded, "record_key", "full").selectExpr(
+        "record_key AS discount_key",
+        f"CASE {_SHARED_ISSUES} END AS issue",
         "coalesce(records, 0) AS crm_records",
         "warehouse_amount",
         "crm_amount",
@@ -47,6 +74,51 @@ def sale_differences(sales: DataFrame, crm_sales: DataFrame) -> DataFrame:
     return compared.where("issue IS NOT NULL")
 
 
+def resent_sales(sales: DataFrame) -> DataFrame:
+    """The sales that repeat the day, cafe and till number of a sale with a lower order id.
+
+    Each has an order id of its own, so the CRM counts it as a further sale.
+    """
+    keyed = sales.where("pos_ord_nbr IS NOT NULL").selectExpr(
+        *ORDER_KEY, "cafe_ord_dw_id", "business_day", "store_nbr", "tot_txn_usd_amt AS total_amt"
+    )
+    keyed = materialize(keyed)
+    originals = per_key(
+        keyed,
+        ORDER_KEY,
+        "count(*) AS copies",
+        "min(cafe_ord_dw_id) AS original_dw_id",
+        "min_by(total_amt, cafe_ord_dw_id) AS original_amt",
+    )
+    repeats = keyed.join(originals.where("copies > 1"), ORDER_KEY)
+    return repeats.where("cafe_ord_dw_id > original_dw_id").drop(*ORDER_KEY)
+
+
+def orphaned_records(crm_records: DataFrame, dead_cafes: DataFrame) -> DataFrame:
+    """The CRM records with no parent of a fitting type, or with one of `dead_cafes` as parent."""
+    parent_types = [parent for parents in _PARENT_TYPES.values() for parent in parents]
+    dead = distinct_keys(dead_cafes, "CAST(cafe_nbr AS STRING) AS external_id", "true AS is_dead")
+    parents = (
+        crm_records.where(F.col("object_type").isin(parent_types))
+        .join(dead, "external_id", "left")
+        .selectExpr("id AS parent_id", "object_type AS parent_type", "is_dead")
+    )
+    fits = " OR ".join(
+        f"object_type = '{child}' AND parent_type = '{parent}'"
+        for child, allowed in _PARENT_TYPES.items()
+        for parent in allowed
+    )
+    issue = f"""CASE WHEN parent_id IS NULL THEN 'no_parent'
+                     WHEN ({fits}) IS NOT TRUE THEN 'unknown_parent'
+                     WHEN parent_type = 'CAFE' AND is_dead THEN 'parent_to_be_purged' END"""
+    return (
+        crm_records.where(F.col("object_type").isin(*_PARENT_TYPES))
+        .join(parents, "parent_id", "left")
+        .selectExpr("id", "object_type", "parent_id", f"{issue} AS issue")
+        .where("issue IS NOT NULL")
+    )
+
+
 def daily_control_totals(sales: DataFrame, crm_sales: DataFrame) -> DataFrame:
     """Both systems' sales by closing day, and how many the CRM has fallen behind so far."""
     booked = sales.selectExpr("CAST(pos_orig_close_dttm AS DATE)", "tot_txn_usd_amt", "false")

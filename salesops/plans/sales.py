@@ -63,13 +63,11 @@ def catering_sales(orders: DataFrame, dims: Dimensions) -> DataFrame:
         "cafe_dw_id", "cafe_nbr AS store_nbr", "region_name", "market_name", "country_dw_id"
     )
     members = dims.members.selectExpr("catering_member_dw_id", "catering_cust_nbr AS cust_acct")
-    # Where orders are stored by business day, joining on it too lets a day filter skip folders.
-    day_key = [column for column in ("day_dw_id", "business_day") if column in orders.columns]
     return (
         orders.where(IN_CATERING_SEGMENT)
         .join(destinations, "ord_dest_dw_id")
         .join(valid, "std_ord_status_dw_id", "left_semi")
-        .join(lookups.days(dims.lookup), day_key)
+        .join(lookups.days(dims.lookup), lookups.day_key(orders))
         .join(lookups.source_systems(dims.lookup), "ord_src_sys_dw_id")
         .join(cafes, "cafe_dw_id")
         .join(members, "catering_member_dw_id")

@@ -37,7 +37,9 @@ def coordinator_rosters(spans: DataFrame, now: datetime) -> DataFrame:
     """
     current = spans.where(_in_force(now))
     label = "concat_ws('', first_name, ' ', last_name, ' ', employee_nbr) AS label"
-    jobs = per_key(current.where(_IS_COORDINATOR_JOB), ["employee_dw_id", label], "count(*) AS jobs")
+    jobs = per_key(
+        current.where(_IS_COORDINATOR_JOB), ["employee_dw_id", label], "count(*) AS jobs"
+    )
     departments = per_key(
         current.where(_IS_CAFE_DEPARTMENT), ["employee_dw_id", _DEPT_CAFE], "count(*) AS depts"
     )
@@ -117,7 +119,9 @@ def _terms_of_office(spans: DataFrame, months: Sequence[date]) -> DataFrame:
     # Each change of job counts at a cafe from when the department span opens until it closes.
     both = departments.join(splittable(_outer_edges(jobs, keys, is_hot)), keys)
     steps = both.where("moment < closes").selectExpr(
-        *keys, "dept_cafe", "stack(2, greatest(opens, moment), step, closes, -step) AS (moment, step)"
+        *keys,
+        "dept_cafe",
+        "stack(2, greatest(opens, moment), step, closes, -step) AS (moment, step)",
     )
     return materialize(_outer_edges(steps, [*keys, "dept_cafe"], is_hot))
 

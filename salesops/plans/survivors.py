@@ -28,7 +28,7 @@ def survivors(members: DataFrame) -> DataFrame:
         f"IF({POINTER} = {MEMBER}, {MEMBER}, NULL) AS survivor_dw_id",
         f"IF({POINTER} = {MEMBER}, catering_cust_nbr, NULL) AS survivor_cust_nbr",
     )
-    return follow_to_end(links).selectExpr(
+    return follow_to_end(links, mostly_short=True).selectExpr(
         f"node AS {MEMBER}",
         """CASE WHEN in_cycle THEN 'cycle'
                 WHEN survivor_dw_id IS NULL THEN 'broken'

@@ -40,8 +40,8 @@ SELECT change_seq, 0 AS entry_no, object_type, IF(crm_id IS NULL, 'create', 'upd
        crm_id, NULL::VARCHAR AS customer_hub_id
 FROM clients
 UNION ALL
-SELECT change_seq, entry_no, 'ADDRESS', IF(is_delete, 'delete', IF(crm_id IS NULL, 'create', 'update')),
-       crm_id, customer_hub_id
+SELECT change_seq, entry_no, 'ADDRESS',
+       IF(is_delete, 'delete', IF(crm_id IS NULL, 'create', 'update')), crm_id, customer_hub_id
 FROM entries"""
 
 
@@ -57,7 +57,8 @@ def client_sync_job(spark: SparkSession, data_dir: str) -> DataFrame:
 CLIENT_SYNC_JOB_SQL = f"""
 WITH {_CLIENTS_CTE},
 updates AS (
-    SELECT c.* FROM clients c JOIN stored_clients s ON s.id = c.crm_id AND s.object_type = c.object_type
+    SELECT c.* FROM clients c
+    JOIN stored_clients s ON s.id = c.crm_id AND s.object_type = c.object_type
     QUALIFY change_seq = max(change_seq) OVER (PARTITION BY crm_id))
 SELECT crm_id AS old_id, object_type, ccd_account_number, first_name, last_name, 'updated' AS action
 FROM updates
@@ -128,7 +129,8 @@ written AS (
     WHERE success AND crm_id IS NOT NULL GROUP BY 1, 2),
 lists AS (
     SELECT change_seq, list(coalesce(id, crm_id) ORDER BY entry_no) AS ids
-    FROM entries LEFT JOIN written ON entity = 'ADDRESS' AND record_key = customer_hub_id GROUP BY 1)
+    FROM entries LEFT JOIN written ON entity = 'ADDRESS' AND record_key = customer_hub_id
+    GROUP BY 1)
 SELECT change_seq, ccd_account_number, coalesce(id, crm_id) AS crm_id,
        [entry.customer_hub_id FOR entry IN addresses] AS address_hub_ids,
        IF(len(addresses) = 0, [], ids) AS address_crm_ids

@@ -53,6 +53,30 @@ _CORRECTED_COLUMNS = """
     IF(n IS NULL, update_dttm, TIMESTAMP '2025-05-01 06:00') AS update_dttm"""
 
 
+def resolve_correction_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The warehouse ids that each account correction names, or all the reasons why it fails."""
+    source = FolderSource(spark, data_dir)
+    requests = corrections.requests_in(source.read(CHANGES)).distinct()
+    return corrections.failure_causes(corrections.resolve(requests, source.dimensions())).select(
+        "change_seq", "kind", "day_dw_id", "cafe_dw_id", "member_dw_id", "error_code", "causes"
+    )
+
+
+RESOLVE_CORRECTION_KEYS_SQL = rf"""
+WITH {CODED_REQUESTS_CTE}
+SELECT change_seq, kind, IF(len(days) = 1, day_id, NULL) AS day_dw_id,
+       IF(len(cafes) = 1, store_id, NULL) AS cafe_dw_id,
+       IF(result_code >= 0, members[1], NULL) AS member_dw_id,
+       IF(result_code < 0, result_code, NULL) AS error_code,
+       IF(members IS NULL, ['unknown_customer'], [])
+       || IF(len(members) > 1, ['shared_customer_number'], [])
+       || IF(len(cafes) = 1, [], ['unknown_or_shared_store'])
+       || IF(len(days) = 1, [], [IF(is_date, 'unknown_day', 'bad_date')]) AS causes
+FROM (SELECT *, try_cast(business_dt AS DATE) IS NOT NULL
+                AND regexp_full_match(business_dt, '\d{{4}}-\d\d?-\d\d?') AS is_date
+      FROM coded)"""
+
+
 def account_correction_by_pos_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Book sales named by day, store and till number to another customer, with a code for each."""
     return _correction_results(spark, data_dir, BY_POS)

@@ -36,7 +36,7 @@ def discounts_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
     lines, lookup = source.read(LINES), source.read(LOOKUP)
     codes = lookups.tracked_discount_codes(lookup)
     changed = discounts.changed_discounts(lines, lookup, codes, LAST_RUN, UNTIL, SYNC_DAYS)
-    return changed.drop("cafe_ord_line_item_dw_id")
+    return changed.select("discount_code", "sale_dw_id", "discount_amt")
 
 
 DISCOUNTS_BY_DATE_SQL = f"""
@@ -47,7 +47,9 @@ SELECT discount_code, cafe_ord_dw_id AS sale_dw_id, disc_loc_amt AS discount_amt
 def discount_sync_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert changed and earlier failed discounts, and return the CRM's discounts afterwards."""
     store = new_store(spark, data_dir)
-    after = table_after(store.read(CRM_DISCOUNTS), sync_discounts(store, LAST_RUN, UNTIL, SYNC_DAYS))
+    after = table_after(
+        store.read(CRM_DISCOUNTS), sync_discounts(store, LAST_RUN, UNTIL, SYNC_DAYS)
+    )
     return after.select("old_id", "external_id", "name", "amount", "action")
 
 

@@ -71,4 +71,4 @@ def duplicate_customer_suggestions(spark: SparkSession, data_dir: str) -> DataFr
 def placeholder_customer_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The likely customer of each placeholder sale, as learned from ordering habits."""
     source = FolderSource(spark, data_dir)
-    return likely_customers.suggestions(all_sales(source), source.read(MEMBERS))
+    return likely_customers.suggestions(source.read(ORDERS), source.dimensions())

@@ -2,16 +2,26 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from salesops.functions.dates import changed_since
 from salesops.jobs import merges as jobs
 from salesops.operators.records import table_after
 from salesops.plans import merge_queue, survivors
 from salesops.plans.merges import MEMBER, POINTER, MergeRun
-from salesops.queries.defaults import CHANGES_CTE, LOAD_ID, NOW, SALES_CTE, all_sales, new_store
+from salesops.queries.defaults import (
+    CHANGES_CTE,
+    LAST_RUN,
+    LOAD_ID,
+    NOW,
+    SALES_CTE,
+    all_sales,
+    new_store,
+)
 from salesops.sources.readers import FolderSource
 from salesops.sources.tables import (
     CHANGES,
     CRM_MERGES,
     CRM_RECORDS,
+    LEDGER,
     LINES,
     MEMBERS,
     MERGE_QUEUE,
@@ -88,7 +98,8 @@ survivors AS (
     LEFT JOIN dim_catering_membership s ON s.catering_member_dw_id = survivor_dw_id)"""
 
 PUBLISHED_STATUS = """
-    CASE status WHEN 'LOADED' THEN 'Success' WHEN 'FAIL1' THEN 'FAIL1-' || version ELSE status END"""
+    CASE status WHEN 'LOADED' THEN 'Success' WHEN 'FAIL1' THEN 'FAIL1-' || version
+                ELSE status END"""
 
 
 def merge_request_intake_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,6 +117,37 @@ SELECT * EXCLUDE (reply), reply = 'Success' AS accepted, IF(accepted, 'NEW', NUL
 FROM intake"""
 
 
+def merge_enqueue_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add the CRM's new merges to the queue, and return the ledger's merge entries afterwards."""
+    store = new_store(spark, data_dir)
+    jobs.take_in_requests(store, store.read(CHANGES), NOW, LOAD_ID)
+    entries = store.read(LEDGER).where("entity = 'MERGE'")
+    return entries.select("record_key", "status_code", "message", "origin", "stored_dttm")
+
+
+MERGE_ENQUEUE_ERRORS_SQL = f"""
+WITH {CHANGES_CTE}, {INTAKE_CTE}
+SELECT record_key, status_code, message, origin, stored_dttm
+FROM sync_error ANTI JOIN intake ON record_key IS NOT DISTINCT FROM merge_seq WHERE entity = 'MERGE'
+UNION ALL
+SELECT merge_seq, '100', arg_max(reply, change_seq) AS last, 'EDW', TIMESTAMP '2025-05-01 06:00'
+FROM intake GROUP BY merge_seq HAVING last <> 'Success'"""
+
+
+def resolve_merge_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The waiting merge requests with their two members, or why these cannot be told."""
+    source = FolderSource(spark, data_dir)
+    requests = merge_queue.with_members(source.read(MERGE_QUEUE), source.read(MEMBERS))
+    return requests.select("merge_seq", "status", "state", "old_id", "new_id")
+
+
+RESOLVE_MERGE_MEMBERS_SQL = f"""
+WITH {JUDGED_CTE}
+SELECT merge_seq, status, state, IF(state = 'ready', old_id, NULL) AS old_id,
+       IF(state = 'ready', new_id, NULL) AS new_id
+FROM stated"""
+
+
 def customer_merge_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Work off the merge queue, and return every request in it with its outcome."""
     store = new_store(spark, data_dir)
@@ -202,6 +244,17 @@ SELECT merge_seq, state,
 FROM stated LEFT JOIN moving USING (merge_seq)"""
 
 
+def merge_status_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The merge requests changed since the last run, with their status as the CRM shows it."""
+    queue = FolderSource(spark, data_dir).read(MERGE_QUEUE)
+    return merge_queue.published_statuses(queue.where(changed_since("update_dttm", LAST_RUN)))
+
+
+MERGE_STATUS_FEED_SQL = f"""
+SELECT merge_seq, {PUBLISHED_STATUS} AS status
+FROM dim_catering_member_merge WHERE update_dttm >= '2025-03-01 05:00'"""
+
+
 def merge_status_sync_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the changed merge statuses, and return the CRM's merge records afterwards."""
     store = new_store(spark, data_dir, jobs.STATUS_JOB)

@@ -34,7 +34,8 @@ def cafes_without_sales_job(spark: SparkSession, data_dir: str) -> DataFrame:
 CAFES_WITHOUT_SALES_JOB_SQL = f"""
 WITH {_SILENT_CTE}
 SELECT cafe_id, name, average_num_orders_ytd, open_date,
-       row_number() OVER (ORDER BY average_num_orders_ytd DESC NULLS FIRST, cafe_id) AS list_position
+       row_number() OVER (ORDER BY average_num_orders_ytd DESC NULLS FIRST, cafe_id)
+       AS list_position
 FROM silent WHERE sale_day = '2025-04-30'"""
 
 

@@ -91,7 +91,8 @@ WITH RECURSIVE orgs AS (
            ) AS parent
     FROM cca_record o WHERE entity = 'ORGANIZATION'),
 walked(id, state, root_id, depth) AS (
-    SELECT id, IF(is_root, 'resolved', 'broken'), IF(is_root, id, NULL), IF(is_root, 0::BIGINT, NULL)
+    SELECT id, IF(is_root, 'resolved', 'broken'), IF(is_root, id, NULL),
+           IF(is_root, 0::BIGINT, NULL)
     FROM orgs WHERE is_root OR parent IS NULL
     UNION ALL
     SELECT o.id, state, root_id, depth + 1 FROM walked w JOIN orgs o ON o.parent = w.id
@@ -109,12 +110,14 @@ def authorization_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 AUTHORIZATION_AUDIT_SQL = """
 WITH orgs AS (
-    SELECT cca_number, coalesce(lower(status), '') IN ('rejected', 'requested', 'inactive') AS refused,
+    SELECT cca_number,
+           coalesce(lower(status), '') IN ('rejected', 'requested', 'inactive') AS refused,
            coalesce(end_date < '2025-05-01', false) AS ended
     FROM cca_record WHERE entity = 'ORGANIZATION')
 SELECT id, entity, a.cca_number, count(refused) AS organization_count,
        CASE WHEN count(refused) = 0 THEN 'no_organization'
-            WHEN bool_and(refused) THEN 'organization_refused' ELSE 'organization_ended' END AS issue
+            WHEN bool_and(refused) THEN 'organization_refused'
+            ELSE 'organization_ended' END AS issue
 FROM cca_record a LEFT JOIN orgs o ON o.cca_number = a.cca_number
 WHERE entity IN ('USER', 'CAFE') AND lower(status) = 'active'
 GROUP BY 1, 2, 3 HAVING count(*) FILTER (NOT refused AND NOT ended) = 0"""

@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from salesops.jobs import sales as jobs
 from salesops.operators.records import table_after
-from salesops.plans import placeholders, sales
+from salesops.plans import ledger, placeholders, sales
 from salesops.plans.changes import BY_ORDER
 from salesops.queries.corrections import RESULT_CODES_CTE
 from salesops.queries.defaults import LAST_RUN, NOW, SALES_CTE, SYNC_DAYS, all_sales, new_store
 from salesops.sources.readers import FolderSource
-from salesops.sources.tables import CHANGES, CRM_SALES, MEMBERS, ORDERS
+from salesops.sources.tables import CHANGES, CRM_SALES, LEDGER, ORDERS
 
 _SALE_RECORD = """
     store_nbr, tot_txn_usd_amt AS total_amt, grs_usd_amt AS pretax_sales_amt, net_loc_amt,
@@ -45,7 +45,8 @@ winners AS (
            EXISTS (FROM crm_record
                    WHERE object_type = 'SALE' AND external_id = sale_number) AS in_crm
     FROM offered
-    QUALIFY row_number() OVER (PARTITION BY sale_number ORDER BY origin, rank DESC NULLS LAST) = 1)"""
+    QUALIFY row_number() OVER (
+        PARTITION BY sale_number ORDER BY origin, rank DESC NULLS LAST) = 1)"""
 
 
 def valid_catering_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,8 +80,9 @@ CATERING_SALES_BY_DATE_SQL = f"WITH {_CHANGED_CTE} SELECT {_SALE_RECORD} FROM ch
 def placeholder_sales_resolved(spark: SparkSession, data_dir: str) -> DataFrame:
     """The record of each changed placeholder sale, once for each member with its hub id."""
     source = FolderSource(spark, data_dir)
-    unknown = placeholders.hub_placeholder_sales(_changed_sales(source))
-    return sales.sale_records(placeholders.with_each_hub_member(unknown, source.read(MEMBERS)))
+    dims = source.dimensions()
+    unknown = placeholders.changed_placeholder_sales(source.read(ORDERS), dims, LAST_RUN, SYNC_DAYS)
+    return sales.sale_records(placeholders.with_each_hub_member(unknown, dims.members))
 
 
 PLACEHOLDER_SALES_RESOLVED_SQL = f"WITH {_CHANGED_CTE} SELECT {_SALE_RECORD} FROM resolved"
@@ -96,7 +98,8 @@ def sales_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
 SALES_BY_ID_SQL = f"""
 WITH {SALES_CTE}
 SELECT {_SALE_RECORD} FROM sales
-WHERE cafe_ord_dw_id IN (SELECT cafe_ord_dw_id FROM change_record WHERE kind = 'ACCOUNT_BY_ORDER')"""
+WHERE cafe_ord_dw_id IN (
+    SELECT cafe_ord_dw_id FROM change_record WHERE kind = 'ACCOUNT_BY_ORDER')"""
 
 
 def count_catering_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -165,7 +168,9 @@ GROUP BY sale_month, ROLLUP (region_name, market_name, cafe_dw_id)"""
 def placeholder_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales still booked to the placeholder at each cafe, by what keeps them there."""
     source = FolderSource(spark, data_dir)
-    return placeholders.backlog(all_sales(source), source.read(MEMBERS))
+    dims = source.dimensions()
+    unknown = placeholders.placeholder_sales(source.read(ORDERS), dims)
+    return placeholders.backlog(unknown, dims.members)
 
 
 PLACEHOLDER_BACKLOG_SQL = f"""
@@ -186,6 +191,20 @@ SELECT cafe_dw_id,
 FROM unknown GROUP BY 1, 2"""
 
 
+def union_with_replays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the next sales sync would send: changed sales, and stored failures not among them."""
+    source = FolderSource(spark, data_dir)
+    fresh = jobs.as_payloads(_changed_sales(source))
+    return ledger.with_replays(fresh, source.read(LEDGER), "SALE")
+
+
+UNION_WITH_REPLAYS_SQL = f"""
+WITH {_CHANGED_CTE}, fresh AS (FROM changed), {_WINNERS_CTE}
+SELECT sale_number AS record_key, store_nbr, cust_acct, transaction_dt, amount, origin,
+       EXISTS (FROM sync_error e WHERE entity = 'SALE' AND e.record_key = sale_number) AS in_ledger
+FROM winners"""
+
+
 def catering_sales_sync_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert changed and earlier failed sales into the CRM, and return its sales afterwards."""
     store = new_store(spark, data_dir, jobs.SYNC_JOB)

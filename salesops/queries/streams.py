@@ -76,7 +76,8 @@ def stream_catering_sales_sync(spark: SparkSession, data_dir: str) -> DataFrame:
 
 STREAM_CATERING_SALES_SYNC_SQL = f"""
 WITH {SALES_CTE},
-cafes AS (SELECT external_id, min(id) AS cafe_id FROM crm_record WHERE object_type = 'CAFE' GROUP BY 1)
+cafes AS (SELECT external_id, min(id) AS cafe_id
+          FROM crm_record WHERE object_type = 'CAFE' GROUP BY 1)
 SELECT cafe_ord_dw_id::VARCHAR AS sale_number, cafe_id, cust_acct,
        pos_orig_close_dttm::DATE AS close_date, tot_txn_usd_amt AS amount,
        CASE WHEN cafe_id IS NULL THEN 'rejected'
@@ -117,7 +118,8 @@ SELECT cafe_ord_line_item_dw_id, cafe_ord_dw_id AS sale_dw_id, store_nbr, discou
        disc_loc_amt AS discount_amt, grs_loc_amt AS gross_amt
 FROM discount_lines l JOIN sales s USING (cafe_ord_dw_id)
 WHERE is_tracked
-  AND l.update_dttm BETWEEN s.update_dttm - INTERVAL 168 HOUR AND s.update_dttm + INTERVAL 168 HOUR"""
+  AND l.update_dttm BETWEEN s.update_dttm - INTERVAL 168 HOUR
+                        AND s.update_dttm + INTERVAL 168 HOUR"""
 
 
 def stream_cafe_silence(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -166,5 +168,6 @@ def stream_delivery_failure_rate(spark: SparkSession, data_dir: str) -> DataFram
 STREAM_DELIVERY_FAILURE_RATE_SQL = """
 SELECT entity, time_bucket(INTERVAL 15 MINUTE, written_dttm) - to_minutes(back) AS window_start,
        count(*) AS reply_count, count(*) FILTER (NOT success) AS failure_count,
-       failure_count / reply_count AS failure_rate, reply_count >= 20 AND failure_rate > 0.5 AS alert
+       failure_count / reply_count AS failure_rate,
+       reply_count >= 20 AND failure_rate > 0.5 AS alert
 FROM (SELECT *, unnest([0, 15, 30, 45]) AS back FROM crm_write_result) GROUP BY 1, 2"""

@@ -107,7 +107,9 @@ class Store(Reader):
     def change_history(self, table: Table) -> DataFrame:
         """Every version of a row that runs have written. A higher `_change` is later."""
         entry = self._state["tables"][table.name]
-        return self.scan(table, f"{entry['schema']}, _change INT, _deleted BOOLEAN", entry[_CHANGES])
+        return self.scan(
+            table, f"{entry['schema']}, _change INT, _deleted BOOLEAN", entry[_CHANGES]
+        )
 
     def scan(self, table: Table, schema: str, folders: list[str]) -> DataFrame:
         """The rows in some of a table's run folders."""
@@ -164,7 +166,9 @@ class Store(Reader):
     def written_tables(self) -> dict[str, Table]:
         """All tables that runs have written to, by name."""
         return {
-            name: Table(**{k: tuple(v) if isinstance(v, list) else v for k, v in e["table"].items()})
+            name: Table(
+                **{k: tuple(v) if isinstance(v, list) else v for k, v in e["table"].items()}
+            )
             for name, e in self._state["tables"].items()
         }
 

@@ -19,7 +19,9 @@ OPEN_FAILURES = Table("open_failure")
 FAILING_RECORDS = Table("failing_record")
 
 
-def watch_cafe_sales(store: Store, pace: Pace = Pace(), until: date | None = None) -> StreamingQuery:
+def watch_cafe_sales(
+    store: Store, pace: Pace = Pace(), until: date | None = None
+) -> StreamingQuery:
     """Keep each cafe's `sale_count` and `last_sale_day` current, for `no_sales.silence_alerts`.
 
     Sales that close after `until` do not count. The state is one row for each cafe.

@@ -46,7 +46,9 @@ def sync_sales(store: Store, pace: Pace = Pace(), writer: Writer | None = None)
     def handle(run: Run, batch: DataFrame) -> None:
         payloads = as_payloads(catering_sales(batch, store.dimensions()))
         pushed = push_sales(run, SALE_REPLIES, payloads, pace.clock(), writer, [BATCH_SIZE])
-        run.append(SALE_OUTCOMES, pushed.outcomes().select(*payloads.columns, "parent_id", "outcome"))
+        run.append(
+            SALE_OUTCOMES, pushed.outcomes().select(*payloads.columns, "parent_id", "outcome")
+        )
 
     orders = _orders(store, "pos_orig_close_dttm", "tot_txn_usd_amt")
     return start(store, "stream_catering_sales_sync", orders, handle, pace)
@@ -57,7 +59,7 @@ def resolve_placeholders(store: Store, pace: Pace = Pace()) -> StreamingQuery:
 
     def handle(run: Run, batch: DataFrame) -> None:
         dims = store.dimensions()
-        sales = placeholders.hub_placeholder_sales(catering_sales(batch, dims))
+        sales = placeholders.hub_placeholder_sales(batch, dims)
         found = placeholders.resolutions(sales, dims.members)
         resolutions = run.append(PLACEHOLDER_RESOLUTIONS, found).rows()
         requests = resolutions.where("state = 'resolved'").selectExpr(

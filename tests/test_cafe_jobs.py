@@ -22,7 +22,9 @@ def cells(body_html):
 def test_cafes_can_be_matched_on_another_field_and_keyless_ones_are_reported(store_of):
     store = store_of(
         cafes=[cafe(1, cafe_name="Harbour"), cafe(2, cafe_name="Hill"), cafe(3), cafe(4)],
-        crm=[crm("CAFE", "C1", name="Harbour", external_id="old", average_num_orders_ytd=Decimal(4))],
+        crm=[
+            crm("CAFE", "C1", name="Harbour", external_id="old", average_num_orders_ytd=Decimal(4))
+        ],
     )
     for _ in range(2):
         jobs.sync_cafes(store, NOW, key_field="name")
@@ -79,5 +81,7 @@ def test_a_very_long_list_goes_on_in_further_messages(store_of):
     store = store_of(crm=[crm("CAFE", f"C{n}", name=f"N{n}", open_date=DAY) for n in range(5)])
     listed = no_sales.cafes_without_sales(store.read(CRM_CAFES), store.read(CRM_SALES), TODAY)
     messages = no_sales.report_messages(listed, TODAY, [], cafes_per_message=2)
-    names = [[row[0] for row in cells(body)[1:]] for _, body in values(messages, "part", "body_html")]
+    names = [
+        [row[0] for row in cells(body)[1:]] for _, body in values(messages, "part", "body_html")
+    ]
     assert names == [["N0", "N1"], ["N2", "N3"], ["N4"]]

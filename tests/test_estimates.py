@@ -48,7 +48,9 @@ def test_active_customers_are_within_five_percent(spark, any_tables):
                    region_name, month, count(*), count(DISTINCT catering_member_dw_id)
             FROM months GROUP BY ROLLUP (region_name, month)""",
     ).fetchall()
-    found = {row[:4]: row[4] for row in estimates.approx_active_customers(spark, any_tables).collect()}
+    found = {
+        row[:4]: row[4] for row in estimates.approx_active_customers(spark, any_tables).collect()
+    }
     assert found.keys() == {row[:4] for row in exact}
     for *group, customers in exact:
         assert abs(found[tuple(group)] - customers) <= max(2, 0.05 * customers)
@@ -62,7 +64,9 @@ def test_load_lag_quantiles_are_close_in_rank(spark, any_tables):
              ON dim_name = 'ord_src_sys' AND dw_id = ord_src_sys_dw_id
            WHERE pos_orig_close_dttm IS NOT NULL GROUP BY 1""",
     ).fetchall()
-    found = {r.src_desc: r for r in estimates.approx_load_lag_quantiles(spark, any_tables).collect()}
+    found = {
+        r.src_desc: r for r in estimates.approx_load_lag_quantiles(spark, any_tables).collect()
+    }
     assert found.keys() == dict(exact).keys()
     for source, all_lags in exact:
         row, lags = found[source], sorted(lag for lag in all_lags if lag is not None)
@@ -150,7 +154,8 @@ def test_duplicate_suggestions_find_merges_they_did_not_learn_from(spark, sample
     sql = "SELECT ccd_account_number FROM crm_record WHERE object_type IN ('ACCOUNT', 'LEAD')"
     customers = {number for (number,) in run_sql(sample, sql).fetchall()} - {None}
     requested = defaultdict(set)
-    sql = "SELECT status, old_catering_cust_nbr, new_catering_cust_nbr FROM dim_catering_member_merge"
+    sql = """SELECT status, old_catering_cust_nbr, new_catering_cust_nbr
+             FROM dim_catering_member_merge"""
     for status, *pair in run_sql(sample, sql).fetchall():
         if len(customers.intersection(pair)) == 2:
             requested[status].add(tuple(sorted(pair)))
@@ -167,7 +172,13 @@ def test_duplicate_suggestions_find_merges_they_did_not_learn_from(spark, sample
 def test_a_crowd_with_one_name_gives_few_pairs(spark, tmp_path):
     # The names are made up for the test.
     crowd = [
-        crm("LEAD", f"L{n}", ccd_account_number=n, first_name=" JO" if n % 2 else "jo\t", last_name="X")
+        crm(
+            "LEAD",
+            f"L{n}",
+            ccd_account_number=n,
+            first_name=" JO" if n % 2 else "jo\t",
+            last_name="X",
+        )
         for n in range(3000)
     ]
     folder = write_tables(tmp_path, crm=crowd, queue=[merge("M", 1, 2, status="LOADED")])
@@ -180,7 +191,8 @@ def test_customer_suggestions_beat_each_cafes_best_customer(spark, sample):
         f"""WITH {SALES_CTE}, regulars AS (
                 SELECT cafe_dw_id, catering_member_dw_id AS regular FROM sales
                 WHERE cust_acct IS DISTINCT FROM -1 GROUP BY 1, 2
-                QUALIFY row_number() OVER (PARTITION BY cafe_dw_id ORDER BY count(*) DESC, regular) = 1)
+                QUALIFY row_number() OVER (
+                    PARTITION BY cafe_dw_id ORDER BY count(*) DESC, regular) = 1)
             SELECT cafe_ord_dw_id,
                    (SELECT IF(count(*) = 1, max(catering_member_dw_id), NULL)
                     FROM dim_catering_membership WHERE hub_cust_id = pos_cust_acct_id),

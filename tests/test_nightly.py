@@ -34,7 +34,9 @@ def test_a_night_carries_each_jobs_outcome_into_the_next_and_resumes(spark, stor
         ],
         lines=[line(n, n, **YESTERDAY) for n in (1, 2, 3)],
         changes=[
-            change(1, "MERGE", external_id="M-1", merged_account_number=102, ccd_account_number=103),
+            change(
+                1, "MERGE", external_id="M-1", merged_account_number=102, ccd_account_number=103
+            ),
             change(2, "ACCOUNT_BY_POS", pos_ord_nbr=2, **rebooking),
         ],
     )

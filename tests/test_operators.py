@@ -16,7 +16,9 @@ from salesops.operators.skew import hot_keys, join_to_many
 from tests.support import bag, values
 
 NOW = datetime(2025, 5, 1, 6)
-CRM_SCHEMA = "id STRING, object_type STRING, key STRING, a INT, b INT, last_modified_date TIMESTAMP_NTZ"
+CRM_SCHEMA = (
+    "id STRING, object_type STRING, key STRING, a INT, b INT, last_modified_date TIMESTAMP_NTZ"
+)
 
 
 def walk(links, node):
@@ -59,7 +61,9 @@ def test_running_figures_cover_exactly_the_earlier_rows(spark, small_keys_are_ho
     ]
     table = spark.createDataFrame(rows, "key STRING, place INT, value INT")
     is_hot = hot_keys(table, ["key"]) if split else None
-    found = running(table, ["key"], ["-place"], is_hot, total=("sum", "value"), low=("min", "value"))
+    found = running(
+        table, ["key"], ["-place"], is_hot, total=("sum", "value"), low=("min", "value")
+    )
 
     def expected(key, place, value):
         before = [v for k, p, v in rows if k == key and p > place and v is not None]
@@ -109,7 +113,8 @@ def test_long_chains_are_followed_and_cycles_and_dead_ends_recognized(spark):
 def test_walkers_stop_at_the_first_node_above_a_bound(spark):
     links, draw = rising_links(2, 600), random.Random(2)
     walkers = [(draw.randrange(600), draw.randrange(-1, 600)) for _ in range(300)]
-    table = spark.createDataFrame(walkers, "start LONG, bound LONG").selectExpr("*", "start AS node")
+    table = spark.createDataFrame(walkers, "start LONG, bound LONG")
+    table = table.selectExpr("*", "start AS node")
     linked = spark.createDataFrame(links.items(), "node LONG, next LONG")
     found = first_above(linked, table, "bound").select("start", "bound", "node")
     assert bag(found.collect()) == bag(

@@ -98,7 +98,8 @@ def test_the_backfill_corrects_both_systems_exactly_once(store_of):
     booked = "cafe_ord_dw_id", "catering_member_dw_id", "version"
     assert values(store.read(ORDERS), *booked) == [(1, 2, 1), (2, 2, 1), (3, 1, 0), (4, 1, 0)]
     assert values(store.read(LINES), *booked) == [(1, 2, 1), (4, 1, 0)]
-    assert values(store.read(CRM_SALES), "external_id", "ccd_account_number") == [("1", 102), ("3", 102)]
+    in_crm = values(store.read(CRM_SALES), "external_id", "ccd_account_number")
+    assert in_crm == [("1", 102), ("3", 102)]
     assert values(store.read(LEDGER), "record_key", "cust_acct") == [("2", 102)]
     assert store.last_run(jobs.BACKFILL_JOB)[:2] == (NOW, LAST_RUN)
 

@@ -32,7 +32,9 @@ def with_version(store, member_id, version):
 def test_a_missing_column_and_a_wrong_type_are_both_named(spark, tmp_path):
     columns = {"dw_id": ["1"], "dim_name": ["day"], "code": ["a"], "label": ["b"]}
     pq.write_table(pa.table(columns), tmp_path / "dim_lookup.parquet")
-    with pytest.raises(SchemaError, match="dw_id is string, not bigint; column day_date is missing"):
+    with pytest.raises(
+        SchemaError, match="dw_id is string, not bigint; column day_date is missing"
+    ):
         FolderSource(spark, tmp_path).check(LOOKUP)
 
 
@@ -43,7 +45,9 @@ def test_the_lookup_is_broadcast_only_within_its_size_limit(
     configure({"spark.sql.autoBroadcastJoinThreshold": -1})
     monkeypatch.setattr("salesops.sources.readers.LOOKUP_BROADCAST_BYTES", limit)
     store = store_of()
-    joined = store.read(ORDERS).join(store.read(LOOKUP).selectExpr("dw_id AS day_dw_id"), "day_dw_id")
+    joined = store.read(ORDERS).join(
+        store.read(LOOKUP).selectExpr("dw_id AS day_dw_id"), "day_dw_id"
+    )
     assert ("Broadcast" in joined._jdf.queryExecution().executedPlan().toString()) == is_broadcast
 
 

@@ -55,7 +55,9 @@ class FlakyStore(Store):
 def interrupted_results(spark, tmp_path_factory):
     """Each stream's result after three batches in random order, with two stops on the way."""
     tables = dirty_tables(2)
-    shuffled = {name: random.Random(0).sample(tables[name], len(tables[name])) for name in STREAMED_TABLES}
+    shuffled = {
+        name: random.Random(0).sample(tables[name], len(tables[name])) for name in STREAMED_TABLES
+    }
     thirds = [{name: rows[part::3] for name, rows in shuffled.items()} for part in range(3)]
     stores = {}
 
@@ -78,7 +80,11 @@ def interrupted_results(spark, tmp_path_factory):
 
 def test_an_older_version_of_a_request_does_not_overwrite_its_status(store_of):
     store = store_of(queue=[merge("M", 1, 2, status="FAIL1", version=2)])
-    for status, version, shown in (("NEW", 0, "FAIL1-2"), ("INWORK", 1, "FAIL1-2"), ("LOADED", 3, "Success")):
+    for status, version, shown in (
+        ("NEW", 0, "FAIL1-2"),
+        ("INWORK", 1, "FAIL1-2"),
+        ("LOADED", 3, "Success"),
+    ):
         add_rows(store.source.folder, queue=[merge("M", 1, 2, status=status, version=version)])
         changes.publish_merge_statuses(store).awaitTermination()
         assert values(store.read(CRM_MERGES), "status") == [shown]
@@ -95,7 +101,10 @@ def test_streamed_sales_reach_the_crm_or_the_ledger(store_of):
         cafes=[cafe(1), cafe(2)],
         members=[member(1)],
         orders=[order(1), order(2), order(3, cafe_dw_id=2)],
-        crm=[crm("CAFE", "C1", external_id="600001"), crm("SALE", "S1", external_id="1", status="Won")],
+        crm=[
+            crm("CAFE", "C1", external_id="600001"),
+            crm("SALE", "S1", external_id="1", status="Won"),
+        ],
     )
     sales.sync_sales(store).awaitTermination()
     stored = values(store.read(CRM_SALES), "external_id", "status", "amount")
