@@ -39,6 +39,11 @@ def midnight_before(today: date, days: int) -> datetime:
     return datetime.combine(today - timedelta(days=days), time.min)
 
 
+def end_of(day: date) -> datetime:
+    """The run time of a job that runs once a day: any run time on that day finds it done."""
+    return datetime.combine(day, time.max)
+
+
 def changed_since(
     column: str,
     last_run: datetime | None,

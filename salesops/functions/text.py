@@ -1,5 +1,6 @@
 """Text tests and conversions."""
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -19,7 +20,8 @@ def status_is(*statuses: str) -> Column:
 
     Never null, so its negation keeps the rows without a status.
     """
-    return F.coalesce(F.lower("status").isin([s.lower() for s in statuses]), F.lit(False))
+    any_of = "|".join(map(re.escape, statuses))
+    return F.coalesce(F.col("status").rlike(rf"(?i)\A({any_of})\z"), F.lit(False))
 
 
 def number_written_as(column: str) -> Column:

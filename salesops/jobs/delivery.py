@@ -1,5 +1,6 @@
 """Sending rows to the CRM in batches, and keeping each reply."""
 
+import logging
 from collections.abc import Sequence
 from datetime import datetime
 from functools import reduce
@@ -15,6 +16,8 @@ from salesops.plans import ledger
 from salesops.sources.store import Run, Store
 from salesops.sources.tables import LEDGER, REPLIES, Table
 
+logger = logging.getLogger(__name__)
+
 DELIVERY_JOB = "batched_delivery"
 SETTLE_JOB = "reconcile_error_ledger"
 
@@ -48,9 +51,10 @@ def send(
     for number, batch_size in enumerate(batch_sizes, 1):
         is_final = F.col("success") | F.lit(number == len(batch_sizes))
         replies = _replies(rows, rules, writer, batch_size).withColumn("is_final", is_final)
-        sent = run.append(log, replies, to_retry="NOT is_final")
+        sent = run.append(log, replies, failed="NOT success")
         passes.append(sent.rows())
-        if not sent.count("to_retry"):
+        logger.info("%s: %d of %d rows failed", log.name, sent.count("failed"), sent.count())
+        if not sent.count("failed"):
             break
         rows = sent.rows().where("NOT is_final").select(*rows.columns)
     return reduce(DataFrame.union, passes).where("is_final")

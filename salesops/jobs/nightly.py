@@ -33,11 +33,12 @@ from salesops.threads import side_by_side
 logger = logging.getLogger(__name__)
 
 # Jobs of one stage run side by side: none writes a table that another one of them uses.
-# Cafes come before their sales; merges before the corrections, which may book a sale to any
-# account; and all changes to orders before the sales are sent and the report is made.
+# Dead cafes go before live ones are synced, since a cafe that moved keeps its number. Merges come
+# before the corrections, which may book a sale to any account. And all changes to cafes and
+# orders come before the sales are sent and the report is made.
 STAGES = (
-    (intake.FEED_JOB, cafes.SYNC_JOB, discounts.SYNC_JOB, corrections.REASSIGNMENT_JOB),
-    (MERGE_INTAKE_JOB, cafes.PURGE_JOB, bonus.PERIOD_JOB, bonus.LOG_JOB),
+    (intake.FEED_JOB, cafes.PURGE_JOB, discounts.SYNC_JOB, corrections.REASSIGNMENT_JOB),
+    (MERGE_INTAKE_JOB, cafes.SYNC_JOB, bonus.PERIOD_JOB, bonus.LOG_JOB),
     (MERGE_JOB, clients.SYNC_JOB, *exports.EXPORT_JOBS.values()),
     (corrections.job_name(BOTH_KINDS), activities.SYNC_JOB, merges.STATUS_JOB),
     (sales.BACKFILL_JOB, clients.FLAG_JOB, audit.AUDIT_JOB),

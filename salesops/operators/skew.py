@@ -10,8 +10,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from salesops.operators.sizes import estimated_bytes
+
 HOT_KEY_ROWS = 5000
 PROBE_SHARE = 0.01
+# A table below this size is no load for one task, whatever its keys.
+PROBE_FROM_BYTES = 1024 * 1024
 # A key that is not among this many largest holds under 0.1% of the rows.
 MOST_HOT_KEYS = 1000
 
@@ -33,6 +37,8 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
 
     Sizes are estimated from a sample. They only choose a row's route, and never its result.
     """
+    if estimated_bytes(rows) < PROBE_FROM_BYTES:
+        return None
     probe = rows.select(*keys).sample(PROBE_SHARE, seed=0)
     sizes = probe.groupBy(*keys).count().where(f"count >= {HOT_KEY_ROWS * PROBE_SHARE}")
     largest = sizes.orderBy(F.desc("count")).head(MOST_HOT_KEYS)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from salesops.operators.keyed import per_key
+from salesops.operators.sizes import narrowed
 
 PICKUP_CODE = "8"
 DELIVERY_CODE = "64"
@@ -69,11 +70,14 @@ def field_map(lookup: DataFrame, name: str) -> DataFrame:
     return _dimension(lookup, name, "dw_id", "code AS field", "label AS column")
 
 
-def members_by(members: DataFrame, key: str) -> DataFrame:
+def members_by(members: DataFrame, key: str, wanted: DataFrame | None = None) -> DataFrame:
     """For each value of `key`: its number of `holders`, and their highest id and number.
 
     Customer numbers and hub ids can be shared, so callers decide what several holders mean.
+    Values that are not in the column `key` of `wanted` may be left out.
     """
+    if wanted is not None:
+        members = narrowed(members, wanted, [key])
     return per_key(
         members.where(f"{key} IS NOT NULL"),
         [key],

@@ -63,8 +63,9 @@ def with_members(queue: DataFrame, members: DataFrame) -> DataFrame:
     A request is `ambiguous` if several members hold one of its numbers, `unknown_customer` if
     nobody does, and else `ready`. The ids are the members' own, not their pointers.
     """
-    holders = lookups.members_by(members, "catering_cust_nbr")
     requests = queue.where(IS_WAITING)
+    numbers = "explode(array(old_catering_cust_nbr, new_catering_cust_nbr)) AS catering_cust_nbr"
+    holders = lookups.members_by(members, "catering_cust_nbr", requests.selectExpr("*", numbers))
     for side in ("old", "new"):
         number = f"{side}_catering_cust_nbr"
         found = holders.selectExpr(

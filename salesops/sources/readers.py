@@ -65,7 +65,8 @@ class FolderSource(Reader):
         if SharedPath(self.spark, path).is_file():
             # A stream accepts a directory or a glob, but not the plain name of a file.
             path = f"{self.folder}/{{{table.source_name}.parquet}}"
-        reader = self.spark.readStream.schema(table.schema)
+        # By default, Spark ignores a file that is a week older than the newest when it turns up.
+        reader = self.spark.readStream.schema(table.schema).option("maxFileAge", "36500d")
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         return _selected(reader.parquet(path), table)

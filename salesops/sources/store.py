@@ -12,6 +12,7 @@ these over the source by key, so correcting a few orders does not rewrite the wh
 """
 
 import json
+import logging
 import threading
 from collections import Counter
 from collections.abc import Iterator, Mapping
@@ -31,6 +32,8 @@ from salesops.sources.files import SharedPath
 from salesops.sources.readers import FolderSource, Reader
 from salesops.sources.tables import Table
 
+logger = logging.getLogger(__name__)
+
 # A table's folders hold either its rows, or changes to lay over its rows.
 _ROWS, _CHANGES = "rows", "changes"
 
@@ -162,6 +165,8 @@ class Store(Reader):
             text = json.dumps(state)
             self._published(self._number + 1).create_text(text)
             self._number, self._state = self._number + 1, json.loads(text)
+        if run.writes:
+            logger.info("%s wrote %s", job, self.last_run(job).rows_written)
 
     def written_tables(self) -> dict[str, Table]:
         """All tables that runs have written to, by name."""

@@ -1,20 +1,21 @@
 """Streams over arriving orders and lines.
 
 Filters and projections run in the stream itself, where they reach the file scan. The joins run
-in each batch, where they see the dimensions as they are then.
+in each batch, where they see the dimensions as they are then. An order or line arrives once.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from salesops.functions.dates import DayRange
 from salesops.jobs.sales import as_payloads, push_sales
 from salesops.operators.batches import BATCH_SIZE, Writer
+from salesops.operators.sizes import narrowed
 from salesops.plans import discounts, lookups, placeholders
 from salesops.plans.changes import BY_ORDER
 from salesops.plans.sales import IN_CATERING_SEGMENT, catering_sales
+from salesops.sources.readers import Dimensions
 from salesops.sources.store import Run, Store
-from salesops.sources.tables import LINES, ORDERS, Table
+from salesops.sources.tables import LINES, MEMBERS, ORDERS, Table
 from salesops.streaming.batches import Pace, start
 
 SALE_REPLIES = Table("streamed_sale_reply")
@@ -44,7 +45,7 @@ def sync_sales(store: Store, pace: Pace = Pace(), writer: Writer | None = None)
     """Upsert arriving catering sales into the CRM, and keep the rejected ones in the ledger."""
 
     def handle(run: Run, batch: DataFrame) -> None:
-        payloads = as_payloads(catering_sales(batch, store.dimensions()))
+        payloads = as_payloads(catering_sales(batch, _dimensions(store, batch)))
         pushed = push_sales(run, SALE_REPLIES, payloads, pace.clock(), writer, [BATCH_SIZE])
         run.append(
             SALE_OUTCOMES, pushed.outcomes().select(*payloads.columns, "parent_id", "outcome")
@@ -58,9 +59,10 @@ def resolve_placeholders(store: Store, pace: Pace = Pace()) -> StreamingQuery:
     """Turn placeholder sales with one hub member into correction requests, and park the rest."""
 
     def handle(run: Run, batch: DataFrame) -> None:
-        dims = store.dimensions()
-        sales = placeholders.hub_placeholder_sales(batch, dims)
-        found = placeholders.resolutions(sales, dims.members)
+        sales = placeholders.hub_placeholder_sales(batch, store.dimensions())
+        hub_ids = batch.withColumnRenamed("pos_cust_acct_id", "hub_cust_id")
+        members = narrowed(store.read(MEMBERS), hub_ids, ["hub_cust_id"])
+        found = placeholders.resolutions(sales, members)
         resolutions = run.append(PLACEHOLDER_RESOLUTIONS, found).rows()
         requests = resolutions.where("state = 'resolved'").selectExpr(
             f"'{BY_ORDER}' AS kind",
@@ -93,7 +95,7 @@ def release_discounts(store: Store, pace: Pace = Pace()) -> StreamingQuery:
     )
 
     def handle(run: Run, batch: DataFrame) -> None:
-        dims = store.dimensions()
+        dims = _dimensions(store, batch)
         sales = catering_sales(batch.where("cafe_ord_line_item_dw_id IS NULL"), dims)
         valid = discounts.valid_discount_lines(batch, dims.lookup)
         tracked = discounts.with_codes(valid, lookups.tracked_discount_codes(dims.lookup))
@@ -112,6 +114,11 @@ def _orders(store: Store, *columns: str) -> DataFrame:
     return store.source.stream(ORDERS).where(IN_CATERING_SEGMENT).select(*_ORDER_IDS, *columns)
 
 
+def _dimensions(store: Store, batch: DataFrame) -> Dimensions:
+    dims = store.dimensions()
+    return dims._replace(members=narrowed(dims.members, batch, ["catering_member_dw_id"]))
+
+
 def _arrivals(sales: DataFrame, lines: DataFrame) -> DataFrame:
     shared = "cafe_ord_dw_id", "update_dttm", "CAST(update_dttm AS DATE) AS update_day"
     sales = sales.selectExpr(*shared, "'sale' AS side", "store_nbr", "grs_loc_amt")
@@ -130,5 +137,5 @@ def _near(earlier: DataFrame, new: DataFrame) -> DataFrame:
     first, last = new.selectExpr("min(update_day)", "max(update_day)").first()
     if first is None:
         return earlier.where("false")
-    reach = DayRange(first - discounts.PAIRING_WINDOW, last + discounts.PAIRING_WINDOW)
-    return earlier.where(reach.holds("update_day"))
+    reach = discounts.PAIRING_WINDOW.days
+    return earlier.where(f"update_day BETWEEN DATE '{first}' - {reach} AND DATE '{last}' + {reach}")

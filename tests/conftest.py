@@ -5,11 +5,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from salesops.operators import skew
 from salesops.session import get_session
 from salesops.sources.readers import FolderSource
 from salesops.sources.store import Store
-from tests.support import Rows, write_tables
+from tests.support import Rows, treat_as_large, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -49,8 +48,7 @@ def store_of(spark: SparkSession, tmp_path: Path) -> Callable[..., Store]:
 @pytest.fixture
 def small_keys_are_hot(monkeypatch: pytest.MonkeyPatch) -> None:
     """Send any key with a handful of rows down the route for hot keys."""
-    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 6)
-    monkeypatch.setattr(skew, "PROBE_SHARE", 1.0)
+    treat_as_large(monkeypatch)
 
 
 @pytest.fixture

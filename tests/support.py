@@ -2,10 +2,11 @@
 
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 from functools import cache
+from io import StringIO
 from pathlib import Path
 from typing import Any
 from unittest.mock import patch
@@ -19,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from salesops.operators import sizes, skew
 from salesops.sources import tables
 from salesops.sources.files import SharedPath
 from salesops.sources.tables import Table
@@ -189,6 +191,22 @@ def values(rows: DataFrame, *columns: str) -> list[Any]:
     return [tuple(row) if len(columns) > 1 else row[0] for row in chosen]
 
 
+def plan_of(rows: DataFrame) -> str:
+    """What `explain("formatted")` prints."""
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
+def treat_as_large(monkeypatch: pytest.MonkeyPatch) -> None:
+    """Take the routes meant for large tables, with any key of a handful of rows being hot."""
+    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 6)
+    monkeypatch.setattr(skew, "PROBE_SHARE", 1.0)
+    monkeypatch.setattr(skew, "PROBE_FROM_BYTES", 0)
+    monkeypatch.setattr(sizes, "NARROW_FROM_BYTES", 0)
+    monkeypatch.setattr(sizes, "NARROW_FROM_RATIO", 0)
+
+
 @contextmanager
 def stopped_before_publishing(error: type[Exception] = InterruptedError) -> Iterator[None]:
     """Let the job in the block do all of its writes, and then fail at the last moment."""

@@ -22,6 +22,7 @@ from tests.support import (
     day_id,
     member,
     order,
+    plan_of,
     stopped_before_publishing,
     values,
 )
@@ -55,8 +56,7 @@ def test_an_extract_of_loaded_orders_reads_only_its_days(warehouse):
     stored = warehouse.read(intake.FACTS_BY_DAY[ORDERS])
     sales = changed_sales(stored, warehouse.dimensions(), None, DayRange(DAY, DAY))
     assert values(sales, "cafe_ord_dw_id") == [0]
-    mode = warehouse.spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
-    plan = sales._jdf.queryExecution().explainString(mode).splitlines()
+    plan = plan_of(sales).splitlines()
     assert any(line.startswith("PartitionFilters") and str(DAY) in line for line in plan)
 
 

@@ -12,8 +12,9 @@ from salesops.operators.chains import count_covered, first_above, follow_to_end
 from salesops.operators.components import connected_components
 from salesops.operators.keyed import latest, per_key
 from salesops.operators.ordering import number_rows, running
+from salesops.operators.sizes import narrowed
 from salesops.operators.skew import hot_keys, join_to_many
-from tests.support import bag, values
+from tests.support import bag, plan_of, values
 
 NOW = datetime(2025, 5, 1, 6)
 CRM_SCHEMA = (
@@ -47,9 +48,9 @@ def test_rows_are_numbered_without_gaps_across_many_ranges(spark, configure):
 
 
 def test_a_key_with_a_third_of_the_rows_is_found_hot(spark):
-    rows = spark.range(90_000).selectExpr("IF(id % 3 = 0, NULL, id) AS key")
+    rows = spark.range(300_000).selectExpr("IF(id % 3 = 0, NULL, id) AS key")
     assert values(rows.where(hot_keys(rows, ["key"])).distinct(), "key") == [None]
-    assert hot_keys(spark.range(90_000), ["id"]) is None
+    assert hot_keys(spark.range(300_000), ["id"]) is None
 
 
 @pytest.mark.parametrize("split", [False, True])
@@ -94,7 +95,13 @@ def test_a_hot_key_is_split_in_a_join_to_an_aggregate(spark, configure):
     joined = facts.join(per_key(spark.range(90_000), ["id AS key"], "count(*) AS n"), "key", "left")
     totals = skew.splittable(joined).groupBy("key").agg(F.expr("sum(id * n)"))
     assert len(totals.collect()) == 60_001
-    assert "skew=true" in totals._jdf.queryExecution().executedPlan().toString()
+    assert "skew=true" in plan_of(totals)
+
+
+def test_a_large_table_is_narrowed_only_by_a_small_one(spark):
+    large = spark.range(10_000_000)
+    assert values(narrowed(large, spark.range(5, 8), ["id"]), "id") == [5, 6, 7]
+    assert narrowed(large, spark.range(5_000_000), ["id"]) is large
 
 
 def test_long_chains_are_followed_and_cycles_and_dead_ends_recognized(spark):

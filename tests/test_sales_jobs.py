@@ -5,6 +5,7 @@ from decimal import Decimal
 
 from salesops.jobs import sales as jobs
 from salesops.jobs.discounts import sync_discounts
+from salesops.queries import sales as queries
 from salesops.queries.defaults import LAST_RUN, NOW, SYNC_DAYS
 from salesops.sources.tables import CRM_DISCOUNTS, CRM_SALES, LEDGER, LINES, ORDERS
 from tests.support import (
@@ -17,6 +18,7 @@ from tests.support import (
     line,
     member,
     order,
+    plan_of,
     stopped_before_publishing,
     values,
 )
@@ -25,6 +27,13 @@ CRM_CAFE = crm("CAFE", "C1", external_id="600001")
 TOMORROW = NOW + timedelta(days=1)
 
 
+def test_filters_and_columns_reach_the_scan_of_the_orders(spark, sample_data):
+    plan = plan_of(queries.placeholder_backlog(spark, str(sample_data / "sf0.001")))
+    (scan,) = (step for step in plan.split("\n\n") if "f_cafe_ord.parquet" in step)
+    assert "EqualTo(bus_segment_dw_id,3)" in scan and "EqualTo(catering_member_dw_id" in scan
+    assert "pos_ord_comments" not in scan
+
+
 def test_a_rejected_sale_waits_in_the_ledger_until_its_cafe_exists(store_of):
     store = store_of(
         cafes=[cafe(1), cafe(2)],

@@ -13,7 +13,7 @@ from salesops.sources.readers import FolderSource, JdbcSource, SchemaError
 from salesops.sources.scratch import materialize, materialize_with, shared_folder
 from salesops.sources.store import ConcurrentRunError, LastRun, Store
 from salesops.sources.tables import LOOKUP, MEMBERS, ORDERS, REASSIGNMENTS, Table
-from tests.support import add_rows, member, stopped_before_publishing, values
+from tests.support import add_rows, member, plan_of, stopped_before_publishing, values
 
 NOTES = Table("note")
 MONDAY, TUESDAY = datetime(2025, 4, 21, 6), datetime(2025, 4, 22, 6)
@@ -48,7 +48,7 @@ def test_the_lookup_is_broadcast_only_within_its_size_limit(
     joined = store.read(ORDERS).join(
         store.read(LOOKUP).selectExpr("dw_id AS day_dw_id"), "day_dw_id"
     )
-    assert ("Broadcast" in joined._jdf.queryExecution().executedPlan().toString()) == is_broadcast
+    assert ("Broadcast" in plan_of(joined)) == is_broadcast
 
 
 def test_a_database_table_is_read_in_key_ranges(spark):
