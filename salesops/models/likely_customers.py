@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from salesops.functions.text import digest
 from salesops.operators.keyed import per_key
 from salesops.operators.skew import splittable
-from salesops.plans.merges import MEMBER
 from salesops.plans.placeholders import placeholder_sales, with_hub_holders
 from salesops.plans.sales import IS_PLACEHOLDER, catering_sales
 from salesops.sources.readers import Dimensions
 from salesops.sources.scratch import materialize_with
+from salesops.sources.tables import MEMBER
 
 CLUES = (
     ("pos_loyalty_card_nbr",),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _MEBIBYTE = 1024 * 1024
-NARROW_FROM_BYTES = 64 * _MEBIBYTE
+LARGE_FROM_BYTES = 64 * _MEBIBYTE
 NARROW_BY_AT_MOST_BYTES = 32 * _MEBIBYTE
 NARROW_FROM_RATIO = 20
 
@@ -16,6 +16,12 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def spark_broadcasts(rows: DataFrame) -> bool:
+    """Whether the rows are within the size up to which the session broadcasts by itself."""
+    settings = rows.sparkSession._jsparkSession.sessionState().conf()
+    return estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
+
+
 def narrowed(large: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """`large` without most rows whose `keys` are not in `wanted`, if that is cheap; else all of it.
 
@@ -24,7 +30,7 @@ def narrowed(large: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFr
     filter the scan first. The keys must have the same types on both sides.
     """
     size = estimated_bytes(large)
-    if size < NARROW_FROM_BYTES:
+    if size < LARGE_FROM_BYTES:
         return large
     wanted_size = estimated_bytes(wanted)
     if wanted_size > NARROW_BY_AT_MOST_BYTES or wanted_size * NARROW_FROM_RATIO > size:

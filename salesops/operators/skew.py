@@ -1,8 +1,8 @@
 """Keeping one hot key from becoming one slow task.
 
-Adaptive execution splits a hot key in inner joins and on the kept side of outer joins, given
-the help of `splittable`. It cannot do so for windows, or for the optional side of an outer join.
-There, `hot_keys` finds the keys that need a route of their own.
+`hot_keys` finds the keys that need a route of their own. The fact tables' joins salt them, and
+windows and the optional side of outer joins, which Spark cannot split, treat them apart. All
+other joins leave the splitting to adaptive execution, with the help of `splittable`.
 """
 
 from collections.abc import Sequence
@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesops.operators.sizes import estimated_bytes
+from salesops.operators.sizes import estimated_bytes, spark_broadcasts
 
 HOT_KEY_ROWS = 5000
 PROBE_SHARE = 0.01
@@ -20,6 +20,8 @@ PROBE_FROM_BYTES = 1024 * 1024
 MOST_HOT_KEYS = 1000
 
 _MORE_THAN_ANY_SHUFFLE = 1 << 24
+# Parts of a hot key are hashed to tasks, and several for each task even out the collisions.
+_PARTS_PER_TASK = 4
 
 
 def splittable(rows: DataFrame) -> DataFrame:
@@ -49,6 +51,34 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     return F.struct(*keys).isin(listed)
 
 
+def part_count(rows: DataFrame) -> int:
+    """Into how many parts to cut a hot key."""
+    return _PARTS_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def salted_join(
+    rows: DataFrame,
+    unique: DataFrame,
+    keys: Sequence[str],
+    row_id: str,
+    how: str = "inner",
+    probe: DataFrame | None = None,
+) -> DataFrame:
+    """An inner or left join of `rows` to `unique`, which has one row for each key.
+
+    The rows of a hot key are spread by their `row_id`, and its one partner is copied to
+    each part. Hot keys are looked for in `probe`, such as the table that `rows` were derived
+    from. If `unique` is small enough for Spark to broadcast, nothing needs spreading.
+    """
+    is_hot = None if spark_broadcasts(unique) else hot_keys(probe or rows, keys)
+    if is_hot is None:
+        return rows.join(unique, list(keys), how)
+    parts = F.when(is_hot, part_count(rows)).otherwise(1)
+    salted = rows.withColumn("_salt", F.pmod(F.hash(row_id), parts))
+    copies = unique.withColumn("_salt", F.explode(F.sequence(F.lit(0), parts - 1)))
+    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+
+
 def join_to_many(
     unique: DataFrame, many: DataFrame, keys: Sequence[str], how: str, is_hot: Column | None
 ) -> DataFrame:

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from salesops.functions.dates import seconds_between
 from salesops.plans import lookups
-from salesops.plans.merges import MEMBER
 from salesops.plans.sales import IS_PLACEHOLDER
 from salesops.sources.scratch import materialize
+from salesops.sources.tables import MEMBER
 
 # 2^14 registers give a standard error of 0.8% in distinct counts.
 _DISTINCT_SKETCH_BITS = 14

@@ -7,12 +7,11 @@ from pyspark.sql import functions as F
 
 from salesops.functions.dates import instant, midnight_before
 from salesops.functions.money import TOTAL_TYPE
-from salesops.operators.keyed import per_key
+from salesops.operators.keyed import grouped, per_key
 from salesops.operators.ordering import in_order
-from salesops.operators.skew import splittable
 from salesops.plans import changes as feed
 from salesops.plans import lookups
-from salesops.sources.scratch import materialize_with
+from salesops.sources.scratch import materialize, materialize_with
 
 IS_WAITING = "status IN ('NEW', 'INWORK', 'FAIL1')"
 RETRY_DAYS = 7
@@ -136,28 +135,17 @@ def impact_preview(queue: DataFrame, members: DataFrame, orders: DataFrame) -> D
     It moves the orders of all who point at its old or its new member, less the new member's
     own. Orders are totalled by member and then by pointer, so requests meet only totals.
     """
-    booked = per_key(
-        orders, ["catering_member_dw_id"], "count(*) AS orders", "sum(tot_txn_usd_amt) AS amount"
-    )
-    owners = members.join(booked, "catering_member_dw_id", "left").selectExpr(
-        "catering_member_dw_id AS id", "catering_member_dw_id_xref AS pointer", "orders", "amount"
-    )
-    groups = per_key(
-        owners,
-        ["pointer"],
-        "struct(count(*) AS members, sum(orders) AS orders, sum(amount) AS amount) AS totals",
-    )
-    figures = (
-        with_members(queue, members)
-        .join(groups.toDF("old_id", "at_old"), "old_id", "left")
-        .join(_own_and_group(owners, groups), "new_id", "left")
-    )
+    figures = with_members(queue, members)
+    totals = materialize(_totals_by_member(members, orders))
+    for side in ("old", "new"):
+        at_side = totals.selectExpr(f"id AS {side}_id", f"struct(*) AS at_{side}")
+        figures = figures.join(at_side, f"{side}_id", "left")
 
     def moved(figure: str) -> str:
         return f"""IF(state <> 'ready', NULL,
             coalesce(at_old.{figure}, 0)
             + coalesce(IF(old_id <> new_id, at_new.{figure}, 0), 0)
-            - coalesce(IF(own.pointer IN (old_id, new_id), own.{figure}, 0), 0))"""
+            - coalesce(IF(at_new.pointer IN (old_id, new_id), at_new.own_{figure}, 0), 0))"""
 
     return figures.selectExpr(
         "merge_seq",
@@ -168,6 +156,22 @@ def impact_preview(queue: DataFrame, members: DataFrame, orders: DataFrame) -> D
     )
 
 
-def _own_and_group(owners: DataFrame, groups: DataFrame) -> DataFrame:
-    own = owners.selectExpr("id AS new_id", "struct(pointer, orders, amount) AS own")
-    return splittable(own.join(groups.toDF("new_id", "at_new"), "new_id", "left"))
+def _totals_by_member(members: DataFrame, orders: DataFrame) -> DataFrame:
+    """For each member `id`: the totals of those who point at it, and its own with its `pointer`."""
+    booked = grouped(
+        orders, ["catering_member_dw_id"], "count(*) AS orders", "sum(tot_txn_usd_amt) AS amount"
+    )
+    roles = members.join(booked, "catering_member_dw_id", "left").selectExpr(
+        "stack(2, catering_member_dw_id, true, catering_member_dw_id_xref, false) AS (id, is_own)",
+        "catering_member_dw_id_xref AS pointer",
+        "orders",
+        "amount",
+    )
+    return grouped(
+        roles,
+        ["id"],
+        "count_if(NOT is_own) AS members",
+        *(f"sum({name}) FILTER (WHERE NOT is_own) AS {name}" for name in ("orders", "amount")),
+        *(f"sum({name}) FILTER (WHERE is_own) AS own_{name}" for name in ("orders", "amount")),
+        "max(pointer) FILTER (WHERE is_own) AS pointer",
+    )

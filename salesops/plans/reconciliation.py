@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from salesops.functions.money import total
 from salesops.operators.keyed import distinct_keys, grouped, per_key
 from salesops.operators.skew import hot_keys, join_to_many
-from salesops.plans.merges import MEMBER, ORDER_KEY
 from salesops.sources.readers import Dimensions
 from salesops.sources.scratch import materialize
+from salesops.sources.tables import MEMBER, ORDER_KEY
 
 _SHARED_ISSUES = """WHEN records IS NULL THEN 'missing_in_crm'
                     WHEN in_warehouse IS NULL THEN 'not_in_warehouse'

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from salesops.functions.dates import DayRange, changed_since, instant
 from salesops.functions.money import total
+from salesops.operators.skew import salted_join
 from salesops.plans import lookups
 from salesops.sources.readers import Dimensions
+from salesops.sources.tables import ORDER_ID
 
 IN_CATERING_SEGMENT = "bus_segment_dw_id = 3"
 
@@ -63,15 +65,15 @@ def catering_sales(orders: DataFrame, dims: Dimensions) -> DataFrame:
         "cafe_dw_id", "cafe_nbr AS store_nbr", "region_name", "market_name", "country_dw_id"
     )
     members = dims.members.selectExpr("catering_member_dw_id", "catering_cust_nbr AS cust_acct")
-    return (
+    sales = (
         orders.where(IN_CATERING_SEGMENT)
         .join(destinations, "ord_dest_dw_id")
         .join(valid, "std_ord_status_dw_id", "left_semi")
         .join(lookups.days(dims.lookup), lookups.day_key(orders))
         .join(lookups.source_systems(dims.lookup), "ord_src_sys_dw_id")
-        .join(cafes, "cafe_dw_id")
-        .join(members, "catering_member_dw_id")
     )
+    sales = salted_join(sales, cafes, ["cafe_dw_id"], ORDER_ID, probe=orders)
+    return salted_join(sales, members, ["catering_member_dw_id"], ORDER_ID, probe=orders)
 
 
 def sale_records(sales: DataFrame) -> DataFrame:
@@ -113,7 +115,11 @@ def excluded_orders(orders: DataFrame, dims: Dimensions) -> DataFrame:
     }
     checked = orders.where(IN_CATERING_SEGMENT)
     for name, rows in dimensions.items():
-        checked = checked.join(rows.selectExpr("*", f"true AS has_{name}"), rows.columns[0], "left")
+        marked, key = rows.selectExpr("*", f"true AS has_{name}"), rows.columns[:1]
+        if name in ("cafe", "member"):
+            checked = salted_join(checked, marked, key, ORDER_ID, "left", probe=orders)
+        else:
+            checked = checked.join(marked, key, "left")
     tests = {f"unknown_{name}": f"has_{name} IS NULL" for name in dimensions}
     tests |= {"other_destination": "NOT is_catering", "not_valid": "NOT is_valid"}
     reasons = ", ".join(f"IF({test}, '{reason}', NULL)" for reason, test in tests.items())

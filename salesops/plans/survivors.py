@@ -10,9 +10,9 @@ from salesops.operators.keyed import per_key
 from salesops.operators.skew import splittable
 from salesops.plans import lookups
 from salesops.plans.merge_queue import IS_WAITING
-from salesops.plans.merges import MEMBER, POINTER
 from salesops.plans.sales import IS_PLACEHOLDER
 from salesops.sources.scratch import materialize
+from salesops.sources.tables import MEMBER, POINTER
 
 
 def survivors(members: DataFrame) -> DataFrame:

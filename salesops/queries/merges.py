@@ -6,7 +6,7 @@ from salesops.functions.dates import changed_since
 from salesops.jobs import merges as jobs
 from salesops.operators.records import table_after
 from salesops.plans import merge_queue, survivors
-from salesops.plans.merges import MEMBER, POINTER, MergeRun
+from salesops.plans.merges import MergeRun
 from salesops.queries.defaults import (
     CHANGES_CTE,
     LAST_RUN,
@@ -23,9 +23,11 @@ from salesops.sources.tables import (
     CRM_RECORDS,
     LEDGER,
     LINES,
+    MEMBER,
     MEMBERS,
     MERGE_QUEUE,
     ORDERS,
+    POINTER,
 )
 
 INTAKE_CTE = """intake AS (

@@ -2,6 +2,14 @@
 
 from dataclasses import dataclass, replace
 
+ORDER_ID = "cafe_ord_dw_id"
+LINE_ID = "cafe_ord_line_item_dw_id"
+# An order's natural key. Lines repeat it, and a resent order shares it with its original.
+ORDER_KEY = ["day_dw_id", "cafe_dw_id", "pos_ord_nbr"]
+MEMBER = "catering_member_dw_id"
+# The member that a member was merged into, or else the member itself.
+POINTER = "catering_member_dw_id_xref"
+
 
 @dataclass(frozen=True)
 class Table:

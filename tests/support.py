@@ -203,7 +203,8 @@ def treat_as_large(monkeypatch: pytest.MonkeyPatch) -> None:
     monkeypatch.setattr(skew, "HOT_KEY_ROWS", 6)
     monkeypatch.setattr(skew, "PROBE_SHARE", 1.0)
     monkeypatch.setattr(skew, "PROBE_FROM_BYTES", 0)
-    monkeypatch.setattr(sizes, "NARROW_FROM_BYTES", 0)
+    monkeypatch.setattr(skew, "spark_broadcasts", lambda rows: False)
+    monkeypatch.setattr(sizes, "LARGE_FROM_BYTES", 0)
     monkeypatch.setattr(sizes, "NARROW_FROM_RATIO", 0)
 
 

@@ -13,7 +13,7 @@ from salesops.operators.components import connected_components
 from salesops.operators.keyed import latest, per_key
 from salesops.operators.ordering import number_rows, running
 from salesops.operators.sizes import narrowed
-from salesops.operators.skew import hot_keys, join_to_many
+from salesops.operators.skew import hot_keys, join_to_many, salted_join
 from tests.support import bag, plan_of, values
 
 NOW = datetime(2025, 5, 1, 6)
@@ -81,6 +81,18 @@ def test_join_to_many_equals_the_plain_join(spark, small_keys_are_hot, how):
     assert bag(found.collect()) == bag(unique.join(many, "key", how).collect())
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_salted_join_is_balanced_without_adaptive_execution(spark, configure, how):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": False})
+    facts = spark.range(300_000).selectExpr("IF(id % 3 = 0, 0, id) AS key", "id")
+    partners = spark.range(200_000).selectExpr("id AS key", "id + 1 AS weight")
+    joined = salted_join(facts, partners, ["key"], "id", how)
+    totals = "count(*)", "sum(id * weight)"
+    assert values(joined, *totals) == values(facts.join(partners, "key", how), *totals)
+    task_sizes = values(joined.groupBy(F.spark_partition_id()).count(), "count")
+    assert max(task_sizes) < sum(task_sizes) / 5
+
+
 def test_a_hot_key_is_split_in_a_join_to_an_aggregate(spark, configure):
     configure(
         {
