@@ -34,6 +34,9 @@ STREAMS = {
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     options = _parser().parse_args(arguments)
+    if options.command is None:
+        _list_queries()
+        return
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("salesops").setLevel(logging.INFO)
     options.command(spark or get_session(), options)
@@ -84,6 +87,9 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("--output", help="new folder for the result (default: show some rows)")
     query.set_defaults(command=_run_query)
 
+    queries = commands.add_parser("queries", help="list the queries and what each returns")
+    queries.set_defaults(command=None)
+
     table = commands.add_parser("table", parents=[stateful], help="read a table that jobs wrote")
     table.add_argument("name")
     table.add_argument("--output", help="new folder for a full copy (default: show some rows)")
@@ -123,6 +129,11 @@ def _run_stream(spark: SparkSession, options: argparse.Namespace) -> None:
     STREAMS[options.name](store, Pace(options.interval)).awaitTermination()
 
 
+def _list_queries() -> None:
+    for name, query in all_queries().items():
+        print(f"{name:36}{query.run.__doc__.splitlines()[0]}")
+
+
 def _run_query(spark: SparkSession, options: argparse.Namespace) -> None:
     _put_out(all_queries()[options.name].run(spark, options.source), options.output)
 

@@ -5,7 +5,7 @@ on workdays and another at weekends, when many cafes shut. Shares are gamma-Pois
 which pull a cafe with few sales towards the average, and its weekends towards its workdays.
 """
 
-from datetime import timedelta
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -24,6 +24,14 @@ _TREND_LIMITS = (0.5, 2.0)
 _IS_WORKDAY = "weekday(sale_day) < 5"
 
 
+class _Chain(NamedTuple):
+    """What is learned about the chain as a whole. Days are counted from the first learning day."""
+
+    volumes: np.ndarray
+    is_ordinary: np.ndarray
+    typical_share: float
+
+
 def expected_days(
     counts: DataFrame, learning: DayRange, coming: DayRange, cafes: DataFrame | None = None
 ) -> DataFrame:
@@ -35,96 +43,94 @@ def expected_days(
     sale to learn from, each taken to have opened on the day of its first.
     """
     counts = materialize(counts)
-    history = counts.where(learning.holds("sale_day"))
-    volumes, average_share = _chain_volumes(history, learning, coming)
+    day_number = F.expr(f"datediff(sale_day, DATE '{learning.first}')")
+    history = counts.where(learning.holds("sale_day")).withColumn("day", day_number)
+    chain = _learn_chain(history, learning.length, DayRange(learning.first, coming.last).length)
     cafe_days = (
-        _cafe_histories(history, cafes, learning, volumes)
+        _learn_cafes(history, cafes, learning, chain)
         .withColumn("sale_day", F.explode(coming.as_array()))
+        .withColumn("day", day_number)
         .selectExpr(
             "cafe_id",
             "sale_day",
             f"IF({_IS_WORKDAY}, workdays, weekends) AS past",
-            f"{_literal(volumes)}[datediff(sale_day, DATE '{learning.first}')] AS volume",
-            f"{_share('workdays', repr(average_share) + 'D')} AS workday_share",
+            f"{_literal(chain.volumes)}[day] AS volume",
+            "coalesce(try_divide(past.volume, past.days), volume) AS usual_volume",
+            f"{_share('workdays', f'{chain.typical_share!r}D')} AS workday_share",
             f"{_share('weekends', 'workday_share')} AS weekend_share",
-            f"IF({_IS_WORKDAY}, workday_share, weekend_share) AS share",
         )
     )
+    share = f"IF({_IS_WORKDAY}, workday_share, weekend_share)"
     # Pauses make silent days more common than a Poisson rate says, so they are counted too.
-    silent_rate = f"""(past.days - past.days_sold + {_PRIOR_DAYS}D * exp(-share * usual_volume))
+    silent_rate = f"""(past.days - past.days_sold + {_PRIOR_DAYS}D * exp(-{share} * usual_volume))
                       / (past.days + {_PRIOR_DAYS}D)"""
-    return (
-        cafe_days.join(counts.where(coming.holds("sale_day")), ["cafe_id", "sale_day"], "left")
-        .withColumn("usual_volume", F.expr("coalesce(try_divide(past.volume, past.days), volume)"))
-        .selectExpr(
-            "cafe_id",
-            "sale_day",
-            "coalesce(sale_count, 0) AS actual_count",
-            "share * volume AS forecast_count",
-            f"pow({silent_rate}, coalesce(try_divide(volume, usual_volume), 1)) AS probability",
-        )
+    actual = counts.where(coming.holds("sale_day"))
+    return cafe_days.join(actual, ["cafe_id", "sale_day"], "left").selectExpr(
+        "cafe_id",
+        "sale_day",
+        "coalesce(sale_count, 0) AS actual_count",
+        f"{share} * volume AS forecast_count",
+        f"pow({silent_rate}, coalesce(try_divide(volume, usual_volume), 1)) AS probability",
     )
 
 
-def _chain_volumes(
-    history: DataFrame, learning: DayRange, coming: DayRange
-) -> tuple[np.ndarray, float]:
-    """The chain's expected sales on each day from the first learning day, and a typical share.
+def _learn_chain(history: DataFrame, learning_days: int, all_days: int) -> _Chain:
+    """Fit the chain's daily volume. Only one total for each learning day leaves the cluster.
 
-    Only one total for each learning day leaves the cluster.
+    A day far above the median of its weekday, as after a bulk reload, is not an ordinary one,
+    and nothing is learned from it.
     """
-    by_day = history.groupBy("sale_day").agg(F.sum("sale_count"), F.count("*")).collect()
-    sold = np.zeros(learning.length)
+    by_day = grouped(history, ["day"], "sum(sale_count)", "count(*)").collect()
+    sold = np.zeros(learning_days)
     for day, sales, _ in by_day:
-        sold[(day - learning.first).days] = sales
-    days = np.arange(DayRange(learning.first, coming.last).length)
-    learned = days[: learning.length]
-    weeks = np.maximum(np.bincount(learned % 7, minlength=7), 1)
-    pattern = np.bincount(learned % 7, weights=sold, minlength=7) / weeks
-    volumes = pattern[days % 7]
-    trading = learned[volumes[learned] > 0]
+        sold[day] = sales
+    medians = np.array([np.median(sold[day % 7 :: 7]) for day in range(learning_days)])
+    is_ordinary = sold <= 2 * medians + 10
+
+    ordinary, days = np.flatnonzero(is_ordinary), np.arange(all_days)
+    weeks = np.maximum(np.bincount(ordinary % 7, minlength=7), 1)
+    volumes = (np.bincount(ordinary % 7, weights=sold[ordinary], minlength=7) / weeks)[days % 7]
+    trading = ordinary[volumes[ordinary] > 0]
     if len(trading) > 14:
         typical = volumes[trading]
         trend = np.polyfit(trading, sold[trading] / typical, 1, w=np.sqrt(typical))
         volumes = volumes * np.clip(np.polyval(trend, days), *_TREND_LIMITS)
-    return volumes, 1 / max((sellers for _, _, sellers in by_day), default=1)
+    return _Chain(volumes, is_ordinary, 1 / max((sellers for _, _, sellers in by_day), default=1))
 
 
-def _cafe_histories(
-    history: DataFrame, cafes: DataFrame | None, learning: DayRange, volumes: np.ndarray
+def _learn_cafes(
+    history: DataFrame, cafes: DataFrame | None, learning: DayRange, chain: _Chain
 ) -> DataFrame:
-    """Each cafe's `workdays` and `weekends`, counted from the day on which it began to trade.
+    """Each cafe's ordinary `workdays` and `weekends`, from the day on which it began to trade.
 
     Both hold its `sales` and `days_sold`, and the number of `days` and chain `volume` they span.
     """
-    figures = [f"datediff(min(sale_day), DATE '{learning.first}') AS start"]
-    for part, test in (("workdays", _IS_WORKDAY), ("weekends", f"NOT {_IS_WORKDAY}")):
-        figures.append(f"sum(IF({test}, sale_count, 0)) AS {part}_sales")
-        figures.append(f"count_if({test}) AS {part}_sold")
+    is_workday = (learning.first.weekday() + np.arange(learning.length)) % 7 < 5
+    figures, described = ["min(day) AS start"], []
+    for part, in_part in (("workdays", is_workday), ("weekends", ~is_workday)):
+        counted = in_part & chain.is_ordinary
+        figures.append(f"sum({_literal(counted)}[day] * sale_count) AS {part}_sales")
+        figures.append(f"sum({_literal(counted)}[day]) AS {part}_sold")
+        volumes = counted * chain.volumes[: learning.length]
+        described.append(f"""
+            struct(coalesce({part}_sales, 0) AS sales,
+                   coalesce({part}_sold, 0) AS days_sold,
+                   {_literal(_sums_from_each_day(counted))}[start] AS days,
+                   {_literal(_sums_from_each_day(volumes))}[start] AS volume) AS {part}""")
     totals = grouped(history, ["cafe_id"], *figures)
     if cafes is not None:
         established = cafes.selectExpr("cafe_id", "0 AS start")
         totals = established.join(totals.drop("start"), "cafe_id", "left")
-    is_workday = np.array(
-        [(learning.first + timedelta(days=n)).weekday() < 5 for n in range(learning.length)]
-    )
-
-    def described(part: str, in_part: np.ndarray) -> str:
-        days, volume = (
-            f"{_literal(np.cumsum(values[::-1])[::-1])}[start]"
-            for values in (in_part, in_part * volumes[: learning.length])
-        )
-        return f"""struct(coalesce({part}_sales, 0) AS sales, coalesce({part}_sold, 0) AS days_sold,
-                          {days} AS days, {volume} AS volume) AS {part}"""
-
-    return totals.selectExpr(
-        "cafe_id", described("workdays", is_workday), described("weekends", ~is_workday)
-    )
+    return totals.selectExpr("cafe_id", *described)
 
 
 def _share(part: str, prior_share: str) -> str:
     return f"({part}.sales + {_PRIOR_SALES}D) / ({part}.volume + {_PRIOR_SALES}D / {prior_share})"
 
 
+def _sums_from_each_day(values: np.ndarray) -> np.ndarray:
+    return np.cumsum(values[::-1])[::-1]
+
+
 def _literal(values: np.ndarray) -> str:
     return f"array({', '.join(f'{float(value)!r}D' for value in values)})"

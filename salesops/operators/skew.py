@@ -28,8 +28,8 @@ def splittable(rows: DataFrame) -> DataFrame:
     """The same rows, with their partitioning hidden from the next join or aggregate.
 
     A hot join key is split only if both sides come straight from the join's own shuffle and
-    nothing downstream relies on that shuffle. Coalescing to more partitions than there are
-    moves no data, but prevents both kinds of reuse.
+    nothing downstream relies on that shuffle. A `coalesce` prevents both kinds of reuse, and with
+    so high a target it neither merges partitions nor moves data.
     """
     return rows.coalesce(_MORE_THAN_ANY_SHUFFLE)
 
@@ -70,7 +70,8 @@ def salted_join(
     each part. Hot keys are looked for in `probe`, such as the table that `rows` were derived
     from. If `unique` is small enough for Spark to broadcast, nothing needs spreading.
     """
-    is_hot = None if spark_broadcasts(unique) else hot_keys(probe or rows, keys)
+    probe = rows if probe is None else probe
+    is_hot = None if spark_broadcasts(unique) else hot_keys(probe, keys)
     if is_hot is None:
         return rows.join(unique, list(keys), how)
     parts = F.when(is_hot, part_count(rows)).otherwise(1)

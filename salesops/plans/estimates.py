@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesops.functions.dates import seconds_between
+from salesops.operators.keyed import grouped
 from salesops.plans import lookups
 from salesops.plans.sales import IS_PLACEHOLDER
 from salesops.sources.scratch import materialize
@@ -70,21 +71,22 @@ def load_lag_quantiles(orders: DataFrame, lookup: DataFrame) -> DataFrame:
 
 def heavy_members(lines: DataFrame, members: DataFrame, min_share: float = 0.0045) -> DataFrame:
     """The members whose estimated share of the order lines is at least `min_share`."""
-    sketch = f"approx_top_k_accumulate({MEMBER}, {_TRACKED_ITEMS})"
-    booked = lines.where(f"{MEMBER} IS NOT NULL").select(MEMBER)
-    # Spark cannot combine no sketches at all, so there always is one, for a null member.
-    seeded = booked.union(lines.sparkSession.sql("SELECT CAST(NULL AS BIGINT)"))
-    partial = seeded.groupBy(F.expr(f"spark_partition_id() % {_MERGE_GROUPS}")).agg(
-        F.expr(f"{sketch} AS sketch"), F.expr(f"count({MEMBER}) AS lines")
+    partial = grouped(
+        lines.where(f"{MEMBER} IS NOT NULL").select(MEMBER),
+        [f"spark_partition_id() % {_MERGE_GROUPS}"],
+        f"approx_top_k_accumulate({MEMBER}, {_TRACKED_ITEMS}) AS sketch",
+        "count(*) AS lines",
     )
     combined = f"approx_top_k_combine(sketch, {_TRACKED_ITEMS})"
-    top = partial.selectExpr(
+    # Without a grouping key, a task with no rows would have to combine no sketches, which fails.
+    top = grouped(
+        partial,
+        ["true"],
         f"approx_top_k_estimate({combined}, {2 * ceil(1 / min_share)}) AS top",
         "sum(lines) AS total_lines",
     )
-    heavy = top.selectExpr(f"inline(top) AS ({MEMBER}, line_estimate)", "total_lines").where(
-        f"{MEMBER} IS NOT NULL AND line_estimate >= {min_share} * total_lines"
-    )
+    heavy = top.selectExpr(f"inline(top) AS ({MEMBER}, line_estimate)", "total_lines")
+    heavy = heavy.where(f"line_estimate >= {min_share} * total_lines")
     # The sketch reports a few hundred members at most, which bounds both broadcasts.
     heavy = materialize(heavy)
     numbers = members.join(F.broadcast(heavy), MEMBER, "left_semi")

@@ -28,6 +28,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
+from salesops.operators.sizes import narrowed
 from salesops.sources.files import SharedPath
 from salesops.sources.readers import FolderSource, Reader
 from salesops.sources.tables import Table
@@ -128,7 +129,8 @@ class Store(Reader):
         """The `rows` whose key is on none of the rows of `log` that satisfy `where`."""
         if not self.has(log):
             return rows
-        return rows.join(self.read(log).where(where), list(log.key), "left_anti")
+        seen = narrowed(self.read(log).where(where), rows, log.key)
+        return rows.join(seen, list(log.key), "left_anti")
 
     def last_run(self, job: str) -> LastRun:
         stored = LastRun(**self._state["jobs"].get(job, {}))

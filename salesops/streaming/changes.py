@@ -7,6 +7,7 @@ from salesops.jobs.corrections import apply_requests
 from salesops.jobs.merges import push_statuses
 from salesops.operators.batches import Writer
 from salesops.operators.keyed import latest, once_each
+from salesops.operators.sizes import narrowed
 from salesops.plans import corrections
 from salesops.sources.store import Run, Store
 from salesops.sources.tables import CHANGES, MERGE_QUEUE, Table
@@ -49,7 +50,7 @@ def publish_merge_statuses(
         due = latest(batch, ["merge_seq"], "version", "update_dttm")
         if store.has(PUBLISHED_REQUESTS):
             published = store.read(PUBLISHED_REQUESTS).selectExpr("merge_seq", "version AS shown")
-            due = due.join(published, "merge_seq", "left")
+            due = due.join(narrowed(published, batch, ["merge_seq"]), "merge_seq", "left")
             due = due.where("shown IS NULL OR version >= shown").drop("shown")
         push_statuses(run, run.amend(PUBLISHED_REQUESTS, due).rows(), pace.clock(), writer)
 

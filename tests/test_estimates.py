@@ -2,12 +2,14 @@
 
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
-from datetime import timedelta
+from datetime import date, timedelta
 from statistics import fmean
 
 import pytest
 
+from salesops.models.cafe_volume import expected_days
 from salesops.queries import estimates
+from salesops.queries.catalog import all_queries
 from salesops.queries.defaults import SALES_CTE
 from salesops.queries.estimates import COMING_DAYS, LEARNING_DAYS
 from tests.made_up_tables import dirty_tables
@@ -78,7 +80,8 @@ def test_load_lag_quantiles_are_close_in_rank(spark, any_tables):
             assert bisect_left(lags, lag) / len(lags) <= share + 0.002
 
 
-def test_heavy_members_are_all_found_and_closely_counted(spark, any_tables):
+def test_heavy_members_are_all_found_and_closely_counted(spark, any_tables, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
     exact = run_sql(
         any_tables,
         """SELECT catering_member_dw_id, catering_cust_nbr, count(*)
@@ -95,6 +98,13 @@ def test_heavy_members_are_all_found_and_closely_counted(spark, any_tables):
         assert row.total_lines == total
 
 
+@pytest.mark.parametrize(
+    "name", [name for name, q in all_queries().items() if q.run.__module__ == estimates.__name__]
+)
+def test_empty_tables_give_no_estimates(spark, tmp_path, name):
+    assert getattr(estimates, name)(spark, write_tables(tmp_path)).isEmpty()
+
+
 def test_no_sales_probability_beats_a_constant(spark, sample):
     sold = set(
         run_sql(
@@ -150,6 +160,16 @@ def test_volume_models_ignore_the_days_they_predict(spark, tmp_path):
     assert all(before) and predictions() == before
 
 
+def test_the_forecast_follows_a_cafes_week_and_ignores_a_bulk_reload(spark):
+    days = (LEARNING_DAYS.first + timedelta(days=n) for n in range(LEARNING_DAYS.length))
+    counts = {day: 40 for day in days if day.weekday() < 5} | {date(2025, 3, 12): 90_000}
+    table = spark.createDataFrame(counts.items(), "sale_day DATE, sale_count LONG")
+    expected = expected_days(table.selectExpr("*", "1 AS cafe_id"), LEARNING_DAYS, COMING_DAYS)
+    for day, forecast, silent in values(expected, "sale_day", "forecast_count", "probability"):
+        wanted = (40, 0) if day.weekday() < 5 else (0, 1)
+        assert (forecast, silent) == pytest.approx(wanted, abs=0.01)
+
+
 def test_duplicate_suggestions_find_merges_they_did_not_learn_from(spark, sample):
     sql = "SELECT ccd_account_number FROM crm_record WHERE object_type IN ('ACCOUNT', 'LEAD')"
     customers = {number for (number,) in run_sql(sample, sql).fetchall()} - {None}

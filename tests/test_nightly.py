@@ -81,6 +81,8 @@ def test_the_other_commands(spark, store_of, tmp_path, capsys):
     main(["table", "crm_cafe", *options(store)], spark)
     assert capsys.readouterr().out.count("600001") == 1
 
+    main(["queries"])
+    assert "The record of every live cafe" in capsys.readouterr().out
     output = str(tmp_path / "result")
     main(["query", "cafe_directory", "--source", store.source.folder, "--output", output], spark)
     assert values(spark.read.parquet(output), "cafe_nbr") == [600001]
