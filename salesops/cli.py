@@ -72,7 +72,7 @@ def _parser() -> argparse.ArgumentParser:
     nightly = commands.add_parser("nightly", parents=[timed], help="run or resume all jobs")
     nightly.set_defaults(command=_run_night)
 
-    job = commands.add_parser("job", parents=[timed], help="run one of the nightly jobs")
+    job = commands.add_parser("job", parents=[timed], help="run one job")
     job.add_argument("name")
     job.set_defaults(command=_run_job)
 

@@ -1,15 +1,15 @@
 """The nightly run: all jobs over the same tables, in the order in which they need each other."""
 
 import logging
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field
 from datetime import datetime
 from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from salesops.functions.dates import DayRange, changed_since
+from salesops.functions.dates import DayRange
 from salesops.jobs import (
     activities,
     audit,
@@ -17,12 +17,14 @@ from salesops.jobs import (
     cafes,
     clients,
     corrections,
+    delivery,
     discounts,
     exports,
     intake,
     merges,
     sales,
 )
+from salesops.operators.batches import Writer
 from salesops.plans.audit import MERGE_INTAKE_JOB, MERGE_JOB
 from salesops.plans.changes import BY_ORDER, BY_POS
 from salesops.plans.corrections import BOTH_KINDS
@@ -49,13 +51,17 @@ STAGES = (
 
 @dataclass(frozen=True)
 class Night:
-    """One night's settings: the run time, the business days to sync, and the report's readers."""
+    """One night's settings: the run time, the business days to sync, and the report's readers.
+
+    `writers` gives, by job name, the writer of each sync job that also feeds a live CRM.
+    """
 
     store: Store
     now: datetime
     days: DayRange
     load_id: int
     recipients: Sequence[str] = ()
+    writers: Mapping[str, Writer] = field(default_factory=dict)
 
     def run(self) -> DataFrame:
         """Run every job that has not completed this night's run, and say what each one wrote.
@@ -64,6 +70,7 @@ class Night:
         this again carries on with exactly the jobs that are left.
         """
         jobs = self.jobs()
+        jobs[bonus.PERIOD_JOB] = partial(_log_rejection, jobs[bonus.PERIOD_JOB])
         for stage in STAGES:
             due = [name for name in stage if not self.store.has_run(name, self.now)]
             logger.info("Running %s", ", ".join(due) or "nothing in this stage")
@@ -71,43 +78,46 @@ class Night:
         return self.summary()
 
     def jobs(self) -> dict[str, Callable[[], object]]:
-        """Each job by name, ready to be called with this night's settings."""
-        store, now, today = self.store, self.now, self.now.date()
-
-        def on_feed(job: Callable[..., object], *arguments: object) -> Callable[[], object]:
-            return lambda: job(store, self._changes(), *arguments)
-
-        return {
-            intake.FEED_JOB: partial(intake.take_in_changes, store, now),
-            MERGE_INTAKE_JOB: on_feed(merges.take_in_requests, now, self.load_id),
-            MERGE_JOB: partial(merges.merge_customers, store, now, self.load_id),
-            merges.STATUS_JOB: partial(merges.publish_statuses, store, now),
-            **{
-                corrections.job_name(kinds): on_feed(
-                    corrections.correct_accounts, kinds, now, self.load_id
-                )
-                for kinds in ([BY_POS], [BY_ORDER], BOTH_KINDS)
-            },
-            corrections.REASSIGNMENT_JOB: partial(corrections.hand_on_reassignments, store, now),
-            cafes.SYNC_JOB: partial(cafes.sync_cafes, store, now),
-            cafes.PURGE_JOB: partial(cafes.purge_dead_cafes, store, now),
-            sales.BACKFILL_JOB: partial(sales.backfill_member_numbers, store, now, self.days),
-            sales.SYNC_JOB: partial(sales.sync_sales, store, now, self.days),
+        """Each job by name, bound to these settings. Those in no stage run only on request."""
+        store, now, today, load_id = self.store, self.now, self.now.date(), self.load_id
+
+        def on_store(job: Callable[..., object], *arguments: object) -> Callable[..., object]:
+            return partial(job, store, *arguments)
+
+        def on_feed(job: Callable[..., object], *arguments: object) -> Callable[..., object]:
+            return lambda **options: job(store, self._changes(), *arguments, **options)
+
+        jobs = {
+            intake.FEED_JOB: on_store(intake.take_in_changes, now),
+            intake.LOAD_JOB: on_store(intake.load_warehouse, now),
+            MERGE_INTAKE_JOB: on_feed(merges.take_in_requests, now, load_id),
+            MERGE_JOB: on_store(merges.merge_customers, now, load_id),
+            merges.STATUS_JOB: on_store(merges.publish_statuses, now),
+            corrections.REASSIGNMENT_JOB: on_store(corrections.hand_on_reassignments, now),
+            cafes.SYNC_JOB: on_store(cafes.sync_cafes, now),
+            cafes.PURGE_JOB: on_store(cafes.purge_dead_cafes, now),
+            cafes.REPORT_JOB: on_store(cafes.report_cafes_without_sales, today, self.recipients),
+            sales.BACKFILL_JOB: on_store(sales.backfill_member_numbers, now, self.days),
+            sales.SYNC_JOB: on_store(sales.sync_sales, now, self.days),
+            sales.RETRY_JOB: on_store(sales.retry_failed_sales, now),
             discounts.SYNC_JOB: self._sync_discounts,
             clients.SYNC_JOB: on_feed(clients.sync_clients, now),
             clients.FLAG_JOB: self._reset_flags,
+            clients.ID_JOB: on_feed(clients.backfill_generated_ids, now),
             activities.SYNC_JOB: on_feed(activities.sync_activities, now),
-            bonus.PERIOD_JOB: self._update_bonus_periods,
+            bonus.PERIOD_JOB: on_feed(bonus.update_periods, now),
             bonus.LOG_JOB: on_feed(bonus.purge_logs, now),
-            **{
-                name: partial(exports.export_changed, store, export, today)
-                for export, name in exports.EXPORT_JOBS.items()
-            },
-            cafes.REPORT_JOB: partial(
-                cafes.report_cafes_without_sales, store, today, self.recipients
-            ),
-            audit.AUDIT_JOB: partial(audit.record_load, store, now, self.load_id),
+            delivery.SETTLE_JOB: on_store(delivery.settle_replies, now),
+            audit.AUDIT_JOB: on_store(audit.record_load, now, load_id),
         }
+        for kinds in ([BY_POS], [BY_ORDER], BOTH_KINDS):
+            name = corrections.job_name(kinds)
+            jobs[name] = on_feed(corrections.correct_accounts, kinds, now, load_id)
+        for export, name in exports.EXPORT_JOBS.items():
+            jobs[name] = on_store(exports.export_changed, export, today)
+        for name, writer in self.writers.items():
+            jobs[name] = partial(jobs[name], writer=writer)
+        return jobs
 
     def summary(self) -> DataFrame:
         """A row for each job and table it wrote in its latest run, with `rows_written`."""
@@ -115,7 +125,7 @@ class Night:
             {"stage": number, "job_name": job, "table_name": table, "rows_written": count}
             for number, stage in enumerate(STAGES, 1)
             for job in stage
-            for table, count in (self.store.last_run(job).rows_written or {}).items()
+            for table, count in self.store.last_run(job).rows_written.items()
         ]
         return self.store.spark.createDataFrame(pa.Table.from_pylist(rows))
 
@@ -125,18 +135,20 @@ class Night:
             return intake.queued_changes(self.store)
         return self.store.read(CHANGES)
 
-    def _sync_discounts(self) -> None:
+    def _sync_discounts(self, writer: Writer | None = None) -> None:
         last_run = self.store.last_run(discounts.SYNC_JOB).time
-        discounts.sync_discounts(self.store, last_run, self.now, self.days)
+        discounts.sync_discounts(self.store, last_run, self.now, self.days, writer)
 
     def _reset_flags(self) -> None:
         """An older change must not clear a flag that someone has raised in the CRM since."""
-        is_recent = changed_since("changed_dttm", self.store.last_run(clients.FLAG_JOB).time)
-        clients.reset_flags(self.store, self._changes().where(is_recent), self.now)
-
-    def _update_bonus_periods(self) -> None:
-        """No other job needs the bonus periods, so a rejected run does not end the night."""
-        try:
-            bonus.update_periods(self.store, self._changes(), self.now)
-        except bonus.RejectedRunError as error:
-            logger.warning("%s", error)
+        last_run = self.store.last_run(clients.FLAG_JOB).time
+        just_synced = clients.synced_after(self.store, self._changes(), last_run)
+        clients.reset_flags(self.store, just_synced, self.now)
+
+
+def _log_rejection(update_bonus_periods: Callable[[], object]) -> None:
+    """No other job needs the bonus periods, so a rejected run does not end the night."""
+    try:
+        update_bonus_periods()
+    except bonus.RejectedRunError as error:
+        logger.warning("%s", error)

@@ -42,6 +42,7 @@ def suggestions(
         f"{_plain('first_name')} AS first",
         f"{_plain('last_name')} AS last",
     )
+    # Clients lie together in a few of the CRM's files, and each is about to become many clues.
     records = materialize(records.hint("rebalance"))
     numbers = "old_catering_cust_nbr, new_catering_cust_nbr"
     merged = distinct_keys(
@@ -130,8 +131,9 @@ def _learn_scores(candidates: DataFrame) -> tuple[DataFrame, int]:
     rates = [
         (merged + _PRIOR_PAIRS * overall) / (pairs + _PRIOR_PAIRS) for _, pairs, merged in counts
     ]
+    best_rate = max(rates, default=1)
     scores = {
         "pattern": pa.array([pattern for pattern, _, _ in counts], pa.int32()),
-        "score": pa.array([rate / max(rates) for rate in rates], pa.float64()),
+        "score": pa.array([rate / best_rate for rate in rates], pa.float64()),
     }
     return candidates.sparkSession.createDataFrame(pa.table(scores)), pair_count

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 _MEBIBYTE = 1024 * 1024
 LARGE_FROM_BYTES = 64 * _MEBIBYTE
-NARROW_BY_AT_MOST_BYTES = 32 * _MEBIBYTE
+BROADCAST_AT_MOST_BYTES = 32 * _MEBIBYTE
 NARROW_FROM_RATIO = 20
 
 
@@ -22,6 +22,11 @@ def spark_broadcasts(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
 
 
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """The rows, marked for broadcast if their size allows; else the join is left to Spark."""
+    return F.broadcast(rows) if estimated_bytes(rows) <= BROADCAST_AT_MOST_BYTES else rows
+
+
 def narrowed(large: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """`large` without most rows whose `keys` are not in `wanted`, if that is cheap; else all of it.
 
@@ -33,7 +38,7 @@ def narrowed(large: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFr
     if size < LARGE_FROM_BYTES:
         return large
     wanted_size = estimated_bytes(wanted)
-    if wanted_size > NARROW_BY_AT_MOST_BYTES or wanted_size * NARROW_FROM_RATIO > size:
+    if wanted_size > BROADCAST_AT_MOST_BYTES or wanted_size * NARROW_FROM_RATIO > size:
         return large
     digests = wanted.select(F.xxhash64(*keys).alias("_wanted")).distinct()
     return large.join(F.broadcast(digests), F.xxhash64(*keys) == F.col("_wanted"), "left_semi")

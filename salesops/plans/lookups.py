@@ -3,14 +3,15 @@
 from pyspark.sql import DataFrame
 
 from salesops.operators.keyed import per_key
-from salesops.operators.sizes import narrowed
+from salesops.operators.sizes import broadcast_if_small, narrowed
 
 PICKUP_CODE = "8"
 DELIVERY_CODE = "64"
 
 
 def _dimension(lookup: DataFrame, name: str, *columns: str) -> DataFrame:
-    return lookup.where(f"dim_name = '{name}'").selectExpr(*columns)
+    """One code table. It has so few keys that a shuffle on them would be badly skewed."""
+    return broadcast_if_small(lookup).where(f"dim_name = '{name}'").selectExpr(*columns)
 
 
 def days(lookup: DataFrame) -> DataFrame:
@@ -67,7 +68,8 @@ def activity_types(lookup: DataFrame) -> DataFrame:
 
 def field_map(lookup: DataFrame, name: str) -> DataFrame:
     """The fields of an export, and the column that fills each."""
-    return _dimension(lookup, name, "dw_id", "code AS field", "label AS column")
+    fields = lookup.where(f"dim_name = '{name}'")
+    return fields.selectExpr("dw_id", "code AS field", "label AS column")
 
 
 def members_by(members: DataFrame, key: str, wanted: DataFrame | None = None) -> DataFrame:

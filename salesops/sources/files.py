@@ -15,10 +15,6 @@ class SharedPath:
     def is_file(self) -> bool:
         return self._files.isFile(self._path)
 
-    def size(self) -> int:
-        """The bytes stored at or below the path."""
-        return self._files.getContentSummary(self._path).getLength()
-
     def count_matches(self) -> int:
         """How many files match the path, taken as a glob."""
         return len(self._files.globStatus(self._path) or ())

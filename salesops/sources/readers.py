@@ -5,14 +5,11 @@ from collections.abc import Mapping
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from salesops.sources.files import SharedPath
 from salesops.sources.tables import CAFES, LOOKUP, MEMBERS, Table
 
-LOOKUP_BROADCAST_BYTES = 16 * 1024 * 1024
-
 
 class SchemaError(ValueError):
     """A stored table lacks a declared column or holds it with another type."""
@@ -48,16 +45,7 @@ class FolderSource(Reader):
         self.files_per_batch = files_per_batch
 
     def read(self, table: Table) -> DataFrame:
-        """The table's rows.
-
-        The lookup table has so few keys that a shuffle on them would be badly skewed, so it is
-        marked for broadcast if its stored size allows. Spark sizes every other join by itself.
-        """
-        path = self._path(table)
-        rows = _selected(self.spark.read.schema(table.schema).parquet(path), table)
-        if table == LOOKUP and SharedPath(self.spark, path).size() <= LOOKUP_BROADCAST_BYTES:
-            return F.broadcast(rows)
-        return rows
+        return _selected(self.spark.read.schema(table.schema).parquet(self._path(table)), table)
 
     def stream(self, table: Table) -> DataFrame:
         """The table's rows as a stream, file by file as they arrive."""

@@ -8,11 +8,11 @@ import pytest
 from salesops.cli import main
 from salesops.jobs import cafes, merges, sales
 from salesops.jobs.audit import LOAD_AUDIT
-from salesops.jobs.nightly import STAGES
-from salesops.queries.defaults import NOW
+from salesops.jobs.nightly import STAGES, Night
+from salesops.queries.defaults import NOW, SYNC_DAYS
 from salesops.sources.store import Store
-from salesops.sources.tables import CRM_MERGES, CRM_SALES, LEDGER, LINES, ORDERS
-from tests.support import DAY, cafe, change, day_id, line, member, order, values
+from salesops.sources.tables import CRM_CLIENTS, CRM_MERGES, CRM_SALES, LEDGER, LINES, ORDERS
+from tests.support import DAY, cafe, change, crm, day_id, line, member, order, values
 
 LAST_EVENING = NOW - timedelta(hours=10)
 YESTERDAY = {"day_dw_id": day_id(LAST_EVENING.date()), "pos_orig_close_dttm": LAST_EVENING}
@@ -38,7 +38,10 @@ def test_a_night_carries_each_jobs_outcome_into_the_next_and_resumes(spark, stor
                 1, "MERGE", external_id="M-1", merged_account_number=102, ccd_account_number=103
             ),
             change(2, "ACCOUNT_BY_POS", pos_ord_nbr=2, **rebooking),
+            change(3, "CLIENT", crm_id="L1"),
+            change(4, "BONUS_PERIOD", crm_id="unknown"),
         ],
+        crm=[crm("LEAD", "L1", was_updated_in_crm=True)],
     )
     command = ["nightly", *options(store), "--now", NOW.isoformat(), "--recipients", "a@b.example"]
     with patch.object(sales, "sync_sales", side_effect=OSError), pytest.raises(OSError):
@@ -59,11 +62,22 @@ def test_a_night_carries_each_jobs_outcome_into_the_next_and_resumes(spark, stor
     assert in_crm == [("1", 103), ("2", 104), ("3", 104)]
     assert values(store.read(CRM_MERGES), "external_id", "status") == [("M-1", "Success")]
     assert values(store.read(LOAD_AUDIT), "outcome") == ["accepted", "applied", "updated"]
+    assert values(store.read(CRM_CLIENTS), "was_updated_in_crm") == [False]
     (message,) = store.read(cafes.OUTBOX).collect()
     assert message.cafe_count == 1 and "Quiet Corner" in message.body_html
     assert store.read(LEDGER).isEmpty()
 
 
+def test_a_job_sends_through_the_writer_given_for_it(store_of):
+    def refusing(batch):
+        return [(False, "READ_ONLY", None)] * len(batch)
+
+    store = store_of(lines=[line(1, 1)])
+    night = Night(store, NOW, SYNC_DAYS, load_id=1, writers={"discount_sync_job": refusing})
+    night.jobs()["discount_sync_job"]()
+    assert values(store.read(LEDGER), "record_key", "status_code") == [("1-D1", "READ_ONLY")]
+
+
 def test_the_other_commands(spark, store_of, tmp_path, capsys):
     store = store_of(cafes=[cafe(1)], changes=[change(1, "MERGE")] * 2)
     main(["job", "cafe_sync_job", *options(store), "--now", NOW.isoformat()], spark)

@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
+from salesops.plans import lookups
 from salesops.sources.readers import FolderSource, JdbcSource, SchemaError
 from salesops.sources.scratch import materialize, materialize_with, shared_folder
 from salesops.sources.store import ConcurrentRunError, LastRun, Store
@@ -43,11 +44,9 @@ def test_the_lookup_is_broadcast_only_within_its_size_limit(
     store_of, configure, monkeypatch, limit, is_broadcast
 ):
     configure({"spark.sql.autoBroadcastJoinThreshold": -1})
-    monkeypatch.setattr("salesops.sources.readers.LOOKUP_BROADCAST_BYTES", limit)
+    monkeypatch.setattr("salesops.operators.sizes.BROADCAST_AT_MOST_BYTES", limit)
     store = store_of()
-    joined = store.read(ORDERS).join(
-        store.read(LOOKUP).selectExpr("dw_id AS day_dw_id"), "day_dw_id"
-    )
+    joined = store.read(ORDERS).join(lookups.days(store.read(LOOKUP)), "day_dw_id")
     assert ("Broadcast" in plan_of(joined)) == is_broadcast
 
 
