@@ -31,6 +31,8 @@ class DayRange(NamedTuple):
 
 def instant(value: datetime) -> Column:
     """A zone-less time literal. `F.lit` would attach the machine's zone."""
+    if value.tzinfo is not None:
+        raise ValueError(f"The warehouse's times have no zone, but {value} has one")
     return F.expr(f"TIMESTAMP_NTZ '{value.isoformat(sep=' ')}'")
 
 

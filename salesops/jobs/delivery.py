@@ -4,7 +4,7 @@ import logging
 from collections.abc import Sequence
 from datetime import datetime
 from functools import reduce
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -50,8 +50,8 @@ def send(
     passes = []
     for number, batch_size in enumerate(batch_sizes, 1):
         is_final = F.col("success") | F.lit(number == len(batch_sizes))
-        replies = _replies(rows, rules, writer, batch_size).withColumn("is_final", is_final)
-        sent = run.append(log, replies, failed="NOT success")
+        replies = _replies(rows, rules, writer, run.next_label(), batch_size)
+        sent = run.append(log, replies.withColumn("is_final", is_final), failed="NOT success")
         passes.append(sent.rows())
         logger.info("%s: %d of %d rows failed", log.name, sent.count("failed"), sent.count())
         if not sent.count("failed"):
@@ -85,10 +85,15 @@ def deliver_rows(
     writer: Writer,
     batch_size: int = BATCH_SIZE,
     retries: int = RETRIES,
+    **retry_options: Any,
 ) -> DataFrame:
-    """Hand any `rows` to `writer`, append them with their replies to `log`, and return those."""
+    """Hand any `rows` to `writer`, append them with their replies to `log`, and return those.
+
+    `retry_options` are the `transient` faults and `pause_seconds` of `deliver`.
+    """
     with store.run(DELIVERY_JOB) as run:
-        return run.append(log, deliver(rows, writer, batch_size, retries)).rows()
+        replies = deliver(rows, writer, run.next_label(), batch_size, retries, **retry_options)
+        return run.append(log, replies).rows()
 
 
 def rehearsal_writer(required: Sequence[str], max_faults: int = RETRIES) -> Writer:
@@ -114,7 +119,7 @@ def rehearsal_writer(required: Sequence[str], max_faults: int = RETRIES) -> Writ
 
 
 def _replies(
-    rows: DataFrame, rules: Sequence[Rule], writer: Writer | None, batch_size: int
+    rows: DataFrame, rules: Sequence[Rule], writer: Writer | None, prefix: str, batch_size: int
 ) -> DataFrame:
     def first_broken(field: str) -> Column:
         return F.coalesce(*(F.when(F.expr(r.rejects), getattr(r, field)) for r in rules))
@@ -124,11 +129,11 @@ def _replies(
             "success": first_broken("status_code").isNull(),
             "status_code": first_broken("status_code"),
             "message": first_broken("message"),
-            "batch_id": batch_id(batch_size),
+            "batch_id": batch_id(prefix, batch_size),
         }
     )
     if writer is None:
         return checked
     passing = rows.where(first_broken("status_code").isNull())
-    delivered = deliver(passing, writer, batch_size).select(*checked.columns)
+    delivered = deliver(passing, writer, prefix, batch_size).select(*checked.columns)
     return checked.where("NOT success").unionByName(delivered)

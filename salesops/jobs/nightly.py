@@ -137,7 +137,7 @@ class Night:
 
     def _sync_discounts(self, writer: Writer | None = None) -> None:
         last_run = self.store.last_run(discounts.SYNC_JOB).time
-        discounts.sync_discounts(self.store, last_run, self.now, self.days, writer)
+        discounts.sync_discounts(self.store, last_run, self.now, self.days, writer=writer)
 
     def _reset_flags(self) -> None:
         """An older change must not clear a flag that someone has raised in the CRM since."""

@@ -2,7 +2,6 @@
 
 from collections.abc import Callable, Iterator, Sequence
 from time import sleep
-from uuid import uuid4
 
 import pyarrow as pa
 from pyspark import TaskContext
@@ -27,18 +26,20 @@ _REPLY_COLUMNS = (
 )
 
 
-def batch_id(batch_size: int) -> Column:
+def batch_id(prefix: str, batch_size: int) -> Column:
     """A label shared by at most `batch_size` neighbouring rows. It needs no shuffle or sort.
 
     The label depends on where a row lies, so store the labelled rows before using them twice.
     """
     _require_positive(batch_size)
-    return F.expr(f"concat('{_new_prefix()}-', monotonically_increasing_id() DIV {batch_size})")
+    number = F.expr(f"CAST(monotonically_increasing_id() DIV {batch_size} AS STRING)")
+    return F.concat(F.lit(f"{prefix}-"), number)
 
 
 def deliver(
     rows: DataFrame,
     writer: Writer,
+    prefix: str,
     batch_size: int = BATCH_SIZE,
     retries: int = RETRIES,
     transient: tuple[type[Exception], ...] = (ConnectionError, TimeoutError),
@@ -46,15 +47,15 @@ def deliver(
 ) -> DataFrame:
     """Hand `rows` to `writer` in batches, and add each row's reply, batch, place and attempts.
 
-    After a `transient` fault a batch is tried again, up to `retries` times, with a pause that
-    starts at `pause_seconds` and doubles. One more, or any other fault, fails the task.
+    Batch ids start with `prefix`. After a `transient` fault a batch is tried again, up to `retries`
+    times, with a pause that starts at `pause_seconds` and doubles. One more, or any other fault,
+    fails the task.
 
     Every evaluation of the result sends again, so write it once and read the copy, as
     `salesops.jobs.delivery.send` does. Spark may also repeat a lost task: delivery is at least
     once, and the writer has to be idempotent by key.
     """
     _require_positive(batch_size)
-    prefix = _new_prefix()
     reply_schema = StructType.fromDDL(_REPLY_COLUMNS)
     reply_fields = to_arrow_schema(reply_schema)
 
@@ -96,10 +97,6 @@ def deliver(
     return rows.mapInArrow(send_partition, StructType([*rows.schema, *reply_schema]))
 
 
-def _new_prefix() -> str:
-    return uuid4().hex[:12]
-
-
 def _require_positive(batch_size: int) -> None:
     if batch_size < 1:
         raise ValueError(f"A batch must hold at least one row, not {batch_size}")

@@ -15,9 +15,10 @@ class SharedPath:
     def is_file(self) -> bool:
         return self._files.isFile(self._path)
 
-    def count_matches(self) -> int:
-        """How many files match the path, taken as a glob."""
-        return len(self._files.globStatus(self._path) or ())
+    def last_match(self) -> str | None:
+        """The name that sorts last among the files that match the path, taken as a glob."""
+        in_order = self._files.globStatus(self._path)
+        return in_order[-1].getPath().getName() if in_order else None
 
     def read_text(self) -> str:
         stream = self._files.open(self._path)

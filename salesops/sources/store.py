@@ -15,7 +15,7 @@ import json
 import logging
 import threading
 from collections import Counter
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from copy import deepcopy
@@ -86,7 +86,8 @@ class Store(Reader):
         self._other_sources = dict(other_sources or {})
         self._lock = threading.Lock()
         self._state: dict[str, Any] = {"tables": {}, "jobs": {}}
-        self._number = max(self._published("*").count_matches() - 1, 0)
+        newest = SharedPath(self.spark, f"{self.folder}/_published/*.json").last_match()
+        self._number = int(newest.removesuffix(".json")) - 1 if newest else 0
         self._catch_up()
 
     def read(self, table: Table) -> DataFrame:
@@ -155,14 +156,15 @@ class Store(Reader):
         """
         with self._lock:
             tables_at_start = self._catch_up()["tables"]
+            name = f"{job}-{self._number}"
         with ThreadPoolExecutor() as pool:
-            run = Run(self, pool, tables_at_start)
+            run = Run(self, name, pool, tables_at_start)
             yield run
         with self._lock:
             state = deepcopy(self._catch_up())
-            for name in {write.table.name for write in run.writes}:
-                if state["tables"].get(name) != tables_at_start.get(name):
-                    raise ConcurrentRunError(f"{name} changed while {job} was running")
+            for table in {write.table.name for write in run.writes}:
+                if state["tables"].get(table) != tables_at_start.get(table):
+                    raise ConcurrentRunError(f"{table} changed while {job} was running")
             _record(state, run.writes, job, now, batch_id)
             text = json.dumps(state)
             self._published(self._number + 1).create_text(text)
@@ -172,12 +174,7 @@ class Store(Reader):
 
     def written_tables(self) -> dict[str, Table]:
         """All tables that runs have written to, by name."""
-        return {
-            name: Table(
-                **{k: tuple(v) if isinstance(v, list) else v for k, v in e["table"].items()}
-            )
-            for name, e in self._state["tables"].items()
-        }
+        return {name: _table(entry["table"]) for name, entry in self._state["tables"].items()}
 
     def folders_in_use(self) -> list[str]:
         """The run folders that make up the tables now. All others are free to be cleared away."""
@@ -187,10 +184,12 @@ class Store(Reader):
             for folder in _folders(entry)
         ]
 
-    def compact(self) -> None:
-        """Rewrite each table that has several run folders into one. No row changes."""
+    def compact(self, names: Iterable[str] | None = None) -> None:
+        """Rewrite the named tables, or all, from several run folders into one. No row changes."""
         with self.run("compact") as run:
-            for name, table in self.written_tables().items():
+            tables = self.written_tables()
+            for name in tables if names is None else names:
+                table = tables[name]
                 entry = self._state["tables"][name]
                 if len(_folders(entry)) > 1 and _ROWS in entry:
                     run.replace(table, self.read(table))
@@ -206,8 +205,8 @@ class Store(Reader):
         place = F.row_number().over(Window.partitionBy(*table.key).orderBy(F.desc("_change")))
         return changes.withColumn("_place", place).where("_place = 1").drop("_place")
 
-    def _published(self, number: int | str) -> SharedPath:
-        return SharedPath(self.spark, f"{self.folder}/_published/{number}.json")
+    def _published(self, number: int) -> SharedPath:
+        return SharedPath(self.spark, f"{self.folder}/_published/{number:012d}.json")
 
     def _catch_up(self) -> dict[str, Any]:
         """Take on what other processes have published, and return the state in force."""
@@ -222,11 +221,16 @@ class Store(Reader):
 class Run:
     """The writes of one job run. Each starts at once and runs alongside the others."""
 
-    def __init__(self, store: Store, pool: ThreadPoolExecutor, tables: dict[str, Any]):
+    def __init__(self, store: Store, name: str, pool: ThreadPoolExecutor, tables: dict[str, Any]):
         self.store = store
         self.writes: list[Write] = []
         self._pool = pool
         self._tables = tables
+        self._name = name
+
+    def next_label(self) -> str:
+        """A name for what the next write holds, unlike that of any published write."""
+        return f"{self._name}-{len(self.writes)}"
 
     def replace(self, table: Table, rows: DataFrame) -> Write:
         """Make `rows` the whole table."""
@@ -277,6 +281,11 @@ class Run:
         return self.start(table, _CHANGES, marked)
 
 
+def _table(fields: dict[str, Any]) -> Table:
+    tuples = {name: tuple(fields[name]) for name in ("key", "partition_by")}
+    return Table(**fields | tuples)
+
+
 def _folders(entry: dict[str, Any]) -> list[str]:
     return entry.get(_ROWS, []) + entry.get(_CHANGES, [])
 

@@ -116,6 +116,15 @@ def test_a_run_remembers_its_time_the_previous_one_and_its_row_counts(spark, sto
     assert store.has_run("job", TUESDAY) and not store.has_run("other", MONDAY)
 
 
+def test_only_the_newest_published_file_is_needed(store_of):
+    store = store_of()
+    for hour in range(12):
+        store.set_last_run("job", MONDAY.replace(hour=hour))
+    for older in sorted(Path(store.folder).glob("_published/*.json"))[:-1]:
+        older.unlink()
+    assert reopened(store).last_run("job").time == MONDAY.replace(hour=11)
+
+
 def test_one_failed_write_publishes_nothing(spark, store_of):
     store = store_of(members=[member(1)])
     with pytest.raises(PySparkException), store.run("job", MONDAY) as run:

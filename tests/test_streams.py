@@ -13,6 +13,7 @@ from salesops.sources.readers import FolderSource
 from salesops.sources.store import Store
 from salesops.sources.tables import CHANGES, CRM_MERGES, CRM_SALES, LEDGER, LINES
 from salesops.streaming import changes, sales
+from salesops.streaming.batches import Pace
 from tests.made_up_tables import dirty_tables
 from tests.support import (
     add_rows,
@@ -86,8 +87,9 @@ def test_an_older_version_of_a_request_does_not_overwrite_its_status(store_of):
         ("LOADED", 3, "Success"),
     ):
         add_rows(store.source.folder, queue=[merge("M", 1, 2, status=status, version=version)])
-        changes.publish_merge_statuses(store).awaitTermination()
+        changes.publish_merge_statuses(store, Pace(compact_every=1)).awaitTermination()
         assert values(store.read(CRM_MERGES), "status") == [shown]
+    assert len(store.folders_in_use()) == len(store.written_tables())
 
 
 @pytest.mark.parametrize("name", STREAMS)
