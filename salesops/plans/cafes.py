@@ -56,7 +56,8 @@ def cafe_records(cafes: DataFrame, lookup: DataFrame, spans: DataFrame, now: dat
 
     Rosters are matched as text, so department '001234' does not belong to cafe 1234.
     """
-    rosters = splittable(coordinator_rosters(spans, now))
+    numbers = cafes.selectExpr("CAST(cafe_nbr AS STRING) AS dept_cafe")
+    rosters = splittable(coordinator_rosters(spans, now, numbers))
     return (
         cafes.join(lookups.countries(lookup), "country_dw_id", "left")
         .join(rosters, F.expr("dept_cafe = CAST(cafe_nbr AS STRING)"), "left")

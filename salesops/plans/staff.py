@@ -29,10 +29,12 @@ def assignments_as_of(spans: DataFrame, now: datetime) -> DataFrame:
     return spans.where(_in_force(now)).where(known)
 
 
-def coordinator_rosters(spans: DataFrame, now: datetime) -> DataFrame:
-    """Each `dept_cafe` with the sorted, pipe-separated labels of its current coordinators.
+def coordinator_rosters(
+    spans: DataFrame, now: datetime, wanted: DataFrame | None = None
+) -> DataFrame:
+    """Each `dept_cafe`, or each in `wanted`, with the sorted labels of its current coordinators.
 
-    A label appears once for each pair of a job span and a department span. The pairs are
+    A label appears once for each combination of a job span and a department span. These are
     counted by multiplying, not listed.
     """
     current = spans.where(_in_force(now))
@@ -43,10 +45,12 @@ def coordinator_rosters(spans: DataFrame, now: datetime) -> DataFrame:
     departments = per_key(
         current.where(_IS_CAFE_DEPARTMENT), ["employee_dw_id", _DEPT_CAFE], "count(*) AS depts"
     )
-    labels = jobs.join(departments, "employee_dw_id").groupBy("dept_cafe", "label")
-    repeated = labels.agg(F.expr("repeat('|' || label, CAST(sum(jobs * depts) AS INT)) AS entries"))
-    roster = "substring(listagg(entries) WITHIN GROUP (ORDER BY label), 2)"
-    return repeated.groupBy("dept_cafe").agg(F.expr(f"{roster} AS catering_coordinators"))
+    if wanted is not None:
+        departments = departments.join(distinct_keys(wanted, "dept_cafe"), "dept_cafe")
+    entries = "repeat('|' || label, CAST(jobs * depts AS INT))"
+    roster = f"substring(listagg({entries}) WITHIN GROUP (ORDER BY label), 2)"
+    staffed = jobs.join(departments, "employee_dw_id")
+    return grouped(staffed, ["dept_cafe"], f"{roster} AS catering_coordinators")
 
 
 def overlapping_spans(spans: DataFrame) -> DataFrame:
