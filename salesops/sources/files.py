@@ -28,11 +28,14 @@ class SharedPath:
             stream.close()
 
     def create_text(self, text: str) -> None:
+        self.create(text.encode())
+
+    def create(self, content: bytes) -> None:
         """Create the file so that it appears complete or not at all. It must not exist yet."""
         draft = self._path.suffix(f".{uuid4().hex}.draft")
         stream = self._files.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self._files.exists(self._path) or not self._files.rename(draft, self._path):
@@ -44,3 +47,6 @@ class SharedPath:
             raise FileExistsError(self._path.toString())
         self._files.mkdirs(self._path)
         self._files.deleteOnExit(self._path)
+
+    def remove_folder(self) -> None:
+        self._files.delete(self._path, True)

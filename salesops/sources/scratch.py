@@ -4,10 +4,14 @@ A written table cuts the lineage and outlives any executor. It also gives the op
 rows' true size, so that later joins are broadcast only if they really are small.
 """
 
+import re
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cache
 from typing import Any
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +19,9 @@ from pyspark.sql import functions as F
 from salesops.sources.files import SharedPath
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+_written_to: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -23,7 +30,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not context.master.startswith("local"):
+    if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach")
     return tempfile.gettempdir()
 
@@ -45,7 +52,9 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     path = scratch_path(spark)
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    table = spark.read.schema(rows.schema).parquet(path)
+    _written_to[table] = path
+    return table
 
 
 def materialize_with(rows: DataFrame, **figures: str) -> tuple[DataFrame, dict[str, Any]]:
@@ -53,3 +62,23 @@ def materialize_with(rows: DataFrame, **figures: str) -> tuple[DataFrame, dict[s
     observation = Observation()
     observed = rows.observe(observation, *(F.expr(f"{f} AS {name}") for name, f in figures.items()))
     return materialize(observed), observation.get
+
+
+def discard(*tables: DataFrame) -> None:
+    """Free the storage of tables that `materialize` returned, once nothing will read them again."""
+    for table in tables:
+        SharedPath(table.sparkSession, _written_to.pop(table)).remove_folder()
+
+
+@contextmanager
+def shuffles_released(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop each query's shuffle files as it ends, not at some later garbage collection.
+
+    A chain of written tables then needs local disk for one step's shuffles at a time.
+    """
+    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
