@@ -5,20 +5,32 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_CARRIED = "carried:"
+
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """`body(value)`, with `value` computed once, even if `body` uses it for each of many items."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a column through a generator, so that no filter or projection gets a copy of `value`."""
+    return rows.withColumn(name, F.explode(F.array(value)))
+
+
 def carrying(rows: DataFrame, **working: Column) -> DataFrame:
-    """The `working` columns, and all of the caller's in the struct `row`, so no names can clash."""
-    return rows.select(F.struct("*").alias("row"), *(v.alias(k) for k, v in working.items()))
+    """The `working` columns, and all of the caller's under names that cannot clash with them."""
+    own = (_named(name).alias(_CARRIED + name) for name in rows.columns)
+    return rows.select(*own, *(value.alias(name) for name, value in working.items()))
 
 
 def unpacked(carried: DataFrame, **results: Column) -> DataFrame:
     """Undo `carrying`, and add `results`. Each takes the place of any column of its name."""
     added = {name: value.alias(name) for name, value in results.items()}
-    names = carried.schema["row"].dataType.names
-    kept = [added.pop(name.lower(), F.col("row")[name].alias(name)) for name in names]
+    names = (name.removeprefix(_CARRIED) for name in carried.columns if name.startswith(_CARRIED))
+    kept = [added.pop(name.lower(), _named(_CARRIED + name).alias(name)) for name in names]
     return carried.select(*kept, *added.values())
+
+
+def _named(name: str) -> Column:
+    return F.col(f"`{name.replace('`', '``')}`")

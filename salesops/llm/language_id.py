@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesops.llm.arrays import Ragged, matrix_rows
-from salesops.llm.columns import carrying, let, unpacked
+from salesops.llm.columns import carrying, let, once, unpacked
 from salesops.llm.tasks import Batches, map_batches, ship_library, text_portions
 from salesops.operators.keyed import per_key
 from salesops.operators.skew import salted_join
@@ -141,16 +141,13 @@ def identify_languages(
     rows = salted_join(rows, hosts, ["host"], "spread", "left", probe=located)
     prior = _smoothed(F.col("host_votes"), F.col("vote"), F.col("domain_prior"), smoothing)
     posterior = _softmax(F.zip_with("evidence", prior, lambda own, before: own + F.log(before)))
-    rows = rows.withColumn("posterior", posterior)
+    rows = once(rows, "posterior", posterior)
 
     confidence = F.coalesce(F.array_max("posterior"), F.lit(0.0))
     best = F.get(F.lit(classes), F.array_position("posterior", confidence).cast("int") - 1)
     language = F.coalesce(best, F.lit(UNDETERMINED))
     accepted = (language != UNDETERMINED) & (confidence >= least_confidence)
-    verdict = F.struct(language.alias("language"), confidence.alias("confidence"), accepted.alias("accepted"))
-    # A generator keeps a caller's filter from being pushed down as a copy of all the above.
-    rows = rows.select("row", F.inline(F.array(verdict)))
-    return unpacked(rows, **{name: F.col(name) for name in rows.columns[1:]})
+    return unpacked(rows, language=language, confidence=confidence, accepted=accepted)
 
 
 def _primary_tag(tag: Column) -> Column:

@@ -12,12 +12,12 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from salesops.llm.arrays import GOLDEN, Ragged, mix, offsets_of, run_starts, shingle_hashes
-from salesops.llm.columns import carrying, let, unpacked
+from salesops.llm.columns import carrying, let, once, unpacked
 from salesops.llm.entries import BUCKET_ENTRIES, PACKETS, bucket_count, map_buckets, packets
 from salesops.llm.overlaps import Overlaps, exact_share
 from salesops.llm.tasks import Batches, map_batches, text_portions, texts_of
@@ -77,9 +77,9 @@ def drop_repeated_lines(docs: DataFrame, likeness: LineLikeness = LineLikeness()
     """
     survivors = surviving_lines(docs, likeness)
     kept = per_key(survivors, ["doc_id"], "collect_list(line_number) AS kept")
-    rows = carrying(docs, doc_id=F.col("doc_id")).join(kept, "doc_id", "left")
+    rows = carrying(docs, doc_id=F.col("doc_id"), text=F.col("text")).join(kept, "doc_id", "left")
 
-    def rewritten(lines):
+    def rewritten(lines: Column) -> Column:
         is_exempt = F.col("doc_id").isNull()
         exempt = F.transform(lines, lambda line, at: F.when(is_exempt | line.rlike(_BLANK), at))
         listed = F.array_union(exempt, F.coalesce("kept", F.array()))
@@ -93,9 +93,9 @@ def drop_repeated_lines(docs: DataFrame, likeness: LineLikeness = LineLikeness()
             ),
         )
 
-    rows = rows.select("row", F.inline(F.array(let(F.split("row.text", "\n"), rewritten))))
-    counts = {name: F.coalesce(name, F.lit(0)).cast("long") for name in ("n_lines", "n_removed")}
-    return unpacked(rows, text=F.col("text"), **counts)
+    rows = once(rows, "after", let(F.split("text", "\n"), rewritten))
+    counts = {name: F.expr(f"coalesce(after.{name}, 0L)") for name in ("n_lines", "n_removed")}
+    return unpacked(rows, text=F.col("after.text"), **counts)
 
 
 def _folded(lines: pa.Array) -> pa.Array:

@@ -16,7 +16,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from salesops.llm.columns import carrying, unpacked
+from salesops.llm.columns import carrying, once, unpacked
 from salesops.sources.scratch import discard, materialize_with, scratch_path
 
 REDACTED = "[SECRET]"
@@ -120,17 +120,13 @@ def scan_secrets(
     is a document's file name, address or source, and a null one says nothing. A null text stays
     null and has no candidates. Every row is scanned by itself, whatever its id.
     """
-    pattern, text = F.lit(CANDIDATE), F.coalesce("text", F.lit(""))
-    rows = carrying(
-        docs,
-        text=F.col("text"),
-        path=F.lit("") if path is None else F.coalesce(path, F.lit("")),
-        candidates=F.explode(F.array(F.regexp_extract_all(text, pattern, 0))),
-    )
-    rows = _once(rows, "gaps", F.when(F.size("candidates") > 0, F.split("text", pattern)))
+    path = F.lit("") if path is None else F.coalesce(path, F.lit(""))
+    rows, pattern = carrying(docs, text=F.col("text"), path=path), F.lit(CANDIDATE)
+    rows = once(rows, "candidates", F.regexp_extract_all(F.coalesce("text", F.lit("")), pattern, 0))
+    rows = once(rows, "gaps", F.when(F.size("candidates") > 0, F.split("text", pattern)))
     features = _features("value", "gaps[at]", "gaps[at + 1]", "path", model.dictionary)
     judged = f"transform(candidates, (value, at) -> {_let('x', features, model.forest)})"
-    rows = _once(rows, "scores", F.expr(judged))
+    rows = once(rows, "scores", F.expr(judged))
 
     is_secret = f"scores[at] >= {float(threshold)!r}D"
     rejoined = f"transform(candidates, (value, at) -> IF({is_secret}, '{REDACTED}', value) || gaps[at + 1])"
@@ -142,11 +138,6 @@ def scan_secrets(
     )
 
 
-def _once(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a column through a generator, so that the optimizer makes no copies of its expression."""
-    return rows.withColumn(name, F.explode(F.array(value)))
-
-
 def _spans(is_secret: str) -> str:
     def total(numbers: str) -> str:
         return f"aggregate({numbers}, 0, (sum, one) -> sum + one)"
