@@ -29,7 +29,7 @@ from salesops.llm.text_features import FEATURE_COUNT, text_features
 from salesops.operators.keyed import distinct_keys
 from salesops.sources.scratch import discard, materialize
 
-WEIGHT_DECAY = 1e-4
+LEAST_WEIGHT_DECAY = 1e-4
 MOST_STEPS = 25
 _LEAST_GAIN = 1e-4
 _SCORE_BINS = 200
@@ -76,9 +76,7 @@ def train_quality_model(docs: DataFrame, trusted: DataFrame, prior: float | None
     deviations = np.sqrt(np.maximum(squares - means**2, 1e-4))
     model = QualityModel(means, deviations, np.zeros(_WEIGHT_COUNT), 0.5)
     if in_trusted.any():
-        if prior is None:
-            model = _minimise_risk(examples, model)
-            prior = _estimate_prior(examples, model)
+        prior = _estimate_prior(examples, model) if prior is None else prior
         model = _minimise_risk(examples, model._replace(prior=prior))
     discard(examples)
     return model
@@ -136,14 +134,18 @@ def _risks(examples: DataFrame, model: QualityModel) -> tuple[_Quadratic, _Quadr
         curvature = inputs.T @ (inputs * (chances * (1 - chances))[:, None])
         return np.vstack([inputs.sum(axis=0), loss_as_bad, chances @ inputs, curvature])
 
-    trusted, corpus = (totals / totals[0, 0] for totals in _totals(examples, sums))
+    totals = _totals(examples, sums)
+    sizes = np.maximum(totals[:, :1, :1], 1)
+    trusted, corpus = totals / sizes
+    # This amounts to a standard normal prior on the weights, which matters while few are trusted.
+    decay = max(1 / sizes[0].item(), LEAST_WEIGHT_DECAY)
     # The logistic loss as good is the loss as bad, less the margin.
     pull, weights = model.prior * trusted[0], model.weights
     return tuple(
         _Quadratic(
-            as_bad[1, 0] - pull @ weights + WEIGHT_DECAY * weights @ weights / 2,
-            as_bad[2] - pull + WEIGHT_DECAY * weights,
-            as_bad[3:] + WEIGHT_DECAY * np.eye(_WEIGHT_COUNT),
+            as_bad[1, 0] - pull @ weights + decay * weights @ weights / 2,
+            as_bad[2] - pull + decay * weights,
+            as_bad[3:] + decay * np.eye(_WEIGHT_COUNT),
         )
         for as_bad in (model.prior * trusted, corpus)
     )
@@ -176,11 +178,15 @@ def _minimise_risk(examples: DataFrame, model: QualityModel) -> QualityModel:
     return model
 
 
-def _estimate_prior(examples: DataFrame, model: QualityModel) -> float:
-    def histogram(features: np.ndarray) -> np.ndarray:
-        return np.histogram(model.scores(features), _SCORE_BINS, (0, 1))[0]
+def _estimate_prior(examples: DataFrame, untrained: QualityModel) -> float:
+    """Each half of the examples is ranked by a model of the other, lest it favour its own."""
 
-    from_top = _totals(examples, histogram)[:, ::-1].cumsum(axis=1)
+    def histograms(learning: DataFrame, ranked: DataFrame) -> np.ndarray:
+        model = _minimise_risk(learning, untrained)
+        return _totals(ranked, lambda rows: np.histogram(model.scores(rows), _SCORE_BINS, (0, 1))[0])
+
+    even, odd = (examples.where(f"pmod(xxhash64(features), 2) = {half}") for half in (0, 1))
+    from_top = (histograms(even, odd) + histograms(odd, even))[:, ::-1].cumsum(axis=1)
     sizes = from_top[:, -1:]
     trusted, corpus = (from_top / sizes)[:, from_top[0] > 0]
     # The cut is where the ratio's upper confidence bound, at 90%, is lowest.
