@@ -69,7 +69,8 @@ WITH RECURSIVE split AS (
     FROM documents),
 shingles AS (
     SELECT DISTINCT doc_id, unnest(list_transform(
-        range(1, greatest(len(words) - 3, 1) + 1), i -> array_to_string(words[i:i + 3], ' '))) AS shingle
+        range(1, greatest(len(words) - 3, 1) + 1),
+        lambda i: array_to_string(words[i:i + 3], ' '))) AS shingle
     FROM split WHERE len(words) > 0),
 sizes AS (SELECT doc_id, count(*) AS size FROM shingles GROUP BY ALL),
 shared AS (
