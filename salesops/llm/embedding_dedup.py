@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from salesops.llm.arrays import Ragged, matrix_rows, portions, ranges
 from salesops.llm.overlaps import Overlaps
 from salesops.llm.tasks import Batches, map_batches
-from salesops.llm.tiles import linked_items
+from salesops.llm.tiles import PairTest, linked_items
 from salesops.operators.keyed import grouped, per_key
 from salesops.sources.scratch import materialize, materialize_with
 
@@ -46,7 +46,7 @@ class PivotIndex:
 def near_duplicate_vectors(
     vectors: DataFrame, threshold: float = 0.93, index: PivotIndex = PivotIndex()
 ) -> DataFrame:
-    """Link the `embedding`s of equal `label` whose cosine, in double precision, reaches `threshold`.
+    """Link the `embedding`s of equal `label` whose cosine, as a double, reaches `threshold`.
 
     Returns for each vector `vec_id`, `n_links`, `component_id` (the smallest id that it reaches,
     its own included) and `kept`, which is true for that smallest one.
@@ -61,20 +61,21 @@ def near_duplicate_vectors(
         " AND forall(vector, x -> coalesce(abs(x) < double('infinity'), false))"
     )
     rows = vectors.where("vec_id IS NOT NULL").selectExpr(
-        "bigint(vec_id) AS vec_id", "string(label) AS label", "CAST(embedding AS array<double>) AS vector"
+        "bigint(vec_id) AS vec_id",
+        "string(label) AS label",
+        "CAST(embedding AS array<double>) AS vector",
     )
     rows = grouped(rows, ["vec_id"], f"min(IF({usable}, struct(label, vector), NULL)) AS point")
     rows = materialize(rows.withColumn("digest", F.expr("unhex(sha2(to_json(point), 256))")))
     points = rows.where("point IS NOT NULL")
-    classes = grouped(points, ["digest"], "min(vec_id) AS id", "count(*) AS copies", "first(point) AS point")
-    classes, sizes = materialize_with(classes.select("digest", "id", "copies", "point.*"), distinct="count(*)")
+    figures = "min(vec_id) AS id", "count(*) AS copies", "first(point) AS point"
+    classes = grouped(points, ["digest"], *figures).select("digest", "id", "copies", "point.*")
+    classes, sizes = materialize_with(classes, distinct="count(*)")
 
     pivots = _pivots(classes, threshold, index) if sizes["distinct"] else np.ones((1, 1))
-    items = _described(classes, pivots, index.described).selectExpr(
-        "*",
-        f"transform(slice(pivots, 1, {index.posted}), p -> xxhash64(label, size(vector), p)) AS groups",
-        "8L * size(vector) AS load",
-    )
+    lists = f"transform(slice(pivots, 1, {index.posted}), p -> xxhash64(label, size(vector), p))"
+    items = _described(classes, pivots, index.described)
+    items = items.selectExpr("*", f"{lists} AS groups", "8L * size(vector) AS load")
     judge = partial(_judge, threshold=threshold, least_shared=min(index.least_shared, len(pivots)))
     linked = linked_items(materialize(items), judge, count_links=True)
     verdicts = points.join(classes.join(linked, "id", "left"), "digest").selectExpr(
@@ -89,7 +90,7 @@ def near_duplicate_vectors(
 
 
 def _matrix(column: pa.Array, width: int | None = None) -> np.ndarray:
-    """Vectors as rows, cut or filled with zeros to one width, and scaled so that no square overflows."""
+    """Vectors as rows, cut or padded to one width, and scaled so that no square overflows."""
     vectors = Ragged.of_lists(column)
     matrix = np.zeros((len(column), max(vectors.sizes.max(), width or 0)))
     matrix[vectors.rows(), ranges(vectors.sizes * 0, vectors.sizes)] = vectors.values
@@ -133,14 +134,17 @@ def _described(classes: DataFrame, pivots: np.ndarray, length: int) -> DataFrame
     return map_batches(classes.drop("digest"), describe, schema)
 
 
-def _judge(batch: pa.RecordBatch, tiles: np.ndarray, threshold: float, least_shared: int):
+def _judge(
+    batch: pa.RecordBatch, tiles: np.ndarray, threshold: float, least_shared: int
+) -> PairTest:
     descriptions = Overlaps(Ragged.of_lists(batch["pivots"]), tiles)
     labels = batch["label"].dictionary_encode().indices.to_numpy()
     vectors = _matrix(batch["vector"])
     norms = np.linalg.norm(vectors, axis=1)
 
     def passes(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        is_close = (descriptions.between(left, right) >= least_shared) & (labels[left] == labels[right])
+        is_close = descriptions.between(left, right) >= least_shared
+        is_close &= labels[left] == labels[right]
         candidates = np.flatnonzero(is_close)
         for part in portions(np.full(len(candidates), vectors.shape[1]), _NUMBERS_AT_ONCE):
             first, second = left[candidates[part]], right[candidates[part]]

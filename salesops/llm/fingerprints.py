@@ -50,17 +50,18 @@ def merge_fingerprints(parts: DataFrame, keys: Sequence[str], k: int = SKETCH_SI
     Null keys form a group, and a null fingerprint counts as empty. Spark applies the limit of `k`
     hashes in each task before the shuffle too, so a hot key sends little.
     """
-    hashes = parts.select(F.struct(*keys).alias("key"), F.explode_outer("fingerprint").alias("hash"))
+    each_hash = F.explode_outer("fingerprint").alias("hash")
+    hashes = parts.select(F.struct(*keys).alias("key"), each_hash)
     place = F.row_number().over(Window.partitionBy("key").orderBy(F.asc_nulls_last("hash")))
     smallest = hashes.distinct().withColumn("place", place).where(F.col("place") <= k)
-    sketches = smallest.groupBy("key").agg(F.sort_array(F.collect_list("hash")).alias("fingerprint"))
-    return sketches.select("key.*", "fingerprint")
+    sketch = F.sort_array(F.collect_list("hash")).alias("fingerprint")
+    return smallest.groupBy("key").agg(sketch).select("key.*", "fingerprint")
 
 
 def distinct_shingles(sketch: Column, k: int = SKETCH_SIZE) -> Column:
     """The number of distinct shingles, with a relative error of about 1 / sqrt(k)."""
     covered = F.get(sketch, k - 1).cast("double") / 2.0**64 + 0.5
-    return F.when(F.array_size(sketch) < k, F.size(sketch).cast("double")).otherwise((k - 1) / covered)
+    return F.coalesce((k - 1) / covered, F.array_size(sketch).cast("double"))
 
 
 def resemblance(first: Column, second: Column, k: int = SKETCH_SIZE) -> Column:

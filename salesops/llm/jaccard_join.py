@@ -28,7 +28,7 @@ from salesops.llm.columns import carrying, unpacked
 from salesops.llm.entries import PACKETS, bucket_count, map_buckets, packets
 from salesops.llm.overlaps import Overlaps, exact_share
 from salesops.llm.tasks import Batches, map_batches, text_bytes, text_portions, texts_of
-from salesops.llm.tiles import linked_items
+from salesops.llm.tiles import PairTest, linked_items
 from salesops.operators.keyed import per_key
 from salesops.sources.scratch import discard, materialize, shuffles_released
 
@@ -200,6 +200,6 @@ def _groups(rows: DataFrame, share: Fraction) -> DataFrame:
     return per_key(grouped, ["id"], "collect_set(anchor) AS groups")
 
 
-def _judge(batch: pa.RecordBatch, tiles: np.ndarray, share: Fraction) -> partial:
+def _judge(batch: pa.RecordBatch, tiles: np.ndarray, share: Fraction) -> PairTest:
     overlaps = Overlaps(Ragged.of_bytes(batch["columns"], np.uint64), tiles)
     return partial(overlaps.jaccard_reaches, share, batch["n_shingles"].to_numpy())

@@ -9,6 +9,7 @@ for its language. So a long text decides by itself, and a short one leans on its
 """
 
 from collections import defaultdict
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
@@ -48,6 +49,7 @@ SUFFIXES_OF_LANGUAGE = {
 _SUFFIX_LIKELIHOOD_RATIO = 20.0
 
 _BUCKET_BITS = 16
+_BUCKETS = 1 << _BUCKET_BITS
 # A language spreads this share evenly, so one strange word cannot rule it out.
 _NOISE = 0.1
 _FOLDED = np.array(
@@ -80,11 +82,11 @@ def train_text_model(labelled: DataFrame, label: str = "lang") -> TextModel:
     """Count the trigrams of every `text` that has a label. A tag such as en-GB counts as en."""
 
     def count(batches: Batches) -> Batches:
-        counts = defaultdict(lambda: np.zeros(1 << _BUCKET_BITS, np.int64))
+        counts = defaultdict(lambda: np.zeros(_BUCKETS, np.int64))
         for batch in text_portions(batches, 1024 * 1024):
             for language in batch["language"].unique().to_pylist():
                 texts = batch["text"].filter(pc.equal(batch["language"], language))
-                counts[language] += np.bincount(_trigrams(texts).values, minlength=1 << _BUCKET_BITS)
+                counts[language] += np.bincount(_trigrams(texts).values, minlength=_BUCKETS)
         for language, seen in counts.items():
             buckets = np.flatnonzero(seen)
             names = pa.repeat(language, len(buckets))
@@ -99,10 +101,10 @@ def train_text_model(labelled: DataFrame, label: str = "lang") -> TextModel:
     table = profiles.limit(MOST_LANGUAGES + 1).toArrow()
     if len(table) > MOST_LANGUAGES:
         raise ValueError(f"{label} holds more than {MOST_LANGUAGES} languages")
-    shares = np.zeros((len(table), 1 << _BUCKET_BITS), np.float32)
+    shares = np.zeros((len(table), _BUCKETS), np.float32)
     for row, buckets, seen in zip(shares, table["bucket"], table["seen"]):
         row[buckets.values.to_numpy()] = seen.values.to_numpy() / seen.values.to_numpy().sum()
-    ratios = (1 - _NOISE) * shares * (1 << _BUCKET_BITS) + _NOISE
+    ratios = (1 - _NOISE) * shares * _BUCKETS + _NOISE
     return TextModel(tuple(table["language"].to_pylist()), np.log(ratios))
 
 
@@ -163,7 +165,7 @@ def _trigrams(texts: pa.Array) -> Ragged:
     return Ragged(buckets, offsets + np.arange(len(offsets))).where(letters[1:-1] > 0)
 
 
-def _text_evidence(docs: DataFrame, model: TextModel):
+def _text_evidence(docs: DataFrame, model: TextModel) -> Callable[[str], Column]:
     """A function from a text to its log likelihood for each class, or null if it has no letters."""
     ship_library(docs.sparkSession)
     log_ratios = docs.sparkSession.sparkContext.broadcast(model.log_ratios)
@@ -189,9 +191,8 @@ def _with_declaration(classes: list[str], reliability: float) -> Column:
     declared = F.col("declared")
     named = F.when(declared.isin(classes), declared).when(declared.isNotNull(), UNDETERMINED)
     gain = float(np.log(reliability * max(len(classes) - 1, 1) / (1 - reliability)))
-    return F.zip_with(
-        "from_text", F.lit(classes), lambda own, name: own + F.when(name == named, gain).otherwise(0)
-    )
+    gains = F.transform(F.lit(classes), lambda name: F.when(name == named, gain).otherwise(0))
+    return F.zip_with("from_text", gains, lambda own, more: own + more)
 
 
 def _host_priors(rows: DataFrame, classes: list[str], smoothing: float) -> DataFrame:

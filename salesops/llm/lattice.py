@@ -83,7 +83,8 @@ class Lattice:
         self._words = marked.rows()[starts]
         # Every word gets a state more than it has bytes.
         self._starts, self._ends = starts + self._words, ends + self._words
-        self._firsts, self._lasts = (marked.offsets + numbers)[:-1], marked.offsets[1:] + numbers[:-1]
+        bounds = marked.offsets + numbers
+        self._firsts, self._lasts = bounds[:-1], bounds[1:] - 1
         self._weights, self._piece_count = log_probabilities[self._pieces], len(log_probabilities)
         depths = self._ends - self._firsts[self._words]
         self._forward = self._sums(self._firsts, self._starts, self._ends, depths)

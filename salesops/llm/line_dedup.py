@@ -21,8 +21,8 @@ from salesops.llm.columns import carrying, let, once, unpacked
 from salesops.llm.entries import BUCKET_ENTRIES, PACKETS, bucket_count, map_buckets, packets
 from salesops.llm.overlaps import Overlaps, exact_share
 from salesops.llm.tasks import Batches, map_batches, text_portions, texts_of
-from salesops.llm.tiles import linked_items
-from salesops.operators.keyed import per_key
+from salesops.llm.tiles import PairTest, linked_items
+from salesops.operators.keyed import grouped, per_key
 from salesops.sources.scratch import discard, materialize, materialize_with, shuffles_released
 
 _BLANK = r"\A[\x20\x09-\x0D]*\z"
@@ -143,7 +143,7 @@ def _distinct_lines(texts: DataFrame, likeness: LineLikeness) -> DataFrame:
             )
 
     signed = map_batches(texts, sign, "digest binary, doc_id long, line_number int, bands binary")
-    firsts = signed.groupBy("digest").agg(F.expr("min(struct(doc_id, line_number, bands)) AS first"))
+    firsts = grouped(signed, ["digest"], "min(struct(doc_id, line_number, bands)) AS first")
     return firsts.selectExpr("monotonically_increasing_id() AS id", "first.*")
 
 
@@ -162,11 +162,12 @@ def _candidates(lines: DataFrame, entries: int) -> DataFrame:
         ids, firsts = ids[order], np.flatnonzero(run_starts(keys[order]))
         holders = np.diff(firsts, append=len(ids))
         anchors = np.repeat(np.minimum.reduceat(ids, firsts), holders)
-        return pa.record_batch({"id": ids, "anchor": anchors}).filter(np.repeat(holders > 1, holders))
+        is_shared = np.repeat(holders > 1, holders)
+        return pa.record_batch({"id": ids[is_shared], "anchor": anchors[is_shared]})
 
     sent = map_batches(lines.select("id", "bands"), by_band, PACKETS)
-    grouped = map_buckets(sent, anchored, "id long, anchor long")
-    return per_key(grouped, ["id"], "collect_set(anchor) AS groups")
+    members = map_buckets(sent, anchored, "id long, anchor long")
+    return per_key(members, ["id"], "collect_set(anchor) AS groups")
 
 
 def _with_text(candidates: DataFrame, texts: DataFrame) -> DataFrame:
@@ -181,7 +182,7 @@ def _with_text(candidates: DataFrame, texts: DataFrame) -> DataFrame:
     return lines.selectExpr("*", "1L AS copies", "8L * octet_length(line) AS load")
 
 
-def _judge(batch: pa.RecordBatch, tiles: np.ndarray, likeness: LineLikeness) -> partial:
+def _judge(batch: pa.RecordBatch, tiles: np.ndarray, likeness: LineLikeness) -> PairTest:
     sets = _shingles(_folded(batch["line"]), likeness.shingle_chars).distinct()
     share = exact_share(likeness.threshold)
     return partial(Overlaps(sets, tiles).jaccard_reaches, share, sets.sizes)

@@ -114,7 +114,9 @@ def _lattices(
         yield batch, Lattice(batch["word"], vocabulary.value, logs)
 
 
-def _expected_uses(words: DataFrame, vocabulary: Broadcast, probabilities: np.ndarray) -> np.ndarray:
+def _expected_uses(
+    words: DataFrame, vocabulary: Broadcast, probabilities: np.ndarray
+) -> np.ndarray:
     def count(batches: Batches) -> Batches:
         uses = np.zeros(len(probabilities))
         for batch, lattice in _lattices(batches, vocabulary, probabilities):

@@ -13,7 +13,7 @@ _WORDS_AT_ONCE = 128 * 1024
 def exact_share(threshold: float) -> Fraction:
     """A threshold as a fraction, so that a pair right on it is not lost to rounding."""
     if not 0 < threshold <= 1:
-        raise ValueError(f"A similarity threshold lies above 0 and at most at 1, not at {threshold}")
+        raise ValueError(f"A similarity threshold is above 0 and at most 1, not {threshold}")
     return Fraction(threshold).limit_denominator(1_000_000)
 
 

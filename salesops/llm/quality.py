@@ -2,7 +2,8 @@
 
 If a share `prior` of the corpus is good, the risk on bad documents can be had without seeing one:
 
-    risk = prior * loss(trusted, as good) + max(0, loss(corpus, as bad) - prior * loss(trusted, as bad))
+    risk = prior * loss(trusted, as good)
+           + max(0, loss(corpus, as bad) - prior * loss(trusted, as bad))
 
 The `max` keeps the estimate from going negative, which is where such models overfit (Kiryo and
 others, "Positive-unlabeled learning with non-negative risk estimator", 2017). With the logistic
@@ -32,7 +33,7 @@ from salesops.sources.scratch import discard, materialize
 LEAST_WEIGHT_DECAY = 1e-4
 MOST_STEPS = 25
 _LEAST_GAIN = 1e-4
-_SCORE_BINS = 200
+_SCORE_BINS = np.linspace(0, 1, 201)
 # Each feature's effect may bend at these multiples of its standard deviation.
 _BENDS = (-1.0, 1.0)
 _WEIGHT_COUNT = 1 + FEATURE_COUNT * (1 + len(_BENDS))
@@ -55,22 +56,25 @@ class QualityModel(NamedTuple):
         return _sigmoid(self.inputs(features) @ self.weights)
 
 
-def train_quality_model(docs: DataFrame, trusted: DataFrame, prior: float | None = None) -> QualityModel:
+def train_quality_model(
+    docs: DataFrame, trusted: DataFrame, prior: float | None = None
+) -> QualityModel:
     """Learn from `docs`, of which those with a `doc_id` in `trusted` are known to be good.
 
     The trusted ones should resemble the good documents at large. The `prior` is estimated unless
     given. Only texts are inputs. Repeated rows of `docs` each count, while repeated, null and
     unknown ids in `trusted` do not. Without a trusted document, every score is 0.5.
     """
-    described = map_texts(
-        docs, lambda texts: {"features": matrix_rows(text_features(texts)).to_bytes()}, "features binary"
-    )
-    marks = distinct_keys(trusted, "doc_id", "true AS trusted")
-    examples = materialize(described.join(marks, "doc_id", "left").fillna(False, "trusted").drop("doc_id"))
+
+    def describe(texts: pa.Array) -> dict[str, pa.Array]:
+        return {"features": matrix_rows(text_features(texts)).to_bytes()}
 
     def moments(features: np.ndarray) -> np.ndarray:
         return np.stack([np.ones_like(features), features, features**2]).sum(axis=1)
 
+    marks = distinct_keys(trusted, "doc_id", "true AS trusted")
+    marked = map_texts(docs, describe, "features binary").join(marks, "doc_id", "left")
+    examples = materialize(marked.fillna(False, "trusted").drop("doc_id"))
     in_trusted, in_all = _totals(examples, moments)
     means, squares = in_all[1:] / np.maximum(in_all[0], 1)
     deviations = np.sqrt(np.maximum(squares - means**2, 1e-4))
@@ -183,7 +187,7 @@ def _estimate_prior(examples: DataFrame, untrained: QualityModel) -> float:
 
     def histograms(learning: DataFrame, ranked: DataFrame) -> np.ndarray:
         model = _minimise_risk(learning, untrained)
-        return _totals(ranked, lambda rows: np.histogram(model.scores(rows), _SCORE_BINS, (0, 1))[0])
+        return _totals(ranked, lambda rows: np.histogram(model.scores(rows), _SCORE_BINS)[0])
 
     even, odd = (examples.where(f"pmod(xxhash64(features), 2) = {half}") for half in (0, 1))
     from_top = (histograms(even, odd) + histograms(odd, even))[:, ::-1].cumsum(axis=1)

@@ -71,8 +71,9 @@ class SecretModel(NamedTuple):
 def common_words(docs: DataFrame, size: int = 5000) -> tuple[str, ...]:
     """A dictionary: the `size` most frequent runs of 4 to 12 letters a to z in all the texts."""
     words = docs.select(F.explode(F.split(F.lower("text"), "[^a-z]+")).alias("word"))
-    counted = words.where(F.octet_length("word").between(_SHORTEST_WORD, _LONGEST_WORD)).groupBy("word")
-    return tuple(row.word for row in counted.count().orderBy(F.desc("count"), "word").head(size))
+    words = words.where(F.octet_length("word").between(_SHORTEST_WORD, _LONGEST_WORD))
+    ranked = words.groupBy("word").count().orderBy(F.desc("count"), "word")
+    return tuple(row.word for row in ranked.head(size))
 
 
 def train_secret_model(
@@ -82,9 +83,10 @@ def train_secret_model(
     depth: int = 9,
     seed: int = 0,
 ) -> SecretModel:
-    """Fit a forest to findings with `value`, the text `before` and `after` it, `path` and `is_secret`.
+    """Fit a forest to labelled findings.
 
-    Findings without a value or a label are skipped, and other nulls count as empty.
+    Each has a `value`, the text `before` and `after` it, a `path` and the label `is_secret`. Those
+    without a value or a label are skipped, and other nulls count as empty.
     """
     dictionary = tuple(sorted({*dictionary, *EXAMPLE_WORDS, *SECRET_WORDS, "password"}))
     context = (f"coalesce({name}, '')" for name in ("before", "after", "path"))
@@ -107,7 +109,8 @@ def train_secret_model(
     saved = findings.sparkSession.read.parquet(f"{path}/data").collect()
     nodes = {(row.treeID, row.nodeData.id): row.nodeData for row in saved}
     votes = ", ".join(_tree(nodes, tree, 0) for tree in range(trees))
-    return SecretModel(dictionary, f"aggregate(array({votes}), 0D, (sum, one) -> sum + one) / {trees}")
+    mean_vote = f"aggregate(array({votes}), 0D, (sum, one) -> sum + one) / {trees}"
+    return SecretModel(dictionary, mean_vote)
 
 
 def scan_secrets(
@@ -129,7 +132,8 @@ def scan_secrets(
     rows = once(rows, "scores", F.expr(judged))
 
     is_secret = f"scores[at] >= {float(threshold)!r}D"
-    rejoined = f"transform(candidates, (value, at) -> IF({is_secret}, '{REDACTED}', value) || gaps[at + 1])"
+    shown = f"IF({is_secret}, '{REDACTED}', value)"
+    rejoined = f"transform(candidates, (value, at) -> {shown} || gaps[at + 1])"
     return unpacked(
         rows,
         text=F.expr(f"coalesce(gaps[0] || array_join({rejoined}, ''), text)"),
@@ -149,7 +153,8 @@ def _spans(is_secret: str) -> str:
     end += total(f"slice(steps, at - at % {_STRETCH} + 1, at % {_STRETCH} + 1)")
     size = "length(candidates[at])"
     span = f"named_struct('start', {end} - {size}, 'length', {size}, 'score', scores[at])"
-    spans = f"transform(filter(transform(scores, (score, at) -> at), at -> {is_secret}), at -> {span})"
+    places = f"filter(transform(scores, (score, at) -> at), at -> {is_secret})"
+    spans = f"transform({places}, at -> {span})"
     return _let("steps", steps, _let("stretches", stretches, spans))
 
 
@@ -168,7 +173,8 @@ def _features(value: str, before: str, after: str, path: str, dictionary: Sequen
         return f"(?i:{'|'.join(words)})"
 
     def named_by(words: Sequence[str], between: int) -> str:
-        return has(before, rf"{any_of(words)}[A-Za-z0-9]{{0,9}}(?:[^\p{{L}}\n]+\p{{L}}+){{0,{between}}}[^\p{{L}}\d\n]*\z")
+        other_words = rf"(?:[^\p{{L}}\n]+\p{{L}}+){{0,{between}}}"
+        return has(before, rf"{any_of(words)}[A-Za-z0-9]{{0,9}}{other_words}[^\p{{L}}\d\n]*\z")
 
     alphabets = (string.ascii_lowercase, string.digits)
     counting_up = [f"{a}(?={b})" for letters in alphabets for a, b in zip(letters, letters[1:])]
@@ -215,7 +221,8 @@ def _tree(nodes: dict[tuple[int, int], Row], tree: int, number: int) -> str:
     if node.leftChild < 0:
         return f"{node.impurityStats[1] / sum(node.impurityStats)!r}D"
     test = f"x[{node.split.featureIndex}] <= {node.split.leftCategoriesOrThreshold[0]!r}D"
-    return f"IF({test}, {_tree(nodes, tree, node.leftChild)}, {_tree(nodes, tree, node.rightChild)})"
+    low, high = (_tree(nodes, tree, child) for child in (node.leftChild, node.rightChild))
+    return f"IF({test}, {low}, {high})"
 
 
 def _let(name: str, value: str, body: str) -> str:

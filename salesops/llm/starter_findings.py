@@ -21,6 +21,7 @@ _SECRET_NAMES = (
     "access_token", "api_key", "apiKey", "auth_token", "aws_secret_access_key", "client_secret",
     "key", "password", "secret", "token",
 )
+_CODE_LENGTHS = ("16", "20", "24", "32", "32", "40", "40", "48", "64")
 _ASSIGNMENTS = (' = "', " = '", " = ", '="', "=", ": ", '": "')
 _PLACEHOLDERS = (
     "$API_TOKEN", "${DB_PASSWORD}", "%SECRET%", "********", "0000000000000000", "1234567890abcdef",
@@ -39,7 +40,9 @@ def starter_model(docs: DataFrame) -> SecretModel:
     return train_secret_model(starter_findings(docs.sparkSession, dictionary), dictionary)
 
 
-def starter_findings(spark: SparkSession, dictionary: Sequence[str], count: int = 6000) -> DataFrame:
+def starter_findings(
+    spark: SparkSession, dictionary: Sequence[str], count: int = 6000
+) -> DataFrame:
     """`count` findings for `train_secret_model`, set among the words of `dictionary`."""
 
     def draw(name: str, choices: int) -> Column:
@@ -57,7 +60,7 @@ def starter_findings(spark: SparkSession, dictionary: Sequence[str], count: int
     seeds = spark.range(count, numPartitions=4).withColumns(
         {
             "hex": F.sha2(F.col("id").cast("string"), 512),
-            "size": pick("size", ("16", "20", "24", "32", "32", "40", "40", "48", "64")).cast("int"),
+            "size": pick("size", _CODE_LENGTHS).cast("int"),
             **{f"word{n}": pick(f"word{n}", [*dictionary, "filler"]) for n in range(6)},
         }
     )
@@ -73,12 +76,14 @@ def starter_findings(spark: SparkSession, dictionary: Sequence[str], count: int
         F.regexp_replace(hexadecimal, "(.{8})(.{4})(.{4})(.{4})(.{12}).*", "$1-$2-$3-$4-$5"),
     )
     prefix = pick("prefix", [start for start in ISSUER_PREFIXES if not start.startswith("-")])
+    capitals = F.upper(either("key", code, hexadecimal).substr(1, 16))
+    key_lines = F.repeat(joined(base64, "\n"), size % 23)
     issued = either(
         "issuer",
         joined(prefix, F.left(code, size + 8)),
-        joined(pick("cloud", ("AKIA", "ASIA")), F.upper(either("key", code, hexadecimal).substr(1, 16))),
+        joined(pick("cloud", ("AKIA", "ASIA")), capitals),
         joined("eyJ", code.substr(1, 20), ".eyJ", code.substr(21, 30), ".", code.substr(44, 43)),
-        joined("-----BEGIN PRIVATE KEY-----\n", F.repeat(joined(base64, "\n"), size % 23), "-----END PRIVATE KEY-----"),
+        joined("-----BEGIN PRIVATE KEY-----\n", key_lines, "-----END PRIVATE KEY-----"),
     )
     password = either(
         "password",
@@ -93,7 +98,7 @@ def starter_findings(spark: SparkSession, dictionary: Sequence[str], count: int
     )
     name = either(
         "name",
-        joined(words[2], F.initcap(words[3]), F.initcap(words[4]), pick("version", ("", "2", "V2"))),
+        joined(words[2], *map(F.initcap, words[3:5]), pick("version", ("", "2", "V2"))),
         *(F.concat_ws(mark, *words[2:5], number) for mark in "-_/"),
         F.left(F.translate(hexadecimal, "abcdef", "135790"), size % 8 + 16),
     )
@@ -102,9 +107,10 @@ def starter_findings(spark: SparkSession, dictionary: Sequence[str], count: int
     assignment = pick("assignment", _ASSIGNMENTS)
     secret_name = pick("secret name", [*_SECRET_NAMES, *map(str.upper, _SECRET_NAMES)])
     assigned = joined(prose, secret_name, assignment)
-    announced = either("cue", *[assigned] * 4, joined(prose, pick("phrase", ("Authorization: Bearer ", "my key is "))))
+    phrase = pick("phrase", ("Authorization: Bearer ", "my key is "))
+    announced = either("cue", *[assigned] * 4, joined(prose, phrase))
     in_url = joined(prose, "postgres://", words[3], ":")
-    harmless = joined(prose, pick("harmless name", HARMLESS_WORDS), either("link", assignment, F.lit(" ")))
+    harmless = joined(prose, pick("label", HARMLESS_WORDS), either("link", assignment, F.lit(" ")))
     live_path = pick("live path", _PLAIN_PATHS + _SETTINGS_PATHS)
     any_path = pick("path", _PLAIN_PATHS + _SETTINGS_PATHS + _HARMLESS_PATHS)
 
@@ -119,7 +125,9 @@ def starter_findings(spark: SparkSession, dictionary: Sequence[str], count: int
         (name, either("setting", prose, harmless), any_path, False),
     ]
     fields = ("value", "before", "path", "is_secret")
-    findings = [F.struct(*(F.lit(part).alias(n) for n, part in zip(fields, kind))) for kind in kinds]
+    findings = [
+        F.struct(*(F.lit(part).alias(n) for n, part in zip(fields, kind))) for kind in kinds
+    ]
     rows = seeds.select("id", "word5", F.inline(F.array(either("kind", *findings))))
     remark = F.when(~F.col("is_secret") & (draw("remark", 8) == 0), "# example").otherwise(words[5])
     return rows.select(*fields, joined(pick("closing", ('" ', " ", "\n")), remark).alias("after"))

@@ -5,7 +5,7 @@ import string
 import numpy as np
 import pyarrow as pa
 
-from salesops.llm.arrays import Ragged, shingle_hashes, word_hashes, word_spans
+from salesops.llm.arrays import Ragged, run_starts, shingle_hashes, word_hashes, word_spans
 
 # Kinds of byte. Those of none of these kinds are other symbols.
 _KINDS = {
@@ -34,14 +34,13 @@ def text_features(texts: pa.Array) -> np.ndarray:
     }
     _, lengths = word_spans(content)
     triples = shingle_hashes(words, 3)
-    is_echo = np.append(False, (words.values[1:] == words.values[:-1]) & (np.diff(words.rows()) == 0))
 
     def share(part: np.ndarray, whole: np.ndarray = words.sizes) -> np.ndarray:
         # A few words prove little, so the shares of very short texts are pulled towards zero.
         return np.minimum(part / (whole + 5), 1)
 
     def words_where(test: np.ndarray) -> np.ndarray:
-        return share(Ragged(test[: len(lengths)], words.offsets).sums())
+        return share(Ragged(test, words.offsets).sums())
 
     figures = [
         np.log1p(words.sizes),
@@ -53,7 +52,7 @@ def text_features(texts: pa.Array) -> np.ndarray:
         words_where(lengths == 1),
         words_where((lengths > 1) & (lengths < 4)),
         words_where(lengths > 20),
-        words_where(is_echo),
+        words_where(~run_starts(words.values, words.rows())),
         share(words.sizes - words.distinct().sizes),
         share(triples.sizes - triples.distinct().sizes),
     ]

@@ -31,8 +31,11 @@ _PAIRS_AT_ONCE = 128 * 1024
 _TILE = ["group", "left_block", "right_block"]
 _BOTH, _LEFT, _RIGHT = range(3)
 
-# Given a batch of items and the tile of each, makes a test for pairs of its row numbers.
-Judge = Callable[[pa.RecordBatch, np.ndarray], Callable[[np.ndarray, np.ndarray], np.ndarray]]
+PairTest = Callable[[np.ndarray, np.ndarray], np.ndarray]
+"""Says which of some pairs of row numbers are links."""
+
+Judge = Callable[[pa.RecordBatch, np.ndarray], PairTest]
+"""Makes the test for a batch of items, given the tile of each."""
 
 
 def linked_items(items: DataFrame, judge: Judge, count_links: bool) -> DataFrame:
