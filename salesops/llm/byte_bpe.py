@@ -26,6 +26,7 @@ from salesops.llm.vocabularies import RememberedIds
 # The pre-tokens of the GPT-2 family of vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+_TEXT_BYTES_AT_ONCE = 1024 * 1024
 # Bytes stand as the letters from U+0100 on, none of which sentencepiece treats specially.
 _LETTER_OF_BYTE = {byte: 0x100 + byte for byte in range(256)}
 _BYTE_OF_LETTER = {letter: byte for byte, letter in _LETTER_OF_BYTE.items()}
@@ -44,8 +45,9 @@ def encode(
     def run(batches: Batches) -> Batches:
         codec, split = _Codec(model.value), regex.compile(pattern).findall
         known = RememberedIds(codec.encode)
-        for batch in text_portions(batches):
-            ids = known.of_texts([split(text) for text in batch["text"].to_pylist()])
+        for batch in text_portions(batches, _TEXT_BYTES_AT_ONCE):
+            pre_tokens = [split(text) for text in batch["text"].to_pylist()]
+            ids = known.of_texts(pa.array(pre_tokens, pa.list_(pa.string())))
             columns = {"doc_id": batch["doc_id"], "ids": ids.to_lists()}
             yield pa.record_batch(columns | ({"decoded": codec.decode(ids)} if decoded else {}))
 
@@ -113,8 +115,8 @@ class _Codec:
         self._ranks = {piece: [rank] for rank, piece in enumerate(pieces)}
         self._tokens = pa.array([_as_bytes(piece) for piece in pieces], pa.large_binary())
 
-    def encode(self, pre_tokens: list[str]) -> list[bytes]:
-        spelled = [_as_letters(text.encode()) for text in pre_tokens]
+    def encode(self, pre_tokens: list[bytes]) -> list[bytes]:
+        spelled = list(map(_as_letters, pre_tokens))
         merged = self._model.encode(spelled, num_threads=1)
         # A pre-token that is a token counts as that one, even if no chain of merges leads to it.
         return [array("i", ids).tobytes() for ids in map(self._ranks.get, spelled, merged)]

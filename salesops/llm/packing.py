@@ -12,7 +12,9 @@ the corpus's mix of lengths, so sharding costs about half a sequence in a thousa
 
 import string
 from collections.abc import Callable
+from functools import lru_cache
 from pathlib import Path
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +28,7 @@ from salesops.llm.tasks import Batches, map_batches, text_bytes, text_portions,
 from salesops.llm.vocabularies import RememberedIds
 
 SHARD_TEXT_BYTES = 8 * 1024 * 1024
+_TEXT_BYTES_AT_ONCE = 4 * 1024 * 1024
 _NO_ROOM = 1 << 40
 
 
@@ -45,15 +48,16 @@ def pack_documents(
     if capacity < 1:
         raise ValueError("A sequence needs room for at least one token")
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text("utf-8"))
+    job = uuid4().hex
 
     def cut(batches: Batches) -> Batches:
-        tokenize = _tokenizing(definition.value)
-        for batch in text_portions(batches):
+        tokenize = _tokenizing(definition.value, job)
+        for batch in text_portions(batches, _TEXT_BYTES_AT_ONCE):
             yield _pieces(batch["doc_id"], tokenize(batch["text"]), capacity, end_id)
 
     def place(batches: Batches) -> Batches:
         current, packer = None, None
-        for batch in batches:
+        for batch in text_portions(batches, _TEXT_BYTES_AT_ONCE, "ids"):
             placed = np.empty((2, len(batch)), np.int64)
             lengths = batch["length"].to_pylist()
             for row, shard in enumerate(batch["shard"].to_pylist()):
@@ -61,7 +65,7 @@ def pack_documents(
                     current, packer = shard, SumOfSquares(capacity, first_id=shard << 32)
                 placed[:, row] = packer.place(lengths[row])
             batch = batch.drop_columns("shard").append_column("sequence_id", pa.array(placed[0]))
-            yield from text_portions([batch.append_column("offset", pa.array(placed[1]))], column="ids")
+            yield batch.append_column("offset", pa.array(placed[1]))
 
     schema = "doc_id long, piece int, start long, length long, ids binary"
     shards = text_bytes(docs) // SHARD_TEXT_BYTES + 1
@@ -128,11 +132,12 @@ def _pieces(doc_ids: pa.Array, tokens: Ragged, capacity: int, end_id: int) -> pa
     )
 
 
-def _tokenizing(definition: str) -> Callable[[pa.Array], Ragged]:
+@lru_cache(maxsize=1)
+def _tokenizing(definition: str, job: str) -> Callable[[pa.Array], Ragged]:
     """A function from texts to their ids, for a tokenizer in the JSON form of `tokenizers`.
 
     A tokenizer that drops white space sees each word by itself. Then it is run only on words that
-    are new to the task, which is several times faster.
+    are new to the worker, which is many times faster. The tasks of one `job` share that memory.
     """
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.encode_special_tokens = True
@@ -148,6 +153,7 @@ def _tokenizing(definition: str) -> Callable[[pa.Array], Ragged]:
     if ids_of(f" a{string.whitespace}1 . b ") != [i for word in "a1.b" for i in ids_of(word)]:
         return whole_texts
     ignores_case = ids_of(string.ascii_uppercase) == ids_of(string.ascii_lowercase)
+    parts_marks = ids_of("the.end, xq.,") == ids_of("the .end , xq .,")
     # One call encodes many words, which an added token keeps apart.
     tokenizer.add_tokens([AddedToken("\n", normalized=False)])
     divider = tokenizer.token_to_id("\n")
@@ -160,7 +166,17 @@ def _tokenizing(definition: str) -> Callable[[pa.Array], Ragged]:
     known = RememberedIds(each_word)
 
     def word_by_word(texts: pa.Array) -> Ragged:
-        texts = (pc.ascii_lower(texts) if ignores_case else texts).cast(pa.binary())
-        return known.of_texts([text.split() for text in texts.to_pylist()])
+        texts = pc.ascii_lower(texts) if ignores_case else texts
+        texts = _marks_apart(texts) if parts_marks else texts
+        return known.of_texts(pc.ascii_split_whitespace(texts))
 
     return word_by_word
+
+
+def _marks_apart(texts: pa.Array) -> pa.Array:
+    """The texts with a space between each letter a to z and a full stop or comma after it."""
+    content, offsets = Ragged.of_bytes(texts)
+    marks = np.flatnonzero((content == ord(".")) | (content == ord(",")))
+    marks = marks[content[marks - 1] - np.uint8(ord("a")) < 26]
+    spaced = Ragged(np.insert(content, marks, ord(" ")), offsets + np.searchsorted(marks, offsets))
+    return spaced.to_bytes().view(pa.string())

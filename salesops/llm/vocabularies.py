@@ -1,16 +1,18 @@
 """Finding tokenizer files, and remembering what a tokenizer made of the words it has seen."""
 
 import os
-from collections.abc import Callable, Iterable, Sequence
-from itertools import chain
+from collections.abc import Callable, Iterable
+from itertools import batched, islice
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 
 from salesops.llm.arrays import Ragged, offsets_of
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
-MOST_REMEMBERED = 500_000
+MOST_REMEMBERED = 1_000_000
+_WORDS_AT_ONCE = 256
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
@@ -21,21 +23,27 @@ def tokenizer_file(name: str, folder: str | None = None) -> Path:
     return Path(folder) / name
 
 
-class RememberedIds[Word]:
-    """Encodes texts word by word, and calls `encode` only for words that it has not seen lately.
+class RememberedIds:
+    """Encodes texts word by word, and calls `encode` only for words that it does not remember.
 
     `encode` gives the ids of each word of a list, as little-endian 32-bit numbers.
     """
 
-    def __init__(self, encode: Callable[[list[Word]], Iterable[bytes]]):
+    def __init__(self, encode: Callable[[list[bytes]], Iterable[bytes]]):
         self._encode = encode
-        self._ids: dict[Word, bytes] = {}
+        self._ids: dict[bytes, bytes] = {}
 
-    def of_texts(self, texts: Sequence[list[Word]]) -> Ragged:
+    def of_texts(self, words: pa.ListArray) -> Ragged:
+        """The ids of each list of words."""
         if len(self._ids) > MOST_REMEMBERED:
-            self._ids.clear()
-        if unseen := list(set(chain.from_iterable(texts)).difference(self._ids)):
-            self._ids.update(zip(unseen, self._encode(unseen), strict=True))
-        encoded = [b"".join(map(self._ids.__getitem__, words)) for words in texts]
-        sizes = np.array([len(ids) // 4 for ids in encoded], np.int64)
-        return Ragged(np.frombuffer(b"".join(encoded), "<i4"), offsets_of(sizes))
+            # Frequent words turn up early, so the older half is the one to keep.
+            self._ids = dict(islice(self._ids.items(), MOST_REMEMBERED // 2))
+        numbered = words.flatten().cast(pa.binary()).dictionary_encode()
+        distinct = numbered.dictionary.to_numpy(zero_copy_only=False)
+        found = list(map(self._ids.get, distinct))
+        for places in batched((at for at, ids in enumerate(found) if ids is None), _WORDS_AT_ONCE):
+            for at, ids in zip(places, self._encode([distinct[at] for at in places]), strict=True):
+                found[at] = self._ids[distinct[at]] = ids
+        of_each_word = pa.array(found, pa.binary()).take(numbered.indices)
+        ids, offsets = Ragged.of_bytes(of_each_word, np.int32)
+        return Ragged(ids, offsets[offsets_of(words.value_lengths().to_numpy())])
