@@ -18,6 +18,8 @@ from salesops.sources.scratch import materialize
 # How much the prior counts: in sales for a share, and in days for the rate of silent days.
 _PRIOR_SALES = 1.0
 _PRIOR_DAYS = 14.0
+# The trend is learned as if there were so many more days without one.
+_PRIOR_TREND_DAYS = 28.0
 # The most by which the trend may scale a day's volume, down or up.
 _TREND_LIMITS = (0.5, 2.0)
 
@@ -28,7 +30,7 @@ class _Chain(NamedTuple):
     """What is learned about the chain as a whole. Days are counted from the first learning day."""
 
     volumes: np.ndarray
-    is_ordinary: np.ndarray
+    day_weights: np.ndarray
     typical_share: float
 
 
@@ -62,7 +64,8 @@ def expected_days(
     )
     share = f"IF({_IS_WORKDAY}, workday_share, weekend_share)"
     # Pauses make silent days more common than a Poisson rate says, so they are counted too.
-    silent_rate = f"""(past.days - past.days_sold + {_PRIOR_DAYS}D * exp(-{share} * usual_volume))
+    silent_days = "greatest(past.days - past.days_sold, 0)"
+    silent_rate = f"""({silent_days} + {_PRIOR_DAYS}D * exp(-{share} * usual_volume))
                       / (past.days + {_PRIOR_DAYS}D)"""
     actual = counts.where(coming.holds("sale_day"))
     return cafe_days.join(actual, ["cafe_id", "sale_day"], "left").selectExpr(
@@ -77,38 +80,41 @@ def expected_days(
 def _learn_chain(history: DataFrame, learning_days: int, all_days: int) -> _Chain:
     """Fit the chain's daily volume. Only one total for each learning day leaves the cluster.
 
-    A day far above the median of its weekday, as after a bulk reload, is not an ordinary one,
-    and nothing is learned from it.
+    All days count, but one far above the usual, as after a bulk reload, weighs next to nothing.
+    The trend is shrunk towards none, the more so the fewer days there are.
     """
     by_day = grouped(history, ["day"], "sum(sale_count)", "count(*)").collect()
-    sold = np.zeros(learning_days)
+    sold, days = np.zeros(learning_days), np.arange(all_days)
     for day, sales, _ in by_day:
         sold[day] = sales
-    medians = np.array([np.median(sold[day % 7 :: 7]) for day in range(learning_days)])
-    is_ordinary = sold <= 2 * medians + 10
-
-    ordinary, days = np.flatnonzero(is_ordinary), np.arange(all_days)
-    weeks = np.maximum(np.bincount(ordinary % 7, minlength=7), 1)
-    volumes = (np.bincount(ordinary % 7, weights=sold[ordinary], minlength=7) / weeks)[days % 7]
-    trading = ordinary[volumes[ordinary] > 0]
-    if len(trading) > 14:
-        typical = volumes[trading]
-        trend = np.polyfit(trading, sold[trading] / typical, 1, w=np.sqrt(typical))
-        volumes = volumes * np.clip(np.polyval(trend, days), *_TREND_LIMITS)
-    return _Chain(volumes, is_ordinary, 1 / max((sellers for _, _, sellers in by_day), default=1))
+    of_weekday = np.array([np.median(sold[day % 7 :: 7]) for day in range(learning_days)])
+    usual = np.maximum(of_weekday, np.median(sold[sold > 0]) if sold.any() else 1)
+    weights = 1 / (1 + np.maximum(sold / usual - 1, 0) ** 4)
+
+    past = days[:learning_days]
+    weekly = np.bincount(past % 7, weights * sold, 7)
+    volumes = (weekly / np.maximum(np.bincount(past % 7, weights, 7), 1e-9))[days % 7]
+    if sold.any():
+        expected = volumes[:learning_days]
+        middle = np.average(past, weights=weights * expected)
+        spread = np.sum(weights * expected * (past - middle) ** 2)
+        spread += expected.mean() * _PRIOR_TREND_DAYS**3 / 12
+        slope = np.sum(weights * (sold - expected) * (past - middle)) / spread
+        volumes = volumes * np.clip(1 + slope * (days - middle), *_TREND_LIMITS)
+    return _Chain(volumes, weights, 1 / max((sellers for _, _, sellers in by_day), default=1))
 
 
 def _learn_cafes(
     history: DataFrame, cafes: DataFrame | None, learning: DayRange, chain: _Chain
 ) -> DataFrame:
-    """Each cafe's ordinary `workdays` and `weekends`, from the day on which it began to trade.
+    """Each cafe's weighted `workdays` and `weekends`, from the day on which it began to trade.
 
     Both hold its `sales` and `days_sold`, and the number of `days` and chain `volume` they span.
     """
     is_workday = (learning.first.weekday() + np.arange(learning.length)) % 7 < 5
     figures, described = ["min(day) AS start"], []
     for part, in_part in (("workdays", is_workday), ("weekends", ~is_workday)):
-        counted = in_part & chain.is_ordinary
+        counted = in_part * chain.day_weights
         figures.append(f"sum({_literal(counted)}[day] * sale_count) AS {part}_sales")
         figures.append(f"sum({_literal(counted)}[day]) AS {part}_sold")
         volumes = counted * chain.volumes[: learning.length]

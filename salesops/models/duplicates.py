@@ -5,7 +5,7 @@ often pairs that agree in the same way were merged in the past.
 """
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesops.functions.text import digest
@@ -20,12 +20,11 @@ _NAME_CLUES = {1: ("first", "last"), 2: ("left(first, 1)", "last")}
 _STREET_CLUES = {4: ("street",), 8: ("first", "street"), 16: ("last", "street")}
 # And last names that are equal but for one letter more or less, under the same first name.
 _TYPO_CLUE = 32
-# Half a name is a clue only if it is rare. It helps where the other half changed or is missing.
-_RARE_CLUES = {64: ("first",), 128: ("last",)}
-_RARE_HOLDERS = 5
+# Half a name helps where the other half changed or is missing. It scores well only if it is rare.
+_HALF_NAME_CLUES = {64: ("first",), 128: ("last",)}
 
-_NEIGHBOURS = 8
-_CELL_SIZE = 1000
+# The size of a group counts by its power of two.
+_CROWDING_LEVELS = 64
 _PRIOR_PAIRS = 20
 
 
@@ -60,7 +59,7 @@ def suggestions(
     allowed = int(records.select("customer").distinct().count() * per_customer)
     if pair_count <= allowed:
         return scored
-    ranked = number_rows(scored, "rank", "already_merged", F.desc("score"), *PAIR)
+    ranked = number_rows(scored, "rank", F.desc("score"), "already_merged", *PAIR)
     return ranked.where(f"rank <= {allowed}").drop("rank")
 
 
@@ -69,17 +68,17 @@ def _plain(column: str) -> str:
 
 
 def _shared_clues(records: DataFrame, crm_addresses: DataFrame) -> DataFrame:
-    """Each `clue` that several customers have, with each of them, their number and the lowest."""
+    """Each `clue` that several customers have, with each of them, their number and anchors."""
     streets = crm_addresses.selectExpr("parent_id", f"{_plain('name')} AS street")
     clues = (
-        _clues(records, _NAME_CLUES | _RARE_CLUES)
+        _clues(records, _NAME_CLUES | _HALF_NAME_CLUES)
         .union(_clues(records.join(streets, "parent_id"), _STREET_CLUES))
         .union(_typo_clues(records))
     )
     clues = materialize(clues.distinct())
-    groups = per_key(clues, ["kind", "clue"], "count(*) AS holders", "min(customer) AS lowest")
-    telling = f"holders > 1 AND (kind < {min(_RARE_CLUES)} OR holders <= {_RARE_HOLDERS})"
-    return clues.join(groups.where(telling), ["kind", "clue"])
+    anchors = "array(min(customer), max(customer)) AS anchors"
+    groups = per_key(clues, ["kind", "clue"], "count(*) AS holders", anchors)
+    return clues.join(groups.where("holders > 1"), ["kind", "clue"])
 
 
 def _clues(rows: DataFrame, kinds: dict[int, tuple[str, ...]]) -> DataFrame:
@@ -102,24 +101,18 @@ def _typo_clues(records: DataFrame) -> DataFrame:
 def _candidates(clues: DataFrame) -> DataFrame:
     """Pairs that share a clue, with a `pattern`: the kinds they share, and how rare the rarest is.
 
-    Each holder of a clue is linked to its next few holders and to the lowest. That ties all of
-    them together, so merging along the links unites the whole group, and yet the number of
-    links grows only in step with the group. Large groups are sorted in cells of bounded size.
+    Each holder of a clue is linked to the group's two anchors, its lowest and highest customer.
+    That ties the whole group together with links that grow only in step with it, whatever its
+    size. A true pair inside a crowd is found through a further clue, which makes a smaller group.
     """
-    cell = F.expr(f"pmod(xxhash64(customer), ceil(holders / {_CELL_SIZE}))")
-    following = Window.partitionBy("clue", cell).orderBy("customer").rowsBetween(1, _NEIGHBOURS)
-    partners = F.array_append(F.collect_list("customer").over(following), F.col("lowest"))
-    links = clues.withColumn("partners", partners).withColumn("partner", F.explode("partners"))
-    crowding = "least(CAST(log2(min(holders) - 1) AS INT), 3)"
-    return per_key(
-        links.where("customer <> partner"),
-        ["least(customer, partner) AS cust_nbr_a", "greatest(customer, partner) AS cust_nbr_b"],
-        f"bit_or(kind) * 4 + {crowding} AS pattern",
-    )
+    links = clues.withColumn("partner", F.explode("anchors")).where("customer <> partner")
+    pair = ["least(customer, partner) AS cust_nbr_a", "greatest(customer, partner) AS cust_nbr_b"]
+    crowding = "CAST(log2(min(holders) - 1) AS INT)"
+    return per_key(links, pair, f"bit_or(kind) * {_CROWDING_LEVELS} + {crowding} AS pattern")
 
 
 def _learn_scores(candidates: DataFrame) -> tuple[DataFrame, int]:
-    """A `score` for each of the at most 1,024 patterns, and the number of candidates.
+    """A `score` for each of the at most 16,384 patterns, and the number of candidates.
 
     Only some duplicates have been merged yet. Taking the best pattern to be all duplicates
     tells how many, and scales each pattern's smoothed rate of merges to a probability

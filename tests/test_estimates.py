@@ -189,7 +189,7 @@ def test_duplicate_suggestions_find_merges_they_did_not_learn_from(spark, sample
     assert len(held_out & suggested) >= 0.75 * len(held_out)
 
 
-def test_a_crowd_with_one_name_gives_few_pairs(spark, tmp_path):
+def test_a_true_pair_is_found_in_a_crowd_with_one_name(spark, tmp_path):
     # The names are made up for the test.
     crowd = [
         crm(
@@ -201,8 +201,14 @@ def test_a_crowd_with_one_name_gives_few_pairs(spark, tmp_path):
         )
         for n in range(3000)
     ]
+    homes = {101: "Elm Row", 102: "Elm Row", 700: "Oak Way", 2400: " oak way", 5: "Ash Lane"}
+    crowd += [crm("ADDRESS", f"D{n}", parent_id=f"L{n}", name=name) for n, name in homes.items()]
     folder = write_tables(tmp_path, crm=crowd, queue=[merge("M", 1, 2, status="LOADED")])
-    assert estimates.duplicate_customer_suggestions(spark, folder).count() == 1500
+    found = estimates.duplicate_customer_suggestions(spark, folder)
+    assert found.count() == 1500
+    assert values(
+        found.where("score > 0.5"), "cust_nbr_a", "cust_nbr_b"
+    ) == [(101, 102), (700, 2400)]
 
 
 def test_customer_suggestions_beat_each_cafes_best_customer(spark, sample):
