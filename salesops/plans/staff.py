@@ -10,7 +10,7 @@ from salesops.functions.dates import instant
 from salesops.functions.money import total
 from salesops.operators.keyed import distinct_keys, grouped, per_key
 from salesops.operators.ordering import running
-from salesops.operators.skew import hot_keys, splittable
+from salesops.operators.skew import hot_keys
 from salesops.sources.scratch import materialize, materialize_with
 
 JOB = "JOB_CODE_DW_ID"
@@ -112,22 +112,33 @@ def _in_force(now: datetime) -> Column:
 def _terms_of_office(spans: DataFrame, months: Sequence[date]) -> DataFrame:
     """The moments at which an employee starts (`step` 1) or stops (-1) coordinating a cafe.
 
-    Terms are cut at the ends of `months`, and those of one employee and cafe never overlap.
+    Terms are cut at the ends of `months`, and those of one employee and cafe never overlap. Spans
+    are merged first. An employee's changes of job are then numbered along time, so that each stay
+    at a cafe looks up just the changes that fall inside it.
     """
     keys = ["employee_dw_id", "sale_month"]
-    jobs = _by_month(spans.where(_IS_COORDINATOR_JOB), months)
-    jobs = jobs.selectExpr(*keys, "stack(2, opens, 1, closes, -1) AS (moment, step)")
-    departments = _by_month(spans.where(_IS_CAFE_DEPARTMENT), months)
-    departments = distinct_keys(departments, *keys, _DEPT_CAFE, "opens", "closes")
+    at_cafe = [*keys, "dept_cafe"]
     is_hot = hot_keys(spans, ["employee_dw_id"])
-    # Each change of job counts at a cafe from when the department span opens until it closes.
-    both = departments.join(splittable(_outer_edges(jobs, keys, is_hot)), keys)
-    steps = both.where("moment < closes").selectExpr(
-        *keys,
-        "dept_cafe",
-        "stack(2, greatest(opens, moment), step, closes, -step) AS (moment, step)",
+    bounds = "stack(2, opens, 1, closes, -1) AS (moment, step)"
+    jobs = _by_month(spans.where(_IS_COORDINATOR_JOB), months).selectExpr(*keys, bounds)
+    stays = _by_month(spans.where(_IS_CAFE_DEPARTMENT), months)
+    both = stays.selectExpr(*keys, _DEPT_CAFE, bounds).unionByName(jobs, allowMissingColumns=True)
+    # A change of job has no cafe, which sorts it first among the edges of one moment.
+    is_job = "CAST(dept_cafe IS NULL AS INT)"
+    edges = _outer_edges(both, at_cafe, is_hot)
+    edges = running(edges, keys, ["moment", "dept_cafe"], is_hot, changes=("sum", is_job))
+    edges = edges.fillna(0, "changes")
+    edges = materialize(running(edges, at_cafe, ["moment"], is_hot, last=("max", "changes")))
+
+    stays = edges.where("dept_cafe IS NOT NULL")
+    in_job = stays.where("changes % 2 = 1").select(*at_cafe, "moment", "step")
+    inside = stays.where("step < 0 AND last < changes").selectExpr(
+        *at_cafe, "explode(sequence(last, changes - 1)) AS changes"
     )
-    return materialize(_outer_edges(steps, [*keys, "dept_cafe"], is_hot))
+    job_changes = edges.where("dept_cafe IS NULL").drop("dept_cafe")
+    steps = in_job.union(inside.join(job_changes, [*keys, "changes"]).select(*in_job.columns))
+    terms = grouped(steps, [*at_cafe, "moment"], "sum(step) AS step")
+    return materialize(terms.where("step <> 0"))
 
 
 def _by_month(spans: DataFrame, months: Sequence[date]) -> DataFrame:
