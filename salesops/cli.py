@@ -3,22 +3,21 @@
 import argparse
 import logging
 from collections.abc import Mapping, Sequence
-from datetime import date, datetime, timedelta
+from datetime import date, datetime
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from salesops.functions.dates import DayRange
+from salesops.jobs import intake
 from salesops.jobs.nightly import Night
 from salesops.queries.catalog import all_queries
 from salesops.session import get_session
 from salesops.sources.readers import FolderSource
 from salesops.sources.store import Store
-from salesops.streaming import changes, monitors, sales
+from salesops.streaming import changes, monitors, sales, updates
 from salesops.streaming.batches import Pace
 
-DEFAULT_SYNC_DAYS = 75
-
 STREAMS = {
     "change_dedup": changes.deduplicate_changes,
     "account_corrections": changes.correct_accounts,
@@ -26,6 +25,7 @@ STREAMS = {
     "catering_sales_sync": sales.sync_sales,
     "placeholder_resolution": sales.resolve_placeholders,
     "discounts_with_sales": sales.release_discounts,
+    "source_updates": updates.follow_updates,
     "cafe_silence": monitors.watch_cafe_sales,
     "error_ledger": monitors.watch_failing_records,
     "delivery_failure_rate": monitors.watch_failure_rates,
@@ -61,7 +61,14 @@ def _parser() -> argparse.ArgumentParser:
         nargs=2,
         type=date.fromisoformat,
         metavar=("FIRST", "LAST"),
-        help=f"business days to sync (default: the {DEFAULT_SYNC_DAYS} before today)",
+        help="sync only these business days; changes to others are never sent (default: all)",
+    )
+    timed.add_argument(
+        "--feeds",
+        nargs="*",
+        default=[],
+        choices=[feed.name for feed in intake.LATER_FEEDS],
+        help="later deliveries in the source folder to take in as well",
     )
     timed.add_argument("--load-id", type=int, help="id in the audit (default: from the run time)")
     timed.add_argument("--recipients", nargs="*", default=[], help="of the no-sales report")
@@ -72,7 +79,7 @@ def _parser() -> argparse.ArgumentParser:
     nightly = commands.add_parser("nightly", parents=[timed], help="run or resume all jobs")
     nightly.set_defaults(command=_run_night)
 
-    job = commands.add_parser("job", parents=[timed], help="run one job")
+    job = commands.add_parser("job", parents=[timed], help="take in the source and run one job")
     job.add_argument("name")
     job.set_defaults(command=_run_job)
 
@@ -95,8 +102,8 @@ def _parser() -> argparse.ArgumentParser:
     table.add_argument("--output", help="new folder for a full copy (default: show some rows)")
     table.set_defaults(command=_read_table)
 
-    compact = commands.add_parser("compact", parents=[stateful], help="fold many runs into one")
-    compact.set_defaults(command=_compact)
+    folders = commands.add_parser("folders", parents=[stateful], help="list the folders in use")
+    folders.set_defaults(command=_list_folders)
     return parser
 
 
@@ -106,10 +113,10 @@ def _store(spark: SparkSession, options: argparse.Namespace) -> Store:
 
 def _night(spark: SparkSession, options: argparse.Namespace) -> Night:
     now = options.now
-    default_days = (now.date() - timedelta(days=back) for back in (DEFAULT_SYNC_DAYS, 1))
     load_id = int(f"{now:%Y%m%d%H%M%S}") if options.load_id is None else options.load_id
-    store = _store(spark, options)
-    return Night(store, now, DayRange(*(options.days or default_days)), load_id, options.recipients)
+    days = DayRange(*options.days) if options.days else None
+    feeds = [feed for feed in intake.LATER_FEEDS if feed.name in options.feeds]
+    return Night(_store(spark, options), now, load_id, options.recipients, days, feeds)
 
 
 def _run_night(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -119,7 +126,11 @@ def _run_night(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _run_job(spark: SparkSession, options: argparse.Namespace) -> None:
     night = _night(spark, options)
-    _chosen(night.jobs(), options.name, "job")()
+    jobs = night.jobs()
+    job = _chosen(jobs, options.name, "job")
+    if options.name != intake.SOURCE_JOB:
+        jobs[intake.SOURCE_JOB]()
+    job()
     for table, count in night.store.last_run(options.name).rows_written.items():
         print(f"{table}: {count} rows written")
 
@@ -143,10 +154,8 @@ def _read_table(spark: SparkSession, options: argparse.Namespace) -> None:
     _put_out(store.read(_chosen(store.written_tables(), options.name, "table")), options.output)
 
 
-def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
-    store = _store(spark, options)
-    store.compact()
-    print("Run folders still in use:", *store.folders_in_use(), sep="\n")
+def _list_folders(spark: SparkSession, options: argparse.Namespace) -> None:
+    print(*_store(spark, options).folders_in_use(), sep="\n")
 
 
 def _chosen(known: Mapping[str, Any], name: str, what: str) -> Any:

@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,6 +16,21 @@ def is_filled(column: str) -> Column:
     return F.expr(f"{column} IS NOT NULL AND {column} <> ''")
 
 
+def is_among(expression: str, values: Sequence[int | str | date | None]) -> str:
+    """SQL, never null, for whether a value is one of `values`, which may include a null.
+
+    Long lists are much quicker to hand to Spark as text than as one literal after another.
+    """
+    listed = ", ".join(_literal(value) for value in values if value is not None)
+    is_listed = f"{expression} IS NOT NULL AND {expression} IN ({listed})" if listed else "false"
+    return f"({is_listed} OR {expression} IS NULL)" if None in values else f"({is_listed})"
+
+
+def as_json(fields: Sequence[str]) -> str:
+    """SQL for a JSON object of the expressions `fields`, with nulls written."""
+    return f"to_json(struct({', '.join(fields)}), map('ignoreNullFields', 'false'))"
+
+
 def status_is(*statuses: str) -> Column:
     """Whether `status` is one of `statuses` as the CRM sees it: ignoring case, but not spaces.
 
@@ -41,3 +57,9 @@ def escape_html(text: Column) -> Column:
     for character, entity in _HTML_ENTITIES.items():
         text = F.replace(text, F.lit(character), F.lit(entity))
     return text
+
+
+def _literal(value: int | str | date) -> str:
+    if isinstance(value, int):
+        return f"{value}L"
+    return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"

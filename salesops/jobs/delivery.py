@@ -1,17 +1,16 @@
 """Sending rows to the CRM in batches, and keeping each reply."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
 from functools import reduce
 from typing import Any, NamedTuple
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesops.functions.dates import instant
-from salesops.operators.batches import BATCH_SIZE, RETRIES, Reply, Writer, batch_id, deliver
+from salesops.operators.batches import BATCH_SIZE, RECORD, RETRIES, Writer, batch_id, deliver
 from salesops.plans import ledger
 from salesops.sources.store import Run, Store
 from salesops.sources.tables import LEDGER, REPLIES, Table
@@ -23,6 +22,9 @@ SETTLE_JOB = "reconcile_error_ledger"
 
 MISSING_VALUE = "MISSING_VALUE"
 
+WithRecord = Callable[[DataFrame], DataFrame]
+"""Adds to rows the struct `RECORD`, which is what a writer gets of them."""
+
 
 class Rule(NamedTuple):
     """A reason for which the CRM turns a row down: an SQL test, and the error it gives."""
@@ -32,43 +34,70 @@ class Rule(NamedTuple):
     message: str
 
 
+def fields_of(*columns: str) -> WithRecord:
+    """Give a writer just these of the rows' own columns."""
+    return lambda rows: rows.withColumn(RECORD, F.struct(*columns))
+
+
 def send(
     run: Run,
     log: Table,
     rows: DataFrame,
-    rules: Sequence[Rule],
+    rules: Sequence[Rule] = (),
     writer: Writer | None = None,
     batch_sizes: Sequence[int] = (BATCH_SIZE,),
+    record: WithRecord | None = None,
+    needless: str = "false",
 ) -> DataFrame:
-    """Send `rows` and return them with `success`, `status_code`, `message` and `batch_id`.
+    """Send `rows` and return them with the fields of their `Reply` and their `batch_id`.
 
     A row that breaks one of `rules` is rejected. The others go to `writer`, if the CRM tables
     mirror a live system, and are otherwise accepted. Each further one of `batch_sizes` gives the
     rejected rows one more try. All replies are appended to `log`, where each row's last one
     `is_final`. They are read back from there, so using them sends nothing again.
+
+    `record` makes what the writer sees, at the last moment and not for the log. Rows that pass
+    the SQL test `needless`, such as overtaken changes, are accepted without troubling the writer.
     """
     passes = []
     for number, batch_size in enumerate(batch_sizes, 1):
         is_final = F.col("success") | F.lit(number == len(batch_sizes))
-        replies = _replies(rows, rules, writer, run.next_label(), batch_size)
-        sent = run.append(log, replies.withColumn("is_final", is_final), failed="NOT success")
+        replies = _replies(rows, rules, writer, run.next_label(), batch_size, record, needless)
+        replies = replies.withColumn("is_final", is_final)
+        sent = run.append(log, replies, failed="count_if(NOT success)")
         passes.append(sent.rows())
-        logger.info("%s: %d of %d rows failed", log.name, sent.count("failed"), sent.count())
-        if not sent.count("failed"):
+        logger.info("%s: %d of %d rows failed", log.name, sent.figure("failed"), sent.count())
+        if not sent.figure("failed"):
             break
         rows = sent.rows().where("NOT is_final").select(*rows.columns)
     return reduce(DataFrame.union, passes).where("is_final")
 
 
-def record_in_ledger(run: Run, entity: str, replies: DataFrame, now: datetime) -> None:
+def delete_records(
+    run: Run, table: Table, log: Table, records: DataFrame, writer: Writer | None
+) -> DataFrame:
+    """Ask for some of a CRM table's `records` to be deleted, and return the replies.
+
+    The table is written without the accepted ones. The others stay, and are not stored for replay.
+    """
+    fields = "id", "object_type", "'delete' AS action", "name", "last_modified_date"
+    replies = send(run, log, records.selectExpr(*fields), writer=writer)
+    run.replace(table, run.read(table).join(replies.where("success"), "id", "left_anti"))
+    return replies
+
+
+def record_in_ledger(
+    run: Run, entity: str, replies: DataFrame, now: datetime, origin: str = ledger.FROM_CRM
+) -> None:
     """Clear the entries of accepted rows and store the rejected. One reply for each `record_key`.
 
-    Where replies say whether their key is `in_ledger`, most need not be joined to it.
+    Only the entity's own entries are rewritten. Where replies say whether their key is
+    `in_ledger`, most need not be joined to it.
     """
     if "in_ledger" in replies.columns:
         replies = replies.where("in_ledger OR NOT success")
     verdicts = replies.withColumns({"entity": F.lit(entity), "stored_dttm": instant(now)})
-    run.replace(LEDGER, ledger.settle(run.store.read(LEDGER), verdicts))
+    run.replace(LEDGER, ledger.settle(run.read(LEDGER), verdicts, origin, entity), [entity])
 
 
 def settle_replies(store: Store, now: datetime) -> DataFrame:
@@ -96,44 +125,31 @@ def deliver_rows(
         return run.append(log, replies).rows()
 
 
-def rehearsal_writer(required: Sequence[str], max_faults: int = RETRIES) -> Writer:
-    """A writer that reaches no system, for trying out batch sizes and retry limits.
-
-    It rejects rows with a null in a `required` column. Before answering, it loses its connection
-    once for each row it will reject, but at most `max_faults` times for one batch.
-    """
-    faults = 0
-
-    def write(batch: pa.Table) -> list[Reply]:
-        nonlocal faults
-        nulls = (batch.column(name).is_null().to_pylist() for name in required)
-        incomplete = [any(row) for row in zip(*nulls)]
-        if faults < min(sum(incomplete), max_faults):
-            faults += 1
-            raise ConnectionError("Rehearsing a lost connection")
-        faults = 0
-        refusal = (False, MISSING_VALUE, f"One of {', '.join(required)} is null")
-        return [refusal if lacking else (True, None, None) for lacking in incomplete]
-
-    return write
-
-
 def _replies(
-    rows: DataFrame, rules: Sequence[Rule], writer: Writer | None, prefix: str, batch_size: int
+    rows: DataFrame,
+    rules: Sequence[Rule],
+    writer: Writer | None,
+    prefix: str,
+    batch_size: int,
+    record: WithRecord | None,
+    needless: str,
 ) -> DataFrame:
     def first_broken(field: str) -> Column:
-        return F.coalesce(*(F.when(F.expr(r.rejects), getattr(r, field)) for r in rules))
+        texts = (F.when(F.expr(rule.rejects), getattr(rule, field)) for rule in rules)
+        return F.coalesce(*texts, F.expr("string(NULL)"))
 
     checked = rows.withColumns(
         {
             "success": first_broken("status_code").isNull(),
             "status_code": first_broken("status_code"),
             "message": first_broken("message"),
+            "returned_id": F.expr("string(NULL)"),
             "batch_id": batch_id(prefix, batch_size),
         }
     )
     if writer is None:
         return checked
-    passing = rows.where(first_broken("status_code").isNull())
+    goes_out = first_broken("status_code").isNull() & ~F.expr(needless)
+    passing = record(rows.where(goes_out)) if record else rows.where(goes_out)
     delivered = deliver(passing, writer, prefix, batch_size).select(*checked.columns)
-    return checked.where("NOT success").unionByName(delivered)
+    return checked.where(~goes_out).unionByName(delivered)

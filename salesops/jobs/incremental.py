@@ -2,10 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
-
-from salesops.functions.dates import changed_since, instant
-from salesops.operators.keyed import grouped
+from salesops.functions.dates import changed_since
 from salesops.sources.store import Store
 from salesops.sources.tables import ORDERS, Table
 
@@ -20,13 +17,13 @@ class IncrementalCopy:
     def __init__(self, store: Store, table: Table = ORDERS):
         self.store = store
         self.table = table
-        self.target = Table(f"{table.name}_copy", key=table.key)
+        self.target = Table(f"{table.name}_copy", key=table.key, part_column=table.part_column)
         self.job = f"copy_{table.name}"
 
     def sync(self, now: datetime) -> None:
         """Bring the copy up to `now`, which is taken before reading so that nothing is missed."""
         is_due = changed_since("update_dttm", self.store.last_run(self.job).time, now)
-        rows = self.store.read(self.table).where(is_due).withColumn("copied_dttm", instant(now))
+        rows = self.store.read(self.table).where(is_due)
         with self.store.run(self.job) as run:
             run.amend(self.target, rows)
         self.store_time(now)
@@ -34,8 +31,3 @@ class IncrementalCopy:
     def store_time(self, now: datetime) -> None:
         """Make `now` the time from which the next run reads."""
         self.store.set_last_run(self.job, now)
-
-    def first_copied(self) -> DataFrame:
-        """Each key in the copy, with the time of the run that inserted it as `copied_dttm`."""
-        versions = self.store.change_history(self.target)
-        return grouped(versions, self.table.key, "min(copied_dttm) AS copied_dttm")

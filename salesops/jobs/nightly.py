@@ -4,12 +4,14 @@ import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime
-from functools import partial
+from functools import partial, reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from salesops.functions.dates import DayRange
+from salesops.functions.dates import DayRange, instant
+from salesops.functions.money import total
 from salesops.jobs import (
     activities,
     audit,
@@ -22,30 +24,42 @@ from salesops.jobs import (
     exports,
     intake,
     merges,
+    replay,
     sales,
 )
 from salesops.operators.batches import Writer
 from salesops.plans.audit import MERGE_INTAKE_JOB, MERGE_JOB
 from salesops.plans.changes import BY_ORDER, BY_POS
 from salesops.plans.corrections import BOTH_KINDS
+from salesops.sources.scratch import discarded_afterwards
 from salesops.sources.store import Store
-from salesops.sources.tables import CHANGES
+from salesops.sources.tables import (
+    CHANGES,
+    CRM_TABLES,
+    LINES,
+    MEMBER,
+    MEMBERS,
+    MERGE_QUEUE,
+    ORDERS,
+    POINTER,
+    Table,
+)
 from salesops.threads import side_by_side
 
 logger = logging.getLogger(__name__)
 
 # Jobs of one stage run side by side: none writes a table that another one of them uses.
-# Dead cafes go before live ones are synced, since a cafe that moved keeps its number. Merges come
-# before the corrections, which may book a sale to any account. And all changes to cafes and
-# orders come before the sales are sent and the report is made.
+# Merges come before the corrections, which may book a sale to any account. Cafes and orders are
+# settled before the sales are sent. The backfill follows the sync, whose sales still name the
+# placeholder, and the discounts follow all jobs that restamp lines.
 STAGES = (
-    (intake.FEED_JOB, cafes.PURGE_JOB, discounts.SYNC_JOB, corrections.REASSIGNMENT_JOB),
+    (intake.SOURCE_JOB, intake.FEED_JOB),
     (MERGE_INTAKE_JOB, cafes.SYNC_JOB, bonus.PERIOD_JOB, bonus.LOG_JOB),
-    (MERGE_JOB, clients.SYNC_JOB, *exports.EXPORT_JOBS.values()),
+    (MERGE_JOB, cafes.PURGE_JOB, clients.SYNC_JOB, *exports.EXPORT_JOBS.values()),
     (corrections.job_name(BOTH_KINDS), activities.SYNC_JOB, merges.STATUS_JOB),
-    (sales.BACKFILL_JOB, clients.FLAG_JOB, audit.AUDIT_JOB),
-    (sales.SYNC_JOB,),
-    (cafes.REPORT_JOB,),
+    (sales.SYNC_JOB, clients.FLAG_JOB, audit.AUDIT_JOB, corrections.REASSIGNMENT_JOB),
+    (sales.BACKFILL_JOB,),
+    (discounts.SYNC_JOB, cafes.REPORT_JOB),
 )
 
 
@@ -53,14 +67,17 @@ STAGES = (
 class Night:
     """One night's settings: the run time, the business days to sync, and the report's readers.
 
-    `writers` gives, by job name, the writer of each sync job that also feeds a live CRM.
+    Without `days`, changes to all business days are synced. `writers` gives, by job name, the
+    writer of each job that also feeds a live CRM. `feeds` names those of `intake.LATER_FEEDS`
+    that have arrived.
     """
 
     store: Store
     now: datetime
-    days: DayRange
     load_id: int
     recipients: Sequence[str] = ()
+    days: DayRange | None = None
+    feeds: Sequence[Table] = ()
     writers: Mapping[str, Writer] = field(default_factory=dict)
 
     def run(self) -> DataFrame:
@@ -74,7 +91,8 @@ class Night:
         for stage in STAGES:
             due = [name for name in stage if not self.store.has_run(name, self.now)]
             logger.info("Running %s", ", ".join(due) or "nothing in this stage")
-            side_by_side(self.store.spark, (jobs[name] for name in due))
+            with discarded_afterwards():
+                side_by_side(self.store.spark, (jobs[name] for name in due))
         return self.summary()
 
     def jobs(self) -> dict[str, Callable[[], object]]:
@@ -88,18 +106,21 @@ class Night:
             return lambda **options: job(store, self._changes(), *arguments, **options)
 
         jobs = {
-            intake.FEED_JOB: on_store(intake.take_in_changes, now),
+            intake.SOURCE_JOB: on_store(intake.take_in_source, now, self.feeds),
+            intake.FEED_JOB: on_store(intake.take_in_changes, now, self.feeds),
             intake.LOAD_JOB: on_store(intake.load_warehouse, now),
             MERGE_INTAKE_JOB: on_feed(merges.take_in_requests, now, load_id),
             MERGE_JOB: on_store(merges.merge_customers, now, load_id),
             merges.STATUS_JOB: on_store(merges.publish_statuses, now),
-            corrections.REASSIGNMENT_JOB: on_store(corrections.hand_on_reassignments, now),
+            corrections.REASSIGNMENT_JOB: self._hand_on_reassignments,
             cafes.SYNC_JOB: on_store(cafes.sync_cafes, now),
             cafes.PURGE_JOB: on_store(cafes.purge_dead_cafes, now),
             cafes.REPORT_JOB: on_store(cafes.report_cafes_without_sales, today, self.recipients),
             sales.BACKFILL_JOB: on_store(sales.backfill_member_numbers, now, self.days),
             sales.SYNC_JOB: on_store(sales.sync_sales, now, self.days),
             sales.RETRY_JOB: on_store(sales.retry_failed_sales, now),
+            sales.REFILL_JOB: on_store(sales.settle_and_replay, now),
+            replay.REPLAY_JOB: on_store(replay.replay_clients, now),
             discounts.SYNC_JOB: self._sync_discounts,
             clients.SYNC_JOB: on_feed(clients.sync_clients, now),
             clients.FLAG_JOB: self._reset_flags,
@@ -139,11 +160,45 @@ class Night:
         last_run = self.store.last_run(discounts.SYNC_JOB).time
         discounts.sync_discounts(self.store, last_run, self.now, self.days, writer=writer)
 
-    def _reset_flags(self) -> None:
+    def _hand_on_reassignments(self) -> None:
+        corrections.hand_on_reassignments(self.store, self.now, self._changes())
+
+    def _reset_flags(self, writer: Writer | None = None) -> None:
         """An older change must not clear a flag that someone has raised in the CRM since."""
         last_run = self.store.last_run(clients.FLAG_JOB).time
         just_synced = clients.synced_after(self.store, self._changes(), last_run)
-        clients.reset_flags(self.store, just_synced, self.now)
+        clients.reset_flags(self.store, just_synced, self.now, writer)
+
+
+def state_totals(store: Store) -> DataFrame:
+    """Control totals of the warehouse, the merge queue and each type of CRM record, by status.
+
+    They sum versions, customers and amounts, and give the last-run time of a type's own sync.
+    """
+    warehouse = {
+        ORDERS: (f"{MEMBER} AS customer", "tot_txn_usd_amt AS amount"),
+        LINES: (f"{MEMBER} AS customer", "disc_loc_amt AS amount"),
+        MEMBERS: (f"{POINTER} AS customer",),
+        MERGE_QUEUE: ("status",),
+    }
+    of_crm = "object_type AS table_name", "status", "ccd_account_number AS customer", "amount"
+    tables = [store.read(table).selectExpr(*of_crm) for table in CRM_TABLES]
+    for table, columns in warehouse.items():
+        named = f"'{table.name}' AS table_name"
+        tables.append(store.read(table).selectExpr(named, "version", *columns))
+    syncs = {"SALE": sales.SYNC_JOB, "DISCOUNT": discounts.SYNC_JOB, "MERGE": merges.STATUS_JOB}
+    last_run = F.expr("CAST(NULL AS TIMESTAMP_NTZ)")
+    for object_type, job in syncs.items():
+        if time := store.last_run(job).time:
+            last_run = F.when(F.col("table_name") == object_type, instant(time)).otherwise(last_run)
+    rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables)
+    totals = rows.groupBy("table_name", "status").agg(
+        F.expr("count(*) AS row_count"),
+        F.expr("coalesce(sum(version), 0) AS version_sum"),
+        F.expr("sum(CAST(coalesce(customer, 0) AS DECIMAL(38, 0))) AS customer_sum"),
+        total("amount").alias("amount_sum"),
+    )
+    return totals.withColumn("last_run", last_run)
 
 
 def _log_rejection(update_bonus_periods: Callable[[], object]) -> None:

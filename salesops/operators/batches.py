@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterator, Sequence
 from time import sleep
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark import TaskContext
@@ -14,18 +15,28 @@ BATCH_SIZE = 50
 RETRY_BATCH_SIZE = 20
 RETRIES = 3
 
-Reply = tuple[bool, str | None, str | None]
-"""What became of one row: (success, status_code, message)."""
-
-Writer = Callable[[pa.Table], Sequence[Reply]]
-"""Sends one batch and answers by position. It runs on the executors, so it must be picklable."""
+# If rows have a struct of this name, a writer gets its fields in place of the rows' own columns.
+RECORD = "record"
 
 _REPLY_COLUMNS = (
-    "success BOOLEAN, status_code STRING, message STRING, "
+    "success BOOLEAN, status_code STRING, message STRING, returned_id STRING, "
     "batch_id STRING, batch_place INT, attempts INT"
 )
 
 
+class Reply(NamedTuple):
+    """What became of one row. A plain tuple of the leading fields will do as well."""
+
+    success: bool
+    status_code: str | None = None
+    message: str | None = None
+    returned_id: str | None = None
+
+
+Writer = Callable[[pa.Table], Sequence[Reply]]
+"""Sends one batch and answers by position. It runs on the executors, so it must be picklable."""
+
+
 def batch_id(prefix: str, batch_size: int) -> Column:
     """A label shared by at most `batch_size` neighbouring rows. It needs no shuffle or sort.
 
@@ -49,7 +60,7 @@ def deliver(
 
     Batch ids start with `prefix`. After a `transient` fault a batch is tried again, up to `retries`
     times, with a pause that starts at `pause_seconds` and doubles. One more, or any other fault,
-    fails the task.
+    fails the task. A `RECORD` is for the writer alone, and is not returned.
 
     Every evaluation of the result sends again, so write it once and read the copy, as
     `salesops.jobs.delivery.send` does. Spark may also repeat a lost task: delivery is at least
@@ -60,7 +71,7 @@ def deliver(
     reply_fields = to_arrow_schema(reply_schema)
 
     # These functions are nested so that executors can run them without this package installed.
-    def attempt(batch: pa.Table) -> tuple[Sequence[Reply], int]:
+    def attempt(batch: pa.Table) -> tuple[Sequence[tuple], int]:
         for failures in range(retries):
             try:
                 return writer(batch), failures + 1
@@ -81,20 +92,23 @@ def deliver(
     def send_partition(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         partition, sent = TaskContext.get().partitionId(), 0
         for table in filter(len, whole_batches(chunks)):
-            answered = []
+            answered, records = [], table
+            if RECORD in table.column_names:
+                records, table = pa.Table.from_struct_array(table[RECORD]), table.drop(RECORD)
             for start in range(0, table.num_rows, batch_size):
-                batch = table.slice(start, batch_size)
+                batch = records.slice(start, batch_size)
                 replies, attempts = attempt(batch)
                 if len(replies) != batch.num_rows:
                     raise ValueError(f"Got {len(replies)} replies to {batch.num_rows} rows")
                 sent += 1
                 label = f"{prefix}-{partition}-{sent}"
-                answered += [(*reply, label, n, attempts) for n, reply in enumerate(replies, 1)]
+                whole = ((*reply, None, None, None)[:4] for reply in replies)
+                answered += [(*reply, label, n, attempts) for n, reply in enumerate(whole, 1)]
             for field, values in zip(reply_fields, zip(*answered), strict=True):
                 table = table.append_column(field, pa.array(values, field.type))
             yield from table.combine_chunks().to_batches()
 
-    return rows.mapInArrow(send_partition, StructType([*rows.schema, *reply_schema]))
+    return rows.mapInArrow(send_partition, StructType([*rows.drop(RECORD).schema, *reply_schema]))
 
 
 def _require_positive(batch_size: int) -> None:

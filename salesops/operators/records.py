@@ -33,11 +33,14 @@ def update(target: DataFrame, changes: DataFrame, now: datetime) -> DataFrame:
     return _as_records(target, written, now, "'updated'")
 
 
-def insert(
-    target: DataFrame, changes: DataFrame, identity: Sequence[str], now: datetime
-) -> DataFrame:
-    """A newly created record for each change. See `new_id` for its id."""
-    return _as_records(target, changes.withColumn("id", new_id(identity)), now, "'created'")
+def insert(target: DataFrame, changes: DataFrame, now: datetime) -> DataFrame:
+    """A created record for each change, which brings its `id`, as from `new_id` or the CRM.
+
+    If an earlier run created that record already, it is overwritten and not made a second time.
+    """
+    kept = [column for column in target.columns if column not in changes.columns]
+    earlier = narrowed(target.selectExpr("id", *kept), changes, ["id"])
+    return _as_records(target, changes.join(earlier, "id", "left"), now, "'created'")
 
 
 def upsert(
@@ -49,7 +52,8 @@ def upsert(
 ) -> DataFrame:
     """Update all records with a change's `object_type` and `key`; insert one if there is none.
 
-    A null in one of the columns `keep_if_null` stands for "not supplied".
+    A null in one of the columns `keep_if_null` stands for "not supplied". An inserted record
+    takes the change's `returned_id`, if it has one.
     """
     match = ["object_type", key]
     kept = [column for column in target.columns if column not in changes.columns]
@@ -57,7 +61,8 @@ def upsert(
     stored = target.where(f"{key} IS NOT NULL").selectExpr(*match, *kept, *fallbacks)
     stored = narrowed(stored, changes, [key])
     values = {column: F.coalesce(column, f"_old_{column}") for column in keep_if_null}
-    values |= {"id": F.coalesce("id", new_id(match)), "_is_new": F.expr("id IS NULL")}
+    given = ["returned_id"] if "returned_id" in changes.columns else []
+    values |= {"id": F.coalesce("id", *given, new_id(match)), "_is_new": F.expr("id IS NULL")}
     matched = join_to_many(changes, stored, match, "left", hot_keys(stored, match))
     written = matched.withColumns(values)
     return _as_records(target, written, now, "IF(_is_new, 'inserted', 'updated')")

@@ -10,18 +10,24 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from salesops.functions.text import is_among
 from salesops.operators.sizes import estimated_bytes, spark_broadcasts
 
+# A hot key has at least so many rows, and at least this share of what an average task gets.
 HOT_KEY_ROWS = 5000
+HOT_TASK_SHARE = 0.5
 PROBE_SHARE = 0.01
 # A table below this size is no load for one task, whatever its keys.
-PROBE_FROM_BYTES = 1024 * 1024
+PROBE_FROM_BYTES = 16 * 1024 * 1024
 # A key that is not among this many largest holds under 0.1% of the rows.
 MOST_HOT_KEYS = 1000
 
 _MORE_THAN_ANY_SHUFFLE = 1 << 24
 # Parts of a hot key are hashed to tasks, and several for each task even out the collisions.
 _PARTS_PER_TASK = 4
+_MOST_FINDINGS = 256
+
+_findings: dict[tuple, list[int]] = {}
 
 
 def splittable(rows: DataFrame) -> DataFrame:
@@ -34,21 +40,48 @@ def splittable(rows: DataFrame) -> DataFrame:
     return rows.coalesce(_MORE_THAN_ANY_SHUFFLE)
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A test, never null, for the keys with the most rows; None if no key has many.
+def hot_keys(
+    rows: DataFrame, keys: Sequence[str], and_later: Sequence[Sequence[str]] = ()
+) -> Column | None:
+    """A test, never null, for the keys that would overload a task; None if there are none.
 
-    Sizes are estimated from a sample. They only choose a row's route, and never its result.
+    Sizes are estimated from a sample. They only choose a row's route, and never its result. The
+    finding is remembered for as long as the table stays the same, and the same scan also serves
+    the other keys that will be asked for, `and_later`.
     """
-    if estimated_bytes(rows) < PROBE_FROM_BYTES:
-        return None
-    probe = rows.select(*keys).sample(PROBE_SHARE, seed=0)
-    sizes = probe.groupBy(*keys).count().where(f"count >= {HOT_KEY_ROWS * PROBE_SHARE}")
-    largest = sizes.orderBy(F.desc("count")).head(MOST_HOT_KEYS)
-    if not largest:
+    size = estimated_bytes(rows)
+    if size < PROBE_FROM_BYTES:
         return None
-    fields = probe.schema.fields
-    listed = [F.struct(*(F.lit(row[f.name]).alias(f.name) for f in fields)) for row in largest]
-    return F.struct(*keys).isin(listed)
+    table, digest = (rows.semanticHash(), size, part_count(rows)), _digest(rows, keys)
+    hot = _findings.get((table, digest))
+    if hot is None:
+        if len(_findings) > _MOST_FINDINGS:
+            _findings.clear()
+        found = _probe(rows, sorted({digest, *(_digest(rows, other) for other in and_later)}))
+        _findings.update({(table, probed): values for probed, values in found.items()})
+        hot = found[digest]
+    return F.expr(is_among(digest, hot)) if hot else None
+
+
+def _digest(rows: DataFrame, keys: Sequence[str]) -> str:
+    """SQL for a hash of the key that is the same in any table that it is joined to."""
+    typed = (f"CAST({key} AS {rows.schema[key].dataType.simpleString()})" for key in keys)
+    return f"xxhash64({', '.join(typed)})"
+
+
+def _probe(rows: DataFrame, digests: list[str]) -> dict[str, list[int]]:
+    """The hot values of each of the `digests`, from one sample. A constant counts all its rows."""
+    probe = rows.sample(PROBE_SHARE, seed=0).selectExpr(
+        f"posexplode(array({', '.join(digests)}, 0L)) AS (which, digest)"
+    )
+    sizes = probe.groupBy("which", "digest").count().where(f"count >= {HOT_KEY_ROWS * PROBE_SHARE}")
+    largest = sizes.orderBy(F.desc("count")).head(len(digests) * MOST_HOT_KEYS + 1)
+    tasks = part_count(rows) / _PARTS_PER_TASK
+    least = largest[0]["count"] * max(HOT_TASK_SHARE / tasks, 1 / MOST_HOT_KEYS) if largest else 0
+    return {
+        digest: [row.digest for row in largest if row.which == place and row["count"] >= least]
+        for place, digest in enumerate(digests)
+    }
 
 
 def part_count(rows: DataFrame) -> int:
@@ -63,6 +96,7 @@ def salted_join(
     row_id: str,
     how: str = "inner",
     probe: DataFrame | None = None,
+    and_later: Sequence[Sequence[str]] = (),
 ) -> DataFrame:
     """An inner or left join of `rows` to `unique`, which has one row for each key.
 
@@ -71,7 +105,7 @@ def salted_join(
     from. If `unique` is small enough for Spark to broadcast, nothing needs spreading.
     """
     probe = rows if probe is None else probe
-    is_hot = None if spark_broadcasts(unique) else hot_keys(probe, keys)
+    is_hot = None if spark_broadcasts(unique) else hot_keys(probe, keys, and_later)
     if is_hot is None:
         return rows.join(unique, list(keys), how)
     parts = F.when(is_hot, part_count(rows)).otherwise(1)

@@ -52,14 +52,21 @@ def recently_dead_cafes(cafes: DataFrame, today: date) -> DataFrame:
 
 
 def cafe_records(cafes: DataFrame, lookup: DataFrame, spans: DataFrame, now: datetime) -> DataFrame:
-    """The record of each cafe, with its country and its coordinators at `now` where it has any.
+    """The 22-field record of each cafe."""
+    return with_details(cafes, lookup, spans, now).selectExpr(*CAFE_RECORD)
+
+
+def with_details(cafes: DataFrame, lookup: DataFrame, spans: DataFrame, now: datetime) -> DataFrame:
+    """Add each cafe's country and its coordinators at `now`, where it has any."""
+    placed = cafes.join(lookups.countries(lookup), "country_dw_id", "left")
+    return with_rosters(placed, "CAST(cafe_nbr AS STRING)", spans, now)
+
+
+def with_rosters(cafes: DataFrame, number: str, spans: DataFrame, now: datetime) -> DataFrame:
+    """Add `catering_coordinators` by the SQL expression for the cafe's `number`.
 
     Rosters are matched as text, so department '001234' does not belong to cafe 1234.
     """
-    numbers = cafes.selectExpr("CAST(cafe_nbr AS STRING) AS dept_cafe")
-    rosters = splittable(coordinator_rosters(spans, now, numbers))
-    return (
-        cafes.join(lookups.countries(lookup), "country_dw_id", "left")
-        .join(rosters, F.expr("dept_cafe = CAST(cafe_nbr AS STRING)"), "left")
-        .selectExpr(*CAFE_RECORD)
-    )
+    wanted = cafes.selectExpr(f"{number} AS dept_cafe")
+    rosters = splittable(coordinator_rosters(spans, now, wanted))
+    return cafes.join(rosters, F.expr(f"dept_cafe = {number}"), "left").drop("dept_cafe")

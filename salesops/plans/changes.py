@@ -1,10 +1,15 @@
 """The feed of requested changes. Polls overlap, so a change can arrive again as the same row."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesops.functions.dates import parse_day
-from salesops.operators.keyed import once_each
+from salesops.functions.text import as_json
+from salesops.operators.keyed import once_each, per_key
+from salesops.operators.sizes import narrowed
+from salesops.sources.tables import CHANGES
 
 BY_POS = "ACCOUNT_BY_POS"
 BY_ORDER = "ACCOUNT_BY_ORDER"
@@ -28,6 +33,37 @@ def of_kind(changes: DataFrame, kind: str, *columns: str) -> DataFrame:
     return once_each(wanted, "change_seq").drop("copies")
 
 
+def as_payload(fields: Sequence[str]) -> Column:
+    """A change as the ledger keeps it for replay."""
+    return F.expr(f"{as_json(['change_seq', *fields])} AS payload")
+
+
+def from_payloads(ledger: DataFrame, kind: str) -> DataFrame:
+    """The changes of one kind that wait in the ledger, as the feed once delivered them."""
+    entries = ledger.where(f"entity = '{kind}' AND payload IS NOT NULL")
+    changes = entries.select(F.inline(F.array(F.from_json("payload", CHANGES.schema))))
+    return changes.where("change_seq IS NOT NULL").withColumn("kind", F.lit(kind))
+
+
+def with_standing(
+    changes: DataFrame, target: list[str], rank: str, earlier: DataFrame | None
+) -> DataFrame:
+    """Add whether a change `is_latest` for its `target`, and whether it `is_overtaken`.
+
+    It is overtaken if a success among the `earlier` replies has at least its `rank`.
+    """
+    ranks = changes.selectExpr(*target, f"{rank} AS asked", f"IF(false, {rank}, NULL) AS done")
+    if earlier is not None:
+        done = narrowed(earlier.where("success"), changes, target)
+        ranks = ranks.unionByName(done.selectExpr(*target, f"{rank} AS done"), True)
+    tops = per_key(ranks, target, "max(asked) AS asked", "max(done) AS done")
+    return changes.join(tops, target, "left").selectExpr(
+        *changes.columns,
+        f"{rank} <=> asked AS is_latest",
+        f"coalesce({rank} <= done, false) AS is_overtaken",
+    )
+
+
 def validated(changes: DataFrame) -> DataFrame:
     """Each change once, with its number of `copies` and the `reason` to set it aside, if any."""
     key_is_missing = " OR ".join(

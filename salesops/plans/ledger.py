@@ -7,12 +7,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesops.functions.dates import seconds_between
-from salesops.operators.keyed import grouped, latest
+from salesops.operators.keyed import distinct_keys, grouped, latest
 from salesops.operators.ordering import running
 from salesops.operators.skew import hot_keys, splittable
 
 KEY = ("entity", "record_key")
-PAYLOAD = ("store_nbr", "cust_acct", "transaction_dt", "amount")
+PAYLOAD = ("store_nbr", "cust_acct", "transaction_dt", "amount", "payload")
+# The CRM's replies say that a write failed, but not what it tried to write.
+HAS_PAYLOAD = "result_seq IS NULL"
 
 # Where an error arose, and the one type of error that is worth replaying.
 FROM_CRM = "SF"
@@ -28,34 +30,56 @@ def with_replays(fresh: DataFrame, ledger: DataFrame, entity: str) -> DataFrame:
 
     A fresh row beats a stored one, whose payload may be stale, and a later entry beats an
     earlier one. `origin` is `fresh` or `replay`, and `in_ledger` says if the key has an entry.
+    An entry without a payload is not replayed.
     """
     payload = [column for column in PAYLOAD if column in fresh.columns]
     entries = grouped(
         ledger.where(f"entity = '{entity}' AND record_key IS NOT NULL"),
         ["record_key"],
-        f"max_by(struct({', '.join(payload)}), error_id) AS entry",
+        f"max_by(struct({', '.join(payload)}, {HAS_PAYLOAD} AS has_payload), error_id) AS entry",
     )
     both = fresh.selectExpr("*", "true AS is_fresh").join(entries, "record_key", "full")
-    return both.selectExpr(
+    return both.where("is_fresh OR entry.has_payload").selectExpr(
         *(f"IF(is_fresh, {c}, entry.{c}) AS {c}" if c in payload else c for c in fresh.columns),
         "IF(is_fresh, 'fresh', 'replay') AS origin",
         "entry IS NOT NULL AS in_ledger",
     )
 
 
-def settle(ledger: DataFrame, verdicts: DataFrame, origin: str = FROM_CRM) -> DataFrame:
+def last_verdicts(replies: DataFrame, earlier: DataFrame | None) -> DataFrame:
+    """For each `record_key` in `replies`, the reply to its latest change, a failure on a tie.
+
+    A success among the `earlier` replies takes part, so an old change that fails late opens no
+    entry for a key that is in order.
+    """
+    fields = ("record_key", "change_seq", "success", "status_code", "message", "payload")
+    verdicts = replies.select(*(name for name in fields if name in replies.columns))
+    verdicts = verdicts.withColumn("entity", F.lit(""))
+    if earlier is not None:
+        successes = earlier.where("success").selectExpr("'' AS entity", *fields[:3])
+        named = join_on_key(successes, distinct_keys(verdicts, *KEY), "left_semi")
+        verdicts = verdicts.unionByName(named, allowMissingColumns=True)
+    return latest(verdicts, KEY, "change_seq", "NOT success").drop("entity")
+
+
+def settle(
+    ledger: DataFrame, verdicts: DataFrame, origin: str = FROM_CRM, entity: str | None = None
+) -> DataFrame:
     """The ledger after `verdicts`: success removes a key's entries, and failure replaces them.
 
     `verdicts` has at most one row for each key, with `success`, `status_code`, `message` and
     `stored_dttm`. A replaced entry keeps its id, and any payload column that `verdicts` lacks.
+    If all verdicts are of one `entity`, name it to get just that entity's entries.
     """
+    new_ids = _unused_ids(ledger)
+    ledger = ledger if entity is None else ledger.where(f"entity = '{entity}'")
     untouched = join_on_key(ledger, splittable(verdicts.select(*KEY)), "left_anti")
     inherited = [column for column in PAYLOAD if column not in verdicts.columns]
     earlier = latest(ledger.select(*KEY, "error_id", *inherited), KEY, "error_id")
     failures = verdicts.where("NOT success").drop("error_id")
     stored = join_on_key(failures, earlier, "left").withColumns(
         {
-            "error_id": F.coalesce("error_id", _unused_ids(ledger)),
+            "error_id": F.coalesce("error_id", new_ids),
             "origin": F.lit(origin),
             "error_type": F.lit(RECOVERABLE),
         }

@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame
 
+from salesops.functions.dates import DayRange
+from salesops.functions.text import is_among
 from salesops.operators.keyed import per_key
 from salesops.operators.sizes import broadcast_if_small, narrowed
 
@@ -18,6 +20,18 @@ def days(lookup: DataFrame) -> DataFrame:
     return _dimension(lookup, "day", "dw_id AS day_dw_id", "day_date AS business_day")
 
 
+def on_days(facts: DataFrame, lookup: DataFrame, wanted: DayRange | None) -> DataFrame:
+    """The orders or lines of the `wanted` business days, or all of them for None.
+
+    The days' ids, which the calendar bounds, go into the scan, so files of other days are skipped.
+    """
+    if wanted is None:
+        return facts
+    ids = lookup.where("dim_name = 'day'").where(wanted.holds("day_date")).select("dw_id").collect()
+    facts = facts.where(is_among("day_dw_id", sorted(row[0] for row in ids)))
+    return facts.where(wanted.holds("business_day")) if "business_day" in facts.columns else facts
+
+
 def day_key(facts: DataFrame) -> list[str]:
     """The columns on which to join `days`.
 

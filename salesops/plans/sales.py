@@ -10,7 +10,7 @@ from salesops.functions.money import total
 from salesops.operators.skew import salted_join
 from salesops.plans import lookups
 from salesops.sources.readers import Dimensions
-from salesops.sources.tables import ORDER_ID
+from salesops.sources.tables import MEMBER, ORDER_ID
 
 IN_CATERING_SEGMENT = "bus_segment_dw_id = 3"
 
@@ -50,6 +50,16 @@ SALE_RECORD = (
     "pos_loyalty_card_nbr AS loy_card_nbr",
     "src_sys_ord_nbr",
 )
+_NUMBERS = ("store_nbr", "cust_acct", "pos_cust_acct", "emp_nbr", "transaction_num", "pos_ord_num")
+
+
+def _declared(field: str) -> str:
+    if field.endswith("_amt"):
+        return f"{field} DECIMAL(18,2)"
+    return f"{field} BIGINT" if field in _NUMBERS else f"{field} STRING"
+
+
+SALE_RECORD_SCHEMA = ", ".join(_declared(column.split()[-1]) for column in SALE_RECORD)
 
 
 def catering_sales(orders: DataFrame, dims: Dimensions) -> DataFrame:
@@ -72,8 +82,8 @@ def catering_sales(orders: DataFrame, dims: Dimensions) -> DataFrame:
         .join(lookups.days(dims.lookup), lookups.day_key(orders))
         .join(lookups.source_systems(dims.lookup), "ord_src_sys_dw_id")
     )
-    sales = salted_join(sales, cafes, ["cafe_dw_id"], ORDER_ID, probe=orders)
-    return salted_join(sales, members, ["catering_member_dw_id"], ORDER_ID, probe=orders)
+    sales = salted_join(sales, cafes, ["cafe_dw_id"], ORDER_ID, "inner", orders, [[MEMBER]])
+    return salted_join(sales, members, [MEMBER], ORDER_ID, probe=orders)
 
 
 def sale_records(sales: DataFrame) -> DataFrame:
@@ -82,11 +92,11 @@ def sale_records(sales: DataFrame) -> DataFrame:
 
 
 def changed_sales(
-    orders: DataFrame, dims: Dimensions, last_run: datetime | None, days: DayRange
+    orders: DataFrame, dims: Dimensions, last_run: datetime | None, days: DayRange | None = None
 ) -> DataFrame:
-    """The catering sales of some business days that changed since the last run."""
+    """The catering sales that changed since the last run, of some business `days` or of all."""
     changed = orders.where(changed_since("update_dttm", last_run))
-    return catering_sales(changed, dims).where(days.holds("business_day"))
+    return catering_sales(lookups.on_days(changed, dims.lookup, days), dims)
 
 
 def sales_with_ids(orders: DataFrame, dims: Dimensions, ids: DataFrame) -> DataFrame:
@@ -96,11 +106,12 @@ def sales_with_ids(orders: DataFrame, dims: Dimensions, ids: DataFrame) -> DataF
 
 
 def count_loaded_sales(
-    orders: DataFrame, dims: Dimensions, since: datetime, days: DayRange
+    orders: DataFrame, dims: Dimensions, since: datetime, days: DayRange | None = None
 ) -> DataFrame:
     """How many catering sales were first loaded from `since` on. There is no overlap here."""
-    loaded = catering_sales(orders.where(F.col("insert_dttm") >= instant(since)), dims)
-    return loaded.where(days.holds("business_day")).selectExpr("count(*) AS sale_count")
+    loaded = orders.where(F.col("insert_dttm") >= instant(since))
+    sales = catering_sales(lookups.on_days(loaded, dims.lookup, days), dims)
+    return sales.selectExpr("count(*) AS sale_count")
 
 
 def excluded_orders(orders: DataFrame, dims: Dimensions) -> DataFrame:
@@ -117,7 +128,7 @@ def excluded_orders(orders: DataFrame, dims: Dimensions) -> DataFrame:
     for name, rows in dimensions.items():
         marked, key = rows.selectExpr("*", f"true AS has_{name}"), rows.columns[:1]
         if name in ("cafe", "member"):
-            checked = salted_join(checked, marked, key, ORDER_ID, "left", probe=orders)
+            checked = salted_join(checked, marked, key, ORDER_ID, "left", orders, [[MEMBER]])
         else:
             checked = checked.join(marked, key, "left")
     tests = {f"unknown_{name}": f"has_{name} IS NULL" for name in dimensions}

@@ -4,10 +4,11 @@ from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salesops.jobs import activities, bonus
+from salesops.jobs import activities, bonus, replay, stand_ins
 from salesops.jobs import clients as jobs
 from salesops.operators.records import table_after
 from salesops.plans import clients
+from salesops.plans.changes import from_payloads
 from salesops.queries.defaults import CHANGES_CTE, NOW, new_store
 from salesops.sources.readers import FolderSource
 from salesops.sources.tables import (
@@ -16,6 +17,7 @@ from salesops.sources.tables import (
     CRM_ADDRESSES,
     CRM_BONUS_PERIODS,
     CRM_CLIENTS,
+    LEDGER,
 )
 
 _CLIENTS_CTE = f"""{CHANGES_CTE},
@@ -48,7 +50,8 @@ FROM entries"""
 def client_sync_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the hub's client changes, and return the CRM's accounts and leads afterwards."""
     store = new_store(spark, data_dir)
-    after = table_after(store.read(CRM_CLIENTS), jobs.sync_clients(store, store.read(CHANGES), NOW))
+    before = store.read(CRM_CLIENTS)
+    after = table_after(before, jobs.sync_clients(store, store.read(CHANGES), NOW).clients.rows())
     return after.select(
         "old_id", "object_type", "ccd_account_number", "first_name", "last_name", "action"
     )
@@ -71,12 +74,110 @@ FROM clients WHERE crm_id IS NULL AND ccd_account_number IS NOT NULL
 QUALIFY change_seq = max(change_seq) OVER (PARTITION BY object_type, ccd_account_number)"""
 
 
+def client_delivery_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Send the hub's clients and addresses to a stand-in writer, with the reply to each."""
+    store = new_store(spark, data_dir)
+    sent = jobs.sync_clients(store, store.read(CHANGES), NOW, stand_ins.client_writer())
+    waiting = from_payloads(store.read(LEDGER), "CLIENT")
+    waiting = waiting.selectExpr("change_seq", "0 AS entry_no", "true AS is_waiting")
+    return sent.replies.join(waiting, ["change_seq", "entry_no"], "left").selectExpr(
+        "change_seq",
+        "entry_no",
+        "object_type",
+        "action",
+        "status_code",
+        "coalesce(returned_id, crm_id) AS crm_id",
+        "is_waiting IS NOT NULL AS in_ledger",
+    )
+
+
+CLIENT_DELIVERY_JOB_SQL = f"""
+WITH {_CLIENTS_CTE},
+routed AS (
+    SELECT change_seq, 0 AS entry_no, object_type, IF(crm_id IS NULL, 'create', 'update') AS action,
+           crm_id, ccd_account_number::VARCHAR AS key, last_name AS needed,
+           change_seq = max(change_seq) OVER (PARTITION BY ccd_account_number) AS is_last
+    FROM clients
+    UNION ALL
+    SELECT change_seq, entry_no, 'ADDRESS',
+           IF(is_delete, 'delete', IF(crm_id IS NULL, 'create', 'update')),
+           crm_id, customer_hub_id, street, false
+    FROM entries),
+judged AS (
+    SELECT *, CASE WHEN action <> 'create' AND NOT EXISTS (
+                       FROM crm_record r WHERE r.id = crm_id AND r.object_type = routed.object_type)
+                   THEN 'UNKNOWN_REFERENCE'
+                   WHEN action <> 'delete' AND (key IS NULL OR needed IS NULL)
+                   THEN 'MISSING_VALUE' END AS status_code
+    FROM routed)
+SELECT change_seq, entry_no, object_type, action, status_code,
+       IF(status_code IS NULL AND action = 'create', object_type || '-' || key, crm_id) AS crm_id,
+       is_last AND status_code IS NOT NULL AS in_ledger
+FROM judged"""
+
+
+def client_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay the ledger's failed clients and activities from their payloads, with the outcomes."""
+    return replay.replay_clients(new_store(spark, data_dir), NOW)
+
+
+CLIENT_REPLAY_SQL = """
+WITH newest AS (
+    SELECT entity, record_key, max(error_id) AS error_id FROM sync_error
+    WHERE entity IN ('CLIENT', 'ACTIVITY') GROUP BY ALL),
+payloads AS (FROM newest JOIN sync_error_payload USING (error_id)),
+clients AS (
+    SELECT *, IF(client_type = 'CLIENT', 'ACCOUNT', 'LEAD') AS type,
+           coalesce('id ' || crm_id, 'new ' || ccd_account_number) AS target,
+           EXISTS (FROM crm_record WHERE id = crm_id AND object_type = type) AS is_stored
+    FROM payloads WHERE entity = 'CLIENT'),
+entries AS (
+    SELECT error_id, crm_id AS parent_id, generate_subscripts(addresses, 1) AS entry_no,
+           unnest(addresses, recursive := true)
+    FROM clients),
+parents AS (
+    SELECT parent_id FROM crm_record
+    WHERE object_type = 'ADDRESS' AND NOT EXISTS (FROM entries WHERE is_delete AND crm_id = id)
+    UNION ALL
+    SELECT parent_id FROM entries
+    WHERE is_delete IS NOT TRUE AND crm_id IS NULL AND customer_hub_id IS NOT NULL
+    QUALIFY 1 = row_number() OVER (
+        PARTITION BY customer_hub_id ORDER BY error_id DESC, entry_no DESC)),
+replayed AS (
+    SELECT error_id, type, is_stored, is_stored OR crm_id IS NULL AND target IS NOT NULL AS ok,
+           first({'number': ccd_account_number, 'first': first_name, 'last': last_name,
+                  'name': NULL::VARCHAR, 'day': NULL::DATE})
+               OVER (PARTITION BY type, target ORDER BY error_id DESC) AS record,
+           (SELECT count(*) FROM parents WHERE parent_id = crm_id) AS address_count
+    FROM clients
+    UNION ALL
+    SELECT error_id, type,
+           EXISTS (FROM crm_record r WHERE r.external_id = p.external_id AND object_type = type),
+           external_id IS NOT NULL,
+           first({'number': ccd_account_number, 'first': NULL, 'last': NULL,
+                  'name': subject, 'day': activity_date})
+               OVER (PARTITION BY type, external_id ORDER BY error_id DESC),
+           NULL
+    FROM payloads p
+    JOIN (SELECT DISTINCT code, label AS type FROM dim_lookup
+          WHERE dim_name = 'call_type' AND label IN ('TASK', 'EVENT')) ON code = call_type
+    WHERE entity = 'ACTIVITY')
+SELECT entity, record_key, error_id, type AS object_type,
+       CASE WHEN error_id NOT IN (SELECT error_id FROM payloads) THEN 'no_payload'
+            WHEN type IS NULL THEN 'dropped' WHEN NOT ok THEN 'failed'
+            WHEN is_stored THEN 'updated' ELSE 'created' END AS outcome,
+       IF(ok, record.number, NULL) AS ccd_account_number, IF(ok, record.first, NULL) AS first_name,
+       IF(ok, record.last, NULL) AS last_name, IF(ok, record.name, NULL) AS name,
+       IF(ok, record.day, NULL) AS activity_date,
+       IF(is_stored, address_count, NULL) AS address_count
+FROM newest LEFT JOIN replayed USING (error_id)"""
+
+
 def client_address_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the address entries of client changes, and return the CRM's addresses afterwards."""
     store = new_store(spark, data_dir)
-    before = store.read(CRM_ADDRESSES)
-    written, deleted = jobs.sync_addresses(store, store.read(CHANGES), NOW)
-    after = table_after(before.join(deleted.rows(), "id", "left_anti"), written.rows())
+    written = jobs.sync_addresses(store, store.read(CHANGES), NOW)
+    after = table_after(store.read(CRM_ADDRESSES), written)
     return after.select("old_id", "external_id", "parent_id", "name", "action")
 
 
@@ -98,7 +199,8 @@ FROM winners WHERE crm_id IS NULL AND customer_hub_id IS NOT NULL"""
 def client_flag_reset_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clear the changed-in-CRM flag of synchronized clients, and return all accounts and leads."""
     store = new_store(spark, data_dir)
-    after = jobs.reset_flags(store, store.read(CHANGES), NOW)
+    named = jobs.reset_flags(store, store.read(CHANGES), NOW).selectExpr("id", "true AS was_named")
+    after = store.read(CRM_CLIENTS).join(named, "id", "left").fillna(False, "was_named")
     return after.select("id", "object_type", "was_named", "was_updated_in_crm")
 
 
@@ -176,7 +278,7 @@ def bonus_period_update_job(spark: SparkSession, data_dir: str) -> DataFrame:
     store = new_store(spark, data_dir)
     with suppress(bonus.RejectedRunError):
         bonus.update_periods(store, store.read(CHANGES), NOW)
-    applied = bonus.last_applied(store.read(bonus.PERIOD_RESULTS)).drop("amount")
+    applied = bonus.last_applied(store.read(bonus.PERIOD_RESULTS))
     periods = store.read(CRM_BONUS_PERIODS).join(applied, "id", "left")
     return periods.selectExpr("id", "name", "amount", "change_seq AS applied_change_seq")
 

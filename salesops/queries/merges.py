@@ -192,7 +192,8 @@ GROUP BY 1, 2, m.version, m.update_dttm"""
 def merge_repoint_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """All orders after a merge run, with the members they moved to."""
     source = FolderSource(spark, data_dir)
-    orders = _merge_run(source).orders(source.read(ORDERS))
+    merged, before = _merge_run(source), source.read(ORDERS)
+    orders = merged.orders(before, merged.moving_orders(before))
     return orders.select("cafe_ord_dw_id", MEMBER, "move_count", "version", "update_dttm")
 
 
@@ -208,7 +209,8 @@ LEFT JOIN (SELECT origin, arg_max(owner, since) AS owner, count(*) - 1 AS moves
 def merge_repoint_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """All order lines after a merge run, having followed the orders with their natural key."""
     source = FolderSource(spark, data_dir)
-    lines = _merge_run(source).lines(source.read(LINES), source.read(ORDERS), NOW)
+    merged = _merge_run(source)
+    lines = merged.lines(source.read(LINES), merged.moving_orders(source.read(ORDERS)), NOW)
     return lines.select("cafe_ord_line_item_dw_id", MEMBER, "version", "update_dttm")
 
 

@@ -42,7 +42,7 @@ FROM silent WHERE sale_day = '2025-04-30'"""
 def no_sales_report_message(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the open cafes that sold nothing yesterday, and return the outbox's HTML message."""
     report = report_cafes_without_sales(new_store(spark, data_dir), TODAY, RECIPIENTS)
-    return report.messages.select("subject", "recipients", "cafe_count", "body_html")
+    return report.message.select("subject", "recipients", "cafe_count", "body_html")
 
 
 def daily_no_sales(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from salesops.queries.defaults import LAST_RUN, NOW, SALES_CTE, SYNC_DAYS, all_s
 from salesops.sources.readers import FolderSource
 from salesops.sources.tables import CHANGES, CRM_SALES, LEDGER, ORDERS
 
-_SALE_RECORD = """
+SALE_RECORD_COLUMNS = """
     store_nbr, tot_txn_usd_amt AS total_amt, grs_usd_amt AS pretax_sales_amt, net_loc_amt,
     net_tot_usd_amt AS pos_net_amt, tax_usd_amt AS tax_amt, srvc_chg_usd_amt AS delivery_amt,
     tip_usd_amt AS gratuity_amt, tot_txn_loc_amt AS loc_total_amt,
@@ -74,7 +74,7 @@ def catering_sales_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.sale_records(_changed_sales(FolderSource(spark, data_dir)))
 
 
-CATERING_SALES_BY_DATE_SQL = f"WITH {_CHANGED_CTE} SELECT {_SALE_RECORD} FROM changed"
+CATERING_SALES_BY_DATE_SQL = f"WITH {_CHANGED_CTE} SELECT {SALE_RECORD_COLUMNS} FROM changed"
 
 
 def placeholder_sales_resolved(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,7 +85,7 @@ def placeholder_sales_resolved(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.sale_records(placeholders.with_each_hub_member(unknown, dims.members))
 
 
-PLACEHOLDER_SALES_RESOLVED_SQL = f"WITH {_CHANGED_CTE} SELECT {_SALE_RECORD} FROM resolved"
+PLACEHOLDER_SALES_RESOLVED_SQL = f"WITH {_CHANGED_CTE} SELECT {SALE_RECORD_COLUMNS} FROM resolved"
 
 
 def sales_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,7 +97,7 @@ def sales_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
 
 SALES_BY_ID_SQL = f"""
 WITH {SALES_CTE}
-SELECT {_SALE_RECORD} FROM sales
+SELECT {SALE_RECORD_COLUMNS} FROM sales
 WHERE cafe_ord_dw_id IN (
     SELECT cafe_ord_dw_id FROM change_record WHERE kind = 'ACCOUNT_BY_ORDER')"""
 
@@ -194,7 +194,7 @@ FROM unknown GROUP BY 1, 2"""
 def union_with_replays(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the next sales sync would send: changed sales, and stored failures not among them."""
     source = FolderSource(spark, data_dir)
-    fresh = jobs.as_payloads(_changed_sales(source))
+    fresh = jobs.as_payloads(_changed_sales(source), is_whole=False).drop("payload")
     return ledger.with_replays(fresh, source.read(LEDGER), "SALE")
 
 

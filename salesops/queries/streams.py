@@ -9,7 +9,7 @@ from salesops.queries.defaults import ALL_DAYS, LOAD_ID, NOW, SALES_CTE, TODAY,
 from salesops.queries.discounts import DISCOUNT_LINES_CTE
 from salesops.queries.merges import PUBLISHED_STATUS
 from salesops.sources.tables import CRM_CAFES, CRM_MERGES, ORDERS
-from salesops.streaming import changes, monitors, sales
+from salesops.streaming import changes, monitors, sales, updates
 from salesops.streaming.batches import Pace
 
 ONCE = Pace(clock=lambda: NOW)
@@ -33,7 +33,8 @@ def stream_account_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply account corrections as they arrive, and return the orders they hit, as now stored."""
     store = new_store(spark, data_dir)
     changes.correct_accounts(store, ONCE, LOAD_ID).awaitTermination()
-    hit = corrections.with_hits(store.changed_rows(ORDERS), store.read(RESOLVED_REQUESTS))
+    orders = corrections.with_hits(store.read(ORDERS), store.read(RESOLVED_REQUESTS))
+    hit = orders.where("is_changed")
     return hit.select("cafe_ord_dw_id", "catering_member_dw_id", "version", "last_change_seq")
 
 
@@ -87,6 +88,58 @@ SELECT cafe_ord_dw_id::VARCHAR AS sale_number, cafe_id, cust_acct,
 FROM sales LEFT JOIN cafes ON external_id = store_nbr::VARCHAR"""
 
 
+def stream_source_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow later versions of orders and merge requests, with the newest and the last one sent."""
+    store = new_store(spark, data_dir)
+    updates.follow_updates(store, ONCE).awaitTermination()
+    kept = {"ORDER": updates.ORDER_PROGRESS, "MERGE": updates.REQUEST_PROGRESS}
+    orders, requests = (
+        store.read(progress).selectExpr(
+            f"'{entity}' AS entity",
+            f"CAST({progress.key[0]} AS STRING) AS record_key",
+            "newest.update_seq",
+            "newest.version",
+            "newest.update_dttm",
+            "sent.update_seq AS sent_update_seq",
+            "shown.*",
+        )
+        for entity, progress in kept.items()
+    )
+    return orders.unionByName(requests, allowMissingColumns=True)
+
+
+STREAM_SOURCE_UPDATES_SQL = f"""
+WITH {SALES_CTE.replace("f_cafe_ord", "order_update")},
+versions AS (
+    SELECT 'ORDER' AS entity, cafe_ord_dw_id::VARCHAR AS record_key,
+           update_seq, version, update_dttm
+    FROM (FROM order_update UNION ALL BY NAME FROM f_cafe_ord)
+    UNION
+    SELECT 'MERGE', merge_seq, update_seq, version, update_dttm
+    FROM (FROM merge_request_update UNION ALL BY NAME FROM dim_catering_member_merge)),
+ranked AS (
+    SELECT *, row_number() OVER downwards = 1 AS is_newest,
+           bool_and(update_seq IS NOT NULL) OVER downwards AS is_above_original
+    FROM versions
+    WINDOW downwards AS (
+        PARTITION BY entity, record_key
+        ORDER BY update_dttm DESC NULLS LAST, version DESC NULLS LAST, update_seq DESC NULLS LAST)
+    QUALIFY count(update_seq) OVER (PARTITION BY entity, record_key) > 0),
+acceptable AS (
+    SELECT 'ORDER' AS entity, update_seq, cust_acct, tot_txn_usd_amt AS amount, NULL AS status
+    FROM sales
+    WHERE store_nbr::VARCHAR IN (SELECT external_id FROM crm_record WHERE object_type = 'CAFE')
+    UNION
+    SELECT 'MERGE', update_seq, NULL, NULL, {PUBLISHED_STATUS} FROM merge_request_update),
+sent AS (
+    FROM ranked JOIN acceptable USING (entity, update_seq) WHERE is_above_original
+    QUALIFY 1 = row_number() OVER (
+        PARTITION BY entity, record_key ORDER BY update_dttm DESC, version DESC, update_seq DESC))
+SELECT entity, record_key, n.update_seq, n.version, n.update_dttm,
+       s.update_seq AS sent_update_seq, cust_acct, amount, status
+FROM ranked n LEFT JOIN sent s USING (entity, record_key) WHERE n.is_newest"""
+
+
 def stream_placeholder_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the real customer of placeholder sales as they arrive, with the state of each."""
     store = new_store(spark, data_dir)
@@ -142,7 +195,7 @@ def stream_error_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the CRM's replies, and return the records that are currently failing."""
     store = new_store(spark, data_dir)
     monitors.watch_failing_records(store, ONCE).awaitTermination()
-    return store.read(monitors.FAILING_RECORDS)
+    return store.read(monitors.FAILING_RECORDS).drop("bucket")
 
 
 STREAM_ERROR_LEDGER_SQL = """

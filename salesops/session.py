@@ -5,12 +5,13 @@ from collections.abc import Mapping
 from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
+_SPLIT_SETTING = "spark.sql.adaptive.forceOptimizeSkewedJoin"
+
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Splitting a hot key is worth an extra shuffle: one customer can hold a third of the orders.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    _SPLIT_SETTING: "true",
     # Recording the Python call site of every column expression costs milliseconds apiece.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -22,3 +23,12 @@ def get_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return the running session, or start one with the recommended settings and `settings`."""
     conf = SparkConf().setAll(list({**RECOMMENDED_SETTINGS, **(settings or {})}.items()))
     return SparkSession.builder.config(conf=conf).appName("salesops").getOrCreate()
+
+
+def split_hot_joins(spark: SparkSession) -> None:
+    """Have Spark split a hot join key even at the cost of a shuffle, unless the caller has chosen.
+
+    That is worth it here, where one customer can hold a third of the orders.
+    """
+    if spark.conf.get(_SPLIT_SETTING, None) is None:
+        spark.conf.set(_SPLIT_SETTING, "true")

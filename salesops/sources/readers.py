@@ -7,6 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.types import StructType
 
+from salesops.session import split_hot_joins
 from salesops.sources.files import SharedPath
 from salesops.sources.tables import CAFES, LOOKUP, MEMBERS, Table
 
@@ -43,6 +44,7 @@ class FolderSource(Reader):
         self.spark = spark
         self.folder = str(folder).rstrip("/")
         self.files_per_batch = files_per_batch
+        split_hot_joins(spark)
 
     def read(self, table: Table) -> DataFrame:
         return _selected(self.spark.read.schema(table.schema).parquet(self._path(table)), table)

@@ -8,6 +8,7 @@ import re
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from typing import Any
 from uuid import uuid4
@@ -22,6 +23,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _written_to: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_made_in_block: ContextVar[list[DataFrame]] = ContextVar("made_in_block")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -54,6 +56,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     rows.write.parquet(path)
     table = spark.read.schema(rows.schema).parquet(path)
     _written_to[table] = path
+    _made_in_block.get([]).append(table)
     return table
 
 
@@ -70,6 +73,18 @@ def discard(*tables: DataFrame) -> None:
         SharedPath(table.sparkSession, _written_to.pop(table)).remove_folder()
 
 
+@contextmanager
+def discarded_afterwards() -> Iterator[None]:
+    """Discard all tables that the block materializes, so that a long-running process keeps none."""
+    made: list[DataFrame] = []
+    outside = _made_in_block.set(made)
+    try:
+        yield
+    finally:
+        _made_in_block.reset(outside)
+        discard(*(table for table in made if table in _written_to))
+
+
 @contextmanager
 def shuffles_released(spark: SparkSession) -> Iterator[None]:
     """Have Spark drop each query's shuffle files as it ends, not at some later garbage collection.

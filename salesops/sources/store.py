@@ -1,46 +1,47 @@
-"""The state folder: what the jobs have written, and when each of them last ran.
+"""The state folder: the tables as the jobs have left them, and when each job last ran.
 
-A job run writes plain Parquet to new folders and then publishes one small JSON file that names
-them. So all of its tables and its last-run time take effect together or not at all, and no
-file is ever overwritten or removed::
+A run writes the next state of its tables to new folders, and then one marker that names them. So
+its tables and its last-run time take effect together or not at all::
 
-    <state>/<table>/run=<id>/     rows written by one run
-    <state>/_published/<n>.json   the folders and last-run times in force after the n-th run
+    <state>/<table>/run=<id>/     plain files written by one run
+    <state>/_markers/<n>.json     the folders and last-run times in force; only the newest counts
 
-The source is never written to. Runs store only the rows they change, and `Store.read` lays
-these over the source by key, so correcting a few orders does not rewrite the whole fact table.
+A table that no job has written is read from the source, which is never written to. A large table
+is kept in parts, such as its business days, and a run rewrites only the parts that it touches.
+`jobs.intake.take_in_source` brings later changes of the source into what has been rewritten.
 """
 
 import json
 import logging
 import threading
-from collections import Counter
-from collections.abc import Iterable, Iterator, Mapping
+from collections import Counter, defaultdict
+from collections.abc import Iterator, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from copy import deepcopy
 from dataclasses import asdict
-from datetime import datetime
+from datetime import date, datetime
 from typing import Any, NamedTuple
 from uuid import uuid4
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Observation, Window
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from salesops.functions.text import is_among
 from salesops.operators.sizes import narrowed
 from salesops.sources.files import SharedPath
 from salesops.sources.readers import FolderSource, Reader
+from salesops.sources.scratch import materialize
 from salesops.sources.tables import Table
 
 logger = logging.getLogger(__name__)
 
-# A table's folders hold either its rows, or changes to lay over its rows.
-_ROWS, _CHANGES = "rows", "changes"
+# A run that would leave a table in more parts than this rewrites it whole.
+MOST_PARTS = 4096
 
-
-class ConcurrentRunError(RuntimeError):
-    """Another run published a table while this run was writing it."""
+Parts = Sequence[int | str | date | None] | None
+"""Values of a table's `part_column`. None stands for the whole table."""
 
 
 class LastRun(NamedTuple):
@@ -56,25 +57,36 @@ class Write(NamedTuple):
     """One folder that a run is writing."""
 
     table: Table
-    layer: str
-    starts_afresh: bool
     folder: str
     schema: str
+    is_appended: bool
+    parts: Parts
     written: Future
 
     def rows(self) -> DataFrame:
-        """Wait for the write, and read its rows back from storage."""
+        """Wait for the write, and read the rows that it changed back from storage."""
         return self.written.result()[0]
 
-    def count(self, which: str = "rows") -> int:
-        """Wait for the write, and return how many rows it stored, or one of its named counts."""
-        return self.written.result()[1][which]
+    def count(self) -> int:
+        """Wait for the write, and return how many rows it changed."""
+        return self.figure("row_count")
+
+    def figure(self, name: str) -> Any:
+        """Wait for the write, and return one of the aggregates that were asked of it."""
+        return self.written.result()[1][name]
+
+
+def in_parts(table: Table, parts: Parts) -> str:
+    """An SQL test for the rows of some of a table's parts."""
+    return "true" if parts is None else is_among(table.part_column, parts)
 
 
 class Store(Reader):
     """The source tables as the jobs have changed them, and the tables that the jobs made.
 
     Tables come from `source`, except those that `other_sources` assigns to a reader of their own.
+    Threads may share a store to run jobs that write different tables. If runs of two processes
+    overlap, the later one finds its marker's name taken and fails without any effect.
     """
 
     def __init__(
@@ -85,47 +97,56 @@ class Store(Reader):
         self.folder = str(folder).rstrip("/")
         self._other_sources = dict(other_sources or {})
         self._lock = threading.Lock()
+        self._number = 0
         self._state: dict[str, Any] = {"tables": {}, "jobs": {}}
-        newest = SharedPath(self.spark, f"{self.folder}/_published/*.json").last_match()
-        self._number = int(newest.removesuffix(".json")) - 1 if newest else 0
-        self._catch_up()
-
-    def read(self, table: Table) -> DataFrame:
-        entry = self._state["tables"].get(table.name, {})
-        if _ROWS in entry:
-            rows = self.scan(table, entry["schema"], entry[_ROWS])
-        elif table.source_name:
-            rows = self._other_sources.get(table, self.source).read(table)
-        elif entry:
-            return self.changed_rows(table)
+        self._load_marker()
+
+    def read(self, table: Table, after: Sequence[Write] = ()) -> DataFrame:
+        """The table's current rows, or its rows `after` some writes that are not published yet."""
+        entry = self._entry(table, after)
+        if entry is None:
+            return self.original(table)
+        if table.source_name and not entry["folders"]:
+            rest = self.original(table)
         else:
+            rest = self.scan(table, entry["schema"], entry["folders"])
+        if not entry["parts"]:
+            return rest
+        held = defaultdict(list)
+        for part, folder in entry["parts"]:
+            held[folder].append(part)
+        current = (f"run = '{name}' AND {in_parts(table, parts)}" for name, parts in held.items())
+        rewritten = self.scan(table, entry["schema"], list(held), " OR ".join(current))
+        rest = rest.where(f"NOT {in_parts(table, [part for part, _ in entry['parts']])}")
+        return rest.unionByName(rewritten)
+
+    def original(self, table: Table) -> DataFrame:
+        """The table as its source has it now."""
+        if not table.source_name:
             raise LookupError(f"No job has written {table.name} to {self.folder}")
-        if _CHANGES not in entry:
-            return rows
-        unchanged = rows.join(self.change_history(table), list(table.key), "left_anti")
-        return unchanged.unionByName(self.changed_rows(table))
-
-    def changed_rows(self, table: Table) -> DataFrame:
-        """The current state of just those rows that runs have amended."""
-        return self._latest_changes(table).where("NOT _deleted").drop("_change", "_deleted")
-
-    def change_history(self, table: Table) -> DataFrame:
-        """Every version of a row that runs have written. A higher `_change` is later."""
-        entry = self._state["tables"][table.name]
-        return self.scan(
-            table, f"{entry['schema']}, _change INT, _deleted BOOLEAN", entry[_CHANGES]
-        )
+        return self._other_sources.get(table, self.source).read(table)
 
-    def scan(self, table: Table, schema: str, folders: list[str]) -> DataFrame:
+    def scan(self, table: Table, schema: str, folders: list[str], where: str = "true") -> DataFrame:
         """The rows in some of a table's run folders."""
         home = f"{self.folder}/{table.name}"
-        reader = self.spark.read.schema(schema).option("basePath", home)
-        return reader.load([f"{home}/{name}" for name in folders], table.file_format).drop("run")
+        reader = self.spark.read.option("basePath", home)
+        reader = reader if table.file_format == "text" else reader.schema(schema)
+        rows = reader.load([f"{home}/run={name}" for name in folders], table.file_format)
+        # Where there is no file, Spark has no path to take these columns from.
+        if lacking := [name for name in ("run", *table.partition_by) if name not in rows.columns]:
+            rows = rows.withColumns(dict.fromkeys(lacking, F.lit(None)))
+        return rows.where(where).drop("run")
 
     def has(self, table: Table) -> bool:
         """Whether any run has written to the table."""
         return table.name in self._state["tables"]
 
+    def parts_of(self, table: Table, rows: DataFrame) -> Parts:
+        """The parts of a table that a run has to rewrite in order to change `rows`."""
+        found = [row[0] for row in rows.select(table.part_column).distinct().head(MOST_PARTS + 1)]
+        held = self._state["tables"].get(table.name, {}).get("parts", ())
+        return found if len({*map(_plain, found), *dict(held)}) <= MOST_PARTS else None
+
     def unseen(self, rows: DataFrame, log: Table, where: str = "true") -> DataFrame:
         """The `rows` whose key is on none of the rows of `log` that satisfy `where`."""
         if not self.has(log):
@@ -138,6 +159,11 @@ class Store(Reader):
         time, previous = (text and datetime.fromisoformat(text) for text in stored[:2])
         return stored._replace(time=time, previous_time=previous)
 
+    def first_run_time(self) -> datetime | None:
+        """The time of the first run that wrote anything: the source was current up to then."""
+        text = self._state.get("first_run_time")
+        return text and datetime.fromisoformat(text)
+
     def has_run(self, job: str, now: datetime) -> bool:
         """Whether the job has completed its run of `now`, or a later one."""
         last = self.last_run(job).time
@@ -150,27 +176,35 @@ class Store(Reader):
 
     @contextmanager
     def run(self, job: str, now: datetime | None = None, batch_id: int = -1) -> Iterator["Run"]:
-        """Collect the writes of one job run, and publish them if the block ends normally.
+        """Collect the writes of one job run, and write its marker if the block ends normally.
 
         `now` becomes the job's last-run time; without it, the stored times stay as they are.
         """
         with self._lock:
-            tables_at_start = self._catch_up()["tables"]
+            self._load_marker()
             name = f"{job}-{self._number}"
         with ThreadPoolExecutor() as pool:
-            run = Run(self, name, pool, tables_at_start)
+            run = Run(self, name, pool)
             yield run
+        rows_written: Counter[str] = Counter()
+        for write in run.writes:
+            rows_written[write.table.name] += write.count()
         with self._lock:
-            state = deepcopy(self._catch_up())
-            for table in {write.table.name for write in run.writes}:
-                if state["tables"].get(table) != tables_at_start.get(table):
-                    raise ConcurrentRunError(f"{table} changed while {job} was running")
-            _record(state, run.writes, job, now, batch_id)
-            text = json.dumps(state)
-            self._published(self._number + 1).create_text(text)
-            self._number, self._state = self._number + 1, json.loads(text)
+            state = deepcopy(self._state)
+            for table in {write.table for write in run.writes}:
+                state["tables"][table.name] = self._entry(table, run.writes)
+            record = state["jobs"].setdefault(job, {})
+            record["batch_id"] = batch_id
+            if run.writes:
+                record["rows_written"] = dict(rows_written)
+            if now is not None and run.writes:
+                state.setdefault("first_run_time", now.isoformat())
+            if now is not None and now.isoformat() != record.get("time"):
+                record.update(time=now.isoformat(), previous_time=record.get("time"))
+            self._marker(f"{self._number + 1:012d}.json").create_text(json.dumps(state))
+            self._number, self._state = self._number + 1, state
         if run.writes:
-            logger.info("%s wrote %s", job, self.last_run(job).rows_written)
+            logger.info("%s wrote %s", job, dict(rows_written))
 
     def written_tables(self) -> dict[str, Table]:
         """All tables that runs have written to, by name."""
@@ -179,131 +213,118 @@ class Store(Reader):
     def folders_in_use(self) -> list[str]:
         """The run folders that make up the tables now. All others are free to be cleared away."""
         return [
-            f"{self.folder}/{name}/{folder}"
+            f"{self.folder}/{name}/run={folder}"
             for name, entry in self._state["tables"].items()
-            for folder in _folders(entry)
+            for folder in sorted({*entry["folders"], *dict(entry["parts"]).values()})
         ]
 
-    def compact(self, names: Iterable[str] | None = None) -> None:
-        """Rewrite the named tables, or all, from several run folders into one. No row changes."""
-        with self.run("compact") as run:
-            tables = self.written_tables()
-            for name in tables if names is None else names:
-                table = tables[name]
-                entry = self._state["tables"][name]
-                if len(_folders(entry)) > 1 and _ROWS in entry:
-                    run.replace(table, self.read(table))
-                elif len(_folders(entry)) > 1:
-                    folded = self._latest_changes(table).withColumn("_change", F.lit(0))
-                    run.start(table, _CHANGES, folded, starts_afresh=True)
-
-    def _latest_changes(self, table: Table) -> DataFrame:
-        changes = self.change_history(table)
-        if len(self._state["tables"][table.name][_CHANGES]) == 1:
-            return changes
-        # A key occurs at most once in each folder, so these windows stay small.
-        place = F.row_number().over(Window.partitionBy(*table.key).orderBy(F.desc("_change")))
-        return changes.withColumn("_place", place).where("_place = 1").drop("_place")
-
-    def _published(self, number: int) -> SharedPath:
-        return SharedPath(self.spark, f"{self.folder}/_published/{number:012d}.json")
-
-    def _catch_up(self) -> dict[str, Any]:
-        """Take on what other processes have published, and return the state in force."""
-        known = self._number
-        while self._published(self._number + 1).is_file():
-            self._number += 1
-        if self._number > known:
-            self._state = json.loads(self._published(self._number).read_text())
-        return self._state
-
-
-class Run:
+    def _entry(self, table: Table, writes: Sequence[Write]) -> dict[str, Any] | None:
+        """Where the table's rows lie after `writes`: some `parts`, and `folders` for the rest."""
+        entry = self._state["tables"].get(table.name)
+        for write in writes:
+            if write.table != table:
+                continue
+            write.written.result()
+            folders, parts = (entry["folders"], dict(entry["parts"])) if entry else ([], {})
+            if write.is_appended:
+                folders = [*folders, write.folder]
+            elif write.parts is None:
+                folders, parts = [write.folder], {}
+            else:
+                parts |= dict.fromkeys(map(_plain, write.parts), write.folder)
+            entry = {"folders": folders, "parts": list(parts.items())}
+            entry |= {"table": asdict(table), "schema": write.schema}
+        return entry
+
+    def _marker(self, name: str) -> SharedPath:
+        return SharedPath(self.spark, f"{self.folder}/_markers/{name}")
+
+    def _load_marker(self) -> None:
+        newest = self._marker("*.json").last_match()
+        if newest and (number := int(newest.removesuffix(".json"))) > self._number:
+            self._number, self._state = number, json.loads(self._marker(newest).read_text())
+
+
+class Run(Reader):
     """The writes of one job run. Each starts at once and runs alongside the others."""
 
-    def __init__(self, store: Store, name: str, pool: ThreadPoolExecutor, tables: dict[str, Any]):
+    def __init__(self, store: Store, name: str, pool: ThreadPoolExecutor):
         self.store = store
+        self.spark = store.spark
         self.writes: list[Write] = []
         self._pool = pool
-        self._tables = tables
         self._name = name
 
+    def read(self, table: Table) -> DataFrame:
+        """The table with what this run has written to it so far."""
+        return self.store.read(table, self.writes)
+
     def next_label(self) -> str:
         """A name for what the next write holds, unlike that of any published write."""
         return f"{self._name}-{len(self.writes)}"
 
-    def replace(self, table: Table, rows: DataFrame) -> Write:
-        """Make `rows` the whole table."""
-        return self.start(table, _ROWS, rows, starts_afresh=True)
+    def append(self, table: Table, rows: DataFrame, **figures: str) -> Write:
+        """Add `rows` to a log, and compute the named SQL aggregates in the same pass."""
+        return self._write(table, rows, figures, is_appended=True)
 
-    def append(self, table: Table, rows: DataFrame, **counts: str) -> Write:
-        """Add `rows` to a table made by jobs, and count those that pass each SQL test given."""
-        return self.start(table, _ROWS, rows, counts=counts)
+    def replace(self, table: Table, rows: DataFrame, parts: Parts = None, **figures: str) -> Write:
+        """Make `rows` the whole table, or the whole of some `parts`.
 
-    def amend(self, table: Table, rows: DataFrame) -> Write:
-        """Put complete `rows`, one for each key, in place of the rows with their key, if any."""
-        return self._change(table, rows, deleted=False)
-
-    def delete(self, table: Table, rows: DataFrame) -> Write:
-        """Take the rows with the keys of `rows` out of a source table."""
-        return self._change(table, rows.select(*table.key, *table.partition_by), deleted=True)
-
-    def start(
+        If they have a column `is_changed`, the write reports only the rows where it is true.
+        """
+        if table.part_column and (parts is None or len(parts) > 1):
+            # With few parts in a file, its statistics let a scan for other parts skip it.
+            rows = rows.hint("rebalance", table.part_column).sortWithinPartitions(table.part_column)
+        return self._write(table, rows, figures, parts=parts)
+
+    def amend(self, table: Table, rows: DataFrame, without: DataFrame | None = None) -> Write:
+        """Write the next state: with complete `rows`, one for each key, and `without` some keys."""
+        key, parts = list(table.key), None
+        rows = materialize(rows) if table.part_column else rows
+        has_rows = table.source_name or self.store.has(table)
+        stored = self.read(table) if has_rows else rows.where("false")
+        leaving = rows.select(*key)
+        if without is not None:
+            leaving = leaving.union(without.select(*key))
+        if table.part_column:
+            touched = stored.join(leaving, key, "left_semi").unionByName(rows, True)
+            parts = self.store.parts_of(table, touched)
+        kept = stored.where(in_parts(table, parts)).join(leaving, key, "left_anti")
+        changed = rows.withColumn("is_changed", F.lit(True))
+        return self.replace(table, changed.unionByName(kept, allowMissingColumns=True), parts)
+
+    def _write(
         self,
         table: Table,
-        layer: str,
         rows: DataFrame,
-        starts_afresh: bool = False,
-        counts: Mapping[str, str] | None = None,
+        figures: Mapping[str, str],
+        is_appended: bool = False,
+        parts: Parts = None,
     ) -> Write:
-        """Begin to write `rows` to a new folder in one layer of the table."""
-        folder = f"run=r{uuid4().hex}"
-        schema = rows.drop("_change", "_deleted").schema.toDDL()
+        folder = f"r{uuid4().hex}"
+        reported = "is_changed" if "is_changed" in rows.columns else "true"
 
         def save() -> tuple[DataFrame, dict[str, int]]:
             counted = Observation()
-            tests = {"rows": "true", **(counts or {})}
-            figures = (F.expr(f"count_if({test}) AS {name}") for name, test in tests.items())
-            path = f"{self.store.folder}/{table.name}/{folder}"
-            writer = rows.observe(counted, *figures).write
+            wanted = {"row_count": f"count_if({reported})", **figures}
+            columns = (F.expr(f"{figure} AS {name}") for name, figure in wanted.items())
+            path = f"{self.store.folder}/{table.name}/run={folder}"
+            writer = rows.observe(counted, *columns).write
             writer.save(path, table.file_format, partitionBy=list(table.partition_by))
-            return self.store.scan(table, schema, [folder]), counted.get
+            stored = self.store.scan(table, rows.schema.toDDL(), [folder], reported)
+            return stored.drop("is_changed"), counted.get
 
-        written = self._pool.submit(inheritable_thread_target(self.store.spark)(save))
-        write = Write(table, layer, starts_afresh, folder, table.schema or schema, written)
+        written = self._pool.submit(inheritable_thread_target(self.spark)(save))
+        schema = table.schema or rows.drop("is_changed").schema.toDDL()
+        write = Write(table, folder, schema, is_appended, parts, written)
         self.writes.append(write)
         return write
 
-    def _change(self, table: Table, rows: DataFrame, deleted: bool) -> Write:
-        number = len(self._tables.get(table.name, {}).get(_CHANGES, ()))
-        number += sum(write.table == table for write in self.writes)
-        marked = rows.selectExpr("*", f"{number} AS _change", f"{deleted} AS _deleted")
-        return self.start(table, _CHANGES, marked)
-
 
 def _table(fields: dict[str, Any]) -> Table:
-    tuples = {name: tuple(fields[name]) for name in ("key", "partition_by")}
+    tuples = {name: tuple(fields[name]) for name in ("key", "partition_by", "stamp")}
     return Table(**fields | tuples)
 
 
-def _folders(entry: dict[str, Any]) -> list[str]:
-    return entry.get(_ROWS, []) + entry.get(_CHANGES, [])
-
-
-def _record(
-    state: dict[str, Any], writes: list[Write], job: str, now: datetime | None, batch_id: int
-) -> None:
-    """Enter a run into the state that is about to be published. Raises if a write failed."""
-    rows_written: Counter[str] = Counter()
-    for write in writes:
-        name = write.table.name
-        rows_written[name] += write.count()
-        if write.starts_afresh or name not in state["tables"]:
-            state["tables"][name] = {"table": asdict(write.table), "schema": write.schema}
-        state["tables"][name].setdefault(write.layer, []).append(write.folder)
-    record = state["jobs"].setdefault(job, {})
-    record["batch_id"] = batch_id
-    if writes:
-        record["rows_written"] = dict(rows_written)
-    if now is not None and now.isoformat() != record.get("time"):
-        record.update(time=now.isoformat(), previous_time=record.get("time"))
+def _plain(part: int | str | date | None) -> int | str | None:
+    return part.isoformat() if isinstance(part, date) else part

@@ -1,6 +1,7 @@
 """The tables of the warehouse, the CRM and the queues between them, with declared schemas."""
 
 from dataclasses import dataclass, replace
+from typing import Any
 
 ORDER_ID = "cafe_ord_dw_id"
 LINE_ID = "cafe_ord_line_item_dw_id"
@@ -17,6 +18,9 @@ class Table:
 
     Tables with a `source_name` start out as the rows of that source table that satisfy
     `selector`. The others are made by jobs and take their schema from the rows written.
+
+    `stamp` names the columns by which a later version of a row outranks an earlier one. A table
+    with a `part_column` is rewritten only for those values of it that a run touches.
     """
 
     name: str
@@ -26,11 +30,15 @@ class Table:
     selector: str | None = None
     partition_by: tuple[str, ...] = ()
     file_format: str = "parquet"
+    stamp: tuple[str, ...] = ()
+    part_column: str | None = None
+
 
+def _source(name: str, key: str | None, schema: str, **more: Any) -> Table:
+    return Table(name, " ".join(schema.split()), (key,) if key else (), source_name=name, **more)
 
-def _source(name: str, key: str | None, schema: str) -> Table:
-    return Table(name, " ".join(schema.split()), (key,) if key else (), source_name=name)
 
+_WAREHOUSE_STAMP = ("update_dttm", "version")
 
 ORDERS = _source(
     "f_cafe_ord",
@@ -49,6 +57,8 @@ ORDERS = _source(
     tax_loc_amt DECIMAL(18,2), srvc_chg_loc_amt DECIMAL(18,2), tip_loc_amt DECIMAL(18,2),
     net_loc_amt DECIMAL(18,2)
     """,
+    stamp=_WAREHOUSE_STAMP,
+    part_column="day_dw_id",
 )
 
 LINES = _source(
@@ -60,6 +70,8 @@ LINES = _source(
     std_ord_status_dw_id BIGINT, ord_dest_dw_id BIGINT, disc_loc_amt DECIMAL(18,2),
     update_dttm TIMESTAMP_NTZ, version BIGINT
     """,
+    stamp=_WAREHOUSE_STAMP,
+    part_column="day_dw_id",
 )
 
 MEMBERS = _source(
@@ -69,6 +81,7 @@ MEMBERS = _source(
     catering_member_dw_id BIGINT, catering_member_dw_id_xref BIGINT, catering_cust_nbr BIGINT,
     hub_cust_id STRING, update_dttm TIMESTAMP_NTZ, version BIGINT
     """,
+    stamp=_WAREHOUSE_STAMP,
 )
 
 CAFES = _source(
@@ -104,6 +117,7 @@ MERGE_QUEUE = _source(
     merge_seq STRING, old_catering_cust_nbr BIGINT, new_catering_cust_nbr BIGINT, status STRING,
     insert_dttm TIMESTAMP_NTZ, update_dttm TIMESTAMP_NTZ, version BIGINT, load_dw_id BIGINT
     """,
+    stamp=_WAREHOUSE_STAMP,
 )
 
 CRM_RECORDS = _source(
@@ -116,6 +130,7 @@ CRM_RECORDS = _source(
     average_num_orders_ytd DECIMAL(18,2), was_updated_in_crm BOOLEAN,
     last_modified_date TIMESTAMP_NTZ
     """,
+    stamp=("last_modified_date",),
 )
 
 ADDITIONAL_CONTACT_SLOTS = range(1, 5)
@@ -148,29 +163,49 @@ CHARGE_ACCOUNTS = _source(
     """,
 )
 
+_ADDRESSES = """addresses ARRAY<STRUCT<
+    customer_hub_id: STRING, crm_id: STRING, is_delete: BOOLEAN, street: STRING>>"""
+
 CHANGES = _source(
     "change_record",
     "change_seq",
-    """
+    f"""
     change_seq BIGINT, kind STRING, changed_dttm TIMESTAMP_NTZ, crm_id STRING, external_id STRING,
     ccd_account_number BIGINT, merged_account_number BIGINT, client_type STRING,
-    first_name STRING, last_name STRING,
-    addresses ARRAY<STRUCT<
-        customer_hub_id: STRING, crm_id: STRING, is_delete: BOOLEAN, street: STRING>>,
+    first_name STRING, last_name STRING, {_ADDRESSES},
     activity_date DATE, call_type STRING, subject STRING, business_dt STRING, order_date DATE,
     store_nbr BIGINT, pos_ord_nbr BIGINT, cafe_ord_dw_id BIGINT, dest_to STRING,
     amount DECIMAL(18,2), sf_processed_flag INT, edw_processed_flag INT
     """,
 )
 
-# `result_seq` is added by this library: the CRM reply that stored the entry, where there was one.
+# Later deliveries: whole orders and merge requests after a change, and more of the change feed.
+ORDER_UPDATES = _source("order_update", "update_seq", f"update_seq BIGINT, {ORDERS.schema}")
+REQUEST_UPDATES = _source(
+    "merge_request_update", "update_seq", f"update_seq BIGINT, {MERGE_QUEUE.schema}"
+)
+NEXT_CHANGES = _source("next_change_record", "change_seq", CHANGES.schema)
+
+# This library adds two columns. `result_seq` is the CRM reply that stored the entry, where there
+# was one, and `payload` the whole of what the failed write tried to send, as JSON.
 LEDGER = _source(
     "sync_error",
     "error_id",
     """
     error_id BIGINT, entity STRING, record_key STRING, status_code STRING, message STRING,
     origin STRING, error_type STRING, stored_dttm TIMESTAMP_NTZ, store_nbr BIGINT,
-    cust_acct BIGINT, transaction_dt DATE, amount DECIMAL(18,2), result_seq BIGINT
+    cust_acct BIGINT, transaction_dt DATE, amount DECIMAL(18,2), result_seq BIGINT, payload STRING
+    """,
+    part_column="entity",
+)
+
+LEDGER_PAYLOADS = _source(
+    "sync_error_payload",
+    "error_id",
+    f"""
+    error_id BIGINT, crm_id STRING, external_id STRING, ccd_account_number BIGINT,
+    client_type STRING, first_name STRING, last_name STRING, {_ADDRESSES},
+    activity_date DATE, call_type STRING, subject STRING
     """,
 )
 
@@ -216,3 +251,14 @@ CRM_BONUS_LOGS = _crm("crm_bonus_log", "BONUS_LOG")
 CRM_CAFES = replace(
     _crm("crm_cafe", "CAFE"), schema=f"{CRM_RECORDS.schema}, catering_coordinators STRING"
 )
+CRM_TABLES = (
+    CRM_SALES,
+    CRM_DISCOUNTS,
+    CRM_MERGES,
+    CRM_CLIENTS,
+    CRM_ADDRESSES,
+    CRM_ACTIVITIES,
+    CRM_BONUS_PERIODS,
+    CRM_BONUS_LOGS,
+    CRM_CAFES,
+)

@@ -7,6 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from salesops.sources.scratch import discarded_afterwards
 from salesops.sources.store import Run, Store
 
 
@@ -15,13 +16,11 @@ class Pace:
     """How a stream runs.
 
     With an `interval` such as "1 minute" it polls until it is stopped; without one it works off
-    what has arrived and ends. `clock` gives the time that is stamped on changed rows. Each batch
-    adds folders to the stream's tables, which are compacted after every `compact_every` batches.
+    what has arrived and ends. `clock` gives the time that is stamped on changed rows.
     """
 
     interval: str | None = None
     clock: Callable[[], datetime] = datetime.now
-    compact_every: int = 200
 
 
 def start(
@@ -35,10 +34,8 @@ def start(
 
     def once(batch: DataFrame, batch_id: int) -> None:
         if batch_id > store.last_run(name).batch_id:
-            with store.run(name, batch_id=batch_id) as run:
+            with discarded_afterwards(), store.run(name, batch_id=batch_id) as run:
                 handle(run, batch)
-            if (batch_id + 1) % pace.compact_every == 0:
-                store.compact(store.last_run(name).rows_written)
         else:
             # A streaming aggregate only saves its state if the batch is read to its end.
             batch.write.format("noop").mode("append").save()

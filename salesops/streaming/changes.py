@@ -3,18 +3,18 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from salesops.functions.dates import parse_day
 from salesops.jobs.corrections import apply_requests
+from salesops.jobs.intake import take_in_days, take_in_newer
 from salesops.jobs.merges import push_statuses
 from salesops.operators.batches import Writer
 from salesops.operators.keyed import latest, once_each
-from salesops.operators.sizes import narrowed
 from salesops.plans import corrections
 from salesops.sources.store import Run, Store
 from salesops.sources.tables import CHANGES, MERGE_QUEUE, Table
 from salesops.streaming.batches import Pace, start
 
 DISTINCT_CHANGES = Table("distinct_change", key=("change_seq",))
-PUBLISHED_REQUESTS = Table("published_merge_request", key=("merge_seq",))
 
 
 def deduplicate_changes(store: Store, pace: Pace = Pace()) -> StreamingQuery:
@@ -35,7 +35,9 @@ def correct_accounts(store: Store, pace: Pace = Pace(), load_id: int = 0) -> Str
     """Apply account corrections of both kinds to orders and lines as they arrive, once each."""
 
     def handle(run: Run, batch: DataFrame) -> None:
-        apply_requests(run, batch, pace.clock(), load_id, corrections.BOTH_KINDS)
+        now = pace.clock()
+        take_in_days(run, batch.select(parse_day("business_dt").alias("business_day")), now)
+        apply_requests(run, batch, now, load_id, corrections.BOTH_KINDS)
 
     requests = corrections.requests_in(store.source.stream(CHANGES))
     return start(store, "stream_account_corrections", requests, handle, pace)
@@ -44,15 +46,15 @@ def correct_accounts(store: Store, pace: Pace = Pace(), load_id: int = 0) -> Str
 def publish_merge_statuses(
     store: Store, pace: Pace = Pace(), writer: Writer | None = None
 ) -> StreamingQuery:
-    """Upsert each merge request's status into the CRM, unless a later version is there already."""
+    """Publish the status of each merge request whose row arrives in the source's queue.
+
+    As in the batch job, the status is that of the stored queue, which first takes in the row if it
+    is newer. So an old row never sets back what a later one, or a merge run, has brought about.
+    """
 
     def handle(run: Run, batch: DataFrame) -> None:
-        due = latest(batch, ["merge_seq"], "version", "update_dttm")
-        if store.has(PUBLISHED_REQUESTS):
-            published = store.read(PUBLISHED_REQUESTS).selectExpr("merge_seq", "version AS shown")
-            due = due.join(narrowed(published, batch, ["merge_seq"]), "merge_seq", "left")
-            due = due.where("shown IS NULL OR version >= shown").drop("shown")
-        push_statuses(run, run.amend(PUBLISHED_REQUESTS, due).rows(), pace.clock(), writer)
-
-    queue = store.source.stream(MERGE_QUEUE).select("merge_seq", "status", "version", "update_dttm")
-    return start(store, "stream_merge_status_sync", queue, handle, pace)
+        take_in_newer(run, MERGE_QUEUE, batch)
+        named = run.read(MERGE_QUEUE).join(batch, "merge_seq", "left_semi")
+        push_statuses(run, latest(named, ["merge_seq"], *MERGE_QUEUE.stamp), pace.clock(), writer)
+
+    return start(store, "stream_merge_status_sync", store.source.stream(MERGE_QUEUE), handle, pace)

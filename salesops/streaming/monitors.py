@@ -8,15 +8,18 @@ from pyspark.sql.streaming import StreamingQuery
 
 from salesops.operators.keyed import per_key
 from salesops.plans import ledger
-from salesops.sources.store import Run, Store
+from salesops.sources.scratch import materialize_with
+from salesops.sources.store import MOST_PARTS, Run, Store, in_parts
 from salesops.sources.tables import CRM_SALES, REPLIES, Table
 from salesops.streaming.batches import Pace, start
 
 LATEST_SALES = Table("cafe_latest_sale", key=("cafe_id",))
 FAILURE_RATES = Table("delivery_failure_rate", key=("entity", "window_start"))
-LAST_SUCCESSES = Table("last_success", key=ledger.KEY)
-OPEN_FAILURES = Table("open_failure")
-FAILING_RECORDS = Table("failing_record")
+LAST_SUCCESSES = Table("last_success", part_column="bucket")
+OPEN_FAILURES = Table("open_failure", part_column="bucket")
+FAILING_RECORDS = Table("failing_record", part_column="bucket")
+
+_KEY_BUCKET = f"pmod(xxhash64(entity, record_key), {MOST_PARTS // 4})"
 
 
 def watch_cafe_sales(
@@ -46,20 +49,27 @@ def watch_failing_records(store: Store, pace: Pace = Pace()) -> StreamingQuery:
 
     Replies come out of order. So each key's last success is remembered, to keep a late failure
     from reopening it, and open failures are kept as rows, since a late success closes only some.
+    A batch rewrites only the buckets of keys that it names.
     """
 
     def handle(run: Run, batch: DataFrame) -> None:
-        successes = batch.where("success").selectExpr(*ledger.KEY, "result_seq AS last_success")
-        failures = batch
-        if store.has(LAST_SUCCESSES):
-            named = batch.select(*ledger.KEY).distinct()
-            known = ledger.join_on_key(store.read(LAST_SUCCESSES), named, "left_semi")
-            successes = successes.unionByName(known)
-            failures = batch.unionByName(store.read(OPEN_FAILURES))
-        highest = per_key(successes, ledger.KEY, "max(last_success) AS last_success")
-        last_successes = run.amend(LAST_SUCCESSES, highest).rows()
-        still_open = run.replace(OPEN_FAILURES, ledger.open_failures(failures, last_successes))
-        run.replace(FAILING_RECORDS, ledger.failing_records(still_open.rows()))
+        batch = batch.withColumn("bucket", F.expr(_KEY_BUCKET))
+        batch, named = materialize_with(batch, buckets="collect_set(bucket)")
+        buckets = named["buckets"]
+
+        def with_stored(table: Table, rows: DataFrame) -> DataFrame:
+            if not store.has(table):
+                return rows
+            return rows.unionByName(store.read(table).where(in_parts(table, buckets)))
+
+        key = [*ledger.KEY, "bucket"]
+        successes = batch.where("success").selectExpr(*key, "result_seq AS last_success")
+        successes = with_stored(LAST_SUCCESSES, successes)
+        highest = per_key(successes, key, "max(last_success) AS last_success")
+        last_successes = run.replace(LAST_SUCCESSES, highest, buckets).rows().drop("bucket")
+        still_open = ledger.open_failures(with_stored(OPEN_FAILURES, batch), last_successes)
+        failing = ledger.failing_records(run.replace(OPEN_FAILURES, still_open, buckets).rows())
+        run.replace(FAILING_RECORDS, failing.withColumn("bucket", F.expr(_KEY_BUCKET)), buckets)
 
     replies = ledger.decisive_replies(store.source.stream(REPLIES))
     return start(store, "stream_error_ledger", replies, handle, pace)

@@ -4,18 +4,24 @@ Filters and projections run in the stream itself, where they reach the file scan
 in each batch, where they see the dimensions as they are then. An order or line arrives once.
 """
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from salesops.jobs.corrections import write_corrected_facts
+from salesops.jobs.intake import take_in_days
 from salesops.jobs.sales import as_payloads, push_sales
 from salesops.operators.batches import BATCH_SIZE, Writer
 from salesops.operators.sizes import narrowed
-from salesops.plans import discounts, lookups, placeholders
+from salesops.plans import corrections, discounts, lookups, placeholders
 from salesops.plans.changes import BY_ORDER
 from salesops.plans.sales import IN_CATERING_SEGMENT, catering_sales
 from salesops.sources.readers import Dimensions
-from salesops.sources.store import Run, Store
-from salesops.sources.tables import LINES, MEMBERS, ORDERS, Table
+from salesops.sources.scratch import materialize, materialize_with
+from salesops.sources.store import Run, Store, in_parts
+from salesops.sources.tables import LINES, MEMBER, ORDER_ID, ORDERS, Table
 from salesops.streaming.batches import Pace, start
 
 SALE_REPLIES = Table("streamed_sale_reply")
@@ -25,7 +31,7 @@ PLACEHOLDER_RESOLUTIONS = Table("placeholder_resolution")
 PLACEHOLDER_CORRECTIONS = Table("placeholder_correction_request")
 PLACEHOLDERS_TO_REVIEW = Table("placeholder_review")
 
-ARRIVALS = Table("discount_pairing_arrival", partition_by=("side",))
+ARRIVALS = Table("discount_pairing_arrival", part_column="update_day")
 RELEASED_DISCOUNTS = Table("released_discount")
 
 # The columns that decide whether an order is a catering sale.
@@ -45,44 +51,63 @@ def sync_sales(store: Store, pace: Pace = Pace(), writer: Writer | None = None)
     """Upsert arriving catering sales into the CRM, and keep the rejected ones in the ledger."""
 
     def handle(run: Run, batch: DataFrame) -> None:
-        payloads = as_payloads(catering_sales(batch, _dimensions(store, batch)))
+        payloads = as_payloads(catering_sales(batch, _dimensions(store, batch)), writer is not None)
         pushed = push_sales(run, SALE_REPLIES, payloads, pace.clock(), writer, [BATCH_SIZE])
-        run.append(
-            SALE_OUTCOMES, pushed.outcomes().select(*payloads.columns, "parent_id", "outcome")
-        )
+        outcomes = pushed.outcomes().select(*payloads.columns, "parent_id", "outcome")
+        run.append(SALE_OUTCOMES, outcomes.drop("payload"))
 
     orders = _orders(store, "pos_orig_close_dttm", "tot_txn_usd_amt")
+    if writer is not None:
+        orders = store.source.stream(ORDERS).where(IN_CATERING_SEGMENT)
     return start(store, "stream_catering_sales_sync", orders, handle, pace)
 
 
 def resolve_placeholders(store: Store, pace: Pace = Pace()) -> StreamingQuery:
-    """Turn placeholder sales with one hub member into correction requests, and park the rest."""
+    """Book placeholder sales with one hub member to that member, and park the rest for review.
+
+    The correction requests are kept with their result codes. A sale that someone has booked to
+    another customer in the meantime is left alone, and its request has no code.
+    """
 
     def handle(run: Run, batch: DataFrame) -> None:
-        sales = placeholders.hub_placeholder_sales(batch, store.dimensions())
+        dims, now = store.dimensions(), pace.clock()
+        sales = placeholders.hub_placeholder_sales(batch, dims)
         hub_ids = batch.withColumnRenamed("pos_cust_acct_id", "hub_cust_id")
-        members = narrowed(store.read(MEMBERS), hub_ids, ["hub_cust_id"])
-        found = placeholders.resolutions(sales, members)
+        found = placeholders.resolutions(sales, narrowed(dims.members, hub_ids, ["hub_cust_id"]))
         resolutions = run.append(PLACEHOLDER_RESOLUTIONS, found).rows()
-        requests = resolutions.where("state = 'resolved'").selectExpr(
+        run.append(PLACEHOLDERS_TO_REVIEW, resolutions.where("state <> 'resolved'"))
+
+        known = resolutions.where("state = 'resolved'")
+        requests = known.selectExpr(
+            "cafe_ord_dw_id AS change_seq",
             f"'{BY_ORDER}' AS kind",
             "CAST(business_day AS STRING) AS business_dt",
             "store_nbr",
             "cafe_ord_dw_id",
             "cust_acct AS ccd_account_number",
         )
-        run.append(PLACEHOLDER_CORRECTIONS, requests)
-        run.append(PLACEHOLDERS_TO_REVIEW, resolutions.where("state <> 'resolved'"))
+        resolved = corrections.resolve(requests, dims)
+        resolved, named = materialize_with(resolved, days=corrections.NAMED_DAYS)
+        take_in_days(run, known, now)
+        stored = run.read(ORDERS).where(in_parts(ORDERS, named["days"]))
+        unchanged = stored.join(batch, [ORDER_ID, MEMBER], "left_semi")
+        due = materialize(resolved.join(unchanged, ORDER_ID, "left_semi"))
+        coded = write_corrected_facts(run, due, named["days"], now, [BY_ORDER])
+        codes = coded.select("change_seq", "result_code")
+        run.append(PLACEHOLDER_CORRECTIONS, requests.join(codes, "change_seq", "left"))
 
     orders = _orders(store, "pos_cust_acct_id")
     return start(store, "stream_placeholder_resolution", orders, handle, pace)
 
 
-def release_discounts(store: Store, pace: Pace = Pace()) -> StreamingQuery:
+def release_discounts(
+    store: Store, pace: Pace = Pace(), forget_after: timedelta | None = None
+) -> StreamingQuery:
     """Append each tracked discount to `RELEASED_DISCOUNTS` once its sale has arrived too.
 
-    Either may come first, so both are remembered in `ARRIVALS`. A batch reads back only those
-    that were updated within the pairing window of its own rows.
+    Either may come first, so both are remembered in `ARRIVALS`, by the day of their update. A
+    batch reads back only the days within the pairing window of its own rows. By default a row may
+    be any time late. With `forget_after`, days that much older than the clock are let go.
     """
     orders = _orders(store, "grs_loc_amt", "update_dttm")
     lines = store.source.stream(LINES).select(
@@ -99,12 +124,20 @@ def release_discounts(store: Store, pace: Pace = Pace()) -> StreamingQuery:
         sales = catering_sales(batch.where("cafe_ord_line_item_dw_id IS NULL"), dims)
         valid = discounts.valid_discount_lines(batch, dims.lookup)
         tracked = discounts.with_codes(valid, lookups.tracked_discount_codes(dims.lookup))
-        new = run.append(ARRIVALS, _arrivals(sales, tracked)).rows()
-        pairs = _pairs(new, new)
+        new = materialize(_arrivals(sales, tracked))
+        days, pairs, kept = store.parts_of(ARRIVALS, new), _pairs(new, new), new
         if store.has(ARRIVALS):
             earlier = _near(store.read(ARRIVALS), new)
             pairs = pairs.union(_pairs(new, earlier)).union(_pairs(earlier, new))
+            kept = new.unionByName(store.read(ARRIVALS).where(in_parts(ARRIVALS, days)))
         run.append(RELEASED_DISCOUNTS, pairs)
+        run.replace(ARRIVALS, kept, days)
+        if forget_after is not None:
+            is_old = F.col("update_day") < (pace.clock() - forget_after).date()
+            remembered = run.read(ARRIVALS)
+            old_days = store.parts_of(ARRIVALS, remembered.where(is_old))
+            left = remembered.where(in_parts(ARRIVALS, old_days)).where(~is_old)
+            run.replace(ARRIVALS, left, old_days)
 
     both = orders.unionByName(lines, allowMissingColumns=True)
     return start(store, "stream_discounts_with_sales", both, handle, pace)

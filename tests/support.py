@@ -40,6 +40,10 @@ SOURCE_TABLES = {
     "changes": tables.CHANGES,
     "ledger": tables.LEDGER,
     "replies": tables.REPLIES,
+    "payloads": tables.LEDGER_PAYLOADS,
+    "order_updates": tables.ORDER_UPDATES,
+    "request_updates": tables.REQUEST_UPDATES,
+    "next_changes": tables.NEXT_CHANGES,
 }
 
 DAY = date(2025, 4, 20)
@@ -163,14 +167,18 @@ def write_tables(folder: Path, **rows: Rows) -> str:
     return str(folder)
 
 
-def run_sql(folder: str, sql: str) -> duckdb.DuckDBPyRelation:
-    """Run SQL in DuckDB, with the folder's tables as views."""
+def connect(folder: str, kind: str = "VIEW") -> duckdb.DuckDBPyConnection:
+    """An in-memory DuckDB with a view, or a table, for each of the folder's tables."""
     connection = duckdb.connect()
     for table in SOURCE_TABLES.values():
         path = Path(folder) / f"{table.name}.parquet"
         files = path / "*.parquet" if path.is_dir() else path
-        connection.execute(f"CREATE VIEW {table.name} AS FROM '{files}'")
-    return connection.sql(sql)
+        connection.execute(f"CREATE {kind} {table.name} AS FROM '{files}'")
+    return connection
+
+
+def run_sql(folder: str, sql: str) -> duckdb.DuckDBPyRelation:
+    return connect(folder).sql(sql)
 
 
 def bag(rows: Iterable[Sequence[Any]]) -> Counter:
@@ -201,6 +209,8 @@ def plan_of(rows: DataFrame) -> str:
 def treat_as_large(monkeypatch: pytest.MonkeyPatch) -> None:
     """Take the routes meant for large tables, with any key of a handful of rows being hot."""
     monkeypatch.setattr(skew, "HOT_KEY_ROWS", 6)
+    monkeypatch.setattr(skew, "HOT_TASK_SHARE", 0)
+    monkeypatch.setattr(skew, "_findings", {})
     monkeypatch.setattr(skew, "PROBE_SHARE", 1.0)
     monkeypatch.setattr(skew, "PROBE_FROM_BYTES", 0)
     monkeypatch.setattr(skew, "spark_broadcasts", lambda rows: False)

@@ -5,7 +5,6 @@ from decimal import Decimal
 from xml.etree import ElementTree
 
 from salesops.jobs import cafes as jobs
-from salesops.plans import no_sales
 from salesops.queries.defaults import NOW, RECIPIENTS, TODAY
 from salesops.queries.no_sales import no_sales_report_message
 from salesops.sources.tables import CRM_CAFES, CRM_SALES, LEDGER
@@ -75,13 +74,3 @@ def test_the_outbox_gets_one_message_a_day_even_if_no_cafe_is_listed(store_of):
     outbox = store.read(jobs.OUTBOX)
     assert values(outbox, "report_date", "cafe_count") == [(YESTERDAY, 0), (TODAY, 0)]
     assert cells(outbox.first().body_html) == [HEADINGS]
-
-
-def test_a_very_long_list_goes_on_in_further_messages(store_of):
-    store = store_of(crm=[crm("CAFE", f"C{n}", name=f"N{n}", open_date=DAY) for n in range(5)])
-    listed = no_sales.cafes_without_sales(store.read(CRM_CAFES), store.read(CRM_SALES), TODAY)
-    messages = no_sales.report_messages(listed, TODAY, [], cafes_per_message=2)
-    names = [
-        [row[0] for row in cells(body)[1:]] for _, body in values(messages, "part", "body_html")
-    ]
-    assert names == [["N0", "N1"], ["N2", "N3"], ["N4"]]

@@ -7,7 +7,8 @@ from uuid import uuid4
 import pytest
 from pyspark.errors import PythonException
 
-from salesops.jobs.delivery import deliver_rows, rehearsal_writer, settle_replies
+from salesops.jobs.delivery import deliver_rows, settle_replies
+from salesops.jobs.stand_ins import rehearsal_writer
 from salesops.queries.defaults import NOW, SALES_CTE
 from salesops.queries.delivery import batched_delivery
 from salesops.sources.tables import LEDGER, Table

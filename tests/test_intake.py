@@ -75,7 +75,13 @@ def test_each_change_is_written_once_to_its_queue_or_to_quarantine(store_of):
         "area=quarantine/queue=unknown_kind",
     }
     queued = values(intake.queued_changes(store), "change_seq", "kind", "addresses.street")
-    assert queued == [(1, "MERGE", None), (2, "CLIENT", ["Made-up Street"]), (5, "MERGE", None)]
+    assert queued == [
+        (1, "MERGE", None),
+        (2, "CLIENT", ["Made-up Street"]),
+        (3, "MERGE", None),
+        (4, "merge", None),
+        (5, "MERGE", None),
+    ]
 
 
 def test_a_copy_that_stops_before_storing_its_time_loses_and_repeats_nothing(store_of):

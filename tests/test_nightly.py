@@ -9,7 +9,7 @@ from salesops.cli import main
 from salesops.jobs import cafes, merges, sales
 from salesops.jobs.audit import LOAD_AUDIT
 from salesops.jobs.nightly import STAGES, Night
-from salesops.queries.defaults import NOW, SYNC_DAYS
+from salesops.queries.defaults import NOW
 from salesops.sources.store import Store
 from salesops.sources.tables import CRM_CLIENTS, CRM_MERGES, CRM_SALES, LEDGER, LINES, ORDERS
 from tests.support import DAY, cafe, change, crm, day_id, line, member, order, values
@@ -73,7 +73,7 @@ def test_a_job_sends_through_the_writer_given_for_it(store_of):
         return [(False, "READ_ONLY", None)] * len(batch)
 
     store = store_of(lines=[line(1, 1)])
-    night = Night(store, NOW, SYNC_DAYS, load_id=1, writers={"discount_sync_job": refusing})
+    night = Night(store, NOW, load_id=1, writers={"discount_sync_job": refusing})
     night.jobs()["discount_sync_job"]()
     assert values(store.read(LEDGER), "record_key", "status_code") == [("1-D1", "READ_ONLY")]
 
@@ -90,7 +90,7 @@ def test_the_other_commands(spark, store_of, tmp_path, capsys):
     assert last_run.rows_written == {"distinct_change": 1}
 
     main(["job", "cafe_sync_job", *options(store), "--now", NOW.isoformat()], spark)
-    main(["compact", *options(store)], spark)
+    main(["folders", *options(store)], spark)
     assert capsys.readouterr().out.count("/crm_cafe/run=") == 1
     main(["table", "crm_cafe", *options(store)], spark)
     assert capsys.readouterr().out.count("600001") == 1

@@ -1,6 +1,7 @@
 """The general operators against plain Python, on ordinary and on hot keys."""
 
 import random
+from unittest.mock import patch
 from collections import defaultdict
 from datetime import datetime
 
@@ -47,7 +48,25 @@ def test_rows_are_numbered_without_gaps_across_many_ranges(spark, configure):
     assert values(numbered, "place", "id") == list(enumerate(range(2997, -1, -3), 1))
 
 
-def test_a_key_with_a_third_of_the_rows_is_found_hot(spark):
+@pytest.fixture
+def small_tables_are_probed(monkeypatch):
+    monkeypatch.setattr(skew, "PROBE_FROM_BYTES", 0)
+
+
+def test_large_but_evenly_spread_keys_are_not_hot(spark, configure):
+    configure({"spark.sql.shuffle.partitions": 2000})
+    assert hot_keys(spark.range(30_000_000).selectExpr("id % 3000 AS key"), ["key"]) is None
+
+
+def test_a_table_is_probed_once_for_all_its_keys(spark, small_tables_are_probed):
+    rows = spark.range(300_000).selectExpr("id AS spread", "id % 2 AS crowded")
+    with patch.object(skew, "_probe", wraps=skew._probe) as probe:
+        assert hot_keys(rows, ["spread"], and_later=[["crowded"]]) is None
+        assert hot_keys(rows, ["crowded"]) is not None
+    assert probe.call_count == 1
+
+
+def test_a_key_with_a_third_of_the_rows_is_found_hot(spark, small_tables_are_probed):
     rows = spark.range(300_000).selectExpr("IF(id % 3 = 0, NULL, id) AS key")
     assert values(rows.where(hot_keys(rows, ["key"])).distinct(), "key") == [None]
     assert hot_keys(spark.range(300_000), ["id"]) is None
@@ -81,6 +100,7 @@ def test_join_to_many_equals_the_plain_join(spark, small_keys_are_hot, how):
     assert bag(found.collect()) == bag(unique.join(many, "key", how).collect())
 
 
+@pytest.mark.usefixtures("small_tables_are_probed")
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_a_salted_join_is_balanced_without_adaptive_execution(spark, configure, how):
     configure({"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": False})

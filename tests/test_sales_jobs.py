@@ -3,10 +3,13 @@
 from datetime import timedelta
 from decimal import Decimal
 
+import pytest
+
 from salesops.jobs import sales as jobs
 from salesops.jobs.discounts import sync_discounts
 from salesops.queries import sales as queries
 from salesops.queries.defaults import LAST_RUN, NOW, SYNC_DAYS
+from salesops.queries.discounts import discounts_by_date
 from salesops.sources.tables import CRM_DISCOUNTS, CRM_SALES, LEDGER, LINES, ORDERS
 from tests.support import (
     DAY,
@@ -34,6 +37,21 @@ def test_filters_and_columns_reach_the_scan_of_the_orders(spark, sample_data):
     assert "pos_ord_comments" not in scan
 
 
+@pytest.mark.parametrize(
+    "query",
+    [
+        queries.catering_sales_by_date,
+        queries.placeholder_sales_resolved,
+        queries.count_catering_sales,
+        discounts_by_date,
+    ],
+)
+def test_the_day_range_reaches_the_scan_of_the_facts(spark, sample_data, query):
+    plan = plan_of(query(spark, str(sample_data / "sf0.001")))
+    (scan,) = (step for step in plan.split("\n\n") if "/f_cafe_ord" in step)
+    assert "In(day_dw_id, [" in scan
+
+
 def test_a_rejected_sale_waits_in_the_ledger_until_its_cafe_exists(store_of):
     store = store_of(
         cafes=[cafe(1), cafe(2)],

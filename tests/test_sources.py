@@ -3,18 +3,26 @@
 from datetime import datetime
 from pathlib import Path
 from unittest.mock import MagicMock
+from urllib.parse import urlparse
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from salesops.plans import lookups
 from salesops.sources.readers import FolderSource, JdbcSource, SchemaError
-from salesops.sources.scratch import materialize, materialize_with, shared_folder
-from salesops.sources.store import ConcurrentRunError, LastRun, Store
+from salesops.sources.scratch import (
+    discard,
+    discarded_afterwards,
+    materialize,
+    materialize_with,
+    shared_folder,
+)
+from salesops.sources.store import LastRun, Store
 from salesops.sources.tables import LOOKUP, MEMBERS, ORDERS, REASSIGNMENTS, Table
-from tests.support import add_rows, member, plan_of, stopped_before_publishing, values
+from tests.support import member, order, plan_of, stopped_before_publishing, values
 
 NOTES = Table("note")
 MONDAY, TUESDAY = datetime(2025, 4, 21, 6), datetime(2025, 4, 22, 6)
@@ -81,16 +89,31 @@ def test_a_cluster_must_name_a_shared_folder():
         shared_folder(session)
 
 
-def test_changes_lie_over_a_source_that_keeps_growing(store_of):
+def test_amending_writes_a_whole_next_state_and_leaves_the_source_alone(store_of):
     store = store_of(members=[member(1), member(2), member(3)])
     for version in (7, 5):
         with store.run("job") as run:
-            run.amend(MEMBERS, with_version(store, 1, version))
-    with store.run("job") as run:
-        run.delete(MEMBERS, with_version(store, 2, 0))
-    add_rows(store.source.folder, members=[member(4)])
-    assert values(reopened(store).read(MEMBERS), *ID_AND_VERSION) == [(1, 5), (3, 0), (4, 0)]
-    assert store.source.read(MEMBERS).count() == 4
+            written = run.amend(MEMBERS, with_version(store, 1, version), with_version(store, 2, 0))
+    stored = reopened(store).read(MEMBERS)
+    assert values(stored, *ID_AND_VERSION) == [(1, 5), (3, 0)] and "Join" not in plan_of(stored)
+    assert values(written.rows(), *ID_AND_VERSION) == [(1, 5)] and written.count() == 1
+    assert len(store.folders_in_use()) == 1 and store.written_tables() == {MEMBERS.name: MEMBERS}
+    assert store.source.read(MEMBERS).count() == 3
+
+
+@pytest.mark.parametrize(("most_parts", "rewritten"), [(100, [3, 2]), (1, [5, 5])])
+def test_only_the_touched_days_are_rewritten(spark, store_of, monkeypatch, most_parts, rewritten):
+    monkeypatch.setattr("salesops.sources.store.MOST_PARTS", most_parts)
+    store = store_of(orders=[order(n, day_dw_id=day) for n, day in enumerate([1, 1, 2, 3, None])])
+    sizes = []
+    for number, day in ((0, 2), (1, None)):
+        moved = store.read(ORDERS).where(f"cafe_ord_dw_id = {number}")
+        with store.run("job") as run:
+            write = run.amend(ORDERS, moved.withColumn("day_dw_id", F.lit(day).cast("long")))
+        sizes.append(spark.read.parquet(f"{store.folder}/{ORDERS.name}/run={write.folder}").count())
+    assert sizes == rewritten
+    days = values(reopened(store).read(ORDERS), "cafe_ord_dw_id", "day_dw_id")
+    assert days == list(enumerate([2, None, 2, 3, None]))
 
 
 def test_append_adds_and_replace_starts_afresh(spark, store_of):
@@ -116,11 +139,11 @@ def test_a_run_remembers_its_time_the_previous_one_and_its_row_counts(spark, sto
     assert store.has_run("job", TUESDAY) and not store.has_run("other", MONDAY)
 
 
-def test_only_the_newest_published_file_is_needed(store_of):
+def test_only_the_newest_marker_is_needed(store_of):
     store = store_of()
     for hour in range(12):
         store.set_last_run("job", MONDAY.replace(hour=hour))
-    for older in sorted(Path(store.folder).glob("_published/*.json"))[:-1]:
+    for older in sorted(Path(store.folder).glob("_markers/*.json"))[:-1]:
         older.unlink()
     assert reopened(store).last_run("job").time == MONDAY.replace(hour=11)
 
@@ -137,30 +160,23 @@ def test_one_failed_write_publishes_nothing(spark, store_of):
         assert view.last_run("job") == LastRun()
 
 
-def test_a_run_cannot_overwrite_what_another_published_meanwhile(spark, store_of):
+def test_a_run_cannot_overwrite_what_another_process_published_meanwhile(store_of):
     store = store_of(members=[member(1)])
-    other, third = reopened(store), reopened(store)
-    with third.run("elsewhere") as unrelated:
-        unrelated.append(NOTES, spark.range(1))
-        with pytest.raises(ConcurrentRunError), other.run("slow") as slow:
-            slow.amend(MEMBERS, with_version(other, 1, 2))
-            with store.run("fast") as fast:
-                fast.amend(MEMBERS, with_version(store, 1, 1))
-    assert values(third.read(MEMBERS), *ID_AND_VERSION) == [(1, 1)]
-
-
-def test_compaction_changes_no_row_and_frees_the_old_folders(spark, store_of):
-    store = store_of(members=[member(1), member(2), member(3)])
-    for version in (1, 2):
-        with store.run("job") as run:
-            run.amend(MEMBERS, with_version(store, 1, version))
-            run.delete(MEMBERS, with_version(store, 2, 0))
-            run.append(NOTES, spark.range(version))
-    before = {str(path) for path in Path(store.folder).glob("*/run=*")}
-    assert store.written_tables() == {MEMBERS.name: MEMBERS, NOTES.name: NOTES}
-    store.compact()
-    assert len(store.folders_in_use()) == 2 and before.isdisjoint(store.folders_in_use())
-    with store.run("job") as run:
-        run.amend(MEMBERS, with_version(store, 3, 8))
-    assert values(store.read(MEMBERS), *ID_AND_VERSION) == [(1, 2), (3, 8)]
-    assert values(store.read(NOTES), "id") == [0, 0, 1]
+    other = reopened(store)
+    with pytest.raises(FileExistsError), other.run("slow") as slow:
+        slow.amend(MEMBERS, with_version(other, 1, 2))
+        with store.run("fast") as fast:
+            fast.amend(MEMBERS, with_version(store, 1, 1))
+    assert values(reopened(store).read(MEMBERS), *ID_AND_VERSION) == [(1, 1)]
+
+
+def test_a_block_discards_its_own_intermediate_tables_and_no_others(spark):
+    def exists(file):
+        return Path(urlparse(file).path).exists()
+
+    outer = materialize(spark.range(3))
+    with discarded_afterwards():
+        inner_files = materialize(outer).inputFiles()
+    assert all(map(exists, outer.inputFiles())) and not any(map(exists, inner_files))
+    with pytest.raises(KeyError):
+        discard(spark.read.parquet(*outer.inputFiles()))

@@ -3,23 +3,25 @@
 import random
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from datetime import timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from salesops.jobs import merges
 from salesops.queries import streams
 from salesops.queries.catalog import all_queries
+from salesops.queries.defaults import NOW
 from salesops.sources.readers import FolderSource
 from salesops.sources.store import Store
-from salesops.sources.tables import CHANGES, CRM_MERGES, CRM_SALES, LEDGER, LINES
-from salesops.streaming import changes, sales
+from salesops.sources.tables import CRM_MERGES, CRM_SALES, LEDGER, LINES, ORDERS
+from salesops.streaming import changes, sales, updates
 from salesops.streaming.batches import Pace
 from tests.made_up_tables import dirty_tables
 from tests.support import (
     add_rows,
     bag,
     cafe,
-    change,
     crm,
     line,
     member,
@@ -32,6 +34,7 @@ from tests.support import (
 
 STREAMS = {name: query for name, query in all_queries().items() if name.startswith("stream_")}
 STREAMED_TABLES = ("orders", "lines", "queue", "crm", "changes", "replies")
+STREAMED_TABLES += ("order_updates", "request_updates")
 
 
 class FlakyStore(Store):
@@ -87,9 +90,8 @@ def test_an_older_version_of_a_request_does_not_overwrite_its_status(store_of):
         ("LOADED", 3, "Success"),
     ):
         add_rows(store.source.folder, queue=[merge("M", 1, 2, status=status, version=version)])
-        changes.publish_merge_statuses(store, Pace(compact_every=1)).awaitTermination()
+        changes.publish_merge_statuses(store).awaitTermination()
         assert values(store.read(CRM_MERGES), "status") == [shown]
-    assert len(store.folders_in_use()) == len(store.written_tables())
 
 
 @pytest.mark.parametrize("name", STREAMS)
@@ -123,9 +125,44 @@ def test_a_resolved_placeholder_becomes_a_request_that_corrects_its_lines(store_
     )
     sales.resolve_placeholders(store).awaitTermination()
     assert values(store.read(sales.PLACEHOLDERS_TO_REVIEW), "cafe_ord_dw_id") == [2]
-    (request,) = store.read(sales.PLACEHOLDER_CORRECTIONS).collect()
-    assert set(request.asDict()) < set(store.read(CHANGES).columns)
+    add_rows(store.source.folder, orders=[order(3, pos_cust_acct_id="H2")], lines=[line(3, 3)])
+    sales.resolve_placeholders(store).awaitTermination()
+    requests = values(store.read(sales.PLACEHOLDER_CORRECTIONS), "cafe_ord_dw_id", "result_code")
+    assert requests == [(1, 1), (3, 1)]
+    for table in (ORDERS, LINES):
+        booked = values(store.read(table), "cafe_ord_dw_id", "catering_member_dw_id", "version")
+        assert booked == [(1, 2, 1), (2, 1, 0), (3, 2, 1)]
+
+
+def test_the_status_stream_does_not_undo_a_merge_run(store_of):
+    store = store_of(members=[member(1), member(2)], queue=[merge("M", 1, 2)])
+    merges.merge_customers(store, NOW, load_id=1)
+    merges.publish_statuses(store, NOW)
+    changes.publish_merge_statuses(store).awaitTermination()
+    assert values(store.read(CRM_MERGES), "status") == ["Success"]
+
+
+def test_a_late_update_reaches_the_crm_but_not_the_order_or_a_newer_rejection(store_of):
+    def update(seq, **columns):
+        return order(1, update_seq=seq, version=seq, tot_txn_usd_amt=seq, **columns)
 
-    add_rows(store.source.folder, changes=[change(1, **request.asDict())])
-    changes.correct_accounts(store).awaitTermination()
-    assert values(store.read(LINES), "cafe_ord_dw_id", "catering_member_dw_id") == [(1, 2), (2, 1)]
+    store = store_of(
+        cafes=[cafe(1), cafe(2)],
+        members=[member(1)],
+        orders=[order(1)],
+        crm=[crm("CAFE", "C1", external_id="600001")],
+    )
+    for arriving in ([update(3, cafe_dw_id=2)], [update(2)], [update(1), update(2)]):
+        add_rows(store.source.folder, order_updates=arriving)
+        updates.follow_updates(store).awaitTermination()
+    assert values(store.read(ORDERS), "version") == [3]
+    assert values(store.read(CRM_SALES), "amount") == [2]
+    assert values(store.read(LEDGER), "record_key", "amount") == [("1", 3)]
+
+
+def test_old_arrivals_are_let_go_on_request(store_of):
+    orders = [order(1), order(2, update_dttm=NOW)]
+    store = store_of(cafes=[cafe(1)], members=[member(1)], orders=orders, lines=[line(1, 1)])
+    sales.release_discounts(store, Pace(clock=lambda: NOW), timedelta(days=8)).awaitTermination()
+    assert values(store.read(sales.RELEASED_DISCOUNTS), "sale_dw_id") == [1]
+    assert values(store.read(sales.ARRIVALS), "cafe_ord_dw_id") == [2]
