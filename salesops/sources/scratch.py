@@ -6,10 +6,10 @@ rows' true size, so that later joins are broadcast only if they really are small
 
 import re
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from functools import cache
+from functools import cache, wraps
 from typing import Any
 from uuid import uuid4
 from weakref import WeakKeyDictionary
@@ -97,3 +97,17 @@ def shuffles_released(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+
+
+def stored_alone(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Have an operator on a DataFrame materialize its result, and keep nothing else it made."""
+
+    @wraps(operator)
+    def run(rows: DataFrame, /, *arguments: Any, **options: Any) -> DataFrame:
+        with shuffles_released(rows.sparkSession), discarded_afterwards():
+            materialize(operator(rows, *arguments, **options))
+            result = _made_in_block.get().pop()
+        _made_in_block.get([]).append(result)
+        return result
+
+    return run
