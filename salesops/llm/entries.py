@@ -5,18 +5,27 @@ for each would cost several times the entries themselves. Tasks therefore sort t
 buckets and send one packet to each. The number of buckets grows with the data; their size doesn't.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from salesops.llm.arrays import Ragged, mix, run_starts
-from salesops.llm.tasks import map_groups
+from salesops.llm.tasks import Batches, map_batches, map_groups
+from salesops.operators.keyed import grouped
 
 PACKETS = "bucket long, id_steps binary, entry_values binary"
 BUCKET_ENTRIES = 512 * 1024
 
+PROBE_SHARE = 0.01
+HOT_IN_PROBE = 20
+MOST_HOT_VALUES = 1_000_000
+
+Entries = tuple[np.ndarray, np.ndarray]
+"""The ids and the values of some entries."""
+
 
 def bucket_count(spark: SparkSession, entries: int) -> int:
     """Enough buckets to keep each one small and every task busy."""
@@ -55,3 +64,31 @@ def map_buckets(
         return work(ids, Ragged.of_bytes(batch["entry_values"], np.uint64).values)
 
     return map_groups(sent, ["bucket"], unpack, schema, limit=8 * BUCKET_ENTRIES)
+
+
+class HotValues:
+    """The values that too many entries share to gather them in one bucket, found from a sample.
+
+    Their entries are dealt by id instead. Which values those are changes routes, never results.
+    For each, `holders` is its count in the sample and `first_ids` the id of one of them.
+    """
+
+    def __init__(self, rows: DataFrame, entries_of: Callable[[Batches], Iterator[Entries]]):
+        def count(batches: Batches) -> Batches:
+            for ids, values in entries_of(batches):
+                values, firsts, n = np.unique(values, return_index=True, return_counts=True)
+                yield pa.record_batch({"value": values.view(np.int64), "id": ids[firsts], "n": n})
+
+        probe = rows.sample(PROBE_SHARE, seed=0)
+        counted = map_batches(probe, count, "value long, id long, n long")
+        totals = grouped(counted, ["value"], "sum(n) AS holders", "min(id) AS first_id")
+        hot = totals.where(f"holders >= {HOT_IN_PROBE}").orderBy(F.desc("holders"))
+        table = hot.limit(MOST_HOT_VALUES).toArrow().sort_by("value")
+        self.holders, self.first_ids = table["holders"].to_numpy(), table["first_id"].to_numpy()
+        self._values = np.append(table["value"].to_numpy(), -1).view(np.uint64)
+
+    def find(self, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which of some values below 2**63 are hot, and the places of those in this list."""
+        places = np.searchsorted(self._values, values)
+        is_hot = self._values[places] == values
+        return is_hot, places[is_hot]

@@ -15,6 +15,7 @@ product can hold a link, and only those are computed:
 No link is lost on the way. N-grams are told apart by 58-bit hashes.
 """
 
+from collections.abc import Iterator
 from fractions import Fraction
 from functools import partial
 
@@ -25,27 +26,23 @@ from pyspark.sql import functions as F
 
 from salesops.llm.arrays import Ragged, ranges, run_starts, shingle_hashes, word_hashes
 from salesops.llm.columns import carrying, unpacked
-from salesops.llm.entries import PACKETS, bucket_count, map_buckets, packets
+from salesops.llm.entries import PACKETS, Entries, HotValues, bucket_count, map_buckets, packets
 from salesops.llm.overlaps import Overlaps, exact_share
 from salesops.llm.tasks import Batches, map_batches, text_bytes, text_portions, texts_of
 from salesops.llm.tiles import PairTest, linked_items
 from salesops.operators.keyed import per_key
-from salesops.sources.scratch import discard, materialize, shuffles_released
+from salesops.sources.scratch import materialize, stored_alone
 
-# A column in this many documents of the probe is ranked from there, and never gathered in one
-# bucket. That only chooses routes and an order, and any order gives the same links.
-PROBE_SHARE = 0.02
-HOT_IN_PROBE = 20
-MOST_HOT_COLUMNS = 1_000_000
-
-# An entry's value is a rank in the top 6 bits, above the n-gram's hash. Rank 0 is "not counted
-# yet", counted ranks lie below those of hot columns, and the last marks a row's size.
+# An entry's value is a rank of 5 bits above the n-gram's hash. Rank 0 is "not counted yet",
+# counted ranks lie below those of hot columns, and the last marks a row's size. Ranks only put
+# the columns in an order, and any order gives the same links.
 _HASH_BITS = 58
-_FIRST_HOT_RANK, _SIZE_RANK = 32, 63
+_FIRST_HOT_RANK, _SIZE_RANK = 16, 31
 _BYTES_IN_A_WORD = 6
 _TEXT_BYTES_AT_ONCE = 2 * 1024 * 1024
 
 
+@stored_alone
 def similar_documents(
     docs: DataFrame, width: int = 5, threshold: float = 0.8, count_links: bool = True
 ) -> DataFrame:
@@ -61,29 +58,20 @@ def similar_documents(
     """
     share = exact_share(threshold)
     texts = texts_of(docs).where("doc_id IS NOT NULL")
-    with shuffles_released(docs.sparkSession):
-        matrix = materialize(_shared_rows(texts, width, share))
-        hopeful = matrix.where("digest IS NOT NULL")
-        classes = materialize(
-            per_key(hopeful, ["digest"], "min(doc_id) AS id", "count(*) AS copies")
-        )
-        distinct = hopeful.withColumnRenamed("doc_id", "id").join(classes.drop("digest"), "id")
-        items = distinct.join(_groups(distinct, share), "id").selectExpr(
-            "id", "groups", "copies", "length(columns) AS load", "n_shingles", "columns"
-        )
-        items = materialize(items)
-        linked = linked_items(items, partial(_judge, share=share), count_links)
-        verdicts = hopeful.join(classes.join(linked, "id", "left"), "digest").selectExpr(
-            "doc_id",
-            "coalesce(component, id) AS component",
-            "copies - 1 + coalesce(links, 0) AS links",
-        )
-        results = ["coalesce(component, doc_id) AS component_id"]
-        results += ["coalesce(links, 0) AS n_links"] * count_links
-        joined = matrix.join(verdicts, "doc_id", "left")
-        joined = materialize(joined.selectExpr("doc_id", "n_shingles", *results))
-    discard(matrix, classes, items)
-    return joined
+    matrix = materialize(_shared_rows(texts, width, share))
+    hopeful = matrix.where("digest IS NOT NULL")
+    classes = materialize(per_key(hopeful, ["digest"], "min(doc_id) AS id", "count(*) AS copies"))
+    distinct = hopeful.withColumnRenamed("doc_id", "id").join(classes.drop("digest"), "id")
+    items = distinct.join(_groups(distinct, share), "id").selectExpr(
+        "id", "groups", "copies", "length(columns) AS load", "n_shingles", "columns"
+    )
+    linked = linked_items(materialize(items), partial(_judge, share=share), count_links)
+    verdicts = hopeful.join(classes.join(linked, "id", "left"), "digest").selectExpr(
+        "doc_id", "coalesce(component, id) AS component", "copies - 1 + coalesce(links, 0) AS links"
+    )
+    results = ["coalesce(component, doc_id) AS component_id"]
+    results += ["coalesce(links, 0) AS n_links"] * count_links
+    return matrix.join(verdicts, "doc_id", "left").selectExpr("doc_id", "n_shingles", *results)
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -97,49 +85,32 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8
     return unpacked(carrying(docs, doc_id=F.col("doc_id")).join(copies, "doc_id", "left_anti"))
 
 
-def _ngram_sets(texts: pa.Array, width: int) -> Ragged:
-    hashes, offsets = shingle_hashes(word_hashes(texts), width)
-    return Ragged(hashes >> (64 - _HASH_BITS), offsets).distinct()
+def _entries(batches: Batches, width: int) -> Iterator[Entries]:
+    """An entry for each distinct n-gram of each text, and one for their number."""
+    for batch in text_portions(batches, _TEXT_BYTES_AT_ONCE):
+        hashes, offsets = shingle_hashes(word_hashes(batch["text"]), width)
+        sets = Ragged(hashes >> (64 - _HASH_BITS), offsets).distinct()
+        sizes = sets.sizes.astype(np.uint64) | np.uint64(_SIZE_RANK << _HASH_BITS)
+        ids = np.repeat(batch["doc_id"].to_numpy(), sets.sizes + 1)
+        yield ids, np.insert(sets.values, sets.offsets[1:], sizes)
 
 
 def _ranked(hashes: np.ndarray, counts: np.ndarray, first_rank: int) -> np.ndarray:
-    ranks = first_rank + np.minimum(np.log2(counts), 30).astype(np.uint64)
+    """Give each hash a rank by the power of two of its count. The mark of a size stays as it is."""
+    ranks = first_rank + np.minimum(np.log2(counts), _FIRST_HOT_RANK - 2).astype(np.uint64)
     return hashes | ranks << _HASH_BITS
 
 
-def _hot_columns(texts: DataFrame, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted hashes of the most frequent n-grams, and their ranked values."""
-
-    def count(batches: Batches) -> Batches:
-        for batch in text_portions(batches, _TEXT_BYTES_AT_ONCE):
-            hashes, counts = np.unique(_ngram_sets(batch["text"], width).values, return_counts=True)
-            yield pa.record_batch({"hash": hashes.view(np.int64), "holders": counts})
-
-    counted = map_batches(texts.sample(PROBE_SHARE, seed=0), count, "hash long, holders long")
-    totals = counted.groupBy("hash").agg(F.sum("holders").alias("holders"))
-    hot = totals.where(f"holders >= {HOT_IN_PROBE}").orderBy(F.desc("holders"))
-    table = hot.limit(MOST_HOT_COLUMNS).toArrow().sort_by("hash")
-    hashes = table["hash"].to_numpy().view(np.uint64)
-    return hashes, _ranked(hashes, table["holders"].to_numpy(), _FIRST_HOT_RANK)
-
-
 def _shared_rows(texts: DataFrame, width: int, share: Fraction) -> DataFrame:
     """Each document's size and, if it can link at all, the columns that it shares with others."""
-    spark = texts.sparkSession
+    spark, entries_of = texts.sparkSession, partial(_entries, width=width)
     buckets = bucket_count(spark, text_bytes(texts) // _BYTES_IN_A_WORD)
-    hot_columns = spark.sparkContext.broadcast(_hot_columns(texts, width))
+    hot = spark.sparkContext.broadcast(HotValues(texts, entries_of))
 
     def by_column(batches: Batches) -> Batches:
-        hot_hashes, hot_values = hot_columns.value
-        hot_hashes = np.append(hot_hashes, np.uint64(1 << _HASH_BITS))
-        for batch in text_portions(batches, _TEXT_BYTES_AT_ONCE):
-            sets, ids = _ngram_sets(batch["text"], width), batch["doc_id"].to_numpy()
-            places = np.searchsorted(hot_hashes, sets.values)
-            is_hot = hot_hashes[places] == sets.values
-            sets.values[is_hot] = hot_values[places[is_hot]]
-            sizes = sets.sizes.astype(np.uint64) | np.uint64(_SIZE_RANK << _HASH_BITS)
-            values = np.insert(sets.values, sets.offsets[1:], sizes)
-            ids = np.repeat(ids, sets.sizes + 1)
+        for ids, values in entries_of(batches):
+            is_hot, places = hot.value.find(values)
+            values[is_hot] = _ranked(values[is_hot], hot.value.holders[places], _FIRST_HOT_RANK)
             keys = np.where(values >> _HASH_BITS == 0, values, ids.view(np.uint64))
             yield packets(ids, values, keys, buckets)
 

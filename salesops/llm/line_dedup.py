@@ -6,6 +6,7 @@ candidates, and the exact Jaccard of their shingles decides. A distributed union
 the links into components, each of which keeps its first line.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -18,14 +19,23 @@ from xxhash import xxh3_128_digest
 
 from salesops.llm.arrays import GOLDEN, Ragged, mix, offsets_of, run_starts, shingle_hashes
 from salesops.llm.columns import carrying, let, once, unpacked
-from salesops.llm.entries import BUCKET_ENTRIES, PACKETS, bucket_count, map_buckets, packets
+from salesops.llm.entries import (
+    BUCKET_ENTRIES,
+    PACKETS,
+    Entries,
+    HotValues,
+    bucket_count,
+    map_buckets,
+    packets,
+)
 from salesops.llm.overlaps import Overlaps, exact_share
 from salesops.llm.tasks import Batches, map_batches, text_portions, texts_of
 from salesops.llm.tiles import PairTest, linked_items
 from salesops.operators.keyed import grouped, per_key
-from salesops.sources.scratch import discard, materialize, materialize_with, shuffles_released
+from salesops.sources.scratch import discard, materialize, materialize_with, stored_alone
 
 _BLANK = r"\A[\x20\x09-\x0D]*\z"
+_NAMES_ANCHOR = np.uint64(1 << 63)
 _TEXT_BYTES_AT_ONCE = 96 * 1024
 
 
@@ -47,25 +57,23 @@ class LineLikeness:
         return 1 - (1 - jaccard**self.hashes_in_band) ** self.bands
 
 
+@stored_alone
 def surviving_lines(docs: DataFrame, likeness: LineLikeness = LineLikeness()) -> DataFrame:
     """The `doc_id` and `line_number`, from 0, of the first line of each component of alike lines.
 
     First is by `doc_id` and then by line number. Blank lines and rows without an id take no part.
     """
-    with shuffles_released(docs.sparkSession):
-        texts = texts_of(docs).where("doc_id IS NOT NULL")
-        lines, counts = materialize_with(_distinct_lines(texts, likeness), lines="count(*)")
-        candidates = materialize(_candidates(lines, counts["lines"] * likeness.bands))
-        places = materialize(lines.drop("bands"))
-        discard(lines)
-        items = materialize(_with_text(places.join(candidates, "id"), texts))
-        linked = linked_items(items, partial(_judge, likeness=likeness), count_links=False)
-        alike = linked.join(items.selectExpr("id", "struct(doc_id, line_number) AS place"), "id")
-        winners = per_key(alike, ["component"], "min_by(id, place) AS id")
-        beaten = linked.join(winners, "id", "left_anti")
-        survivors = materialize(places.join(beaten, "id", "left_anti").drop("id"))
-    discard(candidates, places, items)
-    return survivors
+    texts = texts_of(docs).where("doc_id IS NOT NULL")
+    lines, counts = materialize_with(_distinct_lines(texts, likeness), lines="count(*)")
+    candidates = materialize(_candidates(lines, counts["lines"] * likeness.bands))
+    places = materialize(lines.drop("bands"))
+    discard(lines)
+    items = materialize(_with_text(places.join(candidates, "id"), texts))
+    linked = linked_items(items, partial(_judge, likeness=likeness), count_links=False)
+    alike = linked.join(items.selectExpr("id", "struct(doc_id, line_number) AS place"), "id")
+    winners = per_key(alike, ["component"], "min_by(id, place) AS id")
+    beaten = linked.join(winners, "id", "left_anti")
+    return places.join(beaten, "id", "left_anti").drop("id")
 
 
 def drop_repeated_lines(docs: DataFrame, likeness: LineLikeness = LineLikeness()) -> DataFrame:
@@ -147,25 +155,39 @@ def _distinct_lines(texts: DataFrame, likeness: LineLikeness) -> DataFrame:
     return firsts.selectExpr("monotonically_increasing_id() AS id", "first.*")
 
 
+def _band_entries(batches: Batches) -> Iterator[Entries]:
+    for batch in text_portions(batches, 8 * BUCKET_ENTRIES, "bands"):
+        keys = Ragged.of_bytes(batch["bands"], np.uint64)
+        yield np.repeat(batch["id"].to_numpy(), keys.sizes), keys.values & ~_NAMES_ANCHOR
+
+
 def _candidates(lines: DataFrame, entries: int) -> DataFrame:
-    """The lines that share a band, with their `groups`: the smallest id in each such band."""
-    buckets = bucket_count(lines.sparkSession, entries)
+    """The lines that share a band, with their `groups`: the id of one line in each such band.
+
+    That is the smallest, so that bands with the same lines make one group. A hot band's is known
+    from the sample, and its entries carry it in place of the key.
+    """
+    spark, banded = lines.sparkSession, lines.select("id", "bands")
+    buckets = bucket_count(spark, entries)
+    hot = spark.sparkContext.broadcast(HotValues(banded, _band_entries))
 
     def by_band(batches: Batches) -> Batches:
-        for batch in text_portions(batches, 8 * BUCKET_ENTRIES, "bands"):
-            keys = Ragged.of_bytes(batch["bands"], np.uint64)
-            ids = np.repeat(batch["id"].to_numpy(), keys.sizes)
-            yield packets(ids, keys.values, keys.values, buckets)
+        for ids, keys in _band_entries(batches):
+            is_hot, places = hot.value.find(keys)
+            keys[is_hot] = hot.value.first_ids[places].view(np.uint64) | _NAMES_ANCHOR
+            yield packets(ids, keys, np.where(is_hot, ids.view(np.uint64), keys), buckets)
 
     def anchored(ids: np.ndarray, keys: np.ndarray) -> pa.RecordBatch:
         order = np.argsort(keys)
-        ids, firsts = ids[order], np.flatnonzero(run_starts(keys[order]))
+        ids, keys = ids[order], keys[order]
+        firsts, is_hot = np.flatnonzero(run_starts(keys)), keys >= _NAMES_ANCHOR
         holders = np.diff(firsts, append=len(ids))
         anchors = np.repeat(np.minimum.reduceat(ids, firsts), holders)
-        is_shared = np.repeat(holders > 1, holders)
+        anchors[is_hot] = keys[is_hot] - _NAMES_ANCHOR
+        is_shared = is_hot | np.repeat(holders > 1, holders)
         return pa.record_batch({"id": ids[is_shared], "anchor": anchors[is_shared]})
 
-    sent = map_batches(lines.select("id", "bands"), by_band, PACKETS)
+    sent = map_batches(banded, by_band, PACKETS)
     members = map_buckets(sent, anchored, "id long, anchor long")
     return per_key(members, ["id"], "collect_set(anchor) AS groups")
 

@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesops.llm import entries, jaccard_join, tiles
+from salesops.llm import entries, tiles
 from tests.llm.support import CLASHING_NAMES, ODD_ROWS, documents
 
 
@@ -24,8 +24,8 @@ def sample(sample_data) -> str:
 
 @pytest.fixture
 def small_blocks(monkeypatch: pytest.MonkeyPatch) -> None:
-    """Send a handful of rows down the routes meant for huge groups and hot n-grams."""
+    """Send a handful of rows down the routes meant for huge groups and hot values."""
     monkeypatch.setattr(tiles, "BLOCK_ITEMS", 5)
     monkeypatch.setattr(entries, "BUCKET_ENTRIES", 200)
-    monkeypatch.setattr(jaccard_join, "PROBE_SHARE", 0.5)
-    monkeypatch.setattr(jaccard_join, "HOT_IN_PROBE", 6)
+    monkeypatch.setattr(entries, "PROBE_SHARE", 0.5)
+    monkeypatch.setattr(entries, "HOT_IN_PROBE", 6)
