@@ -115,19 +115,24 @@ def word_spans(texts: Ragged) -> tuple[Ragged, np.ndarray]:
     return Ragged(starts, np.searchsorted(starts, texts.offsets)), lasts + 1 - starts
 
 
-def word_hashes(column: pa.Array) -> Ragged:
-    """A 64-bit hash of each word of each text, with A to Z in lower case."""
-    texts = Ragged.of_bytes(pc.ascii_lower(column))
-    starts, lengths = word_spans(texts)
-    padded = np.concatenate([texts.values, np.zeros(8, np.uint8)])
-    eight_bytes_at = np.ndarray(len(texts.values), "<u8", padded, strides=(1,))
+def span_hashes(content: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each span of some bytes, read eight at a time."""
+    padded = np.concatenate([content, np.zeros(8, np.uint8)])
+    eight_bytes_at = np.ndarray(len(content), "<u8", padded, strides=(1,))
     counts = (lengths + 7) // 8
     skipped = 8 * ranges(np.zeros_like(counts), counts)
     remaining = np.repeat(lengths, counts) - skipped
-    parts = eight_bytes_at[np.repeat(starts.values, counts) + skipped]
+    parts = eight_bytes_at[np.repeat(starts, counts) + skipped]
     parts &= _LOW_BYTES[np.minimum(remaining, 8)]
     placed = mix(mix(parts) + remaining.astype(np.uint64) * GOLDEN)
-    return Ragged(Ragged(placed, offsets_of(counts)).sums(np.uint64), starts.offsets)
+    return Ragged(placed, offsets_of(counts)).sums(np.uint64)
+
+
+def word_hashes(column: pa.Array) -> Ragged:
+    """A 64-bit hash of each word of each text, with A to Z in lower case."""
+    texts = Ragged.of_bytes(pc.ascii_lower(column))
+    starts, lengths = word_spans(texts)
+    return Ragged(span_hashes(texts.values, starts.values, lengths), starts.offsets)
 
 
 def shingle_hashes(tokens: Ragged, width: int) -> Ragged:

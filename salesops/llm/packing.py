@@ -11,6 +11,7 @@ the corpus's mix of lengths, so sharding costs about half a sequence in a thousa
 """
 
 import string
+from array import array
 from collections.abc import Callable
 from functools import lru_cache
 from pathlib import Path
@@ -156,13 +157,25 @@ def _tokenizing(definition: str, job: str) -> Callable[[pa.Array], Ragged]:
     parts_marks = ids_of("the.end, xq.,") == ids_of("the .end , xq .,")
     # One call encodes many words, which an added token keeps apart.
     tokenizer.add_tokens([AddedToken("\n", normalized=False)])
-    divider = tokenizer.token_to_id("\n")
+    divider, model = tokenizer.token_to_id("\n"), tokenizer.model
 
-    def each_word(words: list[bytes]) -> np.ndarray:
+    def through_all_steps(words: list[bytes]) -> np.ndarray:
         ids = np.array(ids_of(b"\n".join([*words, b""]).decode()), "<i4")
         offsets = np.append(0, np.flatnonzero(ids == divider) + 1)
         return Ragged(ids, offsets).where(ids != divider).to_bytes().to_numpy(zero_copy_only=False)
 
+    def through_model(word: bytes) -> bytes:
+        return array("i", [token.id for token in model.tokenize(word.decode())]).tobytes()
+
+    # Normalising and splitting cost more than the model itself, and leave a plain word as it is.
+    alphabet = string.ascii_lowercase.encode()
+    keeps_plain_words = ignores_case and through_model(alphabet) == through_all_steps([alphabet])[0]
+
+    def each_word(words: list[bytes]) -> list[bytes]:
+        is_plain = [keeps_plain_words and word.isalpha() for word in words]
+        others = iter(through_all_steps([w for w, plain in zip(words, is_plain) if not plain]))
+        return [through_model(w) if plain else next(others) for w, plain in zip(words, is_plain)]
+
     known = RememberedIds(each_word)
 
     def word_by_word(texts: pa.Array) -> Ragged:

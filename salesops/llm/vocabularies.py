@@ -2,17 +2,18 @@
 
 import os
 from collections.abc import Callable, Iterable
-from itertools import batched, islice
+from itertools import batched
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from salesops.llm.arrays import Ragged, offsets_of
+from salesops.llm.arrays import Ragged, offsets_of, span_hashes
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
-MOST_REMEMBERED = 1_000_000
-_WORDS_AT_ONCE = 256
+MOST_REMEMBERED_BYTES = 64 * 1024 * 1024
+_WORDS_AT_ONCE = 512
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
@@ -26,24 +27,46 @@ def tokenizer_file(name: str, folder: str | None = None) -> Path:
 class RememberedIds:
     """Encodes texts word by word, and calls `encode` only for words that it does not remember.
 
-    `encode` gives the ids of each word of a list, as little-endian 32-bit numbers.
+    `encode` gives the ids of each word of a list, as little-endian 32-bit numbers. Words are found
+    by their sorted hashes and then compared, which is smaller and quicker than a dict.
     """
 
     def __init__(self, encode: Callable[[list[bytes]], Iterable[bytes]]):
         self._encode = encode
-        self._ids: dict[bytes, bytes] = {}
+        self._words = self._ids = pa.array([b""], pa.large_binary())
+        self._hashes, self._rows = np.zeros(1, np.uint64), np.zeros(1, np.int64)
 
     def of_texts(self, words: pa.ListArray) -> Ragged:
         """The ids of each list of words."""
-        if len(self._ids) > MOST_REMEMBERED:
-            # Frequent words turn up early, so the older half is the one to keep.
-            self._ids = dict(islice(self._ids.items(), MOST_REMEMBERED // 2))
-        numbered = words.flatten().cast(pa.binary()).dictionary_encode()
-        distinct = numbered.dictionary.to_numpy(zero_copy_only=False)
-        found = list(map(self._ids.get, distinct))
-        for places in batched((at for at, ids in enumerate(found) if ids is None), _WORDS_AT_ONCE):
-            for at, ids in zip(places, self._encode([distinct[at] for at in places]), strict=True):
-                found[at] = self._ids[distinct[at]] = ids
-        of_each_word = pa.array(found, pa.binary()).take(numbered.indices)
-        ids, offsets = Ragged.of_bytes(of_each_word, np.int32)
+        if self._words.nbytes + self._ids.nbytes > MOST_REMEMBERED_BYTES:
+            self._forget_newer_half()
+        numbered = words.flatten().dictionary_encode()
+        rows = self._rows_of(numbered.dictionary.cast(pa.large_binary()))
+        ids, offsets = Ragged.of_bytes(self._ids.take(rows).take(numbered.indices), np.int32)
         return Ragged(ids, offsets[offsets_of(words.value_lengths().to_numpy())])
+
+    def _rows_of(self, distinct: pa.Array) -> np.ndarray:
+        """Where the words are remembered, once the new ones among them have been encoded."""
+        spelled = Ragged.of_bytes(distinct)
+        hashes = span_hashes(spelled.values, spelled.offsets[:-1], spelled.sizes)
+        order = np.argsort(hashes)
+        distinct, hashes = distinct.take(order), hashes[order]
+        places = np.searchsorted(self._hashes, hashes, side="right")
+        rows = self._rows[places - 1]
+        is_new = pc.not_equal(self._words.take(rows), distinct).to_numpy(zero_copy_only=False)
+        new = distinct.filter(is_new)
+        rows[is_new] = len(self._words) + np.arange(len(new))
+
+        portions = batched(new.to_numpy(zero_copy_only=False), _WORDS_AT_ONCE)
+        ids = [ids for portion in portions for ids in self._encode(list(portion))]
+        self._ids = pa.concat_arrays([self._ids, pa.array(ids, pa.large_binary())])
+        self._words = pa.concat_arrays([self._words, new])
+        self._hashes = np.insert(self._hashes, places[is_new], hashes[is_new])
+        self._rows = np.insert(self._rows, places[is_new], rows[is_new])
+        return rows[np.argsort(order)]
+
+    def _forget_newer_half(self) -> None:
+        """Frequent words turn up early, so the older half is the one to keep."""
+        count = (len(self._words) + 1) // 2
+        self._words, self._ids = self._words[:count], self._ids[:count]
+        self._hashes, self._rows = self._hashes[self._rows < count], self._rows[self._rows < count]

@@ -75,7 +75,7 @@ def test_each_piece_goes_where_the_squared_counts_become_smallest():
 
 
 def test_forgetting_words_changes_no_ids(monkeypatch):
-    monkeypatch.setattr(vocabularies, "MOST_REMEMBERED", 4)
+    monkeypatch.setattr(vocabularies, "MOST_REMEMBERED_BYTES", 100)
     known = RememberedIds(lambda words: [struct.pack("<i", int(word)) for word in words])
     for first in range(5):
         numbers = [list(range(first, first + 9)), [], [0, 0]]
