@@ -8,7 +8,8 @@ product can hold a link, and only those are computed:
    others are ranked by their number of entries, rarest first.
 2. It is dealt back by row. Two linked rows must share one of their first few columns (Bayardo,
    Ma and Srikant, "Scaling up all pairs similarity search", 2007), so a row that lost too many
-   is done with. Equal rows are folded into one.
+   is done with. Rows of equal size that are left with equal columns are folded into one. That
+   covers exact copies, and pages that differ from a template only by words of their own.
 3. The rows that lead with a column form a group, and columns with the same first row share one.
 4. Each group's rows are multiplied out in tiles, over all their columns.
 
@@ -60,14 +61,20 @@ def similar_documents(
     texts = texts_of(docs).where("doc_id IS NOT NULL")
     matrix = materialize(_shared_rows(texts, width, share))
     hopeful = matrix.where("digest IS NOT NULL")
-    classes = materialize(per_key(hopeful, ["digest"], "min(doc_id) AS id", "count(*) AS copies"))
+    # Rows that are folded have all their shared columns in common, and nothing else.
+    common = "length(columns) DIV 8"
+    is_tight = f"{common} * {share.denominator} >= (2 * n_shingles - {common}) * {share.numerator}"
+    figures = "min(doc_id) AS id", "count(*) AS copies", f"bool_and({is_tight}) AS is_tight"
+    classes = materialize(per_key(hopeful, ["digest"], *figures))
     distinct = hopeful.withColumnRenamed("doc_id", "id").join(classes.drop("digest"), "id")
     items = distinct.join(_groups(distinct, share), "id").selectExpr(
         "id", "groups", "copies", "length(columns) AS load", "n_shingles", "columns"
     )
     linked = linked_items(materialize(items), partial(_judge, share=share), count_links)
     verdicts = hopeful.join(classes.join(linked, "id", "left"), "digest").selectExpr(
-        "doc_id", "coalesce(component, id) AS component", "copies - 1 + coalesce(links, 0) AS links"
+        "doc_id",
+        "coalesce(component, IF(is_tight, id, NULL)) AS component",
+        "IF(is_tight, copies - 1, 0) + coalesce(links, 0) AS links",
     )
     results = ["coalesce(component, doc_id) AS component_id"]
     results += ["coalesce(links, 0) AS n_links"] * count_links
@@ -125,9 +132,7 @@ def _shared_rows(texts: DataFrame, width: int, share: Fraction) -> DataFrame:
     counted = map_buckets(map_batches(texts, by_column, PACKETS), by_row, PACKETS)
     schema = "doc_id long, n_shingles long, columns binary, leading array<long>"
     rows = map_buckets(counted, partial(_gather_rows, share=share), schema)
-    # A row with an n-gram of its own equals no other, whatever columns it shares.
-    owner = "binary(IF(n_shingles * 8 = length(columns), '', string(doc_id)))"
-    digest = f"concat(unhex(sha2(columns, 256)), {owner})"
+    digest = "concat(unhex(sha2(columns, 256)), binary(string(n_shingles)))"
     return rows.selectExpr("*", f"IF(size(leading) > 0, {digest}, NULL) AS digest")
 
 

@@ -54,6 +54,15 @@ def test_skipping_anchored_pairs_loses_no_connection(spark, corpus, small_blocks
     assert sorted(found.collect()) == [row[:3] for row in brute_force(corpus, 5, 80)]
 
 
+def test_thousands_of_pages_of_two_templates_are_settled_without_comparing_them(spark):
+    close, loose = (" ".join(f"w{size}.{n}" for n in range(size)) for size in (30, 9))
+    pages = spark.range(40_000).selectExpr(
+        "id AS doc_id", f"concat(IF(id % 2 = 0, '{close}', '{loose}'), ' page', id) AS text"
+    )
+    found = similar_documents(pages).selectExpr("n_links", "component_id = doc_id").collect()
+    assert bag(found) == {(19_999, True): 1, (19_999, False): 19_999, (0, True): 20_000}
+
+
 def test_the_sample_matches_its_sql(spark, sample):
     connection = duckdb.connect()
     connection.execute(f"CREATE VIEW documents AS FROM '{sample}/documents.parquet'")
