@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesops.llm.arrays import Ragged, mix, run_starts
-from salesops.llm.tasks import Batches, map_batches, map_groups
+from salesops.llm.tasks import Batches, map_batches, map_groups, task_count
 from salesops.operators.keyed import grouped
 
 PACKETS = "bucket long, id_steps binary, entry_values binary"
@@ -28,9 +28,9 @@ Entries = tuple[np.ndarray, np.ndarray]
 
 
 def bucket_count(spark: SparkSession, entries: int) -> int:
-    """Enough buckets to keep each one small and every task busy."""
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(2 * tasks, -(-entries // BUCKET_ENTRIES))
+    """Enough buckets to keep each one small, and equally many for every task."""
+    tasks = task_count(spark)
+    return tasks * (entries // (tasks * BUCKET_ENTRIES) + 1)
 
 
 def packets(ids: np.ndarray, values: np.ndarray, keys: np.ndarray, buckets: int) -> pa.RecordBatch:
@@ -63,7 +63,7 @@ def map_buckets(
         ids = running[1:] - np.repeat(running[steps.offsets[:-1]], steps.sizes)
         return work(ids, Ragged.of_bytes(batch["entry_values"], np.uint64).values)
 
-    return map_groups(sent, ["bucket"], unpack, schema, limit=8 * BUCKET_ENTRIES)
+    return map_groups(sent, ["bucket"], unpack, schema, limit=8 * BUCKET_ENTRIES, in_turn=True)
 
 
 class HotValues:

@@ -60,11 +60,13 @@ def map_groups(
     schema: str,
     order: Sequence[str] = (),
     limit: int = PORTION_BYTES,
+    in_turn: bool = False,
 ) -> DataFrame:
     """Apply `work` to sorted batches of about `limit` bytes that hold only whole groups.
 
     Unlike `applyInArrow`, this handles many small groups in one call. The keys are whole numbers,
-    never null, and the caller keeps each group small.
+    never null, and the caller keeps each group small. A single key that counts up from 0 can be
+    dealt to the tasks `in_turn`, which loads them more evenly than hashing does.
     """
 
     def whole_groups(batches: Batches) -> Batches:
@@ -83,8 +85,15 @@ def map_groups(
         if held:
             yield work(pa.concat_batches(held))
 
-    in_order = rows.repartition(*keys).sortWithinPartitions(*keys, *order)
-    return map_batches(in_order, whole_groups, schema)
+    if in_turn:
+        dealt = rows.repartitionById(task_count(rows.sparkSession), F.col(*keys).cast("int"))
+    else:
+        dealt = rows.repartition(*keys)
+    return map_batches(dealt.sortWithinPartitions(*keys, *order), whole_groups, schema)
+
+
+def task_count(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def text_portions(
