@@ -9,6 +9,7 @@ import pytest
 from salesops.functions.dates import DayRange
 from salesops.jobs import intake
 from salesops.jobs.incremental import IncrementalCopy
+from salesops.jobs.merges import merge_customers
 from salesops.plans.sales import changed_sales
 from salesops.queries.defaults import NOW
 from salesops.sources.tables import ORDERS
@@ -21,6 +22,7 @@ from tests.support import (
     change,
     day_id,
     member,
+    merge,
     order,
     plan_of,
     stopped_before_publishing,
@@ -61,11 +63,11 @@ def test_an_extract_of_loaded_orders_reads_only_its_days(warehouse):
 
 
 def test_each_change_is_written_once_to_its_queue_or_to_quarantine(store_of):
-    merge = change(1, "MERGE", external_id="M-1")
+    twice = change(1, "MERGE", external_id="M-1")
     client = change(2, "CLIENT", crm_id="A1", addresses=[{"street": "Made-up Street"}])
-    store = store_of(changes=[merge, merge, client, change(3, "MERGE"), change(4, "merge")])
+    store = store_of(changes=[twice, twice, client, change(3, "MERGE"), change(4, "merge")])
     intake.take_in_changes(store, NOW)
-    add_rows(store.source.folder, changes=[merge, change(5, "MERGE", external_id="M-2")])
+    add_rows(store.source.folder, changes=[twice, change(5, "MERGE", external_id="M-2")])
     assert values(intake.take_in_changes(store, NOW), "change_seq") == [5]
 
     assert folders_of(store.read(intake.SORTED_CHANGES)) == {
@@ -84,6 +86,18 @@ def test_each_change_is_written_once_to_its_queue_or_to_quarantine(store_of):
     ]
 
 
+def test_an_update_that_is_delivered_again_does_not_undo_a_merge(store_of):
+    store = store_of(
+        members=[member(1), member(2)],
+        queue=[merge("M", 1, 2)],
+        order_updates=[order(7, update_seq=1)],
+    )
+    intake.take_in_source(store, NOW, intake.LATER_FEEDS)
+    merge_customers(store, NOW, load_id=1)
+    intake.take_in_source(store, NOW + timedelta(days=1), intake.LATER_FEEDS)
+    assert values(store.read(ORDERS), "cafe_ord_dw_id", "catering_member_dw_id") == [(7, 2)]
+
+
 def test_a_copy_that_stops_before_storing_its_time_loses_and_repeats_nothing(store_of):
     times = [NOON + timedelta(days=n) for n in range(4)]
     store = store_of(orders=[order(n, update_dttm=time) for n, time in enumerate([*times, None])])
