@@ -10,9 +10,9 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from salesops.llm.arrays import Ragged, mix, run_starts
+from salesops.llm.frequent import most_frequent
 from salesops.llm.tasks import Batches, map_batches, map_groups, task_count
 from salesops.operators.keyed import grouped
 
@@ -82,8 +82,8 @@ class HotValues:
         probe = rows.sample(PROBE_SHARE, seed=0)
         counted = map_batches(probe, count, "value long, id long, n long")
         totals = grouped(counted, ["value"], "sum(n) AS holders", "min(id) AS first_id")
-        hot = totals.where(f"holders >= {HOT_IN_PROBE}").orderBy(F.desc("holders"))
-        table = hot.limit(MOST_HOT_VALUES).toArrow().sort_by("value")
+        hot = totals.where(f"holders >= {HOT_IN_PROBE}")
+        table = most_frequent(hot, "holders", MOST_HOT_VALUES).sort_by("value")
         self.holders, self.first_ids = table["holders"].to_numpy(), table["first_id"].to_numpy()
         self._values = np.append(table["value"].to_numpy(), -1).view(np.uint64)
 

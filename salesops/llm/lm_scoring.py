@@ -19,18 +19,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesops.llm.arrays import Ragged
+from salesops.llm.frequent import most_frequent
 from salesops.llm.lattice import END, Lattice, Vocabulary
 from salesops.llm.tasks import Batches, map_batches, text_portions, texts_of
+from salesops.operators.keyed import grouped
 from salesops.sources.scratch import materialize, materialize_with, shuffles_released
 
-# So many of the most frequent words, of at most so many bytes, are broadcast. That keeps hot words
-# out of the join through which all others get their figures.
+# Up to so many of the most frequent words, of at most so many bytes, are broadcast. That keeps hot
+# words out of the join through which all others get their figures.
 BROADCAST_WORDS = 200_000
 BROADCAST_WORD_BYTES = 64
 # The vocabulary's own scores weigh as much as so many pieces of training text.
 PRIOR_PIECES = 10_000
 
 _TEXT_BYTES_AT_ONCE = 8 * 1024 * 1024
+_WORD_COUNTS = "word string, uses long, seen long"
 _FIGURES = ("n_known", "base_score", "score")
 
 
@@ -67,6 +70,7 @@ def score_documents(
     mass = totals["tokens"] + base_smoothing * (totals["words"] + 1)
     figures = _word_scores(words, shared, probabilities).select(
         "word",
+        "uses",
         F.expr("double(seen > 0) AS n_known"),
         F.log10((F.col("seen") + base_smoothing) / mass).alias("base_score"),
         "score",
@@ -92,18 +96,18 @@ def _tokens(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
 
 
 def _word_counts(texts: DataFrame) -> DataFrame:
-    """Every `word` of the corpus, and how often it was `seen` in training."""
+    """Every `word` of the corpus with its `uses`, and how often it was `seen` in training."""
 
     def count(batches: Batches) -> Batches:
         for batch in text_portions(batches, _TEXT_BYTES_AT_ONCE):
             tokens, rows = _tokens(batch["text"])
             in_training = ~batch["held_out"].to_numpy(zero_copy_only=False)[rows]
-            words = tokens.dictionary
-            seen = np.bincount(tokens.indices.to_numpy()[in_training], minlength=len(words))
-            yield pa.record_batch({"word": words, "seen": seen})
+            words, numbers = tokens.dictionary, tokens.indices.to_numpy()
+            seen = np.bincount(numbers[in_training], minlength=len(words))
+            yield pa.record_batch({"word": words, "uses": np.bincount(numbers), "seen": seen})
 
-    counted = map_batches(texts, count, "word string, seen long")
-    return counted.groupBy("word").agg(F.sum("seen").alias("seen"))
+    counted = map_batches(texts, count, _WORD_COUNTS)
+    return grouped(counted, ["word"], "sum(uses) AS uses", "sum(seen) AS seen")
 
 
 def _lattices(
@@ -135,14 +139,14 @@ def _word_scores(words: DataFrame, vocabulary: Broadcast, probabilities: np.ndar
         for batch, lattice in _lattices(batches, vocabulary, probabilities):
             yield batch.append_column("score", pa.array(lattice.log_likelihoods() / np.log(10)))
 
-    return map_batches(words, score, "word string, seen long, score double")
+    return map_batches(words, score, f"{_WORD_COUNTS}, score double")
 
 
 def _summed_by_document(texts: DataFrame, figures: DataFrame) -> DataFrame:
     """Add up the words' `figures`: those of frequent words on the spot, the rest by a join."""
     short = figures.where(f"octet_length(word) <= {BROADCAST_WORD_BYTES}")
-    frequent = short.orderBy(F.desc("base_score"), "word").limit(BROADCAST_WORDS).toArrow()
-    shared = texts.sparkSession.sparkContext.broadcast(frequent.combine_chunks())
+    frequent = most_frequent(short.where("uses > 1"), "uses", BROADCAST_WORDS)
+    shared = texts.sparkSession.sparkContext.broadcast(frequent)
 
     def look_up(batches: Batches) -> Batches:
         known = shared.value

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from salesops.llm.columns import carrying, once, unpacked
+from salesops.llm.frequent import most_frequent
 from salesops.sources.scratch import discard, materialize_with, scratch_path
 
 REDACTED = "[SECRET]"
@@ -69,11 +70,11 @@ class SecretModel(NamedTuple):
 
 
 def common_words(docs: DataFrame, size: int = 5000) -> tuple[str, ...]:
-    """A dictionary: the `size` most frequent runs of 4 to 12 letters a to z in all the texts."""
+    """A dictionary: up to `size` of the most frequent runs of 4 to 12 letters a to z, sorted."""
     words = docs.select(F.explode(F.split(F.lower("text"), "[^a-z]+")).alias("word"))
     words = words.where(F.octet_length("word").between(_SHORTEST_WORD, _LONGEST_WORD))
-    ranked = words.groupBy("word").count().orderBy(F.desc("count"), "word")
-    return tuple(row.word for row in ranked.head(size))
+    frequent = most_frequent(words.groupBy("word").count(), "count", size)
+    return tuple(sorted(frequent["word"].to_pylist()))
 
 
 def train_secret_model(

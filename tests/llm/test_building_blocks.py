@@ -9,6 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from salesops.llm.arrays import Ragged, shingle_hashes, word_hashes
+from salesops.llm.frequent import most_frequent
 from salesops.llm.overlaps import Overlaps
 from salesops.llm.tasks import map_groups
 from salesops.llm.union_find import components
@@ -54,6 +55,12 @@ def test_a_group_is_never_cut_by_the_end_of_a_batch(spark, configure):
     assert sorted(found) == [(key, 2 * key + 1) for key in range(30)]
 
 
+def test_the_most_frequent_rows_never_exceed_their_bound_or_split_a_tie(spark):
+    counted = spark.createDataFrame(enumerate([900, 50, 50, 3, 1, 0]), "id long, n long")
+    heads = [sorted(most_frequent(counted, "n", size)["id"].to_pylist()) for size in (0, 2, 4, 9)]
+    assert heads == [[], [0], [0, 1, 2, 3], [0, 1, 2, 3, 4]]
+
+
 def test_components_of_a_shuffled_path_a_star_and_a_random_graph(spark):
     draw = random.Random(0)
     path = draw.sample(range(-1000, 1000), 2000)
