@@ -35,6 +35,7 @@ from salesops.operators.keyed import grouped, per_key
 from salesops.sources.scratch import discard, materialize, materialize_with, stored_alone
 
 _BLANK = r"\A[\x20\x09-\x0D]*\z"
+_SCRAMBLER = np.uint32(0x9E3779B1)
 _NAMES_ANCHOR = np.uint64(1 << 63)
 _TEXT_BYTES_AT_ONCE = 96 * 1024
 
@@ -110,16 +111,32 @@ def _folded(lines: pa.Array) -> pa.Array:
     return pc.ascii_lower(pc.ascii_trim_whitespace(lines))
 
 
-def _shingles(lines: pa.Array, width: int) -> Ragged:
+def _characters(lines: pa.Array) -> Ragged:
     joined = Ragged.of_bytes(lines).values.tobytes().decode().encode("utf-32-le")
-    offsets = offsets_of(pc.utf8_length(lines).to_numpy())
-    return shingle_hashes(Ragged(np.frombuffer(joined, np.uint32) + 1, offsets), width)
+    lengths = pc.utf8_length(lines).to_numpy()
+    return Ragged(np.frombuffer(joined, np.uint32) + 1, offsets_of(lengths))
+
+
+def _rough_shingles(lines: pa.Array, width: int) -> Ragged:
+    """32-bit hashes of each line's shingles, some repeated: enough for a signature, and quick."""
+    codes, offsets = _characters(pc.utf8_rpad(lines, width))
+    hashes = codes.copy()
+    for step in range(1, width):
+        hashes *= _SCRAMBLER
+        hashes[:-step] ^= codes[step:]
+    for _ in range(2):
+        hashes *= _SCRAMBLER
+        hashes ^= np.right_shift(hashes, 15, out=codes)
+    # A line's last few windows reach into the next line, so they repeat its first instead.
+    for back in range(1, width):
+        hashes[offsets[1:] - back] = hashes[offsets[:-1]]
+    return Ragged(hashes, offsets)
 
 
 def _band_keys(lines: pa.Array, likeness: LineLikeness) -> Ragged:
-    """For each of the lines, none of them empty, a hash of each band of its signature."""
-    hashes, offsets = _shingles(lines, likeness.shingle_chars)
-    hashes, count = hashes.astype(np.uint32), likeness.bands * likeness.hashes_in_band
+    """For each line, a hash of each band of its signature."""
+    hashes, offsets = _rough_shingles(lines, likeness.shingle_chars)
+    count = likeness.bands * likeness.hashes_in_band
     # Multiplying by an odd number permutes the 32-bit numbers.
     factors = mix(np.arange(1, count + 1)).astype(np.uint32) | 1
     permuted, signatures = np.empty_like(hashes), np.empty((count, len(lines)), np.uint32)
@@ -205,6 +222,6 @@ def _with_text(candidates: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def _judge(batch: pa.RecordBatch, tiles: np.ndarray, likeness: LineLikeness) -> PairTest:
-    sets = _shingles(_folded(batch["line"]), likeness.shingle_chars).distinct()
+    sets = shingle_hashes(_characters(_folded(batch["line"])), likeness.shingle_chars).distinct()
     share = exact_share(likeness.threshold)
     return partial(Overlaps(sets, tiles).jaccard_reaches, share, sets.sizes)
