@@ -22,8 +22,8 @@ from salesops.llm.arrays import Ragged, matrix_rows, portions, ranges
 from salesops.llm.overlaps import Overlaps
 from salesops.llm.tasks import Batches, map_batches
 from salesops.llm.tiles import PairTest, linked_items
-from salesops.operators.keyed import grouped, per_key
-from salesops.sources.scratch import materialize, materialize_with
+from salesops.operators.keyed import grouped
+from salesops.sources.scratch import materialize, stored_alone
 
 _NUMBERS_AT_ONCE = 1024 * 1024
 
@@ -43,6 +43,7 @@ class PivotIndex:
     most_pivots: int = 16384
 
 
+@stored_alone
 def near_duplicate_vectors(
     vectors: DataFrame, threshold: float = 0.93, index: PivotIndex = PivotIndex()
 ) -> DataFrame:
@@ -60,19 +61,20 @@ def near_duplicate_vectors(
         "label IS NOT NULL AND exists(vector, x -> x <> 0)"
         " AND forall(vector, x -> coalesce(abs(x) < double('infinity'), false))"
     )
+    is_single = vectors.select("embedding").dtypes[0][1] == "array<float>"
     rows = vectors.where("vec_id IS NOT NULL").selectExpr(
         "bigint(vec_id) AS vec_id",
         "string(label) AS label",
-        "CAST(embedding AS array<double>) AS vector",
+        f"CAST(embedding AS array<{'float' if is_single else 'double'}>) AS vector",
     )
     rows = grouped(rows, ["vec_id"], f"min(IF({usable}, struct(label, vector), NULL)) AS point")
     rows = materialize(rows.withColumn("digest", F.expr("unhex(sha2(to_json(point), 256))")))
     points = rows.where("point IS NOT NULL")
     figures = "min(vec_id) AS id", "count(*) AS copies", "first(point) AS point"
     classes = grouped(points, ["digest"], *figures).select("digest", "id", "copies", "point.*")
-    classes, sizes = materialize_with(classes, distinct="count(*)")
+    classes = materialize(classes)
 
-    pivots = _pivots(classes, threshold, index) if sizes["distinct"] else np.ones((1, 1))
+    pivots = _pivots(classes, threshold, index)
     lists = f"transform(slice(pivots, 1, {index.posted}), p -> xxhash64(label, size(vector), p))"
     items = _described(classes, pivots, index.described)
     items = items.selectExpr("*", f"{lists} AS groups", "8L * size(vector) AS load")
@@ -103,9 +105,15 @@ def _pivots(classes: DataFrame, threshold: float, index: PivotIndex) -> np.ndarr
 
     A dense cluster would else supply many pivots, whose order is mere noise to its members.
     """
-    largest = per_key(classes, ["label"], "count(*) AS size").agg(F.max("size")).first()[0]
+    sizes = grouped(classes, ["label"], "count(*) AS size")
+    largest, total = sizes.agg(F.max("size"), F.sum("size")).first()
+    if not total:
+        return np.ones((1, 1))
     wanted = min(math.ceil(2 * index.posted * math.sqrt(largest)), index.most_pivots)
-    drawn = classes.orderBy(F.xxhash64("id"), "id").limit(wanted).select("id", "vector").toArrow()
+    # Thinning first keeps the task that picks the sample from getting as many from every other.
+    lot = F.xxhash64("id") / 2.0**64 + 0.5
+    drawn = classes.where(lot <= 2 * wanted / total).orderBy(lot, "id").limit(wanted)
+    drawn = drawn.select("id", "vector").toArrow()
     sample = _matrix(drawn.sort_by("id")["vector"].combine_chunks())
     sample /= np.linalg.norm(sample, axis=1, keepdims=True)
     closest, count = 2 * threshold**2 - 1, 1
@@ -130,8 +138,8 @@ def _described(classes: DataFrame, pivots: np.ndarray, length: int) -> DataFrame
                 nearest = np.take_along_axis(nearest, order, 1).astype(np.int32)
                 yield whole[part].append_column("pivots", matrix_rows(nearest).to_lists())
 
-    schema = "id long, copies long, label string, vector array<double>, pivots array<int>"
-    return map_batches(classes.drop("digest"), describe, schema)
+    points = classes.drop("digest")
+    return map_batches(points, describe, f"{points.schema.toDDL()}, pivots array<int>")
 
 
 def _judge(
