@@ -57,6 +57,7 @@ def pack_documents(
             yield _pieces(batch["doc_id"], tokenize(batch["text"]), capacity, end_id)
 
     def place(batches: Batches) -> Batches:
+        _tokenizing.cache_clear()
         current, packer = None, None
         for batch in text_portions(batches, _TEXT_BYTES_AT_ONCE, "ids"):
             placed = np.empty((2, len(batch)), np.int64)

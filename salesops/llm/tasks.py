@@ -18,13 +18,21 @@ from salesops.sources.scratch import scratch_path
 
 # Array code needs some tens of bytes for each byte of text, and is fastest within the CPU's cache.
 PORTION_BYTES = 256 * 1024
+_BATCH_SIZE_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 8 * 1024 * 1024
 
 Batches = Iterable[pa.RecordBatch]
 
 
 @cache
 def ship_library(spark: SparkSession) -> None:
-    """Make this package importable on the executors, through the shared folder."""
+    """Make this package importable on the executors, through the shared folder.
+
+    A batch of texts is held several times over on its way to Python, so batches are also kept
+    small, unless the caller has chosen their size.
+    """
+    if spark.conf.get(_BATCH_SIZE_SETTING, None) is None:
+        spark.conf.set(_BATCH_SIZE_SETTING, str(_BATCH_BYTES))
     package = Path(__file__).resolve().parents[1]
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:
@@ -37,8 +45,15 @@ def ship_library(spark: SparkSession) -> None:
 
 def map_batches(rows: DataFrame, work: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """`mapInArrow`, for functions that use this package."""
+
+    def work_and_release(batches: Batches) -> Batches:
+        yield from work(batches)
+        # Workers outlive their tasks, and allocators would hold on to the most that each has used.
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
+
     ship_library(rows.sparkSession)
-    return rows.mapInArrow(work, schema)
+    return rows.mapInArrow(work_and_release, schema)
 
 
 def map_texts(
