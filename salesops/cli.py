@@ -3,7 +3,7 @@
 import argparse
 import logging
 from collections.abc import Mapping, Sequence
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -87,6 +87,12 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--interval", help="keep polling, e.g. every '1 minute' (default: once)")
     stream.add_argument("--files-per-batch", type=int, help="the most files in one micro-batch")
+    stream.add_argument(
+        "--forget-after",
+        type=int,
+        metavar="DAYS",
+        help="for discounts_with_sales: let go of rows older than this (default: keep all)",
+    )
     stream.set_defaults(command=_run_stream)
 
     query = commands.add_parser("query", parents=[source], help="run a query with its defaults")
@@ -136,8 +142,13 @@ def _run_job(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _run_stream(spark: SparkSession, options: argparse.Namespace) -> None:
+    stream, settings = STREAMS[options.name], {}
+    if options.forget_after is not None:
+        if stream is not sales.release_discounts:
+            raise SystemExit(f"The stream {options.name} does not take --forget-after")
+        settings["forget_after"] = timedelta(days=options.forget_after)
     store = Store(FolderSource(spark, options.source, options.files_per_batch), options.state)
-    STREAMS[options.name](store, Pace(options.interval)).awaitTermination()
+    stream(store, Pace(options.interval), **settings).awaitTermination()
 
 
 def _list_queries() -> None:

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 from salesops.functions.dates import parse_day
 from salesops.jobs.corrections import apply_requests
 from salesops.jobs.intake import take_in_days, take_in_newer
-from salesops.jobs.merges import push_statuses
+from salesops.jobs.merges import push_statuses, unpublished_requests
 from salesops.operators.batches import Writer
 from salesops.operators.keyed import latest, once_each
 from salesops.plans import corrections
@@ -50,11 +50,15 @@ def publish_merge_statuses(
 
     As in the batch job, the status is that of the stored queue, which first takes in the row if it
     is newer. So an old row never sets back what a later one, or a merge run, has brought about.
+    What jobs write to the queue never arrives in the source, and goes out with the next batch.
     """
 
     def handle(run: Run, batch: DataFrame) -> None:
+        due = batch.select("merge_seq")
+        if store.has(MERGE_QUEUE):
+            due = due.union(unpublished_requests(store))
         take_in_newer(run, MERGE_QUEUE, batch)
-        named = run.read(MERGE_QUEUE).join(batch, "merge_seq", "left_semi")
+        named = run.read(MERGE_QUEUE).join(due, "merge_seq", "left_semi")
         push_statuses(run, latest(named, ["merge_seq"], *MERGE_QUEUE.stamp), pace.clock(), writer)
 
     return start(store, "stream_merge_status_sync", store.source.stream(MERGE_QUEUE), handle, pace)

@@ -3,11 +3,12 @@
 import random
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from salesops import cli
 from salesops.jobs import merges
 from salesops.queries import streams
 from salesops.queries.catalog import all_queries
@@ -142,6 +143,19 @@ def test_the_status_stream_does_not_undo_a_merge_run(store_of):
     assert values(store.read(CRM_MERGES), "status") == ["Success"]
 
 
+def test_the_status_stream_takes_along_what_a_merge_run_wrote(store_of):
+    store = store_of(members=[member(1), member(2)], queue=[merge("M", 1, 2)])
+    changes.publish_merge_statuses(store).awaitTermination()
+    merges.merge_customers(store, NOW, load_id=1)
+    for name in "NO":
+        add_rows(store.source.folder, queue=[merge(name, 2, 1)])
+        changes.publish_merge_statuses(store).awaitTermination()
+    shown = [("M", "Success"), ("N", "NEW"), ("O", "NEW")]
+    assert values(store.read(CRM_MERGES), "external_id", "status") == shown
+    sent = values(store.read(merges.STATUS_REPLIES), "external_id", "status")
+    assert sent == [("M", "NEW"), *shown]
+
+
 def test_a_late_update_reaches_the_crm_but_not_the_order_or_a_newer_rejection(store_of):
     def update(seq, **columns):
         return order(1, update_seq=seq, version=seq, tot_txn_usd_amt=seq, **columns)
@@ -166,3 +180,13 @@ def test_old_arrivals_are_let_go_on_request(store_of):
     sales.release_discounts(store, Pace(clock=lambda: NOW), timedelta(days=8)).awaitTermination()
     assert values(store.read(sales.RELEASED_DISCOUNTS), "sale_dw_id") == [1]
     assert values(store.read(sales.ARRIVALS), "cafe_ord_dw_id") == [2]
+
+
+def test_the_command_line_bounds_the_arrivals_and_refuses_that_for_other_streams(spark, store_of):
+    orders = [order(1), order(2, update_dttm=datetime.now())]
+    store = store_of(cafes=[cafe(1)], members=[member(1)], orders=orders, lines=[line(1, 1)])
+    options = ["--source", store.source.folder, "--state", store.folder, "--forget-after", "30"]
+    cli.main(["stream", "discounts_with_sales", *options], spark)
+    assert values(Store(store.source, store.folder).read(sales.ARRIVALS), "cafe_ord_dw_id") == [2]
+    with pytest.raises(SystemExit, match="does not take"):
+        cli.main(["stream", "change_dedup", *options], spark)
