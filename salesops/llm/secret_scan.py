@@ -41,10 +41,16 @@ EXAMPLE_WORDS = (
 HARMLESS_PATH_WORDS = ("doc", "example", "fixture", "lock", "mock", "sample", "test")
 SETTINGS_PATH_WORDS = ("conf", "credential", "deploy", "env", "secret", "setting")
 
+_KEY_TITLE = r"[A-Z ]{0,20}PRIVATE KEY(?: BLOCK)?-----"
+_KEY_HEADER = r"(?:DEK-Info|Proc-Type): [\w,-]++|(?:Comment|Version): [^\n\\]{0,80}+(?=[\n\\])"
+# In JSON and in source code, a key's line breaks are written as escapes.
+_KEY_BREAK = r"(?:\s|\\[nr])*+"
+
 _CANDIDATE_FORMS = (
-    # A private key, with or without its last line.
-    r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----(?:\s*+[A-Za-z0-9+/=]{16,}+)*+"
-    r"(?:\s*+[A-Za-z0-9+/=]*+\s*+-----END [A-Z ]{0,20}PRIVATE KEY-----)?",
+    # A private key: its headers, its full lines, and perhaps a short one, a checksum and its end.
+    rf"-----BEGIN {_KEY_TITLE}(?:{_KEY_BREAK}(?:{_KEY_HEADER}))*+"
+    rf"(?:{_KEY_BREAK}[A-Za-z0-9+/=]{{16,}}+)*+"
+    rf"(?:(?:{_KEY_BREAK}[A-Za-z0-9+/=]++){{0,2}}{_KEY_BREAK}-----END {_KEY_TITLE})?",
     # The password in a URL.
     r"(?<=:)(?<=://[^\s:/@]{1,64}:)[^\s/@]{4,}+(?=@)",
     # Whatever is assigned to a name that speaks of a credential.
