@@ -29,6 +29,8 @@ def languages(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = _table(spark, data_dir, "documents")
     pages = _table(spark, data_dir, "pages").select(
         "page_id",
+        # A hot host's rows are spread by id, so pages need one, even those of a single address.
+        F.col("page_id").alias("doc_id"),
         language_id.visible_text(F.col("html")).alias("text"),
         F.col("url").alias("address"),
         language_id.declared_language(F.col("html")).alias("declared"),
@@ -36,7 +38,8 @@ def languages(spark: SparkSession, data_dir: str) -> DataFrame:
     both = documents.selectExpr("doc_id", "text", "source AS address").unionByName(pages, True)
     model = language_id.train_text_model(documents)
     found = language_id.identify_languages(both, model, F.col("address"), F.col("declared"))
-    return found.select("doc_id", "page_id", "language", "confidence", "accepted")
+    doc_id = "IF(page_id IS NULL, doc_id, NULL) AS doc_id"
+    return found.selectExpr(doc_id, "page_id", "language", "confidence", "accepted")
 
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,7 +29,9 @@ def test_held_out_documents_are_identified_from_their_text_alone(spark, sample):
 def test_pages_get_the_language_that_their_path_names(spark, sample):
     rows, urls = languages(spark, sample).collect(), column_by_id(sample, "pages", "url")
     assert len(rows) == len(urls) + len(column_by_id(sample))
+    assert sorted(row.doc_id for row in rows if row.page_id is None) == sorted(column_by_id(sample))
     pages = [row for row in rows if row.page_id is not None]
+    assert {row.doc_id for row in pages} == {None}
     assert sum(f"/{row.language}/" in urls[row.page_id] for row in pages) >= 0.99 * len(urls)
 
 
